@@ -7,8 +7,8 @@ from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import finite
 
-# Halving an interval this often leaves less than the precision of a double.
-_BISECTIONS = 56
+# From the starting points below, five steps reach the precision of a double for any term and rate.
+_NEWTON_STEPS = 5
 
 
 def instalments_due(granted_on: ColumnOrName, duration: ColumnOrName, day: Column) -> Column:
@@ -23,26 +23,28 @@ def annual_growth_factor(
 ) -> Column:
     """``(1 + r) ** 12`` for the monthly rate r at which the instalments are worth ``amount``.
 
-    Null unless all three are positive and finite. The search is a bisection for ``ln(1 + r)``.
-    If R is the logarithm of the sum repaid over the sum lent, the root lies between R / duration
-    (as if all were paid at the end) and R (as if all were paid after one month).
+    Null unless all three are positive and finite. Newton's method solves for ``ln(1 + r)``, in which
+    the logarithm of the instalments' worth is convex and nearly straight. It starts as if all were
+    repaid at mid-term or, for a loan that is mostly interest, as if the instalments never ended.
     """
     months = as_column(duration).cast("double")
     log_worth = F.log(amount) - F.log(instalment)
     markup = F.log(months) - log_worth
+    endless = F.greatest(-log_worth, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_worth)))
+    start = F.when(markup > 1, endless).otherwise(2 * markup / (months + 1))
 
-    def halve(search: Column, _step: Column) -> Column:
-        middle = search.low + search.width / 2
-        low = F.when(_log_annuity(middle, months) > log_worth, middle).otherwise(search.low)
-        return F.struct(low.alias("low"), (search.width / 2).alias("width"))
+    def improve(guess: Column, _step: Column) -> Column:
+        return guess + (_log_annuity(guess, months) - log_worth) / _mean_term(guess, months)
 
-    start = F.struct(
-        F.least(markup, markup / months).alias("low"),
-        F.abs(markup - markup / months).alias("width"),
-    )
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), start, halve)
+    log_growth = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, improve)
     solvable = (finite(amount) > 0) & (months > 0) & (finite(instalment) > 0)
-    return F.when(solvable, F.exp(12 * found.low))
+    return F.when(solvable, F.exp(12 * log_growth))
+
+
+def _mean_term(log_growth: Column, months: Column) -> Column:
+    """The mean month of the payments, weighted by their worth: minus the slope of the annuity."""
+    weighted = 1 + 1 / F.expm1(log_growth) - months / F.expm1(log_growth * months)
+    return F.when(F.abs(log_growth * months) < 1e-6, (months + 1) / 2).otherwise(weighted)
 
 
 def _log_annuity(log_growth: Column, months: Column) -> Column:

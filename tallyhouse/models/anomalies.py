@@ -1,16 +1,16 @@
 """Scoring how unusual each transaction is for its own account, to order fraud reviews.
 
 Each aspect is scored as a surprise in natural-log units, with 0 for what is typical, so that the four
-can be added. A booking is judged against the account's *other* bookings, which keeps an outlier from
+can be added. An amount is judged against the account's *other* bookings, which keeps an outlier from
 vouching for itself. An account with little history gives little surprise.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import valid_date
 from tallyhouse.functions.money import finite
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.ledger import ACCOUNT, correct_types, is_debit, of_known_accounts
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
@@ -20,6 +20,7 @@ _HABITS = ("timing", "branch", "counterparty")
 
 # Amounts are taken to vary by a factor of e until this many bookings' worth of evidence says otherwise.
 _PRIOR_BOOKINGS = 2
+_ROUNDING_ERROR = 1e-9
 
 
 def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     scored = _with_amount_score(bookings)
     for habit in _HABITS:
-        scored = lookup(scored, _habit_scores(bookings, habit), [*ACCOUNT, habit])
+        surprises = materialize(_habit_scores(bookings, habit))
+        scored = salted_lookup(scored, surprises, [*ACCOUNT, habit], probe=bookings)
 
     parts = {name: F.coalesce(f"{name}_score", F.lit(0.0)) for name in ("amount", *_HABITS)}
     largest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
@@ -73,14 +75,15 @@ def _with_amount_score(bookings: DataFrame) -> DataFrame:
     scatter = F.greatest(F.col("squares") - size * size - others * mean * mean, F.lit(0.0))
     variance = (scatter + _PRIOR_BOOKINGS) / (others + _PRIOR_BOOKINGS) * (1 + 1 / others)
     excess = F.greatest(size - mean, F.lit(0.0))
-    scored = lookup(bookings, moments, flow).withColumn("amount_score", F.try_divide(excess * excess, 2 * variance))
+    scored = salted_lookup(bookings, materialize(moments), flow).withColumn("amount_score", F.try_divide(excess * excess, 2 * variance))
     return scored.select(*bookings.columns, "amount_score")
 
 
 def _habit_scores(bookings: DataFrame, habit: str) -> DataFrame:
-    """Per account and value, its surprise less the account's mean surprise, but at least 0."""
+    """The values that are rarer than their account's usually are, and by how much."""
     count = F.col("count")
     counts = filled(bookings, habit).groupBy(*ACCOUNT, habit).count()
     usual = counts.groupBy(*ACCOUNT).agg((F.sum(count * F.log(count)) / F.sum(count)).alias("usual"))
-    surprise = F.greatest(F.round(F.col("usual") - F.log(count), 9), F.lit(0.0))
-    return lookup(counts, usual, ACCOUNT).select(*ACCOUNT, habit, surprise.alias(f"{habit}_score"))
+    surprise = F.col("usual") - F.log(count)
+    rare = lookup(counts, usual, ACCOUNT).where(surprise > _ROUNDING_ERROR)
+    return rare.select(*ACCOUNT, habit, surprise.alias(f"{habit}_score"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse import codes
 from tallyhouse.functions.money import finite, signed_log
 from tallyhouse.models.training import is_held_out
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.ledger import ACCOUNT, is_debit, of_known_accounts
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
@@ -21,6 +21,8 @@ _KIND = ["means", "to_own_bank", "size_class"]
 _PAYEE = ["bank", "account"]
 _MEANS = (codes.CASH, codes.CARD, codes.TRANSFER, codes.STANDING_ORDER)
 _SIZE_CLASSES_PER_E_FOLD = 3
+_COUNTS = [f"{purpose.lower()}_count" for purpose in codes.SPENDING_PURPOSES]
+_SHARES = [f"{purpose.lower()}_share" for purpose in codes.SPENDING_PURPOSES]
 
 # A broader share counts as much as this many observed debits.
 _PRIOR_WEIGHT = 2.0
@@ -42,22 +44,29 @@ def predicted_purposes(transactions: DataFrame, accounts: DataFrame) -> DataFram
         )
     )
     training = filled(debits, "known_purpose").where(~F.col("held_out"))
-    by_kind = materialize(_tally(training, _KIND, "kind"))
-    by_payee = _tally(training, _PAYEE, "payee")
-    overall = by_kind.agg(*(F.sum(f"kind_{name}") for name in codes.SPENDING_PURPOSES)).first()
-    weights = [1 + (count or 0) for count in overall]
-
-    candidates = []
-    for name, weight in zip(codes.SPENDING_PURPOSES, weights, strict=True):
-        share = _smoothed("payee", name, _smoothed("kind", name, F.lit(weight / sum(weights))))
-        candidates.append(F.struct(share.alias("share"), F.lit(name).alias("purpose")))
-    informed = lookup(lookup(debits, by_payee, _PAYEE), by_kind, _KIND, nulls_match=True)
-    return informed.select(
+    by_kind = materialize(_tally(training, _KIND))
+    counts = [1 + (count or 0) for count in by_kind.agg(*map(F.sum, _COUNTS)).first()]
+    overall = [F.lit(count / sum(counts)) for count in counts]
+    kind_shares = by_kind.select(
+        *_KIND,
+        *(
+            (_evidence(count, prior) / (F.col("debits") + _PRIOR_WEIGHT)).alias(share)
+            for count, share, prior in zip(_COUNTS, _SHARES, overall, strict=True)
+        ),
+    )
+    by_payee = materialize(_tally(training, _PAYEE))
+    informed = lookup(salted_lookup(debits, by_payee, _PAYEE), kind_shares, _KIND, nulls_match=True)
+    evidence = [
+        _evidence(count, F.coalesce(share, prior))
+        for count, share, prior in zip(_COUNTS, _SHARES, overall, strict=True)
+    ]
+    best = F.array_position("evidence", F.array_max("evidence")).cast("int")
+    return informed.withColumn("evidence", F.array(*evidence)).select(
         *ACCOUNT,
         "trans_id",
         "held_out",
         "known_purpose",
-        F.greatest(*candidates).purpose.alias("predicted_purpose"),
+        F.element_at(F.lit(list(codes.SPENDING_PURPOSES)), best).alias("predicted_purpose"),
     )
 
 
@@ -66,16 +75,15 @@ def impute_payment_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted_purposes(*read_tables(spark, data_dir, "transactions", "accounts"))
 
 
-def _tally(training: DataFrame, keys: list[str], level: str) -> DataFrame:
+def _tally(training: DataFrame, keys: list[str]) -> DataFrame:
     return training.groupBy(*keys).agg(
-        F.count("*").alias(f"{level}_debits"),
+        F.count("*").alias("debits"),
         *(
-            F.count_if(F.col("known_purpose") == name).alias(f"{level}_{name}")
-            for name in codes.SPENDING_PURPOSES
+            F.count_if(F.col("known_purpose") == purpose).alias(count)
+            for purpose, count in zip(codes.SPENDING_PURPOSES, _COUNTS, strict=True)
         ),
     )
 
 
-def _smoothed(level: str, purpose: str, prior: Column) -> Column:
-    hits, debits = (F.coalesce(f"{level}_{name}", F.lit(0)) for name in (purpose, "debits"))
-    return (hits + _PRIOR_WEIGHT * prior) / (debits + _PRIOR_WEIGHT)
+def _evidence(count: str, prior: Column) -> Column:
+    return F.coalesce(count, F.lit(0)) + _PRIOR_WEIGHT * prior

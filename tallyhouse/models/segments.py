@@ -38,8 +38,10 @@ def usage_segments(
     vectors = profiles.withColumn("usage", array_to_vector(F.col("usage")))
     scaler = StandardScaler(inputCol="usage", outputCol="features", withMean=True)
     points = scaler.fit(vectors).transform(vectors)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*ACCOUNT, "bookings", "segment")
+    # The default, blockwise solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row")
+    clustered = kmeans.fit(points).transform(points)
+    return clustered.select(*ACCOUNT, "bookings", F.col("prediction").alias("segment"))
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ community is connected. The number of communities that can still gain at least h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.edges import edge_ends, simplified, with_end_values
+from tallyhouse.operators.graph.forests import forest_roots
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch, materialize
 
@@ -29,14 +29,16 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
         gain = 1.0
         while edge_count and gain > min_gain:
-            mergers = connected_components(_best_partners(graph, degrees, edge_count))
+            mergers = forest_roots(_best_partners(graph, degrees, edge_count), scratch)
             graph = scratch.store(_contract(graph, mergers))
             degrees, merged_modularity = _measure(graph, edge_count, scratch)
             gain, modularity = merged_modularity - modularity, merged_modularity
             if gain > 0:
                 merged = lookup(members, mergers.withColumnRenamed("node", "community"), ["community"])
-                members = merged.select("node", F.coalesce("component", "community").alias("community"))
-        return materialize(members)
+                members = merged.select("node", F.coalesce("root", "community").alias("community"))
+        names = members.groupBy("community").agg(F.min("node").alias("name"))
+        named = lookup(members, names, ["community"], nulls_match=True)
+        return materialize(named.select("node", F.col("name").alias("community")))
 
 
 def _measure(graph: DataFrame, edge_count: int, scratch: Scratch) -> tuple[DataFrame, float]:
@@ -55,7 +57,7 @@ def _measure(graph: DataFrame, edge_count: int, scratch: Scratch) -> tuple[DataF
 
 
 def _best_partners(graph: DataFrame, degrees: DataFrame, edge_count: int) -> DataFrame:
-    """An edge from each community to the neighbour that it gains most from, if it gains at all."""
+    """As the ``parent`` of each community that can gain, the neighbour that it gains most from."""
     expected = F.col("src_degree") / (2 * edge_count) * F.col("dst_degree")
     gainful = (
         with_end_values(graph.where(F.col("src") != F.col("dst")), degrees, "degree")
@@ -65,15 +67,15 @@ def _best_partners(graph: DataFrame, degrees: DataFrame, edge_count: int) -> Dat
     )
     return (
         edge_ends(gainful)
-        .groupBy(F.col("node").alias("src"))
-        .agg(F.max(F.struct("gain", "tiebreak", "other")).other.alias("dst"))
+        .groupBy("node")
+        .agg(F.max(F.struct("gain", "tiebreak", "other")).other.alias("parent"))
     )
 
 
 def _contract(graph: DataFrame, mergers: DataFrame) -> DataFrame:
-    src, dst = F.coalesce("src_component", "src"), F.coalesce("dst_component", "dst")
+    src, dst = F.coalesce("src_root", "src"), F.coalesce("dst_root", "dst")
     return (
-        with_end_values(graph, mergers, "component")
+        with_end_values(graph, mergers, "root")
         .groupBy(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"))
         .agg(F.sum("weight").alias("weight"))
     )

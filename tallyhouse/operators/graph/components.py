@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = scratch.store_counted(simplified(edges))
         mergers = []
         while remaining or not mergers:
-            mergers.append(scratch.store(_representatives(edges, seed=len(mergers))))
+            mergers.append(_representatives(edges, seed=len(mergers)))
             contracted = with_end_values(edges, mergers[-1], "root").select(
                 F.least("src_root", "dst_root").alias("src"),
                 F.greatest("src_root", "dst_root").alias("dst"),

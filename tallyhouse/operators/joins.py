@@ -1,17 +1,18 @@
 """Joins that stay balanced when one key holds much of a table.
 
 None of them forces a broadcast. Spark broadcasts a side whose size is under its threshold, and
-otherwise shuffles both, in which case adaptive execution splits the partitions of hot keys.
+otherwise shuffles both. Hot keys are then split by adaptive execution, or salted beforehand.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, stack
+from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import materialize
 
 
@@ -34,42 +35,68 @@ def lookup(
     their order. A null key matches nothing, unless ``nulls_match``.
 
     Spark splits a hot partition only if both sides come straight from the join's own shuffles and
-    the next step does not count on their layout. A plain join next to an aggregate on the same
-    keys breaks both conditions. Null-safe equality is partitioned by expressions of its own, so
-    this join shares its shuffles with no aggregate and can always be split.
+    the next step does not count on their layout. A plain join next to an aggregate on the same keys
+    breaks both conditions. This join compares expressions of the keys instead of the bare columns,
+    so it shares its shuffles with no aggregate.
     """
     if not nulls_match:
         dimension = filled(dimension, *keys)
         if how in ("inner", "left_semi"):
             facts = filled(facts, *keys)
+    types = dict(dimension.dtypes)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+    def same(key: str) -> Column:
+        if types[key] == "bigint" and not nulls_match:
+            # A key that stays one 64-bit number gets Spark's fastest hash table.
+            return F.bitwise_not(key) == F.bitwise_not(renamed[key])
+        return F.col(key).eqNullSafe(F.col(renamed[key]))
+
+    joined = facts.join(dimension.withColumnsRenamed(renamed), [same(key) for key in keys], how)
+    return joined.drop(*renamed.values())
+
+
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` for the largest facts, which salts their hot keys before any shuffle.
+
+    Adaptive execution judges skew by compressed size, and so underrates a key whose rows are much
+    alike. This counts rows instead, at the price of a scan of the key columns. Where ``facts`` are
+    costly to compute, pass a cheaper table with the same keys as ``probe``.
+    """
+    if not _fits_broadcast(dimension):
+        hot = HotKeys.of(facts if probe is None else probe, keys)
+        if hot:
+            facts, dimension, keys = hot.spread(facts), hot.replicate(dimension), [*keys, SALT]
+    return lookup(facts, dimension, keys, how, nulls_match=nulls_match).drop(SALT)
 
 
 def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``child`` whose key occurs in ``parent``. Repeated parents multiply nothing."""
-    return lookup(child, distinct_keys(parent, keys), keys, "left_semi")
+    return salted_lookup(child, distinct_keys(parent, keys), keys, "left_semi")
 
 
-def split_orphans(
-    child: DataFrame, parent: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that :func:`keep_referenced` keeps, and the rest; meant for wide child rows.
+def drop_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows as :func:`keep_referenced`, found in a way that suits wide child rows.
 
     When the parent is too large to broadcast, a join against it would shuffle the whole child only
     to find a few orphans. So the orphaned keys are first worked out from the key columns alone, and
     stored. They are far fewer than the parent's keys, and as long as their stored size is under the
     broadcast threshold, the wide rows never leave the tasks that read them.
     """
-    known = distinct_keys(parent, keys)
-    if _fits_broadcast(known):
-        return lookup(child, known, keys, "left_semi"), lookup(child, known, keys, "left_anti")
-    orphaned = materialize(lookup(distinct_keys(child, keys), known, keys, "left_anti"))
-    return (
-        lookup(child, orphaned, keys, "left_anti", nulls_match=True),
-        lookup(child, orphaned, keys, "left_semi", nulls_match=True),
-    )
+    return _filter_by_parent(child, parent, keys, "left_semi", "left_anti")
+
+
+def keep_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`drop_orphans` drops, those with a null key included."""
+    return _filter_by_parent(child, parent, keys, "left_anti", "left_semi")
 
 
 def attach(
@@ -119,6 +146,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _filter_by_parent(
+    child: DataFrame, parent: DataFrame, keys: Sequence[str], to_known: str, to_orphaned: str
+) -> DataFrame:
+    known = distinct_keys(parent, keys)
+    if _fits_broadcast(known):
+        return lookup(child, known, keys, to_known)
+    orphaned = materialize(distinct_keys(child, keys).join(known, list(keys), "left_anti"))
+    return salted_lookup(child, orphaned, keys, to_orphaned, nulls_match=True)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import HotKeys, max_group_rows
 from tallyhouse.workspace import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
-
-# At most this many of the largest groups are sliced, into at most this many slices in all. Any other
-# group holds under 1 / _MAX_SLICES of the rows, and there are under 2 * _MAX_SLICES summary rows.
+# A new summary row starts with each slice and with each hot key. Both are bounded in number, which
+# makes the summaries safe to broadcast.
 _MAX_SLICES = 20_000
-_PROBES_PER_FULL_GROUP = 500
 _SLICE = "_slice"
 
 
@@ -38,17 +35,14 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Find the groups with over ``spark.tallyhouse.maxGroupRows`` rows, and slice them."""
-        setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
-        max_rows = int(setting or DEFAULT_MAX_GROUP_ROWS)
-        sizes = _oversized_groups(rows, keys, order, max_rows)
-        if not sizes:
+        hot = HotKeys.of(rows, keys, unique_with=order)
+        if not hot:
             return cls(keys, order, rows)
-        is_oversized = F.xxhash64(*keys).isin(list(sizes))
-        slices = min(_MAX_SLICES, math.ceil(2 * sum(sizes.values()) / max_rows))
-        ranges = rows.where(is_oversized).repartitionByRange(slices, *keys, *order)
+        wanted = math.ceil(2 * sum(hot.sizes.values()) / max_group_rows(rows.sparkSession))
+        ranges = rows.where(hot.is_hot).repartitionByRange(min(wanted, _MAX_SLICES), *keys, *order)
         # Range boundaries differ from run to run, so they are fixed by storing the slices.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~is_oversized), sliced)
+        return cls(keys, order, rows.where(~hot.is_hot), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,16 +144,3 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     reached, size = F.col("reached"), F.col("size")
     crosses_middle = (2 * reached >= size) & (2 * (reached - F.col("count")) < size)
     return ranked.where(crosses_middle).select(*keys, F.col(value).alias("median"), "size")
-
-
-def _oversized_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int
-) -> dict[int, int]:
-    """The estimated size of each oversized group, by the hash of its key.
-
-    The estimate only chooses the route that a group takes. Both routes give the same result.
-    """
-    stride = max(1, max_rows // _PROBES_PER_FULL_GROUP)
-    probes = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
-    sizes = probes.groupBy(F.xxhash64(*keys)).agg((F.count("*") * stride).alias("size"))
-    return dict(sizes.where(F.col("size") > max_rows).orderBy(F.desc("size")).take(_MAX_SLICES))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, top_per_group
-from tallyhouse.operators.joins import keep_referenced, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
 _PIECE_LENGTH = 3
@@ -96,9 +96,10 @@ def _probes(
     lengths = texts.withColumn("surplus", each_offset).withColumn(
         "length", F.length("text") - surplus
     )
+    by_length = [*scope, "length"]
     # Moving a piece by `shift` takes that many edits before it, and the remainder after it.
     shifted = (
-        keep_referenced(lengths, targets, [*scope, "length"])
+        lookup(lengths, distinct_keys(targets, by_length), by_length, "left_semi")
         .withColumn("shift", each_offset)
         .where(F.abs(shift) + F.abs(surplus - shift) <= max_distance)
     )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.dates import month_number, month_start, valid_date
-from tallyhouse.operators.joins import filled
+from tallyhouse.operators.aggregates import distinct_keys
+from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     REPORTING_DAY,
     flow_sums,
     flow_totals,
-    of_known_accounts,
     opening_days,
     validly_dated,
 )
@@ -80,7 +80,7 @@ def branch_cube(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(*flow_sums())
     )
     return (
-        of_known_accounts(per_account, accounts)
+        lookup(per_account, distinct_keys(accounts, ACCOUNT), ACCOUNT, "left_semi")
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse import codes
 from tallyhouse.functions.money import from_cents, is_positive, sum_cents, to_cents
 from tallyhouse.functions.text import is_unfilled
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.aggregates import distinct_keys
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.operators.ordered import lower_medians
 from tallyhouse.plans.ledger import ACCOUNT, by_known_account, is_debit, validly_dated
 from tallyhouse.sources.parquet import read_tables
+from tallyhouse.workspace import materialize
 
 
 def trailing_spend(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -66,10 +68,9 @@ def debits_far_above_median(
     habit = [*ACCOUNT, "operation"]
     debits = transactions.where(is_debit() & is_positive("amount"))
     medians = lower_medians(debits, habit, "amount").where(F.col("size") >= min_debits)
-    # An inner join stays above the median's window, where there is one row per group.
-    norms = lookup(medians, accounts.select(*ACCOUNT).distinct(), ACCOUNT, "inner")
+    norms = materialize(medians.join(distinct_keys(accounts, ACCOUNT), ACCOUNT))
     return (
-        lookup(debits, norms, habit, "inner", nulls_match=True)
+        salted_lookup(debits, norms, habit, "inner", nulls_match=True)
         .where(to_cents("amount") > F.try_multiply(to_cents("median"), F.lit(factor)))
         .select(
             *ACCOUNT,

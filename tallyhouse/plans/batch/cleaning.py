@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import split_orphans
+from tallyhouse.operators.joins import drop_orphans, keep_orphans
 from tallyhouse.plans.ledger import ACCOUNT, correct_types
 from tallyhouse.sources.catalog import TRANSACTIONS
 from tallyhouse.sources.parquet import read_tables, write_parquet
@@ -19,15 +19,13 @@ def clean(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Repeated transactions all stay, and a repeated account does not multiply its transactions.
     """
-    kept, _ = split_orphans(transactions, accounts, ACCOUNT)
-    return correct_types(kept).select(*CLEANED_COLUMNS)
+    return correct_types(drop_orphans(transactions, accounts, ACCOUNT)).select(*CLEANED_COLUMNS)
 
 
 def rejected(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The transactions that :func:`clean` drops, as delivered, each with the ``reason``."""
-    _, orphans = split_orphans(transactions, accounts, ACCOUNT)
     reason = F.when(F.col("account_id").isNull(), "null_account").otherwise("unknown_account")
-    return orphans.withColumn("reason", reason)
+    return keep_orphans(transactions, accounts, ACCOUNT).withColumn("reason", reason)
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import is_unfilled
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.ledger import ACCOUNT, of_known_accounts
+from tallyhouse.plans.ledger import ACCOUNT, distinct_of_known_accounts
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
 
@@ -28,7 +28,7 @@ def purpose_rules(
     without bound.
     """
     labelled = transactions.where(~is_unfilled("k_symbol"))
-    items = materialize(of_known_accounts(distinct_keys(labelled, [*ACCOUNT, "k_symbol"]), accounts))
+    items = materialize(distinct_of_known_accounts(labelled, accounts, "k_symbol"))
     basket_count = distinct_keys(items, ACCOUNT).count()
     min_accounts = max(1, math.ceil(min_support * basket_count))
 

@@ -26,12 +26,20 @@ _FILE_NAMES = [table.file_name for table in EXTRACTS.values()]
 _FIELD = rf'\G"?((?<=")(?:[^"\\]++|\\.)*+(?="{SEPARATOR})|(?<!")[^{SEPARATOR}]*+)"?{SEPARATOR}'
 _INTEGER = r"\A[+-]?\d+\z"
 
+# Unquoted fields that are empty or certain to parse, by column type.
+_PLAIN_FIELDS = {
+    "int": r"\d{0,9}+",
+    "bigint": r"\d{0,18}+",
+    "double": r"(?:-?\d++\.?\d*+)?",
+    "string": rf'[^"{SEPARATOR}]*+',
+}
+
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines with too few or too many fields or a bad number, each with its ``reason``.
 
     ``bad_column`` is the leftmost numeric column that is filled but does not parse, whatever the
-    reason.
+    reason. One pattern per file clears most lines, and only the others are split into fields.
     """
     lines = lines.where(F.col("file_name").isin(_FILE_NAMES))
     count, expected = F.col("field_count"), _per_file(lambda table: F.lit(len(table.columns)))
@@ -43,7 +51,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     # Exploding a one-element array keeps the filter below from splitting a line once per column.
     split_once = F.explode(F.array(_fields("line_text")))
     faulty = (
-        lines.where(~is_blank_line("line_text"))
+        lines.where(~_per_file(_is_plainly_sound) & ~is_blank_line("line_text"))
         .withColumn("fields", split_once)
         .withColumns({"field_count": F.size("fields"), "bad_column": _per_file(_first_bad_number)})
         .withColumn("reason", reason)
@@ -111,6 +119,11 @@ def _per_file(expression: Callable[[Table], Column]) -> Column:
     )
 
 
+def _is_plainly_sound(table: Table) -> Column:
+    fields = SEPARATOR.join(_PLAIN_FIELDS[data_type] for data_type in table.types.values())
+    return F.col("line_text").rlike(rf"\A{fields}\z")
+
+
 def _first_bad_number(table: Table) -> Column:
     faults = []
     for place, (column, data_type) in enumerate(table.types.items()):

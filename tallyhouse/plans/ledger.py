@@ -29,10 +29,16 @@ def correct_types(transactions: DataFrame) -> DataFrame:
 
 
 def of_known_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows whose ``account_id`` occurs in ``accounts``."""
+    """The rows of a scanned table whose ``account_id`` occurs in ``accounts``."""
     return keep_referenced(rows, accounts, ACCOUNT)
 
 
+def distinct_of_known_accounts(rows: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of ``columns`` for each known account."""
+    values = distinct_keys(rows, [*ACCOUNT, *columns])
+    return lookup(values, distinct_keys(accounts, ACCOUNT), ACCOUNT, "left_semi")
+
+
 def by_known_account(summary: DataFrame, accounts: DataFrame) -> DataFrame:
     """Like :func:`of_known_accounts`, for a summary that has few rows for any one account.
 

@@ -10,13 +10,12 @@ from tallyhouse.operators.graph.communities import communities
 from tallyhouse.operators.graph.pagerank import pagerank
 from tallyhouse.operators.graph.reachability import strong_components
 from tallyhouse.operators.graph.temporal import earliest_arrivals
-from tallyhouse.operators.joins import filled, keep_referenced, lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     by_known_account,
     is_bad_loan,
     is_debit,
-    of_known_accounts,
     validly_dated,
 )
 from tallyhouse.sources.parquet import read_tables
@@ -30,10 +29,11 @@ def internal_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFram
         & is_positive("amount")
         & (F.col("account") != F.col("account_id"))
     )
-    payees = accounts.select(F.col("account_id").alias("account"))
-    return keep_referenced(of_known_accounts(debits, accounts), payees, ["account"]).select(
-        F.col("account_id").alias("src"), F.col("account").alias("dst"), "amount", "date"
-    )
+    edges = debits.select(F.col("account_id").alias("src"), F.col("account").alias("dst"), "amount", "date")
+    known, transfers = distinct_keys(accounts, ACCOUNT), edges
+    for end in ("src", "dst"):
+        transfers = salted_lookup(transfers, known.toDF(end), [end], "left_semi", probe=edges)
+    return transfers
 
 
 def account_ranks(

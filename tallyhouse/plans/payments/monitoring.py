@@ -10,9 +10,9 @@ from tallyhouse.operators.similarity import overlapping_sets
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     by_known_account,
+    distinct_of_known_accounts,
     is_credit,
     is_debit,
-    of_known_accounts,
     validly_dated,
 )
 from tallyhouse.sources.parquet import read_tables
@@ -65,7 +65,7 @@ def accounts_sharing_payees(
     sign of a relation. ``similarity`` is the Jaccard index of the two accounts' uncommon payees.
     """
     outgoing = filled(transactions, "account").where(is_debit() & (F.col("bank") != codes.OWN_BANK))
-    payments = of_known_accounts(distinct_keys(outgoing, [*ACCOUNT, "bank", "account"]), accounts)
+    payments = distinct_of_known_accounts(outgoing, accounts, "bank", "account")
     pairs = overlapping_sets(payments, "account_id", ["bank", "account"], min_shared, max_payers)
     return pairs.toDF("account_a", "account_b", "shared_payees", "similarity")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.dates import month_start, valid_date
-from tallyhouse.functions.money import from_cents, sum_cents, to_cents
+from tallyhouse.functions.money import from_cents, sum_cents, to_cents, total
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.operators.ordered import OrderedGroups
@@ -27,22 +27,21 @@ def control_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     Transactions without a valid date share one null month.
     """
     known = distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
-    rows = transactions.select(
-        *ACCOUNT,
-        month_start(valid_date("date")).alias("month_start"),
-        F.col("type").isin(*codes.TYPE_CORRECTIONS).alias("misspelt"),
-        to_cents("amount").alias("cents"),
+    per_account = transactions.groupBy(*ACCOUNT, month_start(valid_date("date")).alias("month_start")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("type").isin(*codes.TYPE_CORRECTIONS)).alias("misspelt"),
+        sum_cents(to_cents("amount")).alias("cents"),
     )
-    kept, no_account = F.col("known").isNotNull(), F.col("account_id").isNull()
+    rows, kept, no_account = F.col("rows"), F.col("known").isNotNull(), F.isnull("account_id")
     return (
-        lookup(rows, known, ACCOUNT)
+        per_account.join(known, ACCOUNT, "left")
         .groupBy("month_start")
         .agg(
-            F.count("*").alias("rows_in"),
-            F.count_if(kept).alias("rows_kept"),
-            F.count_if(no_account).alias("rows_null_account"),
-            F.count_if(~kept & ~no_account).alias("rows_unknown_account"),
-            F.count_if(kept & F.col("misspelt")).alias("rows_corrected"),
+            total(rows).alias("rows_in"),
+            total(F.when(kept, rows)).alias("rows_kept"),
+            total(F.when(no_account, rows)).alias("rows_null_account"),
+            total(F.when(~kept & ~no_account, rows)).alias("rows_unknown_account"),
+            total(F.when(kept, F.col("misspelt"))).alias("rows_corrected"),
             from_cents(sum_cents("cents", kept)).alias("amount_kept"),
             from_cents(sum_cents("cents", ~kept)).alias("amount_dropped"),
         )

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import MICROS_PER_MINUTE, minutes_between, period_start
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
-from tallyhouse.operators.aggregates import stack
-from tallyhouse.operators.joins import filled, keep_referenced
+from tallyhouse.operators.aggregates import distinct_keys, stack
+from tallyhouse.operators.joins import filled
 from tallyhouse.plans.ledger import ACCOUNT
 from tallyhouse.streaming.feed import new_bookings
 from tallyhouse.streaming.runner import replay
@@ -38,7 +38,7 @@ def session_pipeline(feed: DataFrame, path: str, gap_minutes: int = 30) -> DataS
                 return
             if table.exists():
                 recent = table.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
-                pieces = stack([pieces, keep_referenced(recent, pieces, ACCOUNT)])
+                pieces = stack([pieces, recent.join(distinct_keys(pieces, ACCOUNT), ACCOUNT, "left_semi")])
             changes = stamped(_session_changes(pieces, gap_minutes), batch_id)
             table.merge(changes, F.col("absorbed"), changes.drop("absorbed").columns, label)
 

@@ -3,13 +3,24 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from tallyhouse.operators.ordered import MAX_GROUP_ROWS_SETTING
+from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyhouse.session import build_session, overridden_settings
 from tests.messy_book import messy_tables
 from tests.support import arrow_table, write_book
 
+# Every example starts Spark jobs, so there are few of them and no deadline.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -59,6 +70,11 @@ def messy_book(tmp_path_factory):
     return write_book(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
 
 
+@pytest.fixture(params=["sample_book", "messy_book"])
+def book(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_book(tmp_path_factory):
     return write_book(tmp_path_factory.mktemp("empty"))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -84,6 +84,21 @@ def part_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def at(minutes: float) -> datetime:
+    """The instant so many minutes into 2024."""
+    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
+
+
+def edit_distance(first: str, second: str) -> int:
+    """The Levenshtein distance over code points."""
+    row = list(range(len(second) + 1))
+    for letter in first:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[place] + 1))
+    return row[-1]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
