@@ -1,42 +1,63 @@
 """Weighted PageRank."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import Scratch, materialize
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of iterations from equal scores.
+    """The ``score`` of each ``node`` after one or more iterations from equal scores.
 
-    ``edges`` run between ``nodes`` and have a positive ``weight``. A node passes its score along its
-    edges in proportion to their weights, or evenly to all nodes if it has none.
+    ``edges`` run between ``nodes`` and have a positive ``weight``. A node passes its score along
+    its edges in proportion to their weights, or evenly to all nodes if it has none.
 
-    Only what arrives over edges is stored. Everything else is the same for all nodes, and since the
-    scores add up to 1, that one number follows from a sum that is observed during the write.
+    Only what arrives over edges is stored. The rest is the same for all nodes, and since scores
+    add up to 1, that one number follows from a sum that is observed during the write.
     """
     with Scratch(nodes.sparkSession, "pagerank") as scratch:
         nodes, node_count = scratch.store_counted(nodes)
+        even_share = 1 / max(node_count, 1)
         edges = scratch.store(edges)
         outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-        share = damping * F.col("weight") / F.col("outflow")
-        shares = scratch.store(lookup(edges, outflows, ["src"]).select("src", "dst", share.alias("share")))
-
-        received = nodes.select(F.col("node").alias("src"), F.lit(0.0).alias("received")).limit(0)
-        common = 1 / max(node_count, 1)
-        for _ in range(iterations):
-            passed = (
-                lookup(shares, received, ["src"])
-                .groupBy(F.col("dst").alias("src"))
-                .agg(F.sum(F.col("share") * _score(common)).alias("received"))
-            )
+        share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+        links = scratch.store(salted_lookup(edges, outflows, ["src"]).select("src", "dst", share))
+
+        def pass_on(scored_links: DataFrame, score: Column) -> tuple[DataFrame, Column]:
+            arriving = F.sum(F.col("share") * score).alias("received")
+            passed = scored_links.groupBy(F.col("dst").alias("src")).agg(arriving)
             received, over_edges = scratch.store_measured(passed, F.sum("received"))
-            common = (1 - (over_edges or 0)) / max(node_count, 1)
+            common = (1 - (over_edges or 0)) * even_share
+            return received, F.coalesce("received", F.lit(0.0)) + common
+
+        received, score = pass_on(links, F.lit(even_share))
+        with _repeated_join(links, like=received) as join_links:
+            for _ in range(iterations - 1):
+                received, score = pass_on(join_links(received), score)
 
         scored = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
-        return materialize(scored.select("node", _score(common).alias("score")))
+        return materialize(scored.select("node", score.alias("score")))
 
 
-def _score(common: float) -> Column:
-    return F.coalesce("received", F.lit(0.0)) + common
+@contextmanager
+def _repeated_join(links: DataFrame, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A left join of ``links`` to tables ``like`` the given one, which shuffles them once at most.
+
+    If those tables are too large to broadcast, the links are salted, partitioned and cached. A
+    cached partition that is lost with its executor is rebuilt from the stored links.
+    """
+    if fits_broadcast(like):
+        yield lambda scores: links.join(scores, "src", "left")
+        return
+    hot, keys = HotKeys.of(links, ["src"]), ["src", SALT]
+    laid_out = hot.spread(links).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda scores: laid_out.join(hot.replicate(scores), keys, "left")
+    finally:
+        laid_out.unpersist()

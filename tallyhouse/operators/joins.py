@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, stack
+from tallyhouse.operators.sizes import fits_broadcast
 from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import materialize
 
@@ -71,7 +72,7 @@ def salted_lookup(
     alike. This counts rows instead, at the price of a scan of the key columns. Where ``facts`` are
     costly to compute, pass a cheaper table with the same keys as ``probe``.
     """
-    if not _fits_broadcast(dimension):
+    if not fits_broadcast(dimension):
         hot = HotKeys.of(facts if probe is None else probe, keys)
         if hot:
             facts, dimension, keys = hot.spread(facts), hot.replicate(dimension), [*keys, SALT]
@@ -141,21 +142,11 @@ def attach_as_of(
     )
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, which takes no job to get."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _filter_by_parent(
     child: DataFrame, parent: DataFrame, keys: Sequence[str], to_known: str, to_orphaned: str
 ) -> DataFrame:
     known = distinct_keys(parent, keys)
-    if _fits_broadcast(known):
+    if fits_broadcast(known):
         return lookup(child, known, keys, to_known)
     orphaned = materialize(distinct_keys(child, keys).join(known, list(keys), "left_anti"))
     return salted_lookup(child, orphaned, keys, to_orphaned, nulls_match=True)
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

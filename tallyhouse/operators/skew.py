@@ -11,6 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import fits_broadcast
+
 MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
@@ -20,6 +22,8 @@ SALT = "_salt"
 MAX_HOT_KEYS = 5_000
 
 _PROBES_PER_FULL_GROUP = 500
+_SALTS_PER_PARTITION = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -37,11 +41,14 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], unique_with: Sequence[str] = ()) -> Self:
-        """Probe ``rows`` for keys with more than :func:`max_group_rows`.
+        """Probe ``rows`` for keys with over :func:`max_group_rows`, unless they are small as a whole.
 
         If the keys and ``unique_with`` identify a row, the probe is a filter on their hash. Spark
         pushes that below the aggregation that made them unique, which then costs next to nothing.
         """
+        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+        if fits_broadcast(rows):
+            return cls(keys, {}, salts)
         limit = max_group_rows(rows.sparkSession)
         stride = max(1, limit // _PROBES_PER_FULL_GROUP)
         if unique_with:
@@ -50,8 +57,7 @@ class HotKeys:
             probe = rows.select(*keys).sample(1 / stride, seed=0)
         counts = probe.groupBy(F.xxhash64(*keys)).agg((F.count("*") * stride).alias("size"))
         heaviest = counts.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, dict(heaviest), salts=4 * partitions)
+        return cls(keys, dict(heaviest), salts)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)

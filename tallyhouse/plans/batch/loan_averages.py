@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.aggregates import stack
-from tallyhouse.operators.joins import attach, lookup
+from tallyhouse.operators.joins import attach
 from tallyhouse.plans.ledger import ACCOUNT
 from tallyhouse.sources.delimited import write_delimited
 from tallyhouse.sources.parquet import read_tables
@@ -17,6 +17,8 @@ from tallyhouse.workspace import output_path
 
 REPORT_FOLDER = "aggregations/avg-loan-by-district.csv"
 
+_SUMS = ("loans", "amounts", "lent")
+
 
 def loan_amounts(loans: DataFrame) -> DataFrame:
     """The three columns of a loan that the district report rests on."""
@@ -49,16 +51,20 @@ def district_sums(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         per_account.join(weights, ACCOUNT, "left")
         .groupBy("district_id")
-        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in ("loans", "amounts", "lent")))
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in _SUMS))
     )
 
 
+def add_sums(sums: DataFrame, more: DataFrame) -> DataFrame:
+    """The :func:`district_sums` of two sets of loans together."""
+    both = sums.unionByName(more)
+    return both.groupBy("district_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
 def averages_of_sums(sums: DataFrame) -> DataFrame:
-    """Combine any number of :func:`district_sums` into counts and averages."""
-    return sums.groupBy("district_id").agg(
-        F.sum("loans").alias("loans"),
-        F.try_divide(F.sum("lent"), F.sum("amounts")).alias("average_amount"),
-    )
+    """Turn :func:`district_sums` into counts and averages."""
+    average = F.try_divide("lent", "amounts").alias("average_amount")
+    return sums.select("district_id", "loans", average)
 
 
 def side_by_side(**readings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.dates import month_number
-from tallyhouse.functions.money import from_cents, is_positive, to_cents
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.plans.ledger import ACCOUNT, is_debit, validly_dated
@@ -48,7 +48,8 @@ def monthly_series(
     # A month's number less its place in the series is the same all along an unbroken run.
     run = F.col("month") - F.row_number().over(Window.partitionBy(*SERIES).orderBy("month"))
     series = (
-        _paid_months(transactions.where(is_positive("amount")))
+        _paid_months(transactions)
+        .where(F.col("cents") > 0)
         .withColumn("run", run)
         .groupBy(*SERIES, "run")
         .agg(F.count("*").alias("months"), F.max("last_paid_on").alias("last_paid_on"))

@@ -1,7 +1,7 @@
 WITH RECURSIVE months AS (
     SELECT account_id, bank, account, money, month_start, max(day) AS last_paid_on
     FROM cleaned
-    WHERE type = 'DEBIT' AND amount > 0 AND day IS NOT NULL
+    WHERE type = 'DEBIT' AND money > 0 AND day IS NOT NULL
     GROUP BY ALL
 ), runs AS (
     SELECT *, 1 AS length FROM months

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank_line
+from tallyhouse.operators.skew import max_group_rows
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.paths import resolve
 
 CHUNK = ["file_name", "chunk_id"]
-LINES_PER_FILE = 1_000_000
 
 
 def placed_line() -> Column:
@@ -28,17 +28,13 @@ def header_line() -> Column:
     return F.min(F.when(~is_blank_line("line_text"), placed_line()))
 
 
-def land_extracts(
-    lines: DataFrame,
-    root: str,
-    names: Iterable[str] = tuple(EXTRACTS),
-    lines_per_file: int = LINES_PER_FILE,
-) -> None:
+def land_extracts(lines: DataFrame, root: str, names: Iterable[str] = tuple(EXTRACTS)) -> None:
     """Write the named extracts under ``root``, each as a folder with one file per chunk.
 
-    Lines are written unchanged. So that no task has to write a huge chunk alone, one with more than
-    ``lines_per_file`` lines continues in further files, each starting with a copy of its header.
+    Lines are written unchanged. So that no task has to write a huge chunk alone, one with over
+    ``spark.tallyhouse.maxGroupRows`` lines continues in further files, which repeat its header.
     """
+    lines_per_file = max_group_rows(lines.sparkSession)
     is_split = not lines.where(F.col("line_no") > lines_per_file).isEmpty()
     part = F.greatest(F.ceil(F.col("line_no") / lines_per_file), F.lit(1))
 

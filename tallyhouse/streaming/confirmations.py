@@ -2,7 +2,7 @@
 
 Spark's outer join of two streams needs a watermark, and would give up on a credit that comes later
 than that. Here the legs are stored instead. Each batch is joined to the stored legs of the time span
-that it can affect, and an unconfirmed debit is withdrawn when its credit turns up.
+that it can affect, and a debit reads as unconfirmed until a credit for it turns up.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse import codes
 from tallyhouse.functions.dates import MICROS_PER_MINUTE, minutes_between, period_start
 from tallyhouse.operators.aggregates import distinct_keys, stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.plans.ledger import is_credit, is_debit
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.paths import resolve
@@ -101,8 +101,9 @@ def _matches(legs: DataFrame, within_minutes: int) -> DataFrame:
         F.col(BATCH_ID).alias("credit_batch"),
         period(F.col("posted_at")).alias("period"),
     )
+    debit_legs = _debits(legs).withColumn("period", periods)
     return (
-        lookup(_debits(legs).withColumn("period", periods), credit_legs, [*_ROUTE, "period"], "inner")
+        salted_lookup(debit_legs, credit_legs, [*_ROUTE, "period"], "inner")
         .where(minutes_between("debited_at", "credited_at").between(0, within_minutes))
         .select(
             "debit_feed_id",

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS, CLEANED_FOLDER, clean
 from tallyhouse.plans.batch.loan_averages import (
     REPORT_FOLDER,
+    add_sums,
     averages_of_sums,
     district_sums,
     publish_averages,
@@ -14,7 +15,7 @@ from tallyhouse.plans.batch.loan_averages import (
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.sinks import batch_folder
+from tallyhouse.streaming.sinks import batch_folder, latest_batch_folder
 from tallyhouse.workspace import new_folder
 
 SUMS_FOLDER = "aggregations/loan-sums-by-district"
@@ -36,19 +37,26 @@ def cleaning_pipeline(transactions: DataFrame, accounts: DataFrame, path: str) -
 def loan_average_pipeline(loans: DataFrame, accounts: DataFrame, root: str) -> DataStreamWriter:
     """Republish the district report under ``root`` after each batch of loans.
 
-    A batch stores its own sums per district, and the report adds up those of all batches.
+    A batch adds its loans to the sums that the batch before it stored, and stores the result under
+    its own number. Repeating a batch therefore counts nothing twice.
     """
+    sums_path = resolve(root, SUMS_FOLDER)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(district_sums(batch, accounts), batch_folder(resolve(root, SUMS_FOLDER), batch_id))
-        publish_averages(read_loan_averages(batch.sparkSession, root), resolve(root, REPORT_FOLDER))
+        sums = district_sums(batch, accounts)
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.parquet(batch_folder(sums_path, batch_id - 1))
+            sums = add_sums(earlier, sums)
+        stored = write_parquet(sums, batch_folder(sums_path, batch_id))
+        publish_averages(averages_of_sums(stored), resolve(root, REPORT_FOLDER))
 
     return loans.writeStream.foreachBatch(refresh)
 
 
 def read_loan_averages(spark: SparkSession, root: str) -> DataFrame:
     """The ``loans`` and ``average_amount`` per district that the stream has seen so far."""
-    return averages_of_sums(spark.read.parquet(resolve(root, SUMS_FOLDER)))
+    latest = latest_batch_folder(spark, resolve(root, SUMS_FOLDER))
+    return averages_of_sums(spark.read.parquet(latest))
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.joins import estimated_bytes
+from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.session import overridden_settings
+from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.paths import resolve
 from tallyhouse.workspace import new_folder
@@ -25,6 +26,11 @@ _STATE_SETTINGS = {
 _INPUT_BYTES_PER_PARTITION = 128 * 1024**2
 
 
+def arriving_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The Parquet files that appear in ``inbox``, as a stream with the schema of ``table``."""
+    return spark.readStream.schema(TABLES[table].schema).parquet(inbox)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, partitions: int | None = None
 ) -> StreamingQuery:
@@ -37,13 +43,20 @@ def start(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> None:
+    """Resume a pipeline, work off all that has arrived, and stop: one run under a scheduler."""
+    start(spark, writer.trigger(availableNow=True), checkpoint, partitions).awaitTermination()
+
+
 def replay(
     spark: SparkSession, folder: str, table: str, pipeline: Pipeline, deliveries: int = 3
 ) -> None:
     """Feed every row of a typed table in ``folder`` through ``pipeline``, in several deliveries.
 
-    Each delivery is added to an inbox as files. The stream then resumes from its checkpoint, works
-    off what is new and stops, just as it does when a scheduler runs it.
+    The rows are dealt out in turn, so the deliveries are of one size and overlap in time. Each is
+    added to an inbox as files, and the stream then catches up from its checkpoint.
     """
     rows = read_table(spark, folder, table)
     home = new_folder(spark, "stream")
@@ -55,5 +68,4 @@ def replay(
     dealt_to = F.pmod(rows.metadataColumn("_metadata").row_index, F.lit(deliveries))
     for delivery in range(deliveries):
         rows.where(dealt_to == delivery).write.parquet(inbox, mode="append")
-        writer = pipeline(spark.readStream.schema(rows.schema).parquet(inbox))
-        start(spark, writer.trigger(availableNow=True), checkpoint, partitions).awaitTermination()
+        catch_up(spark, pipeline(arriving_files(spark, inbox, table)), checkpoint, partitions)

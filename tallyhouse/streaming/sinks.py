@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.paths import resolve
+from tallyhouse.sources.paths import is_complete, list_names, resolve
 
 BATCH_ID = "batch_id"
 
@@ -22,6 +22,15 @@ def batch_folder(path: str, batch_id: int) -> str:
     return resolve(path, f"{BATCH_ID}={batch_id}")
 
 
+def latest_batch_folder(spark: SparkSession, path: str) -> str:
+    """The :func:`batch_folder` of the last batch that was completely written to ``path``."""
+    names = [name for name in list_names(spark, path) if name.startswith(BATCH_ID)]
+    for batch_id in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
+        if is_complete(spark, batch_folder(path, batch_id)):
+            return batch_folder(path, batch_id)
+    raise FileNotFoundError(f"No batch has been written to {path}.")
+
+
 def result_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
     """The results of one stream, in which a later batch's row for a key replaces an earlier one's."""
     return KeyedTable(spark, path, keys, [BATCH_ID])

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
+from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.delimited import load_extract, load_extracts, read_delimited, write_delimited
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -123,7 +125,8 @@ def test_each_chunk_lands_unchanged_as_one_file(spark, messy_book, tmp_path):
 def test_a_chunk_split_over_many_files_reads_the_same(spark, messy_book, tmp_path, name):
     lines = read_table(spark, messy_book, "extract_lines")
     land_extracts(lines, tmp_path / "whole", [name])
-    land_extracts(lines, tmp_path / "split", [name], lines_per_file=1)
+    with overridden_settings(spark, {MAX_GROUP_ROWS_SETTING: "1"}):
+        land_extracts(lines, tmp_path / "split", [name])
     assert len(part_files(tmp_path / "split")) > 10 * len(part_files(tmp_path / "whole"))
     whole = tuples(load_extract(spark, tmp_path / "whole", name))
     assert_same_rows(load_extract(spark, tmp_path / "split", name), whole)
