@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a new column that is computed a single time per row.
+
+    Spark copies a column's expression into every filter on it, which doubles the cost of parsing
+    text. It does not move filters below a generator, so this one generates exactly one row.
+    """
+    return F.explode(F.array(value))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, stack
 from tallyhouse.operators.sizes import fits_broadcast
-from tallyhouse.operators.skew import SALT, HotKeys
+from tallyhouse.operators.skew import SALT, HotKeys, max_group_rows
 from tallyhouse.workspace import materialize
 
 
@@ -72,11 +72,10 @@ def salted_lookup(
     alike. This counts rows instead, at the price of a scan of the key columns. Where ``facts`` are
     costly to compute, pass a cheaper table with the same keys as ``probe``.
     """
-    if not fits_broadcast(dimension):
-        hot = HotKeys.of(facts if probe is None else probe, keys)
-        if hot:
-            facts, dimension, keys = hot.spread(facts), hot.replicate(dimension), [*keys, SALT]
-    return lookup(facts, dimension, keys, how, nulls_match=nulls_match).drop(SALT)
+    if fits_broadcast(dimension):
+        return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
+    hot = HotKeys.of(facts if probe is None else probe, keys)
+    return _salted(facts, dimension, hot, how, nulls_match=nulls_match)
 
 
 def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,5 +147,22 @@ def _filter_by_parent(
     known = distinct_keys(parent, keys)
     if fits_broadcast(known):
         return lookup(child, known, keys, to_known)
-    orphaned = materialize(distinct_keys(child, keys).join(known, list(keys), "left_anti"))
-    return salted_lookup(child, orphaned, keys, to_orphaned, nulls_match=True)
+
+    # The one pass over the child's keys finds both the orphaned ones and the hot ones.
+    is_orphaned, is_hot = F.isnull("known"), F.col("count") > max_group_rows(child.sparkSession)
+    marked = known.withColumn("known", F.lit(True))
+    counts = child.groupBy(*keys).count().join(marked, list(keys), "left")
+    notable = materialize(counts.where(is_orphaned | is_hot))
+    orphaned = notable.where(is_orphaned).select(*keys)
+    if fits_broadcast(orphaned):
+        return lookup(child, orphaned, keys, to_orphaned, nulls_match=True)
+    return _salted(child, orphaned, HotKeys.among(notable, keys), to_orphaned, nulls_match=True)
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, *, nulls_match: bool
+) -> DataFrame:
+    if not hot:
+        return lookup(facts, dimension, hot.keys, how, nulls_match=nulls_match)
+    spread, replicated = hot.spread(facts), hot.replicate(dimension)
+    return lookup(spread, replicated, [*hot.keys, SALT], how, nulls_match=nulls_match).drop(SALT)

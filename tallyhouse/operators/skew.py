@@ -23,7 +23,6 @@ MAX_HOT_KEYS = 5_000
 
 _PROBES_PER_FULL_GROUP = 500
 _SALTS_PER_PARTITION = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -37,7 +36,7 @@ class HotKeys:
 
     keys: Sequence[str]
     sizes: dict[int, int]
-    salts: int
+    salts: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], unique_with: Sequence[str] = ()) -> Self:
@@ -46,18 +45,23 @@ class HotKeys:
         If the keys and ``unique_with`` identify a row, the probe is a filter on their hash. Spark
         pushes that below the aggregation that made them unique, which then costs next to nothing.
         """
-        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
         if fits_broadcast(rows):
-            return cls(keys, {}, salts)
-        limit = max_group_rows(rows.sparkSession)
-        stride = max(1, limit // _PROBES_PER_FULL_GROUP)
+            return cls(keys, {})
+        stride = max(1, max_group_rows(rows.sparkSession) // _PROBES_PER_FULL_GROUP)
         if unique_with:
             probe = rows.where(F.pmod(F.xxhash64(*keys, *unique_with), F.lit(stride)) == 0)
         else:
             probe = rows.select(*keys).sample(1 / stride, seed=0)
-        counts = probe.groupBy(F.xxhash64(*keys)).agg((F.count("*") * stride).alias("size"))
-        heaviest = counts.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-        return cls(keys, dict(heaviest), salts)
+        return cls.among(probe.groupBy(*keys).agg((F.count("*") * stride).alias("count")), keys)
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
+        """The hot ones among keys whose ``count`` of rows is already known."""
+        spark = counts.sparkSession
+        heavy = counts.where(F.col("count") > max_group_rows(spark)).orderBy(F.desc("count"))
+        sizes = dict(heavy.select(F.xxhash64(*keys), "count").take(MAX_HOT_KEYS))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(keys, sizes, _SALTS_PER_PARTITION * partitions)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)

@@ -9,11 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
-from tallyhouse.functions.text import ascii_upper, is_blank_line
+from tallyhouse.functions import evaluated_once
+from tallyhouse.functions.text import is_blank_line
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.catalog import EXTRACTS, Table
-from tallyhouse.sources.delimited import SEPARATOR
+from tallyhouse.sources.fields import (
+    declared_names,
+    header_names,
+    is_plainly_sound,
+    parse_field,
+    split_fields,
+)
 from tallyhouse.sources.landing import CHUNK, header_line
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.workspace import materialize, output_path
@@ -22,18 +28,6 @@ MALFORMED_FOLDER = "quarantine/malformed-lines"
 
 _FILE_NAMES = [table.file_name for table in EXTRACTS.values()]
 
-# One field with the separator after it. The group is the field without its enclosing quotes.
-_FIELD = rf'\G"?((?<=")(?:[^"\\]++|\\.)*+(?="{SEPARATOR})|(?<!")[^{SEPARATOR}]*+)"?{SEPARATOR}'
-_INTEGER = r"\A[+-]?\d+\z"
-
-# Unquoted fields that are empty or certain to parse, by column type.
-_PLAIN_FIELDS = {
-    "int": r"\d{0,9}+",
-    "bigint": r"\d{0,18}+",
-    "double": r"(?:-?\d++\.?\d*+)?",
-    "string": rf'[^"{SEPARATOR}]*+',
-}
-
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines with too few or too many fields or a bad number, each with its ``reason``.
@@ -48,11 +42,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(count > expected, "too_many_fields")
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
-    # Exploding a one-element array keeps the filter below from splitting a line once per column.
-    split_once = F.explode(F.array(_fields("line_text")))
+    is_sound = _per_file(lambda table: is_plainly_sound("line_text", table))
     faulty = (
-        lines.where(~_per_file(_is_plainly_sound) & ~is_blank_line("line_text"))
-        .withColumn("fields", split_once)
+        lines.where(~is_sound & ~is_blank_line("line_text"))
+        .withColumn("fields", evaluated_once(split_fields("line_text")))
         .withColumns({"field_count": F.size("fields"), "bad_column": _per_file(_first_bad_number)})
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
@@ -78,8 +71,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     header_keys = [*CHUNK, "line_text"]
     copies = lookup(lines, chunks.select(*header_keys), header_keys, "left_semi")
 
-    names = _fields(ascii_upper("line_text"))
-    declared = _per_file(lambda table: F.lit([column.upper() for column in table.columns]))
+    names, declared = header_names("line_text"), _per_file(declared_names)
     verdict = (
         F.when(F.col("line_text").isNull(), "empty")
         .when(names == declared, "ok")
@@ -107,10 +99,6 @@ def check_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_verdicts(read_table(spark, data_dir, "extract_lines"))
 
 
-def _fields(line: ColumnOrName) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
-
-
 def _per_file(expression: Callable[[Table], Column]) -> Column:
     """The ``expression`` for the table whose file a line belongs to."""
     file_name = F.col("file_name")
@@ -119,19 +107,10 @@ def _per_file(expression: Callable[[Table], Column]) -> Column:
     )
 
 
-def _is_plainly_sound(table: Table) -> Column:
-    fields = SEPARATOR.join(_PLAIN_FIELDS[data_type] for data_type in table.types.values())
-    return F.col("line_text").rlike(rf"\A{fields}\z")
-
-
 def _first_bad_number(table: Table) -> Column:
     faults = []
     for place, (column, data_type) in enumerate(table.types.items()):
-        if data_type == "string":
-            continue
-        field = F.get("fields", place)
-        parses = field.try_cast(data_type).isNotNull()
-        if data_type != "double":
-            parses &= field.rlike(_INTEGER)
-        faults.append(F.when((field != "") & ~parses, column))
+        if data_type != "string":
+            field = F.get("fields", place)
+            faults.append(F.when((field != "") & parse_field(field, data_type).isNull(), column))
     return F.coalesce(*faults)

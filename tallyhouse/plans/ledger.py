@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
+from tallyhouse.functions import evaluated_once
 from tallyhouse.functions.dates import valid_date
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys
@@ -49,7 +50,7 @@ def by_known_account(summary: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def validly_dated(rows: DataFrame, name: str = "booked_on") -> DataFrame:
     """The rows with a valid ``date``, which is added as a real date called ``name``."""
-    return filled(rows.withColumn(name, valid_date("date")), name)
+    return filled(rows.withColumn(name, evaluated_once(valid_date("date"))), name)
 
 
 def home_districts(accounts: DataFrame) -> DataFrame:

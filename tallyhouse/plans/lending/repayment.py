@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.annuity import annual_growth_factor, instalments_due
+from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
-from tallyhouse.operators.aggregates import distinct_keys
+from tallyhouse.operators.aggregates import distinct_keys, stack
 from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.plans.ledger import (
     ACCOUNT,
@@ -28,23 +29,15 @@ def arrears(loans: DataFrame, transactions: DataFrame, day: date = REPORTING_DAY
 
     Equal rows count once in both tables, and paying ahead gives arrears of 0.
     """
-    scheduled = filled(loans, *ACCOUNT, "payments").where(F.col("duration") > 0).distinct()
     due = (
-        validly_dated(scheduled, "granted_on")
-        .withColumn("due", instalments_due("granted_on", "duration", F.lit(day)))
+        _schedules(loans, day)
         .groupBy(*ACCOUNT)
         .agg(
             F.sum("due").alias("instalments_due"),
-            sum_cents(F.try_multiply("due", to_cents("payments"))).alias("due_cents"),
+            sum_cents(F.try_multiply("due", "instalment")).alias("due_cents"),
         )
     )
-    repayments = transactions.where(is_debit() & (F.col("k_symbol") == codes.LOAN_REPAYMENT))
-    paid = (
-        validly_dated(repayments.distinct())
-        .where(F.col("booked_on") <= day)
-        .groupBy(*ACCOUNT)
-        .agg(sum_cents(to_cents("amount")).alias("paid_cents"))
-    )
+    paid = _repayments(transactions, day).groupBy(*ACCOUNT).agg(sum_cents("paid").alias("paid_cents"))
     paid_cents = F.coalesce("paid_cents", F.lit(0))
     return due.join(paid, ACCOUNT, "left").select(
         *ACCOUNT,
@@ -55,6 +48,48 @@ def arrears(loans: DataFrame, transactions: DataFrame, day: date = REPORTING_DAY
     )
 
 
+def roll_rates(
+    loans: DataFrame, transactions: DataFrame, day: date = REPORTING_DAY, worst: int = 3
+) -> DataFrame:
+    """Per month up to ``day``, how borrowing accounts moved between degrees of delinquency.
+
+    An account is ``behind`` by its arrears at the month's end, in whole multiples of its latest
+    monthly dues, and by ``worst`` at most. ``roll_rate`` is the share of those that were
+    ``behind_before`` by so much that made this move.
+    """
+    months_since = month_number(F.lit(day)) - month_number("granted_on")
+    dues = (
+        _schedules(loans, day)
+        .where((F.col("instalment") > 0) & (months_since > 0))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), months_since)))
+        .select(
+            *ACCOUNT,
+            F.add_months(month_start("granted_on"), "number").alias("month_start"),
+            F.when(F.col("number") <= F.col("due"), F.col("instalment")).alias("owed"),
+        )
+    )
+    repayments = _repayments(transactions, day).withColumn("month_start", month_start("booked_on"))
+
+    timeline = Window.partitionBy(*ACCOUNT).orderBy("month_start")
+    shortfall = F.sum(F.coalesce("owed", F.lit(0)) - F.col("paid")).over(timeline)
+    missed = F.floor(shortfall / F.last("owed", ignorenulls=True).over(timeline))
+    behind = F.when(missed < 0, 0).when(missed > worst, worst).otherwise(missed).cast("int")
+    moves = (
+        stack([dues, repayments])
+        .groupBy(*ACCOUNT, "month_start")
+        .agg(F.sum("owed").alias("owed"), sum_cents("paid").alias("paid"))
+        .withColumn("behind", behind)
+        .withColumn("behind_before", F.lag("behind").over(timeline))
+    )
+    at_start = F.sum("accounts").over(Window.partitionBy("month_start", "behind_before"))
+    return (
+        filled(moves, "behind_before")
+        .groupBy("month_start", "behind_before", "behind")
+        .agg(F.count("*").alias("accounts"))
+        .withColumn("roll_rate", F.col("accounts") / at_start)
+    )
+
+
 def with_prior_activity(loans: DataFrame, transactions: DataFrame, days: int = 90) -> DataFrame:
     """Add what each loan's account did in the ``days`` before ``granted_on``, and nothing later.
 
@@ -99,6 +134,11 @@ def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrears(*read_tables(spark, data_dir, "loans", "transactions"))
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how borrowers fall behind and catch up from each month to the next."""
+    return roll_rates(*read_tables(spark, data_dir, "loans", "transactions"))
+
+
 def pre_loan_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each borrower's account in the 90 days before the loan, without hindsight."""
     loans, transactions = read_tables(spark, data_dir, "loans", "transactions")
@@ -109,3 +149,23 @@ def pre_loan_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_implied_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the interest rate that each loan's amount, term and instalment imply."""
     return implied_rates(read_table(spark, data_dir, "loans"))
+
+
+def _schedules(loans: DataFrame, day: date) -> DataFrame:
+    """The distinct loans with usable terms, their ``instalment`` in cents, and how many are ``due``."""
+    usable = filled(loans, *ACCOUNT, "payments").where(F.col("duration") > 0).distinct()
+    return validly_dated(usable, "granted_on").select(
+        *GRANT,
+        to_cents("payments").alias("instalment"),
+        instalments_due("granted_on", "duration", F.lit(day)).alias("due"),
+    )
+
+
+def _repayments(transactions: DataFrame, day: date) -> DataFrame:
+    """The distinct repayments that were booked by ``day``, with the cents ``paid``."""
+    repayments = transactions.where(is_debit() & (F.col("k_symbol") == codes.LOAN_REPAYMENT))
+    return (
+        validly_dated(repayments.distinct())
+        .where(F.col("booked_on") <= day)
+        .select(*ACCOUNT, "booked_on", to_cents("amount").alias("paid"))
+    )

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys
-from tallyhouse.operators.joins import filled
+from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.similarity import overlapping_sets
 from tallyhouse.plans.ledger import (
     ACCOUNT,
@@ -15,6 +17,7 @@ from tallyhouse.plans.ledger import (
     is_debit,
     validly_dated,
 )
+from tallyhouse.plans.payments.recurring import SERIES
 from tallyhouse.sources.parquet import read_tables
 
 # Cash deposits of this size or more must be reported; those from the lower figure up look evasive.
@@ -70,6 +73,37 @@ def accounts_sharing_payees(
     return pairs.toDF("account_a", "account_b", "shared_payees", "similarity")
 
 
+def repeated_payments(transactions: DataFrame, accounts: DataFrame, days: int = 3) -> DataFrame:
+    """The debits that repeat the payer, payee and amount of another one up to ``days`` earlier.
+
+    Rows with the same ``trans_id`` are one booking that was delivered twice, not two payments.
+    """
+    debits = validly_dated(transactions.where(is_debit())).withColumn("cents", to_cents("amount"))
+    payments = (
+        filled(debits, *SERIES, "trans_id")
+        .where(F.col("cents") > 0)
+        .groupBy(*SERIES, "trans_id")
+        .agg(F.min("booked_on").alias("booked_on"))
+    )
+    order = ["booked_on", "trans_id"]
+    repeats = (
+        OrderedGroups.of(payments, SERIES, order)
+        .with_previous("earlier", *order)
+        .rows.withColumn("days_apart", F.datediff("booked_on", "earlier.booked_on"))
+        .where(F.col("days_apart") <= days)
+    )
+    return lookup(repeats, distinct_keys(accounts, ACCOUNT), ACCOUNT, "inner").select(
+        *ACCOUNT,
+        "bank",
+        "account",
+        from_cents("cents").alias("amount"),
+        "trans_id",
+        "booked_on",
+        F.col("earlier.trans_id").alias("earlier_trans_id"),
+        "days_apart",
+    )
+
+
 def cash_structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag accounts with three cash deposits just under the reporting limit within a week."""
     return structured_deposits(*read_tables(spark, data_dir, "transactions", "accounts"))
@@ -78,3 +112,8 @@ def cash_structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_payee_account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find possibly related accounts by the uncommon payees that they share."""
     return accounts_sharing_payees(*read_tables(spark, data_dir, "transactions", "accounts"))
+
+
+def repeated_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find payments that may have been made twice by mistake."""
+    return repeated_payments(*read_tables(spark, data_dir, "transactions", "accounts"))

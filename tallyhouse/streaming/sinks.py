@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.parquet import GZIP_LEVEL
 from tallyhouse.sources.paths import is_complete, list_names, resolve
 
 BATCH_ID = "batch_id"
@@ -14,7 +15,7 @@ BATCH_ID = "batch_id"
 
 def append_to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append to a gzip Parquet folder. Its log hides the files of failed batches from Spark."""
-    return rows.writeStream.format("parquet").options(path=path, compression="gzip")
+    return rows.writeStream.format("parquet").options(path=path, compression="gzip", **GZIP_LEVEL)
 
 
 def batch_folder(path: str, batch_id: int) -> str:
