@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
-    """The parsed command. Its ``action`` takes a session and the command, and gives an exit code."""
+    """The parsed command. Its ``action`` maps a session and the command to an exit code."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, spark-submit decides")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -23,9 +23,10 @@ def annual_growth_factor(
 ) -> Column:
     """``(1 + r) ** 12`` for the monthly rate r at which the instalments are worth ``amount``.
 
-    Null unless all three are positive and finite. Newton's method solves for ``ln(1 + r)``, in which
-    the logarithm of the instalments' worth is convex and nearly straight. It starts as if all were
-    repaid at mid-term or, for a loan that is mostly interest, as if the instalments never ended.
+    Null unless all three are positive and finite. Newton's method solves for ``ln(1 + r)``, in
+    which the logarithm of the instalments' worth is convex and nearly straight. It starts as if all
+    were repaid at mid-term or, for a loan that is mostly interest, as if the instalments never
+    ended.
     """
     months = as_column(duration).cast("double")
     log_worth = F.log(amount) - F.log(instalment)

@@ -1,4 +1,4 @@
-"""Finding the jobs: the library's public functions whose first parameters are spark and data_dir."""
+"""Finding the jobs: the public functions whose first parameters are spark and data_dir."""
 
 import importlib
 import inspect

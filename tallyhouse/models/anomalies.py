@@ -1,61 +1,67 @@
 """Scoring how unusual each transaction is for its own account, to order fraud reviews.
 
-Each aspect is scored as a surprise in natural-log units, with 0 for what is typical, so that the four
-can be added. An amount is judged against the account's *other* bookings, which keeps an outlier from
-vouching for itself. An account with little history gives little surprise.
+Four aspects are each scored as a surprise in natural-log units, with 0 for what is typical, so that
+they can be added. An account with little history gives little surprise.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import valid_date
 from tallyhouse.functions.money import finite
 from tallyhouse.operators.joins import filled, lookup, salted_lookup
-from tallyhouse.plans.ledger import ACCOUNT, correct_types, is_debit, of_known_accounts
+from tallyhouse.plans.ledger import ACCOUNT, by_known_account, correct_types, is_debit
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
 
-# Habits are compared by a 64-bit hash of their value, which is null where a booking has none.
-_HABITS = ("timing", "branch", "counterparty")
+_ASPECTS = ["amount", "timing", "branch", "counterparty"]
+_FLOW = [*ACCOUNT, "outgoing"]
 
-# Amounts are taken to vary by a factor of e until this many bookings' worth of evidence says otherwise.
+# Amounts are assumed to vary by a factor of e, with the weight of this many bookings.
 _PRIOR_BOOKINGS = 2
 _ROUNDING_ERROR = 1e-9
 
 
 def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every cleaned transaction with its ``anomaly_score``, the four parts, and the ``main_reason``.
+    """Every cleaned transaction with its ``anomaly_score``, its four parts and the largest one.
 
-    ``amount_score`` grows with how far the amount's size lies above the account's other debits, or
-    other credits. The scores for timing (the weekday), branch and counterparty grow with how much
-    rarer the value is than the account's values usually are.
+    ``amount_score`` grows with how far the amount lies above the account's other debits, or other
+    credits. The scores for timing (the weekday), branch and counterparty grow with how much rarer
+    the value is than the account's values usually are.
     """
-    values = {
-        "timing": [F.dayofweek(valid_date("date"))],
-        "branch": [F.col("branch")],
-        "counterparty": [F.col("account"), F.col("bank")],
-    }
-    shown = [*ACCOUNT, "trans_id", "date", "type", "operation", "amount"]
-    bookings = materialize(
-        correct_types(of_known_accounts(transactions, accounts)).select(
-            *shown,
-            is_debit().eqNullSafe(True).alias("outgoing"),
-            F.log1p(F.abs(finite("amount"))).alias("size"),
-            *(F.when(parts[0].isNotNull(), F.xxhash64(*parts)).alias(name) for name, parts in values.items()),
-        )
+    counterparty = F.when(F.col("account").isNotNull(), F.xxhash64("bank", "account"))
+    bookings = correct_types(transactions).withColumns(
+        {
+            "outgoing": is_debit().eqNullSafe(True),
+            "size": F.log1p(F.abs(finite("amount"))),
+            "weekday": F.weekday(valid_date("date")),
+            "counterparty": counterparty,
+        }
+    )
+    habits = materialize(by_known_account(_flow_habits(bookings), accounts))
+    scored = (
+        salted_lookup(bookings, habits, _FLOW, "inner")
+        .withColumn("amount_score", _amount_surprise())
+        .withColumn("timing_score", F.try_element_at("weekday_surprises", F.col("weekday")))
     )
-    scored = _with_amount_score(bookings)
-    for habit in _HABITS:
-        surprises = materialize(_habit_scores(bookings, habit))
-        scored = salted_lookup(scored, surprises, [*ACCOUNT, habit], probe=bookings)
-
-    parts = {name: F.coalesce(f"{name}_score", F.lit(0.0)) for name in ("amount", *_HABITS)}
-    largest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
-    return scored.select(
-        *shown,
-        *(part.alias(f"{name}_score") for name, part in parts.items()),
-        sum(parts.values()).alias("anomaly_score"),
-        F.when(largest["score"] > 0, largest["name"]).alias("main_reason"),
+    for aspect in ("branch", "counterparty"):
+        rare = materialize(_rare_values(bookings, aspect))
+        scored = salted_lookup(scored, rare, [*ACCOUNT, aspect], probe=bookings)
+
+    names = [f"{aspect}_score" for aspect in _ASPECTS]
+    parts = [F.col(name) for name in names]
+    floored = [F.when(part > _ROUNDING_ERROR, part).otherwise(0.0) for part in parts]
+    largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
+    return scored.withColumns(dict(zip(names, floored, strict=True))).select(
+        *ACCOUNT,
+        "trans_id",
+        "date",
+        "type",
+        "operation",
+        "amount",
+        *names,
+        sum(parts).alias("anomaly_score"),
+        F.when(sum(parts) > 0, F.element_at(F.lit(_ASPECTS), largest)).alias("main_reason"),
     )
 
 
@@ -64,26 +70,47 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(*read_tables(spark, data_dir, "transactions", "accounts"))
 
 
-def _with_amount_score(bookings: DataFrame) -> DataFrame:
-    """Half the squared z-score of the logarithmic size: its surprise under a normal distribution."""
-    flow, size = [*ACCOUNT, "outgoing"], F.col("size")
-    moments = bookings.groupBy(*flow).agg(
-        F.count(size).alias("sizes"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
+def _flow_habits(bookings: DataFrame) -> DataFrame:
+    """Per account and direction, the moments of the amounts' sizes and each weekday's surprise."""
+    size, flow = F.col("size"), Window.partitionBy(*_FLOW)
+    count = F.col("count")
+    usual = F.try_divide(F.sum(count * F.log(count)).over(flow), F.sum(count).over(flow))
+    entry = F.when(F.col("weekday").isNotNull(), F.struct("weekday", "surprise"))
+    return (
+        bookings.groupBy(*_FLOW, "weekday")
+        .agg(
+            F.count("weekday").alias("count"),
+            F.count(size).alias("sizes"),
+            F.sum(size).alias("sum"),
+            F.sum(size * size).alias("squares"),
+        )
+        .withColumn("surprise", usual - F.log(count))
+        .groupBy(*_FLOW)
+        .agg(
+            *(F.sum(moment).alias(moment) for moment in ("sizes", "sum", "squares")),
+            F.map_from_entries(F.collect_list(entry)).alias("weekday_surprises"),
+        )
     )
-    others = F.nullif(F.col("sizes") - 1, F.lit(0))
+
+
+def _amount_surprise() -> Column:
+    """Half the squared z-score of the size among the others, so no outlier vouches for itself."""
+    size, others = F.col("size"), F.nullif(F.col("sizes") - 1, F.lit(0))
     mean = (F.col("sum") - size) / others
     scatter = F.greatest(F.col("squares") - size * size - others * mean * mean, F.lit(0.0))
     variance = (scatter + _PRIOR_BOOKINGS) / (others + _PRIOR_BOOKINGS) * (1 + 1 / others)
     excess = F.greatest(size - mean, F.lit(0.0))
-    scored = salted_lookup(bookings, materialize(moments), flow).withColumn("amount_score", F.try_divide(excess * excess, 2 * variance))
-    return scored.select(*bookings.columns, "amount_score")
+    return F.try_divide(excess * excess, 2 * variance)
 
 
-def _habit_scores(bookings: DataFrame, habit: str) -> DataFrame:
+def _rare_values(bookings: DataFrame, aspect: str) -> DataFrame:
     """The values that are rarer than their account's usually are, and by how much."""
     count = F.col("count")
-    counts = filled(bookings, habit).groupBy(*ACCOUNT, habit).count()
-    usual = counts.groupBy(*ACCOUNT).agg((F.sum(count * F.log(count)) / F.sum(count)).alias("usual"))
+    counts = filled(bookings, aspect).groupBy(*ACCOUNT, aspect).count()
+    usual = (F.sum(count * F.log(count)) / F.sum(count)).alias("usual")
     surprise = F.col("usual") - F.log(count)
-    rare = lookup(counts, usual, ACCOUNT).where(surprise > _ROUNDING_ERROR)
-    return rare.select(*ACCOUNT, habit, surprise.alias(f"{habit}_score"))
+    return (
+        lookup(counts, counts.groupBy(*ACCOUNT).agg(usual), ACCOUNT)
+        .where(surprise > _ROUNDING_ERROR)
+        .select(*ACCOUNT, aspect, surprise.alias(f"{aspect}_score"))
+    )

@@ -1,8 +1,8 @@
 """Forecasting the cash that each branch will pay out.
 
-A single branch's days are too noisy to show a pattern, so the pattern is learned from the whole bank.
-The forecast is the bank's recent daily mean, times the branch's share of the bank, times one factor
-for the weekday and one for the part of the month.
+A single branch's days are too noisy to show a pattern, so the pattern is learned from the whole
+bank. The forecast is the bank's recent daily mean, times the branch's share of the bank, times one
+factor for the weekday and one for the part of the month.
 """
 
 from datetime import date, timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
-from tallyhouse.functions.money import from_cents, sum_cents, to_cents
+from tallyhouse.functions.money import exact_total
 from tallyhouse.operators.joins import filled
 from tallyhouse.plans.ledger import is_debit, of_known_accounts, validly_dated
 from tallyhouse.sources.parquet import read_tables
@@ -32,34 +32,21 @@ def cash_forecast(
 
     Only withdrawals before ``start`` are learned from, and only branches with any are forecast.
     """
-    withdrawals = filled(transactions, "branch").where(is_debit() & (F.col("operation") == codes.CASH))
+    withdrawals = transactions.where(is_debit() & (F.col("operation") == codes.CASH))
     daily = materialize(
-        of_known_accounts(validly_dated(withdrawals, "day"), accounts)
+        of_known_accounts(validly_dated(filled(withdrawals, "branch"), "day"), accounts)
         .groupBy("branch", "day")
-        .agg(from_cents(sum_cents(to_cents("amount"))).alias("paid"))
+        .agg(exact_total("amount").alias("paid"))
     )
     past = daily.where(F.col("day") < start).withColumn("paid", F.greatest("paid", F.lit(0.0)))
-
-    def weight(half_life: int) -> Column:
-        return F.pow(0.5, F.datediff(F.lit(start), "day") / half_life)
-
     bank = materialize(_bank_days(past, start))
-    level = F.try_divide(F.sum(weight(_LEVEL_HALF_LIFE) * F.col("paid")), F.sum(weight(_LEVEL_HALF_LIFE)))
-    volume = F.sum(weight(_SHARE_HALF_LIFE) * F.col("paid"))
-    level_per_volume, daily_mean = bank.agg(F.try_divide(level, volume), F.avg("paid")).first()
-
-    horizon = F.explode(F.lit([start + timedelta(days=offset) for offset in range(days)]))
-    grid = past.groupBy("branch").agg((volume * level_per_volume).alias("forecast"))
-    grid = grid.withColumn("day", horizon)
-    for season in (F.dayofweek("day"), F.floor((F.dayofmonth("day") - 1) / _DAYS_PER_MONTH_PART)):
-        factor = F.try_divide(F.avg("paid"), F.lit(daily_mean)).alias("factor")
-        grid = (
-            grid.withColumn("season", season)
-            .join(bank.groupBy(season.alias("season")).agg(factor), "season", "left")
-            .withColumn("forecast", F.col("forecast") * F.coalesce("factor", F.lit(1.0)))
-            .drop("season", "factor")
-        )
-    return grid.join(daily, ["branch", "day"], "left").select(
+
+    horizon = [start + timedelta(days=offset) for offset in range(days)]
+    forecast = _branch_levels(past, bank, start).withColumn("day", F.explode(F.lit(horizon)))
+    month_part = F.floor((F.dayofmonth("day") - 1) / _DAYS_PER_MONTH_PART)
+    for season in (F.dayofweek("day"), month_part):
+        forecast = _with_season(forecast, bank, season)
+    return forecast.join(daily, ["branch", "day"], "left").select(
         "branch",
         F.col("day").alias("forecast_day"),
         F.coalesce("paid", F.lit(0.0)).alias("actual"),
@@ -68,7 +55,7 @@ def cash_forecast(
 
 
 def cash_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each branch's cash withdrawals for four weeks of November 2023, beside the actuals."""
+    """Forecast each branch's cash withdrawals for four weeks from 1 November 2023."""
     return cash_forecast(*read_tables(spark, data_dir, "transactions", "accounts"))
 
 
@@ -78,3 +65,25 @@ def _bank_days(past: DataFrame, start: date) -> DataFrame:
     calendar = past.agg(ages.alias("ages")).select(F.explode("ages").alias("age"))
     quiet = calendar.select(F.date_sub(F.lit(start), "age").alias("day"), F.lit(0.0).alias("paid"))
     return past.select("day", "paid").union(quiet).groupBy("day").agg(F.sum("paid").alias("paid"))
+
+
+def _branch_levels(past: DataFrame, bank: DataFrame, start: date) -> DataFrame:
+    """Each branch's share of the bank's recent daily mean, as its ``forecast`` for any day."""
+    age = F.datediff(F.lit(start), "day")
+    recency = F.pow(0.5, age / _LEVEL_HALF_LIFE)
+    level = F.try_divide(F.sum(recency * F.col("paid")), F.sum(recency))
+    volume = F.sum(F.pow(0.5, age / _SHARE_HALF_LIFE) * F.col("paid"))
+    level_per_volume = bank.agg(F.try_divide(level, volume)).scalar()
+    volumes = past.groupBy("branch").agg(volume.alias("volume"))
+    return volumes.select("branch", (F.col("volume") * level_per_volume).alias("forecast"))
+
+
+def _with_season(forecast: DataFrame, bank: DataFrame, season: Column) -> DataFrame:
+    """Scale the forecast by how days of the same ``season`` compare with all of the bank's days."""
+    means = bank.groupBy(season.alias("season")).agg(F.avg("paid").alias("mean"))
+    factor = F.try_divide("mean", bank.agg(F.avg("paid")).scalar())
+    return (
+        forecast.join(means, season == F.col("season"), "left")
+        .withColumn("forecast", F.col("forecast") * F.coalesce(factor, F.lit(1.0)))
+        .drop("season", "mean")
+    )

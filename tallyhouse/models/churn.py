@@ -58,5 +58,5 @@ def churn_probabilities(
 
 
 def account_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which accounts that were active in the third quarter of 2023 go silent in the fourth."""
+    """Predict which accounts active in the third quarter of 2023 fall silent in the fourth."""
     return churn_probabilities(*read_tables(spark, data_dir, "transactions", "accounts"))

@@ -61,7 +61,7 @@ def loan_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _applications(
     loans: DataFrame, transactions: DataFrame, accounts: DataFrame, districts: DataFrame
 ) -> DataFrame:
-    """The loans whose id has one distinct row, with their district and the account's recent past."""
+    """The loans whose id has one distinct row, with their district and prior activity."""
     unambiguous = (
         filled(loans, "loan_id")
         .groupBy("loan_id")
@@ -78,8 +78,10 @@ def _applications(
 
 
 def _borrower_features() -> list[Column]:
-    """Logarithms of the term, the account's flows and the district's figures; and what is missing."""
-    sizes = [F.log(name) for name in ("duration", "bookings", "credits", "debits", *_DISTRICT_INDICATORS)]
+    """The term, the account's past and the district's figures, with flags for those missing."""
+    sizes = [
+        F.log(name) for name in ("duration", "bookings", "credits", "debits", *_DISTRICT_INDICATORS)
+    ]
     return [
         *sizes,
         *(size.isNull() for size in sizes),

@@ -1,8 +1,9 @@
 """Recommending to each client the products that similar clients hold and they lack.
 
-A product is a type of card, a loan, or a standing order for one purpose. There are few of them, so a
-client's holdings fit in a bit mask. Clients with the same peer group and mask are alike to the model,
-which therefore works on these profiles, whose number is bounded, and never compares two clients.
+A product is a type of card, a loan, or a standing order for one purpose. There are few of them, so
+a client's holdings fit in a bit mask. Clients with the same peer group and mask are alike to the
+model, which therefore works on these profiles, whose number is bounded, and never compares two
+clients.
 """
 
 from datetime import date
@@ -32,6 +33,9 @@ _PROFILE = [*_PEERS, "holdings"]
 # The first years of the age bands. The youngest band is offered no loan.
 _AGE_BANDS = (0, 18, 26, 40, 65)
 
+# Each level of activity has this many times the bookings of the one below.
+_ACTIVITY_STEP = 3.0
+
 # A broader group's share counts as much as this many clients of a narrower one.
 _PRIOR_CLIENTS = 20
 
@@ -47,29 +51,28 @@ def client_profiles(
 ) -> DataFrame:
     """Each client's ``age_band``, level of ``activity``, and ``holdings`` as bits of PRODUCTS."""
     holdings, bookings = F.bit_or("holdings").alias("holdings"), F.sum("bookings").alias("bookings")
-    per_account = stack(
-        [
-            loans.select(*ACCOUNT, _bit(F.lit("LOAN"))),
-            orders.select(*ACCOUNT, _bit(F.concat(F.lit("ORDER_"), "k_symbol"))),
-            transactions.select(*ACCOUNT, F.lit(1).alias("bookings")),
-        ]
-    )
-    per_card = cards.select("disp_id", _bit(F.concat(F.lit("CARD_"), "type")))
-    facts = [
-        filled(clients, *_CLIENT).select(*_CLIENT, valid_date("birth_date").alias("born_on"), F.lit(True).alias("is_client")),
-        lookup(distinct_keys(dispositions, [*_CLIENT, *ACCOUNT]), per_account.groupBy(*ACCOUNT).agg(holdings, bookings), ACCOUNT, "inner"),
-        lookup(dispositions.select(*_CLIENT, "disp_id"), per_card.groupBy("disp_id").agg(holdings), ["disp_id"], "inner"),
+    on_accounts = [
+        loans.select(*ACCOUNT, _holding(F.lit("LOAN"))),
+        orders.select(*ACCOUNT, _holding(F.concat(F.lit("ORDER_"), "k_symbol"))),
+        transactions.select(*ACCOUNT, F.lit(1).alias("bookings")),
+    ]
+    per_account = stack(on_accounts).groupBy(*ACCOUNT).agg(holdings, bookings)
+    on_cards = cards.select("disp_id", _holding(F.concat(F.lit("CARD_"), "type")))
+    access = distinct_keys(dispositions, [*_CLIENT, *ACCOUNT])
+    held = [
+        lookup(access, per_account, ACCOUNT, "inner"),
+        lookup(dispositions, on_cards.groupBy("disp_id").agg(holdings), ["disp_id"], "inner"),
     ]
     age = completed_years("born_on", F.lit(day))
     return (
-        stack(facts)
+        filled(clients, *_CLIENT)
         .groupBy(*_CLIENT)
-        .agg(F.max("is_client").alias("is_client"), F.min("born_on").alias("born_on"), holdings, bookings)
-        .where("is_client")
+        .agg(F.min(valid_date("birth_date")).alias("born_on"))
+        .join(stack(held).groupBy(*_CLIENT).agg(holdings, bookings), _CLIENT, "left")
         .select(
             *_CLIENT,
             F.greatest(*(F.when(age >= first, first) for first in _AGE_BANDS)).alias("age_band"),
-            F.floor(F.log(3.0, "bookings")).alias("activity"),
+            F.floor(F.log(_ACTIVITY_STEP, "bookings")).alias("activity"),
             F.coalesce("holdings", F.lit(0)).alias("holdings"),
         )
     )
@@ -78,25 +81,13 @@ def client_profiles(
 def recommend(profiles: DataFrame, per_client: int = 3) -> DataFrame:
     """Up to ``per_client`` products that each of the :func:`client_profiles` lacks, best first.
 
-    ``score`` is the share that hold the product among the client's look-alikes: those of the same age
-    band and activity whose other holdings are the same. Where these are few, it leans towards the
-    share in the whole peer group. A product that no peer holds is not recommended.
+    ``score`` is the share that hold the product among the client's look-alikes: those of the same
+    age band and activity whose other holdings are the same. Where these are few, it leans towards
+    the share in the whole peer group. A product that no peer holds is not recommended.
     """
     profiles = materialize(profiles)
-    bit = F.col("bit")
-    options = (
-        profiles.groupBy(*_PROFILE)
-        .agg(F.count("*").alias("clients"))
-        .select("*", F.explode(_product_bits()).alias("product", "bit"))
-        .withColumn("held", F.col("holdings").bitwiseAND(bit) != 0)
-    )
-    peers = Window.partitionBy(*_PEERS, "product")
-    look_alikes = Window.partitionBy(*_PEERS, "product", F.col("holdings").bitwiseOR(bit))
-    holders, clients = F.sum(F.col("held").cast("int") * F.col("clients")), F.sum("clients")
-    peer_share = holders.over(peers) / clients.over(peers)
-    score = (holders.over(look_alikes) + _PRIOR_CLIENTS * peer_share) / (clients.over(look_alikes) + _PRIOR_CLIENTS)
     loan_to_minor = (F.col("product") == "LOAN") & F.col("age_band").eqNullSafe(_AGE_BANDS[0])
-    offers = options.withColumns({"score": score, "similar_holders": holders.over(look_alikes)}).where(
+    offers = _scored_products(profiles).where(
         ~F.col("held") & (F.col("score") > 0) & ~loan_to_minor
     )
     best = materialize(top_per_group(offers, _PROFILE, [F.desc("score"), "product"], per_client))
@@ -111,9 +102,26 @@ def next_product_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return recommend(client_profiles(*read_tables(spark, data_dir, *names)))
 
 
+def _scored_products(profiles: DataFrame) -> DataFrame:
+    """Every product for every profile, with its ``score`` and whether it is ``held``."""
+    peers = Window.partitionBy(*_PEERS, "product")
+    look_alikes = Window.partitionBy(*_PEERS, "product", F.col("holdings").bitwiseOR(F.col("bit")))
+    holders, clients = F.sum(F.col("held").cast("int") * F.col("count")), F.sum("count")
+    prior_holders = _PRIOR_CLIENTS * holders.over(peers) / clients.over(peers)
+    similar_holders = holders.over(look_alikes)
+    score = (similar_holders + prior_holders) / (clients.over(look_alikes) + _PRIOR_CLIENTS)
+    return (
+        profiles.groupBy(*_PROFILE)
+        .count()
+        .select("*", F.explode(_product_bits()).alias("product", "bit"))
+        .withColumn("held", F.col("holdings").bitwiseAND(F.col("bit")) != 0)
+        .withColumns({"score": score, "similar_holders": similar_holders})
+    )
+
+
 def _product_bits() -> Column:
     return F.map_from_arrays(F.lit(PRODUCTS), F.lit([1 << place for place in range(len(PRODUCTS))]))
 
 
-def _bit(product: Column) -> Column:
+def _holding(product: Column) -> Column:
     return F.try_element_at(_product_bits(), product).alias("holdings")

@@ -73,5 +73,7 @@ def _examples(
 ) -> tuple[DataFrame, DataFrame]:
     """All rows with their features, computed once, and those to learn from, with vectors."""
     known = F.when(~F.col("held_out"), finite(label.cast("double")))
-    stored = materialize(rows.select(*keep, feature_array(features).alias("features"), known.alias("label")))
-    return stored, filled(stored, "label").withColumn("features", array_to_vector(F.col("features")))
+    columns = [*keep, feature_array(features).alias("features"), known.alias("label")]
+    stored = materialize(rows.select(*columns))
+    training = filled(stored, "label").withColumn("features", array_to_vector(F.col("features")))
+    return stored, training

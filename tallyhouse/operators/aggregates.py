@@ -1,4 +1,4 @@
-"""Aggregations that reduce every group on the map side, so a hot group costs no more than others."""
+"""Aggregations that reduce every group on the map side, so that hot groups do no harm."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

@@ -8,9 +8,14 @@ community is connected. The number of communities that can still gain at least h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.edges import edge_ends, simplified, with_end_values
+from tallyhouse.operators.graph.edges import (
+    edge_ends,
+    follow_mergers,
+    named_by_smallest,
+    undirected,
+    with_end_values,
+)
 from tallyhouse.operators.graph.forests import forest_roots
-from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch, materialize
 
 
@@ -22,10 +27,9 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     give the same communities.
     """
     with Scratch(edges.sparkSession, "communities") as scratch:
-        undirected = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        graph, edge_count = scratch.store_counted(simplified(undirected).withColumn("weight", F.lit(1)))
+        graph, edge_count = scratch.store_counted(undirected(edges).withColumn("weight", F.lit(1)))
         degrees, modularity = _measure(graph, edge_count, scratch)
-        members = degrees.select("node", F.col("node").alias("community"))
+        members = degrees.select("node", F.col("node").alias("root"))
 
         gain = 1.0
         while edge_count and gain > min_gain:
@@ -34,15 +38,12 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
             degrees, merged_modularity = _measure(graph, edge_count, scratch)
             gain, modularity = merged_modularity - modularity, merged_modularity
             if gain > 0:
-                merged = lookup(members, mergers.withColumnRenamed("node", "community"), ["community"])
-                members = merged.select("node", F.coalesce("root", "community").alias("community"))
-        names = members.groupBy("community").agg(F.min("node").alias("name"))
-        named = lookup(members, names, ["community"], nulls_match=True)
-        return materialize(named.select("node", F.col("name").alias("community")))
+                members = follow_mergers(members, mergers)
+        return materialize(named_by_smallest(scratch.store(members), "community"))
 
 
 def _measure(graph: DataFrame, edge_count: int, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Each community's ``degree``, and the modularity. A loop holds the edges inside a community."""
+    """Each community's ``degree``, and the modularity. A loop holds a community's own edges."""
     inside = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0)
     degrees = (
         edge_ends(graph)

@@ -7,8 +7,13 @@ a constant factor whatever its shape, so even a chain of n nodes needs only abou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.edges import edge_ends, simplified, with_end_values
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.graph.edges import (
+    edge_ends,
+    follow_mergers,
+    named_by_smallest,
+    undirected,
+    with_end_values,
+)
 from tallyhouse.workspace import Scratch, materialize
 
 
@@ -18,24 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The direction of the edges is ignored.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        edges, remaining = scratch.store_counted(simplified(edges))
+        edges, remaining = scratch.store_counted(undirected(edges))
         mergers = []
         while remaining or not mergers:
             mergers.append(_representatives(edges, seed=len(mergers)))
-            contracted = with_end_values(edges, mergers[-1], "root").select(
-                F.least("src_root", "dst_root").alias("src"),
-                F.greatest("src_root", "dst_root").alias("dst"),
-            )
-            edges, remaining = scratch.store_counted(simplified(contracted))
+            merged = with_end_values(edges, mergers[-1], "root")
+            edges, remaining = scratch.store_counted(undirected(merged, "src_root", "dst_root"))
 
-        roots = mergers.pop()
+        members = mergers.pop()
         for earlier in reversed(mergers):
-            later = roots.select(F.col("node").alias("root"), F.col("root").alias("later_root"))
-            roots = lookup(earlier, later, ["root"]).select(
-                "node", F.coalesce("later_root", "root").alias("root")
-            )
-        names = roots.groupBy("root").agg(F.min("node").alias("component"))
-        return materialize(lookup(roots, names, ["root"], nulls_match=True).drop("root"))
+            members = follow_mergers(earlier, members)
+        return materialize(named_by_smallest(scratch.store(members), "component"))
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

@@ -11,8 +11,14 @@ def simplified(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
+def undirected(edges: DataFrame, first: str = "src", second: str = "dst") -> DataFrame:
+    """One edge, from the smaller node to the larger, per pair of different nodes in two columns."""
+    ends = F.least(first, second).alias("src"), F.greatest(first, second).alias("dst")
+    return simplified(edges.select(*ends))
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
-    """Each edge twice, as seen from either ``node``: its ``other`` end, and if it is ``outgoing``."""
+    """Each edge as seen from either ``node``: its ``other`` end, and if it is ``outgoing``."""
 
     def end(node: str, other: str) -> Column:
         outgoing = F.lit(node == "src").alias("outgoing")
@@ -28,3 +34,16 @@ def with_end_values(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame
         values = nodes.select(F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
         edges = lookup(edges, values, [end])
     return edges
+
+
+def follow_mergers(members: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Move each ``node`` of ``members`` on to the ``root`` that its own root has merged into."""
+    onward = mergers.select(F.col("node").alias("root"), F.col("root").alias("onward"))
+    moved = lookup(members, onward, ["root"])
+    return moved.select("node", F.coalesce("onward", "root").alias("root"))
+
+
+def named_by_smallest(members: DataFrame, name: str) -> DataFrame:
+    """Each ``node`` with, as ``name``, the smallest node that has the same ``root``."""
+    smallest = members.groupBy("root").agg(F.min("node").alias(name))
+    return lookup(members, smallest, ["root"]).drop("root")

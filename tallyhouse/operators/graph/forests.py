@@ -15,15 +15,17 @@ def forest_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
     A tree ends in two nodes that point at each other, and the smaller of them is its root. Every
     pass multiplies the reach of the pointers, so passes grow with the logarithm of the depth.
     """
-    pointers = scratch.store(parents.select("node", F.col("parent").alias("root")))
     node, root, onward = F.col("node"), F.col("root"), F.col("onward")
-    is_root = (onward == node) & (node < root)
-    pointers = _peek(pointers, pointers).select(node, F.when(is_root, node).otherwise(root).alias("root"))
+    pointers = scratch.store(parents.select(node, F.col("parent").alias("root")))
+    anchored = F.when((onward == node) & (node < root), node).otherwise(root)
+    pointers = _peek(pointers, pointers).select(node, anchored.alias("root"))
+
+    jump = [node, onward.alias("root"), (onward != root).alias("moved")]
     unsettled = True
     while unsettled:
         jumped = pointers
         for _ in range(_JUMPS_PER_PASS):
-            jumped = _peek(jumped, pointers).select(node, onward.alias("root"), (onward != root).alias("moved"))
+            jumped = _peek(jumped, pointers).select(*jump)
         pointers, unsettled = scratch.store_measured(jumped, F.count_if("moved"))
     return pointers.drop("moved")
 

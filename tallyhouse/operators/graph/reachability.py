@@ -1,164 +1,33 @@
-"""Reachability and strongly connected components in directed graphs with long paths.
-
-Following edges one at a time takes a pass for every step of the longest path. So the graph is first
-reduced: nodes with few neighbours are taken out, and their predecessors are joined directly to their
-successors. That keeps all paths between the other nodes and shortens every chain by a constant
-factor per pass. What resists is a dense core, whose paths are short enough to follow. The answer for
-the core is then handed back to the nodes that were taken out, last ones first.
-"""
+"""The nodes of a directed graph that can be reached from a root, over paths of any length."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import stack
-from tallyhouse.operators.graph.edges import edge_ends, simplified, with_end_values
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.graph.reduction import MAX_BYPASS_EDGES, reduce_graph, with_bypasses
+from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.workspace import Scratch, materialize
 
-# A node is bypassed only if that takes at most this many new edges; other nodes stay in the core.
-MAX_BYPASS_EDGES = 64
-
-# A graph that still shrinks after this many passes is left to the methods for the core.
-_MAX_REDUCTIONS = 64
-
 
 def reachable(edges: DataFrame, root: Column, max_bypass: int = MAX_BYPASS_EDGES) -> DataFrame:
-    """Every ``node`` that a path leads to from the constant ``root``, which has no incoming edge."""
+    """Every other ``node`` that a path leads to from the constant ``root``.
+
+    The reduced graph's core is searched breadth first. A node that was taken out of the graph is
+    reached if any of the predecessors that it had at the time is.
+    """
     with Scratch(edges.sparkSession, "reachable") as scratch:
-        layers, core = _reduce(edges, scratch, max_bypass, F.col("node") != root)
+        layers, core = reduce_graph(edges, scratch, max_bypass, keep=root)
         reached = frontier = edges.sparkSession.range(1, numPartitions=1).select(root.alias("node"))
-        while True:
-            fresh = lookup(_successors(core, frontier), reached, ["node"], "left_anti")
-            frontier, found = scratch.store_counted(fresh)
-            if not found:
-                break
+        growing = True
+        while growing:
+            fresh = _successors(core, frontier).join(reached, "node", "left_anti")
+            frontier, growing = scratch.store_counted(fresh)
             reached = reached.unionByName(frontier)
         for layer in reversed(layers):
-            arrivals = _with_bypasses(layer).where(F.col("dst_cost").isNotNull())
-            reached = reached.unionByName(scratch.store(_successors(arrivals, reached)))
+            into_removed = filled(with_bypasses(layer), "dst_cost")
+            reached = reached.unionByName(scratch.store(_successors(into_removed, reached)))
         return materialize(reached.where(F.col("node") != root))
 
 
-def strong_components(edges: DataFrame, max_bypass: int = MAX_BYPASS_EDGES) -> DataFrame:
-    """Each ``node`` on a cycle with others, its ``component``'s smallest node, and its ``size``."""
-    with Scratch(edges.sparkSession, "strong-components") as scratch:
-        followers = _followers(edges, scratch, max_bypass)
-        groups = followers.groupBy("leader").agg(
-            F.min(F.least("node", "leader")).alias("component"), (F.count("*") + 1).alias("size")
-        )
-        leaders = groups.withColumnRenamed("leader", "node")
-        return materialize(lookup(followers, groups, ["leader"]).drop("leader").unionByName(leaders))
-
-
-def _reduce(
-    edges: DataFrame, scratch: Scratch, max_bypass: int, removable: Column
-) -> tuple[list[DataFrame], DataFrame]:
-    """Take cheap nodes out until none is left. Returns one layer per pass, and the core's edges.
-
-    A layer holds the edges before its pass, with ``src_cost`` or ``dst_cost`` set on the ends that
-    were taken out. The cost is the number of edges needed to bypass the node, 0 for a dead end.
-    """
-    untouched = F.col("src_cost").isNull() & F.col("dst_cost").isNull()
-    layers = []
-    edges, remaining = scratch.store_counted(simplified(edges))
-    while remaining and len(layers) < _MAX_REDUCTIONS:
-        chosen = _removable_together(edges, max_bypass, removable, seed=len(layers))
-        marked = with_end_values(edges, chosen, "cost")
-        layer, touched = scratch.store_measured(marked, F.count_if(~untouched))
-        if not touched:
-            break
-        layers.append(layer)
-        edges, remaining = scratch.store_counted(simplified(_with_bypasses(layer).where(untouched)))
-    return layers, edges
-
-
-def _removable_together(edges: DataFrame, max_bypass: int, removable: Column, seed: int) -> DataFrame:
-    """All dead ends, and the cheap nodes that are cheaper than each cheap neighbour."""
-    cost = F.count_if("outgoing") * F.count_if(~F.col("outgoing")).cast("double")
-    cheap = (
-        edge_ends(edges)
-        .groupBy("node")
-        .agg(cost.alias("cost"))
-        .where(removable & (F.col("cost") <= max_bypass))
-    )
-
-    def rank(end: str) -> Column:
-        return F.struct(F.col(f"{end}_cost").alias("cost"), F.xxhash64(F.lit(seed), end), F.col(end).alias("node"))
-
-    yielding = (
-        with_end_values(edges, cheap, "cost")
-        .where(F.least(F.coalesce("src_cost", F.lit(0)), F.coalesce("dst_cost", F.lit(0))) > 0)
-        .select(F.when(rank("src") > rank("dst"), F.col("src")).otherwise(F.col("dst")).alias("node"))
-    )
-    return cheap.join(yielding, "node", "left_anti")
-
-
-def _with_bypasses(layer: DataFrame) -> DataFrame:
-    """A layer's edges, plus one from each predecessor to each successor of a bypassed node."""
-    entering = layer.where(F.col("dst_cost") > 0).select("src", "src_cost", F.col("dst").alias("via"))
-    leaving = layer.where(F.col("src_cost") > 0).select("dst", "dst_cost", F.col("src").alias("via"))
-    return layer.unionByName(entering.join(leaving, "via").drop("via"))
-
-
 def _successors(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    leaving = lookup(edges, nodes.select(F.col("node").alias("src")), ["src"], "left_semi")
+    leaving = lookup(edges, nodes.toDF("src"), ["src"], "left_semi")
     return leaving.select(F.col("dst").alias("node")).distinct()
-
-
-def _followers(edges: DataFrame, scratch: Scratch, max_bypass: int) -> DataFrame:
-    """Each strong component has one ``leader``; this lists every other ``node`` with its leader."""
-    layers, core = _reduce(edges, scratch, max_bypass, F.lit(True))
-    followers = core.select(F.col("src").alias("node"), F.col("src").alias("leader")).limit(0)
-    if not core.isEmpty():
-        followers = _core_followers(core, scratch, max_bypass)
-    for layer in reversed(layers):
-        followers = scratch.store(followers.unionByName(_rejoining(layer, followers)))
-    return followers
-
-
-def _rejoining(layer: DataFrame, followers: DataFrame) -> DataFrame:
-    """A bypassed node belongs to the component, if any, that it both enters and is entered from."""
-    cost = F.when(F.col("outgoing"), F.col("src_cost")).otherwise(F.col("dst_cost"))
-    return (
-        lookup(edge_ends(layer).where(cost > 0), followers.withColumnRenamed("node", "other"), ["other"])
-        .groupBy("node", F.coalesce("leader", "other").alias("leader"))
-        .agg((F.bool_or("outgoing") & ~F.bool_and("outgoing")).alias("both_ways"))
-        .where("both_ways")
-        .drop("both_ways")
-    )
-
-
-def _core_followers(core: DataFrame, scratch: Scratch, max_bypass: int) -> DataFrame:
-    """Label each node with the least node that reaches it, and with the least node that it reaches.
-
-    Where the two agree, that node leads its component. No cycle crosses between nodes with different
-    labels, so the undecided nodes fall apart into smaller graphs, which are solved afresh.
-    """
-    ends = edge_ends(core)
-    labels = scratch.store(ends.select("node", "outgoing", F.col("node").alias("label"), F.lit(True).alias("changed")).distinct())
-    changed = True
-    while changed:
-        offers = lookup(ends, labels.where("changed"), ["node", "outgoing"], "inner").select(
-            F.col("other").alias("node"), "outgoing", F.col("label").alias("offer")
-        )
-        held, offered = F.coalesce(F.min("label"), F.col("node")), F.min("offer")
-        relabelled = (
-            stack([labels, offers])
-            .groupBy("node", "outgoing")
-            .agg(F.least(held, offered).alias("label"), (offered < held).alias("changed"))
-        )
-        labels, changed = scratch.store_measured(relabelled, F.count_if("changed"))
-
-    def label(outgoing: bool) -> Column:
-        return F.coalesce(F.min(F.when(F.col("outgoing") == outgoing, F.col("label"))), F.col("node"))
-
-    pair = F.struct(label(True).alias("ancestor"), label(False).alias("descendant"))
-    nodes = scratch.store(labels.groupBy("node").agg(pair.alias("labels")))
-    decided = F.col("labels.ancestor") == F.col("labels.descendant")
-    settled = nodes.where(decided).select("node", F.col("labels.ancestor").alias("leader"))
-    undecided = with_end_values(core, nodes.where(~decided), "labels").where(
-        F.col("src_labels") == F.col("dst_labels")
-    )
-    return settled.where(F.col("node") != F.col("leader")).unionByName(
-        _followers(undecided, scratch, max_bypass)
-    )

@@ -33,7 +33,9 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame, direct_hops: int = 1
 
 def _hop(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """Take every edge that the latest improvements have opened."""
-    frontier = reached.where("improved").select(F.col("node").alias("src"), F.col("day").alias("since"))
+    frontier = reached.where("improved").select(
+        F.col("node").alias("src"), F.col("day").alias("since")
+    )
     offers = (
         lookup(edges, frontier, ["src"], "inner")
         .where(F.col("day") >= F.col("since"))
@@ -50,8 +52,8 @@ def _hop(edges: DataFrame, reached: DataFrame) -> DataFrame:
 def _through_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Solve by plain reachability among the states "at this node on this day".
 
-    Besides the given edges, each state leads to its node's next one, and a root leads to the sources.
-    A node has at most one state per day, so the calendar bounds the window.
+    Besides the given edges, each state leads to its node's next one, and a root leads to the
+    sources. A node has at most one state per day, so the calendar bounds the window.
     """
 
     def state(node: Column, day: Column) -> Column:
@@ -60,7 +62,9 @@ def _through_time(edges: DataFrame, sources: DataFrame) -> DataFrame:
     node, day = F.col("node"), F.col("day")
     root = state(F.lit(None).cast(sources.schema["node"].dataType), F.lit(None).cast("date"))
     states = edge_ends(edges).select("node", "day").unionByName(sources).distinct()
-    waits = states.withColumn("next_day", F.lead("day").over(Window.partitionBy("node").orderBy("day")))
+    waits = states.withColumn(
+        "next_day", F.lead("day").over(Window.partitionBy("node").orderBy("day"))
+    )
     steps = [
         edges.select(state(F.col("src"), day), state(F.col("dst"), day)),
         filled(waits, "next_day").select(state(node, day), state(node, F.col("next_day"))),

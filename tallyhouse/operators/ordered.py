@@ -127,13 +127,15 @@ class OrderedGroups:
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort globally, letting even a long run of equal rows spread over many tasks.
 
-    Ties are broken by the partition that a row comes from, which is the same when a task is retried.
+    Ties are broken by the partition that a row comes from, which is the same when a task is
+    retried.
     """
-    return rows.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.sort(*order, "_origin").drop("_origin")
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, the exact lower ``median`` of the non-null ``value``, and ``size``, their number."""
+    """Per group, the exact lower ``median`` and the number, ``size``, of non-null values."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     ranked = (
         OrderedGroups.of(counts, keys, [value])

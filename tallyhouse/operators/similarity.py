@@ -60,18 +60,23 @@ def near_texts(
     ``texts`` has a column ``text`` and ``targets`` a column ``target``. Only values that agree in
     the ``scope`` columns are paired. Returns the scope, both values and their ``distance``.
 
-    If a target is cut into pieces, k edits can damage at most k of them. So of any k + 1 pieces, one
-    occurs unchanged, and nearly in the same place, in every text within distance k (Li and others,
-    "Pass-Join", VLDB 2011). Targets are indexed under their k + 1 rarest pieces, which keeps a
-    common opening such as "INVOICE" from matching every text. The candidates that an equi-join on
-    the pieces finds are then checked over their whole length.
+    If a target is cut into pieces, k edits can damage at most k of them. So of any k + 1 pieces,
+    one occurs unchanged, and nearly in the same place, in every text within distance k (Li and
+    others, "Pass-Join", VLDB 2011). Targets are indexed under their k + 1 rarest pieces, which
+    keeps a common opening such as "INVOICE" from matching every text. The candidates that an
+    equi-join on the pieces finds are then checked over their whole length.
     """
     targets = distinct_keys(targets, [*scope, "target"]).withColumn("length", F.length("target"))
     probes = _probes(distinct_keys(texts, [*scope, "text"]), targets, scope, max_distance)
     index = _index(targets, scope, max_distance)
     return (
         lookup(probes, index, [*scope, "signature"], "inner")
-        .select(*scope, "text", "target", F.levenshtein("text", "target", max_distance).alias("distance"))
+        .select(
+            *scope,
+            "text",
+            "target",
+            F.levenshtein("text", "target", max_distance).alias("distance"),
+        )
         .where(F.col("distance") >= 0)
         .distinct()
     )

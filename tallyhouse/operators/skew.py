@@ -40,7 +40,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], unique_with: Sequence[str] = ()) -> Self:
-        """Probe ``rows`` for keys with over :func:`max_group_rows`, unless they are small as a whole.
+        """Probe ``rows`` for keys with over :func:`max_group_rows`. Small tables have none.
 
         If the keys and ``unique_with`` identify a row, the probe is a filter on their hash. Spark
         pushes that below the aggregation that made them unique, which then costs next to nothing.

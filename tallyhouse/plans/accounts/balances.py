@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, months_spanned
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents, total
 from tallyhouse.operators.joins import filled
-from tallyhouse.plans.ledger import ACCOUNT, REPORTING_DAY, by_known_account, flow_sums, validly_dated
+from tallyhouse.plans.ledger import (
+    ACCOUNT,
+    REPORTING_DAY,
+    by_known_account,
+    flow_sums,
+    validly_dated,
+)
 from tallyhouse.sources.parquet import read_tables
 
 
@@ -46,10 +52,14 @@ def monthly_statements(transactions: DataFrame, accounts: DataFrame) -> DataFram
         is_active = F.col("month_start") == F.col("active_month")
         return F.when(is_active, F.col(column)).otherwise(when_quiet)
 
-    quiet_until = F.coalesce(F.add_months(F.lead("active_month").over(timeline), -1), "active_month")
+    quiet_until = F.coalesce(
+        F.add_months(F.lead("active_month").over(timeline), -1), "active_month"
+    )
     return (
         by_known_account(active_months, accounts)
-        .withColumns({"opening": last_balance(-1), "closing": last_balance(0), "until": quiet_until})
+        .withColumns(
+            {"opening": last_balance(-1), "closing": last_balance(0), "until": quiet_until}
+        )
         .withColumn("month_start", F.explode(months_spanned("active_month", "until")))
         .select(
             *ACCOUNT,

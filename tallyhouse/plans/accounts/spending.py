@@ -7,7 +7,7 @@ from tallyhouse import codes
 from tallyhouse.functions.money import from_cents, is_positive, sum_cents, to_cents
 from tallyhouse.functions.text import is_unfilled
 from tallyhouse.operators.aggregates import distinct_keys
-from tallyhouse.operators.joins import filled, lookup, salted_lookup
+from tallyhouse.operators.joins import filled, salted_lookup
 from tallyhouse.operators.ordered import lower_medians
 from tallyhouse.plans.ledger import ACCOUNT, by_known_account, is_debit, validly_dated
 from tallyhouse.sources.parquet import read_tables
@@ -38,7 +38,7 @@ def trailing_spend(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def yearly_spend_by_purpose(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account's debits per year, in one column per purpose. The columns add up to the whole."""
+    """Each account's debits per year, in one column per purpose. Every debit is in one."""
     purpose = F.col("k_symbol")
     heading = (
         F.when(purpose.isin(*codes.SPENDING_PURPOSES), purpose)

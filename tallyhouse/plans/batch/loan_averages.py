@@ -36,7 +36,7 @@ def district_averages(loans: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def district_sums(loans: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per ``district_id``, the number of ``loans`` and of non-null ``amounts``, and the sum ``lent``.
+    """Per district, the number of ``loans`` and of non-null ``amounts``, and the sum ``lent``.
 
     This is :func:`locate_loans` grouped by district, but those pairs are never formed. Repeated
     account rows become a weight, so copies on both sides of the join do not multiply the work.

@@ -32,9 +32,10 @@ def purpose_rules(
     basket_count = distinct_keys(items, ACCOUNT).count()
     min_accounts = max(1, math.ceil(min_support * basket_count))
 
-    frequent = items.groupBy("k_symbol").count().where(F.col("count") >= min_accounts)
+    frequent = materialize(items.groupBy("k_symbol").count().where(F.col("count") >= min_accounts))
     kept = F.when(F.col("count").isNotNull(), F.col("k_symbol"))
-    baskets = lookup(items, frequent, ["k_symbol"]).groupBy(*ACCOUNT).agg(F.collect_list(kept).alias("items"))
+    basket = F.collect_list(kept).alias("items")
+    baskets = lookup(items, frequent, ["k_symbol"]).groupBy(*ACCOUNT).agg(basket)
 
     # Half an account below the threshold, so that floating-point rounding cannot move it.
     support = (min_accounts - 0.5) / max(1, basket_count)

@@ -9,6 +9,7 @@ WITH shares AS (
     WHERE balance > 0
 )
 SELECT client_id, count(*) AS accounts, sum(cents) / 100 AS deposits,
-       least(sum(cents), 10000000) / 100 AS covered, greatest(sum(cents) - 10000000, 0) / 100 AS uncovered
+       least(sum(cents), 10000000) / 100 AS covered,
+       greatest(sum(cents) - 10000000, 0) / 100 AS uncovered
 FROM shares
 GROUP BY client_id

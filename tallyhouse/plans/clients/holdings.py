@@ -35,7 +35,9 @@ def client_summaries(
                 accounts.select(*ACCOUNT, one.alias("accounts")),
                 loans.select(*ACCOUNT, one.alias("loans"), F.col("amount").alias("loan_amount")),
                 orders.select(*ACCOUNT, one.alias("standing_orders")),
-                transactions.select(*ACCOUNT, one.alias("bookings"), valid_date("date").alias("day")),
+                transactions.select(
+                    *ACCOUNT, one.alias("bookings"), valid_date("date").alias("day")
+                ),
             ]
         )
         .groupBy(*ACCOUNT)
@@ -100,4 +102,6 @@ def card_adoption_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sums() -> list[Column]:
-    return [total(name).alias(name) for name in ("loans", "loan_amount", "standing_orders", "bookings")]
+    return [
+        total(name).alias(name) for name in ("loans", "loan_amount", "standing_orders", "bookings")
+    ]

@@ -20,7 +20,9 @@ def households(dispositions: DataFrame) -> DataFrame:
     link = ["client_id", *ACCOUNT]
     links = distinct_keys(filled(dispositions, *link), link)
     anchors = dispositions.groupBy(*ACCOUNT).agg(F.min("client_id").alias("dst"))
-    ties = materialize(lookup(links, anchors, ACCOUNT).select(F.col("client_id").alias("src"), "dst"))
+    ties = materialize(
+        lookup(links, anchors, ACCOUNT).select(F.col("client_id").alias("src"), "dst")
+    )
 
     # An account is counted for its smallest client, so that each household counts it once.
     clients = ties.groupBy(F.col("src").alias("node")).agg(

@@ -59,8 +59,8 @@ def frequent_counterparties(
 ) -> DataFrame:
     """The counterparties on at least one in ``one_in`` of the cleaned bookings that name any.
 
-    The counts are in fact exact. Map-side aggregation already shrinks the frequent counterparties to
-    a row per task, whereas a sketch would need a second pass over the transactions to name them.
+    The counts are in fact exact. Map-side aggregation already shrinks the frequent counterparties
+    to a row per task, whereas a sketch would need a second pass over the transactions to name them.
     """
     counts = (
         of_known_accounts(filled(transactions, "bank", "account"), accounts)

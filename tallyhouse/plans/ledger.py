@@ -55,7 +55,8 @@ def validly_dated(rows: DataFrame, name: str = "booked_on") -> DataFrame:
 
 def home_districts(accounts: DataFrame) -> DataFrame:
     """One row per account with its district: the smallest, where its rows disagree."""
-    return filled(accounts, *ACCOUNT).groupBy(*ACCOUNT).agg(F.min("district_id").alias("district_id"))
+    smallest = F.min("district_id").alias("district_id")
+    return filled(accounts, *ACCOUNT).groupBy(*ACCOUNT).agg(smallest)
 
 
 def with_home_district(rows: DataFrame, accounts: DataFrame) -> DataFrame:

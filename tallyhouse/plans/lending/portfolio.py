@@ -83,7 +83,9 @@ def largest_loans(loans: DataFrame, accounts: DataFrame, size: int = 10) -> Data
     )
 
 
-def indicator_correlations(loans: DataFrame, accounts: DataFrame, districts: DataFrame) -> DataFrame:
+def indicator_correlations(
+    loans: DataFrame, accounts: DataFrame, districts: DataFrame
+) -> DataFrame:
     """The Pearson correlation, over districts, of each indicator with the published average loan.
 
     It is null with fewer than two districts, or if either side is the same in all of them.

@@ -37,7 +37,8 @@ def arrears(loans: DataFrame, transactions: DataFrame, day: date = REPORTING_DAY
             sum_cents(F.try_multiply("due", "instalment")).alias("due_cents"),
         )
     )
-    paid = _repayments(transactions, day).groupBy(*ACCOUNT).agg(sum_cents("paid").alias("paid_cents"))
+    repayments = _repayments(transactions, day)
+    paid = repayments.groupBy(*ACCOUNT).agg(sum_cents("paid").alias("paid_cents"))
     paid_cents = F.coalesce("paid_cents", F.lit(0))
     return due.join(paid, ACCOUNT, "left").select(
         *ACCOUNT,
@@ -124,7 +125,7 @@ def with_prior_activity(loans: DataFrame, transactions: DataFrame, days: int = 9
 
 
 def implied_rates(loans: DataFrame) -> DataFrame:
-    """The distinct loan terms with their ``annual_factor``: 1.08 for 8% a year, 1 for no interest."""
+    """The distinct loan terms with their ``annual_factor``, which is 1.08 for 8% a year."""
     terms = distinct_keys(loans, ["loan_id", "amount", "duration", "payments"])
     return terms.withColumn("annual_factor", annual_growth_factor("amount", "duration", "payments"))
 
@@ -152,7 +153,7 @@ def loan_implied_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _schedules(loans: DataFrame, day: date) -> DataFrame:
-    """The distinct loans with usable terms, their ``instalment`` in cents, and how many are ``due``."""
+    """The distinct, usable loans with their ``instalment`` in cents and how many are ``due``."""
     usable = filled(loans, *ACCOUNT, "payments").where(F.col("duration") > 0).distinct()
     return validly_dated(usable, "granted_on").select(
         *GRANT,

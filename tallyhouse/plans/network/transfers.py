@@ -8,7 +8,7 @@ from tallyhouse.functions.money import is_positive
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.graph.communities import communities
 from tallyhouse.operators.graph.pagerank import pagerank
-from tallyhouse.operators.graph.reachability import strong_components
+from tallyhouse.operators.graph.strong_components import strong_components
 from tallyhouse.operators.graph.temporal import earliest_arrivals
 from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.ledger import (
@@ -29,7 +29,9 @@ def internal_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFram
         & is_positive("amount")
         & (F.col("account") != F.col("account_id"))
     )
-    edges = debits.select(F.col("account_id").alias("src"), F.col("account").alias("dst"), "amount", "date")
+    edges = debits.select(
+        F.col("account_id").alias("src"), F.col("account").alias("dst"), "amount", "date"
+    )
     known, transfers = distinct_keys(accounts, ACCOUNT), edges
     for end in ("src", "dst"):
         transfers = salted_lookup(transfers, known.toDF(end), [end], "left_semi", probe=edges)
@@ -74,10 +76,10 @@ def circular_groups(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def account_communities(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account with a transfer, its community's smallest account id, and the community's size."""
-    members = communities(internal_transfers(transactions, accounts)).toDF("account_id", "community_id")
-    sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup(members, sizes, ["community_id"])
+    """Each account with a transfer, and its community's smallest account id and size."""
+    members = communities(internal_transfers(transactions, accounts))
+    sized = lookup(members, members.groupBy("community").count(), ["community"])
+    return sized.toDF("account_id", "community_id", "community_size")
 
 
 def transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

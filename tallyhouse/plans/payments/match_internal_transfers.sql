@@ -1,7 +1,8 @@
 WITH legs AS (
     SELECT *, CAST(row_number() OVER (
         PARTITION BY account_id, account, amount, type ORDER BY day, trans_id) AS INT) AS pair_no
-    FROM (SELECT DISTINCT trans_id, account_id, account, amount, day, type FROM ledger WHERE bank = 'OWN')
+    FROM (SELECT DISTINCT trans_id, account_id, account, amount, day, type
+          FROM ledger WHERE bank = 'OWN')
     WHERE COLUMNS(*) IS NOT NULL
 )
 SELECT payer, payee, amount, pair_no, d.trans_id AS debit_trans_id, c.trans_id AS credit_trans_id,

@@ -28,9 +28,9 @@ JUST_UNDER_LIMIT = 9_000
 def structured_deposits(
     transactions: DataFrame, accounts: DataFrame, days: int = 7, min_deposits: int = 3
 ) -> DataFrame:
-    """An alert for each day that ends a span of ``days`` with several deposits just under the limit.
+    """An alert for each span of ``days`` with several cash deposits just under the limit.
 
-    Spans may overlap, and a repeated deposit counts once.
+    A span ends on the day of such a deposit. Spans may overlap, and a repeated deposit counts once.
     """
     amount = F.col("amount")
     deposits = transactions.where(

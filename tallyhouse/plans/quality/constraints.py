@@ -60,7 +60,9 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         filled(rows, EXTRACTS[name].key)
         .groupBy(*rows.columns)
         .count()
-        .select(F.lit(name).alias("table_name"), F.col(EXTRACTS[name].key).alias("key_value"), "count")
+        .select(
+            F.lit(name).alias("table_name"), F.col(EXTRACTS[name].key).alias("key_value"), "count"
+        )
         for name, rows in tables.items()
     )
     return (

@@ -33,7 +33,9 @@ def monthly_drift(transactions: DataFrame, columns: Sequence[str] = WATCHED_COLU
     )
     carried_over = counts.withColumn("month_start", F.add_months("month_start", 1))
     both = stack([counts, carried_over.withColumnRenamed("now", "before")]).fillna(0)
-    values = both.groupBy(*month, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    values = both.groupBy(*month, "value").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before")
+    )
     totals = (
         both.groupBy(*month)
         .agg(F.sum("now").alias("bookings"), F.sum("before").alias("bookings_before"))

@@ -27,7 +27,8 @@ def control_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     Transactions without a valid date share one null month.
     """
     known = distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
-    per_account = transactions.groupBy(*ACCOUNT, month_start(valid_date("date")).alias("month_start")).agg(
+    month = month_start(valid_date("date")).alias("month_start")
+    per_account = transactions.groupBy(*ACCOUNT, month).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("type").isin(*codes.TYPE_CORRECTIONS)).alias("misspelt"),
         sum_cents(to_cents("amount")).alias("cents"),
@@ -55,9 +56,10 @@ def continuity_breaks(transactions: DataFrame, accounts: DataFrame) -> DataFrame
     repeats count once. The ``gap`` is the money that a lost or wrong booking would explain.
     """
     order = ["booked_on", "trans_id", "type", "amount", "balance"]
-    movements = filled(transactions, "trans_id", "amount", "balance").where(is_credit() | is_debit())
-    entries = distinct_keys(validly_dated(correct_types(movements)), [*ACCOUNT, *order])
-    chained = OrderedGroups.of(entries, ACCOUNT, order).with_previous("previous", "trans_id", "balance")
+    complete = filled(correct_types(transactions), "trans_id", "amount", "balance")
+    movements = validly_dated(complete.where(is_credit() | is_debit()))
+    entries = OrderedGroups.of(distinct_keys(movements, [*ACCOUNT, *order]), ACCOUNT, order)
+    chained = entries.with_previous("previous", "trans_id", "balance")
 
     change = F.when(is_debit(), -1).otherwise(1) * to_cents("amount")
     expected = to_cents("previous.balance") + change

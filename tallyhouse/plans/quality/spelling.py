@@ -23,7 +23,9 @@ def likely_misspellings(
     twins the most frequent is suggested, then the smallest.
     """
     if dominance < 2:
-        raise ValueError("A suggestion must be at least twice as frequent as the value it replaces.")
+        raise ValueError(
+            "A suggestion must be at least twice as frequent as the value it replaces."
+        )
     values = filled(rows.unpivot([], list(columns), "column_name", "found_value"), "found_value")
     vocabulary = materialize(
         values.groupBy("column_name", "found_value")

@@ -67,10 +67,13 @@ def account_versions(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """Each period in which an account kept its district and frequency.
 
     The version from the extract has a null ``valid_from``, and the current one a null ``valid_to``.
-    A removal ends a version without starting one; an update that changes neither value does nothing.
+    A removal ends a version without starting one; an update that changes neither value does
+    nothing.
     """
     state = ["removed", "district_id", "frequency"]
-    nulls_last = F.struct(F.isnull("district_id"), "district_id", F.isnull("frequency"), "frequency")
+    nulls_last = F.struct(
+        F.isnull("district_id"), "district_id", F.isnull("frequency"), "frequency"
+    )
     openings = (
         filled(accounts, *ACCOUNT)
         .groupBy(*ACCOUNT)
@@ -99,7 +102,7 @@ def account_versions(accounts: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def cleaning_delta(transactions: DataFrame, accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The transactions that are ``added`` to or ``removed`` from the cleaned ones by the updates."""
+    """The transactions that the updates have ``added`` to the cleaned ones, or ``removed``."""
     known = distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
     flipped = (
         latest_updates(updates.select(*ACCOUNT, "change_kind", *UPDATE_ORDER))
@@ -134,7 +137,9 @@ def cash_flow_by_district(
     )
 
 
-def upsert_accounts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def upsert_accounts(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Store the accounts, merge their updates into them, and return the stored table."""
     accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
     table = account_table(spark, output_path(spark, output_root, CURRENT_FOLDER))
@@ -143,7 +148,9 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_root: str | None
     return table.read().drop("update_id")
 
 
-def account_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def account_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Store the versions of every account with their periods of validity."""
     versions = account_versions(*read_tables(spark, data_dir, "accounts", "account_updates"))
     return write_parquet(versions, output_path(spark, output_root, HISTORY_FOLDER), "snappy")
@@ -163,7 +170,9 @@ def refresh_avg_loan_by_district(
     old = district_averages(loans, accounts)
     new = district_averages(loans, updated_accounts(accounts, updates))
     figures = materialize(side_by_side(old=old, new=new))
-    report = figures.where(F.col("new_loans") > 0).withColumnRenamed("new_average", "average_amount")
+    report = figures.where(F.col("new_loans") > 0).withColumnRenamed(
+        "new_average", "average_amount"
+    )
     publish_averages(report, output_path(spark, output_root, REPORT_FOLDER))
     return figures
 

@@ -109,7 +109,7 @@ def deduplicate_transactions(
 def publish_transactions_by_month(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Store the cleaned transactions by month, then reload the latest month, which is still open."""
+    """Store the cleaned transactions by month, then reload the latest, still open month."""
     cleaned = read_cleaned(spark, data_dir)
     path = output_path(spark, output_root, MONTHLY_FOLDER)
     latest = load_all_months(cleaned, path)

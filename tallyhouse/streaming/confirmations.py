@@ -1,8 +1,8 @@
 """Matching debits inside the bank to the credits that confirm them.
 
 Spark's outer join of two streams needs a watermark, and would give up on a credit that comes later
-than that. Here the legs are stored instead. Each batch is joined to the stored legs of the time span
-that it can affect, and a debit reads as unconfirmed until a credit for it turns up.
+than that. Here the legs are stored instead. Each batch is joined to the stored legs of the time
+span that it can affect, and a debit reads as unconfirmed until a credit for it turns up.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,7 +41,9 @@ def confirmation_pipeline(feed: DataFrame, root: str, within_minutes: int = 60)
         write_parquet(batch.observe(span, *bounds), batch_folder(legs_path, batch_id), "snappy")
 
         start, end = (F.timestamp_micros(F.lit(span.get[bound])) for bound in ("start", "end"))
-        nearby = batch.sparkSession.read.parquet(legs_path).where(F.col("posted_at").between(start, end))
+        nearby = batch.sparkSession.read.parquet(legs_path).where(
+            F.col("posted_at").between(start, end)
+        )
         matches = _matches(nearby, within_minutes).where(F.col("completed_in") == batch_id)
         write_parquet(matches.drop("completed_in"), batch_folder(matches_path, batch_id), "snappy")
 
@@ -59,7 +61,7 @@ def confirmation_pipeline(feed: DataFrame, root: str, within_minutes: int = 60)
 
 
 def read_confirmations(spark: SparkSession, root: str) -> DataFrame:
-    """One row per debit and confirming credit, and one with a null credit per debit that has none."""
+    """One row per debit and confirming credit, and one with nulls per unconfirmed debit."""
     matches = spark.read.parquet(resolve(root, _MATCHES_FOLDER)).drop(BATCH_ID)
     debits = _debits(spark.read.parquet(resolve(root, _LEGS_FOLDER))).drop("debit_batch")
     confirmed = distinct_keys(matches, ["debit_feed_id"])

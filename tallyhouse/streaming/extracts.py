@@ -1,7 +1,6 @@
 """The two outputs of the nightly batch, kept current as files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS, CLEANED_FOLDER, clean

@@ -1,9 +1,9 @@
 """Bursts of activity on an account.
 
-Spark's own session window sends all of an account's messages to one task, and without a watermark it
-re-emits every session in every batch. Here a batch is first summed per account and period of one gap,
-since messages that close together always share a session. Those few fragments are then merged with
-the stored sessions that they can touch, and only the sessions that change are written.
+Spark's own session window sends all of an account's messages to one task, and without a watermark
+it re-emits every session in every batch. Here a batch is first summed per account and period of one
+gap, since messages that close together always share a session. Those few fragments are then merged
+with the stored sessions that they can touch, and only the sessions that change are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +38,9 @@ def session_pipeline(feed: DataFrame, path: str, gap_minutes: int = 30) -> DataS
                 return
             if table.exists():
                 recent = table.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
-                pieces = stack([pieces, recent.join(distinct_keys(pieces, ACCOUNT), ACCOUNT, "left_semi")])
+                pieces = stack(
+                    [pieces, recent.join(distinct_keys(pieces, ACCOUNT), ACCOUNT, "left_semi")]
+                )
             changes = stamped(_session_changes(pieces, gap_minutes), batch_id)
             table.merge(changes, F.col("absorbed"), changes.drop("absorbed").columns, label)
 

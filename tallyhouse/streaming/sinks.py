@@ -33,12 +33,12 @@ def latest_batch_folder(spark: SparkSession, path: str) -> str:
 
 
 def result_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
-    """The results of one stream, in which a later batch's row for a key replaces an earlier one's."""
+    """The results of one stream, in which a later batch's row for a key replaces earlier ones."""
     return KeyedTable(spark, path, keys, [BATCH_ID])
 
 
 def update_results(aggregates: DataFrame, path: str, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep a streaming aggregation in a :func:`result_table`, writing only the groups that change."""
+    """Keep an aggregation in a :func:`result_table`, writing only the groups that change."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         result_table(batch.sparkSession, path, keys).merge(stamped(batch, batch_id))

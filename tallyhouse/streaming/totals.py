@@ -19,7 +19,9 @@ HOURLY_KEYS = ["hour_start", "operation"]
 ALERT_KEYS = [*ACCOUNT, "window_start"]
 
 
-def hourly_totals_pipeline(feed: DataFrame, path: str, late_after_minutes: int = 120) -> DataStreamWriter:
+def hourly_totals_pipeline(
+    feed: DataFrame, path: str, late_after_minutes: int = 120
+) -> DataStreamWriter:
     """Keep bookings, credits and debits per UTC hour and operation at ``path``.
 
     A message received over ``late_after_minutes`` after it was posted counts in ``late_bookings``
@@ -42,7 +44,7 @@ def hourly_totals_pipeline(feed: DataFrame, path: str, late_after_minutes: int =
 
 
 def latest_balance_pipeline(feed: DataFrame, accounts: DataFrame, path: str) -> DataStreamWriter:
-    """Keep each known account's last posted balance, its bookings and its lowest balance at ``path``."""
+    """Keep each known account's last and lowest balance and its bookings at ``path``."""
     balances = (
         new_bookings(filled(feed, *ACCOUNT, "balance"))
         .groupBy(*ACCOUNT)
@@ -51,7 +53,14 @@ def latest_balance_pipeline(feed: DataFrame, accounts: DataFrame, path: str) ->
             F.count("*").alias("bookings"),
             F.min("balance").alias("lowest_balance"),
         )
-        .select(*ACCOUNT, "latest.balance", "latest.trans_id", "latest.posted_at", "bookings", "lowest_balance")
+        .select(
+            *ACCOUNT,
+            "latest.balance",
+            "latest.trans_id",
+            "latest.posted_at",
+            "bookings",
+            "lowest_balance",
+        )
     )
     return update_results(by_known_account(balances, accounts), path, ACCOUNT)
 
@@ -81,7 +90,12 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each known account's latest balance as bookings stream in out of order."""
     accounts, path = read_table(spark, data_dir, "accounts"), new_folder(spark, "balances")
-    replay(spark, data_dir, "transaction_feed", lambda feed: latest_balance_pipeline(feed, accounts, path))
+    replay(
+        spark,
+        data_dir,
+        "transaction_feed",
+        lambda feed: latest_balance_pipeline(feed, accounts, path),
+    )
     return read_results(spark, path, ACCOUNT)
 
 

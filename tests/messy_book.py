@@ -88,7 +88,15 @@ def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _products(rng: random.Random, day: Callable[[], str]) -> dict[str, list[dict]]:
-    births = ["1900-01-01", "1983-06-14", "2003-09-03", "1992-02-29", "2012-01-01", "2030-01-01", "?"]
+    births = [
+        "1900-01-01",
+        "1983-06-14",
+        "2003-09-03",
+        "1992-02-29",
+        "2012-01-01",
+        "2030-01-01",
+        "?",
+    ]
     columns = {
         "cards": {
             "card_id": range(20),
@@ -167,7 +175,9 @@ def _lines(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
             body = [_line(rng, table, row) for row in rng.sample(tables[name], 25)]
             body += ["", "  ", header, ";", "#1;2"]
             lead = rng.choice([[], ["", " "]])
-            chunks.append((table.file_name, chunk_id, [*lead, header, *rng.sample(body, len(body))]))
+            chunks.append(
+                (table.file_name, chunk_id, [*lead, header, *rng.sample(body, len(body))])
+            )
     chunks.append(("loan.csv", 8, [";".join(EXTRACTS["loans"].columns)]))
 
     lines = [

@@ -137,10 +137,14 @@ def test_the_report_is_the_mean_of_the_located_loans(spark, messy_book, table):
     loans, accounts = read_tables(spark, messy_book, "loans", "accounts")
     loans = loans.union(table("loans", {"account_id": 99, "amount": float("nan")}))
     direct = mean_by(locate_loans(loans, accounts), ["district_id"], "amount", "mean")
-    assert_same_rows(district_averages(loans.repartition(5), accounts).drop("loans"), tuples(direct))
+    assert_same_rows(
+        district_averages(loans.repartition(5), accounts).drop("loans"), tuples(direct)
+    )
 
 
-def test_loaded_extracts_serve_any_job_from_the_command_line(spark, inbox, outbox, tmp_path, capsys):
+def test_loaded_extracts_serve_any_job_from_the_command_line(
+    spark, inbox, outbox, tmp_path, capsys
+):
     assert run_command(spark, "batch", inbox, tmp_path / "nightly") == 0
     assert json.loads(capsys.readouterr().out) == {"status": "success"}
 
@@ -157,7 +161,16 @@ def test_the_command_line_lists_every_job(capsys):
 
 
 def test_a_failed_batch_exits_with_an_error_code(tmp_path, outbox):
-    command = [sys.executable, "-m", "tallyhouse", "--master", "local[1]", "batch", tmp_path, outbox]
+    command = [
+        sys.executable,
+        "-m",
+        "tallyhouse",
+        "--master",
+        "local[1]",
+        "batch",
+        tmp_path,
+        outbox,
+    ]
     project = Path(tallyhouse.__file__).parents[1]
     finished = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=300)
     assert finished.returncode == 1

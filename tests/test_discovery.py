@@ -9,7 +9,11 @@ import pytest
 
 from tallyhouse.plans.clients.baskets import purpose_association_rules, purpose_rules
 from tallyhouse.plans.lending.repayment import loan_implied_rates
-from tallyhouse.plans.quality.spelling import CODE_COLUMNS, likely_misspellings, misspelt_code_candidates
+from tallyhouse.plans.quality.spelling import (
+    CODE_COLUMNS,
+    likely_misspellings,
+    misspelt_code_candidates,
+)
 from tests.support import assert_same_rows, edit_distance, sql_rows, tuples
 
 UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
@@ -44,8 +48,11 @@ def rules(baskets):
 def test_misspelt_codes_of_a_book(spark, book):
     expected = []
     for column in CODE_COLUMNS:
-        counts = f"SELECT {column}, count(*) FROM bank_transactions WHERE {column} NOTNULL GROUP BY 1"
-        expected += misspellings(column, dict(sql_rows(book, counts)))
+        counts = Counter(
+            value for (value,) in sql_rows(book, f"SELECT {column} FROM bank_transactions")
+        )
+        del counts[None]
+        expected += misspellings(column, counts)
     assert expected
     assert_same_rows(misspelt_code_candidates(spark, book), expected)
 
@@ -62,7 +69,8 @@ def test_misspellings_at_the_thresholds_and_deep_inside_long_text(spark):
 
 def test_association_rules_of_the_sample_book(spark, sample_book):
     baskets = """
-        SELECT list(DISTINCT k_symbol) FROM cleaned WHERE trim(k_symbol, ' ') <> '' GROUP BY account_id
+        SELECT list(DISTINCT k_symbol) FROM cleaned
+        WHERE trim(k_symbol, ' ') <> '' GROUP BY account_id
     """
     expected = rules([basket for (basket,) in sql_rows(sample_book, baskets)])
     assert_same_rows(purpose_association_rules(spark, sample_book), expected)

@@ -20,7 +20,9 @@ def evaluate(spark, request):
 
     def apply(expression, schema, rows):
         rows = [row if isinstance(row, tuple) else (row,) for row in rows]
-        return [value for (value,) in tuples(spark.createDataFrame(rows, schema).select(expression))]
+        return [
+            value for (value,) in tuples(spark.createDataFrame(rows, schema).select(expression))
+        ]
 
     with overridden_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield apply
@@ -43,7 +45,8 @@ def test_recognized_dates(evaluate):
 def test_a_leap_day_birthday_passes_on_the_first_of_march(evaluate):
     days = [date(2010, 2, 28), date(2010, 3, 1), date(2012, 2, 29), date(2000, 2, 28)]
     rows = [(date(2000, 2, 29), day) for day in days]
-    assert evaluate(dates.completed_years("born", "day"), "born date, day date", rows) == [9, 10, 12, -1]
+    ages = evaluate(dates.completed_years("born", "day"), "born date, day date", rows)
+    assert ages == [9, 10, 12, -1]
 
 
 def test_first_midnight_is_in_utc_on_both_sides_of_1970(evaluate):
@@ -87,7 +90,13 @@ def test_text_helpers_go_by_ascii_alone(evaluate):
 
 def test_instalments_fall_due_on_the_last_day_of_a_short_month(evaluate):
     granted = date(2023, 1, 31)
-    days = [date(2022, 1, 1), date(2023, 2, 27), date(2023, 2, 28), date(2023, 3, 30), date(2030, 1, 1)]
+    days = [
+        date(2022, 1, 1),
+        date(2023, 2, 27),
+        date(2023, 2, 28),
+        date(2023, 3, 30),
+        date(2030, 1, 1),
+    ]
     due = annuity.instalments_due(F.lit(granted), F.lit(12), F.col("day"))
     assert evaluate(due, "day date", days) == [0, 0, 1, 1, 12]
 
@@ -96,9 +105,7 @@ def test_the_implied_rate_is_the_one_that_the_instalment_was_made_from(evaluate)
     rates = [-0.5, -0.02, -1e-9, 0.0, 1e-12, 1e-6, 0.004, 0.3, 40.0]
     cases = [(rate, months) for rate in rates for months in (1, 2, 12, 60, 600)]
     loans = [
-        (math.fsum(250 / (1 + rate) ** k for k in range(1, min(months, 150) + 1)), months, 250.0)
-        if rate > 1
-        else (math.fsum(250 / (1 + rate) ** k for k in range(1, months + 1)), months, 250.0)
+        (math.fsum(250 * (1 + rate) ** -k for k in range(1, months + 1)), months, 250.0)
         for rate, months in cases
     ]
     endless = (1000.0, 2**31 - 1, 10.0)

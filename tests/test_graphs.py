@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.graph.communities import communities
 from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.forests import forest_roots
-from tallyhouse.operators.graph.reachability import reachable, strong_components
+from tallyhouse.operators.graph.reachability import reachable
+from tallyhouse.operators.graph.strong_components import strong_components
 from tallyhouse.operators.graph.temporal import earliest_arrivals
 from tallyhouse.plans.network.transfers import transfer_communities
 from tallyhouse.workspace import Scratch
@@ -128,10 +129,14 @@ def test_communities_recover_loosely_linked_cliques_in_any_row_order(spark):
 @pytest.mark.parametrize(("book", "least_modularity"), [("sample_book", 0.35), ("messy_book", 0)])
 def test_transfer_communities_are_connected_and_modular(spark, request, book, least_modularity):
     book = request.getfixturevalue(book)
-    edges = sql_rows(book, "SELECT DISTINCT least(payer, payee), greatest(payer, payee) FROM transfers")
+    edges = sql_rows(
+        book, "SELECT DISTINCT least(payer, payee), greatest(payer, payee) FROM transfers"
+    )
     found = tuples(transfer_communities(spark, book))
     community_of = {account: community for account, community, _ in found}
-    assert sorted(account for account, *_ in found) == sorted({node for edge in edges for node in edge})
+    assert sorted(account for account, *_ in found) == sorted(
+        {node for edge in edges for node in edge}
+    )
 
     inside = both_ways([(a, b) for a, b in edges if community_of[a] == community_of[b]])
     members = {community: search(inside, community) for community in set(community_of.values())}

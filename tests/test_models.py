@@ -97,7 +97,8 @@ def test_churn_model_ranks_held_out_accounts(spark, large_book):
 
 def test_churn_model_labels_a_messy_book(spark, messy_book):
     expected = """
-        SELECT account_id, account_id % 5 = 0, NOT bool_or(day BETWEEN '2023-10-01' AND '2023-12-31')
+        SELECT account_id, account_id % 5 = 0,
+               NOT bool_or(day BETWEEN '2023-10-01' AND '2023-12-31')
         FROM cleaned GROUP BY account_id HAVING bool_or(day BETWEEN '2023-07-01' AND '2023-09-30')
     """
     scored = churn.account_churn_model(spark, messy_book).where("probability BETWEEN 0 AND 1")
@@ -152,7 +153,9 @@ def test_every_debit_gets_a_purpose_that_held_out_labels_do_not_affect(spark, me
     expected = "SELECT account_id, trans_id, account_id % 5 = 0 FROM cleaned WHERE type = 'DEBIT'"
     assert_same_rows(usable.drop("predicted_purpose"), sql_rows(messy_book, expected))
 
-    relabelled = transactions.withColumn("k_symbol", F.expr("if(account_id % 5 = 0, 'FEE', k_symbol)"))
+    relabelled = transactions.withColumn(
+        "k_symbol", F.expr("if(account_id % 5 = 0, 'FEE', k_symbol)")
+    )
     again = purposes.predicted_purposes(relabelled, accounts).drop("known_purpose")
     assert_same_rows(again, tuples(predicted))
 
@@ -165,7 +168,9 @@ def test_cash_forecast_beats_repeating_the_last_week(spark, large_book):
     """
     paid = {(branch, weekday): total for branch, weekday, total in sql_rows(large_book, last_week)}
     days = cash_demand.cash_demand_forecast(spark, large_book).toPandas()
-    naive = [paid.get((day.branch, day.forecast_day.isoweekday())) or 0 for day in days.itertuples()]
+    naive = [
+        paid.get((day.branch, day.forecast_day.isoweekday())) or 0 for day in days.itertuples()
+    ]
     assert days.forecast.sum() == pytest.approx(days.actual.sum(), rel=0.25)
     assert np.linalg.norm(days.forecast - days.actual) <= 0.9 * np.linalg.norm(naive - days.actual)
 
@@ -201,7 +206,8 @@ def test_planted_anomalies_rank_first_with_their_reason(table):
     def booking(trans_id, **odd):
         monday = date(2023, 1, 2) + timedelta(weeks=rng.randrange(50))
         usual = {"account_id": 1, "type": "DEBIT", "branch": "B1", "bank": "AB", "account": 7}
-        return usual | {"trans_id": trans_id, "date": str(monday), "amount": rng.uniform(40, 60)} | odd
+        varying = {"trans_id": trans_id, "date": str(monday), "amount": rng.uniform(40, 60)}
+        return usual | varying | odd
 
     planted = [
         booking(-1, amount=5000.0),
@@ -234,7 +240,9 @@ def test_recommendations_recover_a_hidden_product_better_than_popularity(spark,
         visible.append((client, *peers, sum(1 << products.index(product) for product in held)))
         popularity.update(held)
 
-    offers = recommendations.recommend(spark.createDataFrame(visible, profiles.schema), per_client=1)
+    offers = recommendations.recommend(
+        spark.createDataFrame(visible, profiles.schema), per_client=1
+    )
     best = dict(tuples(offers.select("client_id", "product")))
     hits = sum(best.get(client) == product for client, (product, _) in hidden.items())
     popular_hits = sum(
@@ -252,7 +260,9 @@ def test_recommendations_follow_look_alikes_and_offer_minors_no_loan(spark):
     borrowers = [(40, 3, bits("CARD_BASIC", "LOAN"))] * 90 + [(0, 3, bits("LOAN"))]
     asking = [(40, 3, bits("ORDER_RENT")), (40, 3, bits("CARD_BASIC")), (0, 3, 0), (None, None, 0)]
     rows = [(client, *profile) for client, profile in enumerate(asking + tenants + borrowers)]
-    profiles = spark.createDataFrame(rows, "client_id long, age_band int, activity int, holdings int")
+    profiles = spark.createDataFrame(
+        rows, "client_id long, age_band int, activity int, holdings int"
+    )
     offers = recommendations.recommend(profiles, per_client=1).where("client_id < 4")
     assert_same_rows(offers.select("client_id", "product"), [(0, "ORDER_UTILITY"), (1, "LOAN")])
 

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, latest_per_key, mean_by
-from tallyhouse.operators.joins import attach, attach_as_of, drop_orphans, keep_orphans, keep_referenced
+from tallyhouse.operators.joins import (
+    attach,
+    attach_as_of,
+    drop_orphans,
+    keep_orphans,
+    keep_referenced,
+)
 from tallyhouse.operators.ordered import OrderedGroups, lower_medians
 from tallyhouse.operators.similarity import near_texts, overlapping_sets
 from tallyhouse.operators.values import recode
@@ -34,13 +40,17 @@ def test_null_is_one_distinct_key(spark):
 def test_means_skip_nulls_and_pass_on_nan(spark):
     nan = float("nan")
     values = [(1, 1.0), (1, 2.0), (1, None), (2, None), (None, 4.0), (3, nan), (3, 1.0)]
-    means = mean_by(spark.createDataFrame(values, "key int, value double"), ["key"], "value", "mean")
+    means = mean_by(
+        spark.createDataFrame(values, "key int, value double"), ["key"], "value", "mean"
+    )
     assert_same_rows(means, [(1, 1.5), (2, None), (None, 4.0), (3, nan)])
 
 
 def test_a_scaled_mean_is_the_same_to_the_last_bit_under_any_partitioning(spark):
     rows = spark.range(5000).select(F.lit(1).alias("key"), (F.col("id") ** 2 / 100).alias("value"))
-    means = {mean_by(rows.repartition(n), ["key"], "value", "mean", 2).first().mean for n in (1, 3, 7)}
+    means = {
+        mean_by(rows.repartition(n), ["key"], "value", "mean", 2).first().mean for n in (1, 3, 7)
+    }
     assert means == {sum(number**2 for number in range(5000)) / 100 / 5000}
 
 
@@ -60,7 +70,9 @@ def check_joins(spark, children, parents):
     assert_same_rows(drop_orphans(child, parent, ["key"]), kept)
     assert_same_rows(keep_orphans(child, parent, ["key"]), orphans)
     pairs = [(*row, detail) for row in kept for key, detail in parents if key == row[0]]
-    assert_same_rows(attach(child, parent, ["key"], ["detail"]), pairs + [(*row, None) for row in orphans])
+    assert_same_rows(
+        attach(child, parent, ["key"], ["detail"]), pairs + [(*row, None) for row in orphans]
+    )
 
 
 @given(children=KEYED_ROWS, parents=KEYED_ROWS)
@@ -75,17 +87,24 @@ def test_joins_with_hot_known_orphaned_and_null_keys(spark):
 
 
 def test_as_of_takes_the_state_of_the_day_even_if_it_is_null(spark):
-    facts = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 9), (2, 9), (None, 9)], "key int, day int")
-    states = spark.createDataFrame([(1, 2, "a"), (1, 5, None), (None, 1, "b")], "key int, day int, x string")
+    facts = spark.createDataFrame(
+        [(1, 1), (1, 2), (1, 3), (1, 9), (2, 9), (None, 9)], "key int, day int"
+    )
+    states = spark.createDataFrame(
+        [(1, 2, "a"), (1, 5, None), (None, 1, "b")], "key int, day int, x string"
+    )
     found = attach_as_of(facts, states, ["key"], "day", "state").sort("key", "day")
-    assert [state for *_, state in tuples(found)] == [None, None, {"x": "a"}, {"x": "a"}, {"x": None}, None]
+    expected = [None, None, {"x": "a"}, {"x": "a"}, {"x": None}, None]
+    assert [state for *_, state in tuples(found)] == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_sliced_groups_are_scanned_as_if_whole(spark):
     places = {1: [None, *range(60)], None: list(range(25)), 2: [3, 4]}
     values = [(key, place) for key, group in places.items() for place in group]
-    groups = OrderedGroups.of(spark.createDataFrame(values, "key long, place int"), ["key"], ["place"])
+    groups = OrderedGroups.of(
+        spark.createDataFrame(values, "key long, place int"), ["key"], ["place"]
+    )
     assert groups.whole.count() == 2 and groups.sliced.count() == 86
 
     scanned = (
@@ -99,16 +118,17 @@ def test_sliced_groups_are_scanned_as_if_whole(spark):
     for key, group in places.items():
         kept = [place for place in group if place not in range(10, 23)]
         around = [None, *({"place": place} for place in kept), None]
-        expected += [
-            (key, place, around[at], around[at + 2], at + 1, len(kept)) for at, place in enumerate(kept)
-        ]
+        for at, place in enumerate(kept):
+            expected.append((key, place, around[at], around[at + 2], at + 1, len(kept)))
     assert_same_rows(scanned.rows, expected)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_lower_medians_are_exact(spark):
     rng = random.Random(2)
-    groups = {size: [rng.randrange(size + 1) for _ in range(size)] for size in (1, 2, 3, 10, 11, 200)}
+    groups = {
+        size: [rng.randrange(size + 1) for _ in range(size)] for size in (1, 2, 3, 10, 11, 200)
+    }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     medians = lower_medians(spark.createDataFrame(values, "key int, value int"), ["key"], "value")
     assert_same_rows(medians, [(key, median_low(group), key) for key, group in groups.items()])
@@ -127,12 +147,16 @@ def test_near_texts_finds_what_comparing_all_pairs_finds(spark, max_distance):
     targets = {"".join(rng.choices(letters, k=length)) for length in [*range(16), 30, 49, 70] * 2}
     texts = {mutated(target) for target in sorted(targets) for _ in range(8)}
     found = near_texts(
-        spark.createDataFrame([(scope, text) for text in texts for scope in "xy"], ["scope", "text"]),
+        spark.createDataFrame(
+            [(scope, text) for text in texts for scope in "xy"], ["scope", "text"]
+        ),
         spark.createDataFrame([("x", target) for target in targets], ["scope", "target"]),
         ["scope"],
         max_distance,
     )
-    distances = [("x", text, target, edit_distance(text, target)) for text in texts for target in targets]
+    distances = [
+        ("x", text, target, edit_distance(text, target)) for text in texts for target in targets
+    ]
     assert_same_rows(found, [pair for pair in distances if pair[-1] <= max_distance])
 
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import EXTRACTS
-from tallyhouse.sources.delimited import load_extract, load_extracts, read_delimited, write_delimited
+from tallyhouse.sources.delimited import (
+    load_extract,
+    load_extracts,
+    read_delimited,
+    write_delimited,
+)
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.landing import land_extracts
 from tallyhouse.sources.parquet import read_table, write_parquet

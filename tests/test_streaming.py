@@ -45,7 +45,8 @@ class Stream:
 
 def message(feed_id, minutes, **payload):
     times = {"posted_at": at(minutes), "received_at": at(minutes)}
-    return {"feed_id": feed_id, "change_kind": "I", "account_id": 1, "amount": 1.0} | times | payload
+    booking = {"feed_id": feed_id, "change_kind": "I", "account_id": 1, "amount": 1.0}
+    return booking | times | payload
 
 
 def read_parquet(spark, path):
@@ -115,11 +116,15 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
 
 def test_a_late_credit_confirms_a_debit_that_had_been_exposed(spark, tmp_path):
     def confirmed_by():
-        return tuples(confirmations.read_confirmations(spark, stream.output).select("credit_feed_id"))
+        return tuples(
+            confirmations.read_confirmations(spark, stream.output).select("credit_feed_id")
+        )
 
     credit = partial(message, bank="OWN", type="PRJIEM", account_id=2, account=1)
     stream = Stream(spark, tmp_path, FEED, confirmations.confirmation_pipeline)
-    stream.deliver(message(1, 10, bank="OWN", type="DEBIT", account=2), credit(2, 70.01), credit(3, 9))
+    stream.deliver(
+        message(1, 10, bank="OWN", type="DEBIT", account=2), credit(2, 70.01), credit(3, 9)
+    )
     assert confirmed_by() == [(None,)]
     stream.deliver(credit(4, 70))
     assert confirmed_by() == [(4,)]
@@ -127,7 +132,9 @@ def test_a_late_credit_confirms_a_debit_that_had_been_exposed(spark, tmp_path):
 
 def test_a_late_insert_does_not_revive_a_cancelled_booking(spark, tmp_path):
     stream = Stream(spark, tmp_path, FEED, feed.upsert_pipeline)
-    stream.deliver(message(2, 5, trans_id=1, change_kind="D"), message(4, 5, trans_id=2, amount=9.0))
+    stream.deliver(
+        message(2, 5, trans_id=1, change_kind="D"), message(4, 5, trans_id=2, amount=9.0)
+    )
     stream.deliver(message(1, 0, trans_id=1), message(3, 5, trans_id=2))
     assert tuples(read_bookings(spark, stream.output).select("trans_id", "amount")) == [(2, 9.0)]
 
@@ -142,4 +149,5 @@ def test_a_watermark_bounds_the_state_without_changing_timely_results(spark, tmp
     query = start(spark, writer, str(tmp_path / "state"))
     query.awaitTermination()
     assert all(operator.numRowsTotal <= 4 for operator in query.lastProgress.stateOperators)
-    assert tuples(read_results(spark, output, totals.HOURLY_KEYS).select("bookings")) == [(1,)] * 100
+    hours = read_results(spark, output, totals.HOURLY_KEYS)
+    assert tuples(hours.select("bookings")) == [(1,)] * 100

@@ -39,14 +39,19 @@ def test_a_run_replaces_what_an_earlier_one_stored(spark, messy_book, empty_book
 
 def test_reloading_a_month_leaves_the_files_of_other_months_alone(spark, messy_book, tmp_path):
     def other_files():
-        return [file for file in part_files(tmp_path) if file.parent.name != "booking_month=2024-03"]
+        return [
+            file for file in part_files(tmp_path) if file.parent.name != "booking_month=2024-03"
+        ]
 
     cleaned = read_cleaned(spark, messy_book)
     assert transactions.load_all_months(cleaned, tmp_path) == "2024-03"
     before = other_files()
-    stored = transactions.reload_months(cleaned.withColumn("branch", F.lit("new")), tmp_path, ["2024-03"])
+    stored = transactions.reload_months(
+        cleaned.withColumn("branch", F.lit("new")), tmp_path, ["2024-03"]
+    )
     assert other_files() == before and stored.count() == cleaned.count()
-    assert tuples(stored.where("branch = 'new'").select("booking_month").distinct()) == [("2024-03",)]
+    reloaded = stored.where("branch = 'new'").select("booking_month").distinct()
+    assert tuples(reloaded) == [("2024-03",)]
 
 
 def test_the_export_is_sorted_across_its_files(spark, messy_book, tmp_path):
@@ -92,5 +97,7 @@ def test_a_district_that_loses_its_loans_leaves_the_refreshed_report(spark, tmp_
     root = str(tmp_path / "output")
     avg_loan_by_district(spark, book, root)
     figures = accounts.refresh_avg_loan_by_district(spark, book, root)
-    assert_same_rows(figures, [(None, 0, None, 1, 30.0), (7, 1, 10.0, 0, None), (8, 1, 30.0, 1, 10.0)])
+    assert_same_rows(
+        figures, [(None, 0, None, 1, 30.0), (7, 1, 10.0, 0, None), (8, 1, 30.0, 1, 10.0)]
+    )
     assert tuples(read_outputs(spark, root)["loan_averages"]) == [(None, 30.0), (8, 10.0)]
