@@ -5,10 +5,8 @@ otherwise shuffles both. Hot keys are then split by adaptive execution, or salte
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, stack
@@ -19,7 +17,7 @@ from tallyhouse.workspace import materialize
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in ``columns``, as a filter that Spark can push into a scan."""
-    return rows.where(reduce(and_, (F.col(column).isNotNull() for column in columns)))
+    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def lookup(
@@ -47,13 +45,13 @@ def lookup(
     types = dict(dimension.dtypes)
     renamed = {key: f"_lookup_{key}" for key in keys}
 
-    def same(key: str) -> Column:
-        if types[key] == "bigint" and not nulls_match:
-            # A key that stays one 64-bit number gets Spark's fastest hash table.
-            return F.bitwise_not(key) == F.bitwise_not(renamed[key])
-        return F.col(key).eqNullSafe(F.col(renamed[key]))
+    def same(key: str) -> str:
+        # Complements keep a key one 64-bit number, for which Spark has its fastest hash table.
+        as_number = types[key] == "bigint" and not nulls_match
+        return ("~`{}` = ~`{}`" if as_number else "`{}` <=> `{}`").format(key, renamed[key])
 
-    joined = facts.join(dimension.withColumnsRenamed(renamed), [same(key) for key in keys], how)
+    condition = F.expr(" AND ".join(map(same, keys)))
+    joined = facts.join(dimension.withColumnsRenamed(renamed), condition, how)
     return joined.drop(*renamed.values())
 
 

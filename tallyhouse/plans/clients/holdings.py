@@ -10,9 +10,12 @@ from tallyhouse.operators.aggregates import distinct_keys, stack
 from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.plans.ledger import ACCOUNT, home_districts
 from tallyhouse.sources.parquet import read_tables
+from tallyhouse.workspace import materialize
 
 CLIENT = ["client_id"]
 
+_ACTIVITY = ("loans", "loan_amount", "standing_orders", "bookings")
+
 
 def client_summaries(
     clients: DataFrame,
@@ -28,41 +31,15 @@ def client_summaries(
     A shared account counts in full for each client who may use it. Every table is summed per
     account before it meets the dispositions, so no join multiplies bookings.
     """
-    one = F.lit(1)
-    per_account = (
-        stack(
-            [
-                accounts.select(*ACCOUNT, one.alias("accounts")),
-                loans.select(*ACCOUNT, one.alias("loans"), F.col("amount").alias("loan_amount")),
-                orders.select(*ACCOUNT, one.alias("standing_orders")),
-                transactions.select(
-                    *ACCOUNT, one.alias("bookings"), valid_date("date").alias("day")
-                ),
-            ]
-        )
-        .groupBy(*ACCOUNT)
-        .agg(F.max("accounts").alias("accounts"), *_sums(), F.max("day").alias("day"))
-        .where(F.col("accounts").isNotNull())
-    )
-    access = distinct_keys(dispositions, [*CLIENT, *ACCOUNT])
-    holders = distinct_keys(dispositions, [*CLIENT, "disp_id"])
-    held_cards = lookup(distinct_keys(cards, ["disp_id", "card_id"]), holders, ["disp_id"], "inner")
+    figures = _account_figures(accounts, loans, orders, transactions)
+    held = [
+        lookup(distinct_keys(dispositions, [*CLIENT, *ACCOUNT]), figures, ACCOUNT, "inner"),
+        _card_counts(dispositions, cards),
+    ]
     return (
-        stack(
-            [
-                filled(clients, *CLIENT).select(*CLIENT, F.lit(True).alias("is_client")),
-                lookup(access, per_account, ACCOUNT, "inner"),
-                distinct_keys(held_cards, [*CLIENT, "card_id"]),
-            ]
-        )
+        stack([filled(clients, *CLIENT).select(*CLIENT, F.lit(True).alias("is_client")), *held])
         .groupBy(*CLIENT)
-        .agg(
-            F.max("is_client").alias("is_client"),
-            F.count("accounts").alias("accounts"),
-            F.count("card_id").alias("cards"),
-            *_sums(),
-            F.max("day").alias("last_booked_on"),
-        )
+        .agg(F.max("is_client").alias("is_client"), *_totals("accounts", "cards", *_ACTIVITY))
         .where("is_client")
         .drop("is_client")
     )
@@ -101,7 +78,44 @@ def card_adoption_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_adoption(*read_tables(spark, data_dir, "accounts", "dispositions", "cards"))
 
 
-def _sums() -> list[Column]:
-    return [
-        total(name).alias(name) for name in ("loans", "loan_amount", "standing_orders", "bookings")
+def _account_figures(
+    accounts: DataFrame, loans: DataFrame, orders: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """One row per known account, with its loans, standing orders and bookings."""
+    one, booked_on = F.lit(1), valid_date("date").alias("last_booked_on")
+    mentions = [
+        accounts.select(*ACCOUNT, one.alias("accounts")),
+        loans.select(*ACCOUNT, one.alias("loans"), F.col("amount").alias("loan_amount")),
+        orders.select(*ACCOUNT, one.alias("standing_orders")),
+        transactions.select(*ACCOUNT, one.alias("bookings"), booked_on),
     ]
+    is_known = F.max("accounts").alias("accounts")
+    return filled(stack(mentions).groupBy(*ACCOUNT).agg(is_known, *_totals(*_ACTIVITY)), "accounts")
+
+
+def _card_counts(dispositions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Numbers of ``cards`` that add up, per client, to the distinct cards on their dispositions.
+
+    Cards are counted in bulk on their main disposition, the one with the most holders, so a hot
+    disposition never pairs its cards with its holders. The rare card that is on further
+    dispositions is then added for those of their holders who lack the main one.
+    """
+    holders = distinct_keys(dispositions, [*CLIENT, "disp_id"])
+    issued = distinct_keys(filled(cards, "card_id"), ["card_id", "disp_id"])
+    mains = materialize(
+        lookup(issued, holders.groupBy("disp_id").count(), ["disp_id"], "inner")
+        .groupBy("card_id")
+        .agg(F.max_by("disp_id", "count").alias("main"))
+    )
+    main_holders = holders.withColumnRenamed("disp_id", "main")
+    in_bulk = lookup(main_holders, mains.groupBy("main").agg(F.count("*").alias("cards")), ["main"])
+
+    elsewhere = lookup(issued, mains, ["card_id"]).where(F.col("disp_id") != F.col("main"))
+    reached = lookup(elsewhere, holders, ["disp_id"], "inner").drop("disp_id").distinct()
+    singly = lookup(reached, main_holders, [*CLIENT, "main"], "left_anti")
+    return stack([in_bulk, singly.withColumn("cards", F.lit(1))])
+
+
+def _totals(*counted: str) -> list[Column]:
+    latest = F.max("last_booked_on").alias("last_booked_on")
+    return [*(total(name).alias(name) for name in counted), latest]

@@ -10,7 +10,7 @@ from tallyhouse.operators.graph.communities import communities
 from tallyhouse.operators.graph.pagerank import pagerank
 from tallyhouse.operators.graph.strong_components import strong_components
 from tallyhouse.operators.graph.temporal import earliest_arrivals
-from tallyhouse.operators.joins import filled, lookup, salted_lookup
+from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     by_known_account,
@@ -21,21 +21,23 @@ from tallyhouse.plans.ledger import (
 from tallyhouse.sources.parquet import read_tables
 
 
-def internal_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One edge per positive debit from a known account to another, with ``amount`` and ``date``."""
+def internal_transfers(transactions: DataFrame, accounts: DataFrame, *by: str) -> DataFrame:
+    """The positive debits from one known account to another, as edges with their sum as ``weight``.
+
+    There is one edge per pair of accounts and value of the columns ``by``.
+    """
     debits = transactions.where(
         is_debit()
         & (F.col("bank") == codes.OWN_BANK)
         & is_positive("amount")
         & (F.col("account") != F.col("account_id"))
     )
-    edges = debits.select(
-        F.col("account_id").alias("src"), F.col("account").alias("dst"), "amount", "date"
-    )
-    known, transfers = distinct_keys(accounts, ACCOUNT), edges
+    ends = F.col("account_id").alias("src"), F.col("account").alias("dst")
+    edges = debits.groupBy(*ends, *by).agg(F.sum("amount").alias("weight"))
+    known = distinct_keys(accounts, ACCOUNT)
     for end in ("src", "dst"):
-        transfers = salted_lookup(transfers, known.toDF(end), [end], "left_semi", probe=edges)
-    return transfers
+        edges = lookup(edges, known.toDF(end), [end], "left_semi")
+    return edges
 
 
 def account_ranks(
@@ -43,8 +45,7 @@ def account_ranks(
 ) -> DataFrame:
     """Every known account's PageRank ``score``, with edges weighted by the money transferred."""
     nodes = distinct_keys(filled(accounts, *ACCOUNT), ACCOUNT).toDF("node")
-    transfers = internal_transfers(transactions, accounts)
-    edges = transfers.groupBy("src", "dst").agg(F.sum("amount").alias("weight"))
+    edges = internal_transfers(transactions, accounts)
     return pagerank(nodes, edges, iterations, damping).withColumnRenamed("node", "account_id")
 
 
@@ -57,7 +58,7 @@ def defaulters_reach(transactions: DataFrame, accounts: DataFrame, loans: DataFr
     defaults = validly_dated(loans.where(is_bad_loan()), "day")
     first_defaults = defaults.groupBy(*ACCOUNT).agg(F.min("day").alias("day"))
     sources = by_known_account(first_defaults, accounts).toDF("node", "day")
-    transfers = validly_dated(internal_transfers(transactions, accounts), "day")
+    transfers = internal_transfers(validly_dated(transactions, "day"), accounts, "day")
     return (
         earliest_arrivals(transfers, sources)
         .join(sources.withColumnRenamed("day", "defaulted_on"), "node", "left")

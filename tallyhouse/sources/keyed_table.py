@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import latest_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.sources.paths import is_complete, list_names, resolve
 
 _REMOVED = "_removed"
@@ -89,7 +89,7 @@ class KeyedTable:
 
         stored = self.spark.read.parquet(snapshot)
         touched = changes.select(*self.keys).distinct()
-        untouched = lookup(stored, touched, self.keys, "left_anti", nulls_match=True)
+        untouched = salted_lookup(stored, touched, self.keys, "left_anti", nulls_match=True)
         merged_earlier = stored.where(F.col(self.order[0]).isNotNull())
         rivals = lookup(merged_earlier, touched, self.keys, "left_semi", nulls_match=True)
         winners = latest_per_key(changes.unionByName(rivals), self.keys, self.order)
