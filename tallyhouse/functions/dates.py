@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 
-MICROS_PER_MINUTE = 60_000_000
-MINUTES_PER_DAY = 24 * 60
+_MICROS_PER_MINUTE = 60_000_000
+_MINUTES_PER_DAY = 24 * 60
 
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _MIDNIGHT_DAY = r"\A(\d{4}-\d\d-\d\d) 00:00:00\z"
@@ -60,15 +60,20 @@ def completed_years(born_on: ColumnOrName, day: ColumnOrName) -> Column:
 def period_start(instant: ColumnOrName, minutes: int) -> Column:
     """The start of the UTC-aligned period of ``minutes`` that holds ``instant``."""
     micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(minutes * MICROS_PER_MINUTE)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(minutes * _MICROS_PER_MINUTE)))
 
 
 def first_midnight_from(instant: ColumnOrName) -> Column:
     """The first day whose 00:00 UTC is at or after ``instant``."""
-    micros, day = F.unix_micros(instant), MINUTES_PER_DAY * MICROS_PER_MINUTE
+    micros, day = F.unix_micros(instant), _MINUTES_PER_DAY * _MICROS_PER_MINUTE
     return F.date_from_unix_date(((micros + F.pmod(-micros, F.lit(day))) / day).cast("int"))
 
 
+def minutes_after(instant: ColumnOrName, minutes: int) -> Column:
+    """The instant so many elapsed minutes later."""
+    return F.timestamp_micros(F.unix_micros(instant) + minutes * _MICROS_PER_MINUTE)
+
+
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed minutes, with their fraction, from one instant to another."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_MINUTE
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / _MICROS_PER_MINUTE

@@ -5,11 +5,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.money import from_cents
+from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import filled
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.ledger import flow_sums, is_credit, is_debit, of_known_accounts, validly_dated
 from tallyhouse.sources.parquet import read_table, read_tables
 
+ROUTE = ["payer", "payee", "amount"]
+
+
+def transfer_legs(bookings: DataFrame) -> DataFrame:
+    """The debits and credits inside the bank, with ``is_debit``, ``payer`` and ``payee`` added."""
+    own, other = F.col("account_id"), F.col("account")
+    internal = bookings.where((F.col("bank") == codes.OWN_BANK) & (is_credit() | is_debit()))
+    return internal.withColumns(
+        {
+            "is_debit": is_debit(),
+            "payer": F.when(is_debit(), own).otherwise(other),
+            "payee": F.when(is_debit(), other).otherwise(own),
+        }
+    )
+
 
 def pair_transfer_legs(transactions: DataFrame, max_lag_days: int = 2) -> DataFrame:
     """Pair the n-th debit with the n-th credit of each payer, payee and amount inside the bank.
@@ -17,22 +33,10 @@ def pair_transfer_legs(transactions: DataFrame, max_lag_days: int = 2) -> DataFr
     The ``outcome`` is ``matched`` if the credit follows within ``max_lag_days`` and ``out_of_time``
     if not. A leg without a partner is ``no_credit`` or ``no_debit``. Repeated legs count once.
     """
-    route = ["payer", "payee", "amount"]
-    own, other = F.col("account_id"), F.col("account")
-    internal = transactions.where((F.col("bank") == codes.OWN_BANK) & (is_credit() | is_debit()))
-    legs = (
-        validly_dated(filled(internal, "trans_id", "account_id", "account", "amount"))
-        .select(
-            F.when(is_debit(), own).otherwise(other).alias("payer"),
-            F.when(is_debit(), other).otherwise(own).alias("payee"),
-            "amount",
-            is_debit().alias("is_debit"),
-            "booked_on",
-            "trans_id",
-        )
-        .distinct()
-    )
-    queues = OrderedGroups.of(legs, [*route, "is_debit"], ["booked_on", "trans_id"])
+    queue, order = [*ROUTE, "is_debit"], ["booked_on", "trans_id"]
+    complete = filled(transactions, "trans_id", "account_id", "account", "amount")
+    legs = validly_dated(transfer_legs(complete))
+    queues = OrderedGroups.of(distinct_keys(legs, [*queue, *order]), queue, order)
 
     def of_leg(column: str, debit: bool) -> Column:
         return F.max(F.when(F.col("is_debit") == debit, F.col(column)))
@@ -46,7 +50,7 @@ def pair_transfer_legs(transactions: DataFrame, max_lag_days: int = 2) -> DataFr
     lag = F.datediff(of_leg("booked_on", debit=False), of_leg("booked_on", debit=True))
     return (
         queues.with_row_number("pair_no")
-        .rows.groupBy(*route, F.col("pair_no").cast("int").alias("pair_no"))
+        .rows.groupBy(*ROUTE, F.col("pair_no").cast("int").alias("pair_no"))
         .agg(
             of_leg("trans_id", debit=True).alias("debit_trans_id"),
             of_leg("trans_id", debit=False).alias("credit_trans_id"),

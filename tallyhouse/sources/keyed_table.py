@@ -111,4 +111,5 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         latest = max((int(name.split("-")[0]) for name in self._versions()), default=0)
-        rows.write.parquet(resolve(self.path, f"{latest + 1:010d}-{kind}"))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(resolve(self.path, f"{latest + 1:010d}-{kind}"))

@@ -2,28 +2,28 @@
 
 Spark's outer join of two streams needs a watermark, and would give up on a credit that comes later
 than that. Here the legs are stored instead. Each batch is joined to the stored legs of the time
-span that it can affect, and a debit reads as unconfirmed until a credit for it turns up.
+span that it can affect, and a debit stands as unconfirmed until a credit for it turns up.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse import codes
-from tallyhouse.functions.dates import MICROS_PER_MINUTE, minutes_between, period_start
-from tallyhouse.operators.aggregates import distinct_keys, stack
+from tallyhouse.functions.dates import minutes_after, minutes_between, period_start
+from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.joins import salted_lookup
-from tallyhouse.plans.ledger import is_credit, is_debit
+from tallyhouse.plans.payments.settlement import ROUTE, transfer_legs
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.feed import new_bookings
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.sinks import BATCH_ID, batch_folder
+from tallyhouse.streaming.sinks import BATCH_ID, batch_folder, read_results, result_table, stamped
 from tallyhouse.workspace import new_folder
 
 _LEGS_FOLDER = "legs"
-_MATCHES_FOLDER = "matches"
-_ROUTE = ["payer", "payee", "amount"]
+_RESULTS_FOLDER = "confirmations"
+_KEYS = ["debit_feed_id", "credit_feed_id"]
+_COLUMNS = [*_KEYS, *ROUTE, "debited_at", "credited_at"]
 
 
 def confirmation_pipeline(feed: DataFrame, root: str, within_minutes: int = 60) -> DataStreamWriter:
@@ -32,40 +32,20 @@ def confirmation_pipeline(feed: DataFrame, root: str, within_minutes: int = 60)
     A credit confirms every debit with the same payer, payee and amount that was posted from 0 to
     ``within_minutes`` before it.
     """
-    legs_path, matches_path = resolve(root, _LEGS_FOLDER), resolve(root, _MATCHES_FOLDER)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        span, margin = Observation(), within_minutes * MICROS_PER_MINUTE
-        posted = F.unix_micros("posted_at")
-        bounds = (F.min(posted) - margin).alias("start"), (F.max(posted) + margin).alias("end")
-        write_parquet(batch.observe(span, *bounds), batch_folder(legs_path, batch_id), "snappy")
-
-        start, end = (F.timestamp_micros(F.lit(span.get[bound])) for bound in ("start", "end"))
-        nearby = batch.sparkSession.read.parquet(legs_path).where(
-            F.col("posted_at").between(start, end)
-        )
-        matches = _matches(nearby, within_minutes).where(F.col("completed_in") == batch_id)
-        write_parquet(matches.drop("completed_in"), batch_folder(matches_path, batch_id), "snappy")
-
-    internal = feed.where((F.col("bank") == codes.OWN_BANK) & (is_debit() | is_credit()))
-    own, other = F.col("account_id"), F.col("account")
-    legs = new_bookings(internal).select(
-        "feed_id",
-        "posted_at",
-        is_debit().alias("is_debit"),
-        F.when(is_debit(), own).otherwise(other).alias("payer"),
-        F.when(is_debit(), other).otherwise(own).alias("payee"),
-        "amount",
-    )
-    return legs.writeStream.foreachBatch(match)
+
+    def confirm(batch: DataFrame, batch_id: int) -> None:
+        legs = _store_legs(batch, resolve(root, _LEGS_FOLDER), batch_id, within_minutes)
+        changes = stamped(_changes(legs, within_minutes), batch_id)
+        results = result_table(batch.sparkSession, resolve(root, _RESULTS_FOLDER), _KEYS)
+        results.merge(changes, F.col("withdrawn"), [*_COLUMNS, BATCH_ID])
+
+    legs = new_bookings(transfer_legs(feed)).select("feed_id", "posted_at", "is_debit", *ROUTE)
+    return legs.writeStream.foreachBatch(confirm)
 
 
 def read_confirmations(spark: SparkSession, root: str) -> DataFrame:
     """One row per debit and confirming credit, and one with nulls per unconfirmed debit."""
-    matches = spark.read.parquet(resolve(root, _MATCHES_FOLDER)).drop(BATCH_ID)
-    debits = _debits(spark.read.parquet(resolve(root, _LEGS_FOLDER))).drop("debit_batch")
-    confirmed = distinct_keys(matches, ["debit_feed_id"])
-    return stack([matches, debits.join(confirmed, "debit_feed_id", "left_anti")])
+    return read_results(spark, resolve(root, _RESULTS_FOLDER), _KEYS)
 
 
 def stream_transfer_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,44 +55,47 @@ def stream_transfer_confirmations(spark: SparkSession, data_dir: str) -> DataFra
     return read_confirmations(spark, root)
 
 
-def _debits(legs: DataFrame) -> DataFrame:
-    return legs.where("is_debit").select(
-        F.col("feed_id").alias("debit_feed_id"),
-        *_ROUTE,
-        F.col("posted_at").alias("debited_at"),
-        F.col(BATCH_ID).alias("debit_batch"),
-    )
+def _store_legs(batch: DataFrame, path: str, batch_id: int, margin: int) -> DataFrame:
+    """Store a batch, and return all legs posted within ``margin`` minutes of its time span."""
+    span, posted = Observation(), F.unix_micros("posted_at")
+    observed = batch.observe(span, F.min(posted).alias("first"), F.max(posted).alias("last"))
+    write_parquet(observed, batch_folder(path, batch_id), "snappy")
+    first, last = (F.timestamp_micros(F.lit(span.get[end])) for end in ("first", "last"))
+    nearby = F.col("posted_at").between(minutes_after(first, -margin), minutes_after(last, margin))
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
+    return stored.where(nearby).withColumn("is_new", F.col(BATCH_ID) == batch_id)
 
 
-def _matches(legs: DataFrame, within_minutes: int) -> DataFrame:
-    """All confirmations among ``legs``, each with the batch that it was ``completed_in``.
+def _changes(legs: DataFrame, within_minutes: int) -> DataFrame:
+    """The matches that involve a new leg, and the unconfirmed rows to add or be ``withdrawn``.
 
-    A credit lies in its debit's period or the next, so even a busy route is compared only with the
-    legs posted at about the same time.
+    A credit lies in its debit's period or the next, so even on a busy route a debit is compared
+    only with the credits that were posted at about the same time.
     """
-
-    def period(instant: Column) -> Column:
-        return period_start(instant, within_minutes)
-
-    deadline = F.timestamp_micros(F.unix_micros("debited_at") + within_minutes * MICROS_PER_MINUTE)
-    periods = F.explode(F.array(period(F.col("debited_at")), period(deadline)))
+    debit_legs = legs.where("is_debit").select(
+        F.col("feed_id").alias("debit_feed_id"),
+        *ROUTE,
+        F.col("posted_at").alias("debited_at"),
+        "is_new",
+    )
     credit_legs = legs.where(~F.col("is_debit")).select(
         F.col("feed_id").alias("credit_feed_id"),
-        *_ROUTE,
+        *ROUTE,
         F.col("posted_at").alias("credited_at"),
-        F.col(BATCH_ID).alias("credit_batch"),
-        period(F.col("posted_at")).alias("period"),
+        F.col("is_new").alias("is_new_credit"),
+        period_start("posted_at", within_minutes).alias("period"),
     )
-    debit_legs = _debits(legs).withColumn("period", periods)
-    return (
-        salted_lookup(debit_legs, credit_legs, [*_ROUTE, "period"], "inner")
+    period = period_start("debited_at", within_minutes)
+    periods = F.explode(F.array(period, minutes_after(period, within_minutes)))
+    waiting = debit_legs.withColumn("period", periods)
+    matches = (
+        salted_lookup(waiting, credit_legs, [*ROUTE, "period"], "inner")
         .where(minutes_between("debited_at", "credited_at").between(0, within_minutes))
-        .select(
-            "debit_feed_id",
-            "credit_feed_id",
-            *_ROUTE,
-            "debited_at",
-            "credited_at",
-            F.greatest("debit_batch", "credit_batch").alias("completed_in"),
-        )
+        .where(F.col("is_new") | F.col("is_new_credit"))
+    )
+    unconfirmed = (
+        stack([debit_legs.where("is_new"), matches])
+        .groupBy("debit_feed_id", *ROUTE, "debited_at")
+        .agg((F.count("credit_feed_id") > 0).alias("withdrawn"))
     )
+    return stack([matches, unconfirmed])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import MICROS_PER_MINUTE, minutes_between, period_start
+from tallyhouse.functions.dates import minutes_after, minutes_between, period_start
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys, stack
 from tallyhouse.operators.joins import filled
@@ -32,15 +32,16 @@ def session_pipeline(feed: DataFrame, path: str, gap_minutes: int = 30) -> DataS
     def merge(batch: DataFrame, batch_id: int) -> None:
         table, label = result_table(batch.sparkSession, path, SESSION_KEYS), f"batch-{batch_id}"
         with Scratch(batch.sparkSession, "sessions") as scratch:
-            earliest = F.min(F.unix_micros("started_at")) - gap_minutes * MICROS_PER_MINUTE
-            pieces, reach = scratch.store_measured(_fragments(batch, gap_minutes), earliest)
+            earliest = F.min(F.unix_micros("started_at"))
+            pieces, micros = scratch.store_measured(_fragments(batch, gap_minutes), earliest)
+            # A repeated batch must still be read to its end, so that Spark can commit its state.
             if table.has_merged(label):
                 return
             if table.exists():
-                recent = table.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
-                pieces = stack(
-                    [pieces, recent.join(distinct_keys(pieces, ACCOUNT), ACCOUNT, "left_semi")]
-                )
+                reach = minutes_after(F.timestamp_micros(F.lit(micros)), -gap_minutes)
+                recent = table.read().where(F.col("ended_at") >= reach)
+                touched = recent.join(distinct_keys(pieces, ACCOUNT), ACCOUNT, "left_semi")
+                pieces = stack([pieces, touched])
             changes = stamped(_session_changes(pieces, gap_minutes), batch_id)
             table.merge(changes, F.col("absorbed"), changes.drop("absorbed").columns, label)
 

@@ -6,10 +6,9 @@ from pathlib import Path
 import hypothesis
 import pytest
 
-from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyhouse.session import build_session, overridden_settings
 from tests.messy_book import messy_tables
-from tests.support import arrow_table, write_book
+from tests.support import AS_IF_HUGE, arrow_table, write_book
 
 # Every example starts Spark jobs, so there are few of them and no deadline.
 hypothesis.settings.register_profile(
@@ -43,9 +42,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Send small inputs down the routes meant for large ones: no broadcasts, and sliced groups."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "6"}
-    with overridden_settings(spark, settings):
+    with overridden_settings(spark, AS_IF_HUGE):
         yield
 
 

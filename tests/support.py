@@ -10,10 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.parquet import table_path
 from tallyhouse.specifications import with_shared_views
 
+# Settings that send small inputs down the routes for large ones: no broadcasts, and many hot keys.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "6"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

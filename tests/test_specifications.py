@@ -1,33 +1,42 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does, on three books."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.session import overridden_settings
 from tallyhouse.specifications import specification, specification_files
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_IF_HUGE, assert_same_table, run_sql
 
 JOBS = all_jobs()
 SPECIFIED = list(specification_files())
+SETTINGS_BY_BOOK = {"sample_book": {}, "messy_book": AS_IF_HUGE, "empty_book": {}}
 
 
-def check(spark, name, book):
-    assert_same_table(JOBS[name](spark, book), run_sql(book, specification(name)))
-
+def compare(spark, name, book, settings):
+    session = spark.newSession()
+    with overridden_settings(session, settings):
+        assert_same_table(JOBS[name](session, book), run_sql(book, specification(name)))
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_sample_book(spark, sample_book, name):
-    check(spark, name, sample_book)
 
-
-@pytest.mark.parametrize("name", SPECIFIED)
-@pytest.mark.usefixtures("as_if_huge")
-def test_messy_book_by_the_routes_for_large_tables(spark, messy_book, name):
-    check(spark, name, messy_book)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected comparisons, run several at a time because one leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for item in selected:
+        name, kind = item.callspec.params["name"], item.callspec.params["kind"]
+        book = request.getfixturevalue(kind)
+        running[name, kind] = pool.submit(compare, spark, name, book, SETTINGS_BY_BOOK[kind])
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_empty_book(spark, empty_book, name):
-    check(spark, name, empty_book)
+@pytest.mark.parametrize("kind", SETTINGS_BY_BOOK)
+def test_job_matches_its_sql(comparisons, name, kind):
+    comparisons[name, kind].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
