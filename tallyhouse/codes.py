@@ -16,6 +16,7 @@ OWN_BANK = "OWN"
 
 # Purposes, in the ``k_symbol`` column.
 SPENDING_PURPOSES = ("RENT", "UTILITY", "INSURANCE", "MEDIA", "GOODS", "TRAVEL", "LOAN", "FEE")
+INCOME_PURPOSES = ("SALARY", "PENSION")
 BANK_INITIATED_PURPOSES = ("FEE", "INTEREST")
 LOAN_REPAYMENT = "LOAN"
 

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.plans.ledger import is_bad_loan, with_home_district
 from tallyhouse.plans.lending.repayment import with_prior_activity
 from tallyhouse.sources.parquet import read_tables
+from tallyhouse.workspace import materialize
 
 _INPUTS = ("loans", "transactions", "accounts", "districts")
 _DISTRICT_INDICATORS = ("a4", "a10", "a11", "a12", "a13")
@@ -74,14 +75,13 @@ def _applications(
         *(F.min(name).alias(name) for name in _DISTRICT_INDICATORS)
     )
     located = lookup(with_home_district(unambiguous, accounts), indicators, ["district_id"])
-    return with_prior_activity(located, transactions)
+    return with_prior_activity(materialize(located), transactions)
 
 
 def _borrower_features() -> list[Column]:
     """The term, the account's past and the district's figures, with flags for those missing."""
-    sizes = [
-        F.log(name) for name in ("duration", "bookings", "credits", "debits", *_DISTRICT_INDICATORS)
-    ]
+    measures = ("duration", "bookings", "credits", "debits", "typical_income")
+    sizes = [F.log(name) for name in (*measures, *_DISTRICT_INDICATORS)]
     return [
         *sizes,
         *(size.isNull() for size in sizes),

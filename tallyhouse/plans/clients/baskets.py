@@ -25,7 +25,8 @@ def purpose_rules(
 
     ``min_support`` is a share of the accounts that have any purpose. Rare purposes are dropped
     before baskets are gathered: they can be in no rule, and free text would let a basket grow
-    without bound.
+    without bound. Rules can be of any size, so their number doubles with each further purpose that
+    is frequent together with the rest; with very few accounts, raise ``min_support``.
     """
     labelled = transactions.where(~is_unfilled("k_symbol"))
     items = materialize(distinct_of_known_accounts(labelled, accounts, "k_symbol"))

@@ -10,12 +10,13 @@ from tallyhouse.functions.annuity import annual_growth_factor, instalments_due
 from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys, stack
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     REPORTING_DAY,
     flow_sums,
     flow_totals,
+    is_credit,
     is_debit,
     validly_dated,
 )
@@ -94,17 +95,23 @@ def roll_rates(
 def with_prior_activity(loans: DataFrame, transactions: DataFrame, days: int = 90) -> DataFrame:
     """Add what each loan's account did in the ``days`` before ``granted_on``, and nothing later.
 
-    Both sides are first reduced to one row per account and day, so the calendar bounds the range
-    join for an account with any number of loans and bookings.
+    Only bookings near an account's loans are kept. They are reduced to one row per day, and so are
+    the loans, which lets the calendar bound the range join for an account of any size.
     """
+    spans = loans.groupBy(*ACCOUNT).agg(
+        F.date_sub(F.min("granted_on"), days).alias("from_day"), F.max("granted_on").alias("to_day")
+    )
+    is_income = is_credit() & F.col("k_symbol").isin(*codes.INCOME_PURPOSES)
     daily = (
-        validly_dated(transactions)
+        salted_lookup(validly_dated(transactions), spans, ACCOUNT, "inner", probe=transactions)
+        .where(F.col("booked_on").between(F.col("from_day"), F.col("to_day")))
         .groupBy(F.col("account_id").alias("booked_for"), "booked_on")
         .agg(
             *flow_sums(),
             F.min("balance").alias("lowest"),
             F.sum("balance").alias("balance_sum"),
             F.count("balance").alias("balances"),
+            F.max(F.when(is_income, F.col("amount"))).alias("income"),
         )
     )
     in_window = (F.col("booked_for") == F.col("account_id")) & F.datediff(
@@ -119,6 +126,7 @@ def with_prior_activity(loans: DataFrame, transactions: DataFrame, days: int = 9
             F.min("lowest").alias("lowest_balance"),
             F.try_divide(F.sum("balance_sum"), F.sum("balances")).alias("mean_balance"),
             F.count_if(F.col("lowest") < 0).alias("overdrawn_days"),
+            F.avg("income").alias("typical_income"),
         )
     )
     return lookup(loans, activity, GRANT, nulls_match=True)
@@ -144,7 +152,8 @@ def pre_loan_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each borrower's account in the 90 days before the loan, without hindsight."""
     loans, transactions = read_tables(spark, data_dir, "loans", "transactions")
     granted = validly_dated(filled(loans, "loan_id", *ACCOUNT), "granted_on")
-    return with_prior_activity(distinct_keys(granted, ["loan_id", *GRANT]), transactions)
+    described = with_prior_activity(distinct_keys(granted, ["loan_id", *GRANT]), transactions)
+    return described.drop("typical_income")
 
 
 def loan_implied_rates(spark: SparkSession, data_dir: str) -> DataFrame:

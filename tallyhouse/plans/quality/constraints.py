@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.aggregates import column_profile, stack
-from tallyhouse.operators.joins import filled
+from tallyhouse.operators.joins import filled, salted_lookup
 from tallyhouse.sources.catalog import EXTRACTS, LINKS
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.workspace import materialize
 
 
 def null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,20 +56,29 @@ def broken_references(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids that are on several rows, with their ``copies`` and their distinct ``versions``."""
+    """The ids that are on several rows, with their ``copies`` and their distinct ``versions``.
+
+    The repeated ids are found from the id columns alone. Only their rows are compared in full.
+    """
+    identity = ["table_name", "key_value"]
+    identified = [
+        filled(rows, EXTRACTS[name].key).withColumns(
+            {"table_name": F.lit(name), "key_value": F.col(EXTRACTS[name].key)}
+        )
+        for name, rows in tables.items()
+    ]
+    ids = stack(rows.select(*identity) for rows in identified).groupBy(*identity).count()
+    repeated = materialize(ids.where(F.col("count") > 1).drop("count"))
     versions = stack(
-        filled(rows, EXTRACTS[name].key)
+        salted_lookup(rows, repeated, identity, "left_semi")
         .groupBy(*rows.columns)
         .count()
-        .select(
-            F.lit(name).alias("table_name"), F.col(EXTRACTS[name].key).alias("key_value"), "count"
-        )
-        for name, rows in tables.items()
+        .select(*identity, "count")
+        for rows in identified
     )
     return (
-        versions.groupBy("table_name", "key_value")
+        versions.groupBy(*identity)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
-        .where(F.col("copies") > 1)
         .withColumn("conflicting", F.col("versions") > 1)
     )
 
