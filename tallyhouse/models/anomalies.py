@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import valid_date
 from tallyhouse.functions.money import finite
 from tallyhouse.operators.joins import filled, lookup, salted_lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.ledger import ACCOUNT, by_known_account, correct_types, is_debit
 from tallyhouse.sources.parquet import read_tables
-from tallyhouse.workspace import materialize
 
 _ASPECTS = ["amount", "timing", "branch", "counterparty"]
 _FLOW = [*ACCOUNT, "outgoing"]
@@ -38,14 +38,14 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
             "counterparty": counterparty,
         }
     )
-    habits = materialize(by_known_account(_flow_habits(bookings), accounts))
+    habits = with_true_size(by_known_account(_flow_habits(bookings), accounts))
     scored = (
         salted_lookup(bookings, habits, _FLOW, "inner")
         .withColumn("amount_score", _amount_surprise())
         .withColumn("timing_score", F.try_element_at("weekday_surprises", F.col("weekday")))
     )
     for aspect in ("branch", "counterparty"):
-        rare = materialize(_rare_values(bookings, aspect))
+        rare = with_true_size(_rare_values(bookings, aspect))
         scored = salted_lookup(scored, rare, [*ACCOUNT, aspect], probe=bookings)
 
     names = [f"{aspect}_score" for aspect in _ASPECTS]

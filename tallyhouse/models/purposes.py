@@ -13,6 +13,7 @@ from tallyhouse import codes
 from tallyhouse.functions.money import finite, signed_log
 from tallyhouse.models.training import is_held_out
 from tallyhouse.operators.joins import filled, lookup, salted_lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.ledger import ACCOUNT, is_debit, of_known_accounts
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
@@ -30,23 +31,12 @@ _PRIOR_WEIGHT = 2.0
 
 def predicted_purposes(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every debit of a known account with its ``known_purpose``, if usable, and a predicted one."""
-    purpose, operation = F.col("k_symbol"), F.col("operation")
-    debits = materialize(
-        of_known_accounts(transactions.where(is_debit()), accounts).select(
-            *ACCOUNT,
-            "trans_id",
-            is_held_out("account_id").alias("held_out"),
-            F.when(purpose.isin(*codes.SPENDING_PURPOSES), purpose).alias("known_purpose"),
-            *_PAYEE,
-            F.when(operation.isin(*_MEANS), operation).alias("means"),
-            (F.col("bank") == codes.OWN_BANK).alias("to_own_bank"),
-            F.floor(signed_log(finite("amount")) * _SIZE_CLASSES_PER_E_FOLD).alias("size_class"),
-        )
-    )
+    debits = materialize(_described(of_known_accounts(transactions.where(is_debit()), accounts)))
     training = filled(debits, "known_purpose").where(~F.col("held_out"))
     by_kind = materialize(_tally(training, _KIND))
     counts = [1 + (count or 0) for count in by_kind.agg(*map(F.sum, _COUNTS)).first()]
     overall = [F.lit(count / sum(counts)) for count in counts]
+
     kind_shares = by_kind.select(
         *_KIND,
         *(
@@ -54,8 +44,9 @@ def predicted_purposes(transactions: DataFrame, accounts: DataFrame) -> DataFram
             for count, share, prior in zip(_COUNTS, _SHARES, overall, strict=True)
         ),
     )
-    by_payee = materialize(_tally(training, _PAYEE))
+    by_payee = with_true_size(_tally(training, _PAYEE))
     informed = lookup(salted_lookup(debits, by_payee, _PAYEE), kind_shares, _KIND, nulls_match=True)
+
     evidence = [
         _evidence(count, F.coalesce(share, prior))
         for count, share, prior in zip(_COUNTS, _SHARES, overall, strict=True)
@@ -75,6 +66,20 @@ def impute_payment_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted_purposes(*read_tables(spark, data_dir, "transactions", "accounts"))
 
 
+def _described(debits: DataFrame) -> DataFrame:
+    purpose, operation = F.col("k_symbol"), F.col("operation")
+    return debits.select(
+        *ACCOUNT,
+        "trans_id",
+        is_held_out("account_id").alias("held_out"),
+        F.when(purpose.isin(*codes.SPENDING_PURPOSES), purpose).alias("known_purpose"),
+        *_PAYEE,
+        F.when(operation.isin(*_MEANS), operation).alias("means"),
+        (F.col("bank") == codes.OWN_BANK).alias("to_own_bank"),
+        F.floor(signed_log(finite("amount")) * _SIZE_CLASSES_PER_E_FOLD).alias("size_class"),
+    )
+
+
 def _tally(training: DataFrame, keys: list[str]) -> DataFrame:
     return training.groupBy(*keys).agg(
         F.count("*").alias("debits"),

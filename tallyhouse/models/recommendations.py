@@ -15,6 +15,7 @@ from tallyhouse import codes
 from tallyhouse.functions.dates import completed_years, valid_date
 from tallyhouse.operators.aggregates import distinct_keys, stack, top_per_group
 from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.ledger import ACCOUNT, REPORTING_DAY
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
@@ -90,7 +91,7 @@ def recommend(profiles: DataFrame, per_client: int = 3) -> DataFrame:
     offers = _scored_products(profiles).where(
         ~F.col("held") & (F.col("score") > 0) & ~loan_to_minor
     )
-    best = materialize(top_per_group(offers, _PROFILE, [F.desc("score"), "product"], per_client))
+    best = with_true_size(top_per_group(offers, _PROFILE, [F.desc("score"), "product"], per_client))
     return lookup(profiles, best, _PROFILE, "inner", nulls_match=True).select(
         *_CLIENT, "place", "product", "score", "similar_holders"
     )

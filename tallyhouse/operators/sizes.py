@@ -1,10 +1,12 @@
-"""What the optimizer knows about the size of a DataFrame. Asking runs no job."""
+"""What the optimizer knows about the size of a DataFrame."""
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.workspace import materialize
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size of ``rows``, as estimated from the files that they come from."""
+    """The size of ``rows``, as estimated from the files that they come from. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -12,3 +14,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` of its own accord."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def with_true_size(summary: DataFrame) -> DataFrame:
+    """``summary``, stored if that is what it takes for Spark to see how small it is.
+
+    Spark assumes that an aggregate has as many rows as its input. It finds out otherwise only after
+    it has begun to shuffle the large side of the join, which a broadcast would have spared.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)

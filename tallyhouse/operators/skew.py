@@ -32,9 +32,10 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` with too many rows, as estimated ``sizes`` by the value's hash."""
+    """The values of ``keys`` with too many rows, as estimated ``sizes`` by ``fingerprint``."""
 
     keys: Sequence[str]
+    fingerprint: Column
     sizes: dict[int, int]
     salts: int = 1
 
@@ -46,7 +47,7 @@ class HotKeys:
         pushes that below the aggregation that made them unique, which then costs next to nothing.
         """
         if fits_broadcast(rows):
-            return cls(keys, {})
+            return cls(keys, _fingerprint(rows, keys), {})
         stride = max(1, max_group_rows(rows.sparkSession) // _PROBES_PER_FULL_GROUP)
         if unique_with:
             probe = rows.where(F.pmod(F.xxhash64(*keys, *unique_with), F.lit(stride)) == 0)
@@ -57,11 +58,11 @@ class HotKeys:
     @classmethod
     def among(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
         """The hot ones among keys whose ``count`` of rows is already known."""
-        spark = counts.sparkSession
+        spark, fingerprint = counts.sparkSession, _fingerprint(counts, keys)
         heavy = counts.where(F.col("count") > max_group_rows(spark)).orderBy(F.desc("count"))
-        sizes = dict(heavy.select(F.xxhash64(*keys), "count").take(MAX_HOT_KEYS))
+        sizes = dict(heavy.select(fingerprint, "count").take(MAX_HOT_KEYS))
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, sizes, _SALTS_PER_PARTITION * partitions)
+        return cls(keys, fingerprint, sizes, _SALTS_PER_PARTITION * partitions)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -69,7 +70,7 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.sizes))
+        return self.fingerprint.isin(list(self.sizes))
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Add a salt that differs among the rows of a hot key, and is 0 for all others.
@@ -84,3 +85,8 @@ class HotKeys:
         """Repeat the rows of hot keys once for each salt that :meth:`spread` can give."""
         last = F.when(self.is_hot, self.salts - 1).otherwise(0)
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same in a table whose keys have wider or narrower types."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

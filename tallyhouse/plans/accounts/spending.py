@@ -9,9 +9,9 @@ from tallyhouse.functions.text import is_unfilled
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import filled, salted_lookup
 from tallyhouse.operators.ordered import lower_medians
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.ledger import ACCOUNT, by_known_account, is_debit, validly_dated
 from tallyhouse.sources.parquet import read_tables
-from tallyhouse.workspace import materialize
 
 
 def trailing_spend(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def debits_far_above_median(
     habit = [*ACCOUNT, "operation"]
     debits = transactions.where(is_debit() & is_positive("amount"))
     medians = lower_medians(debits, habit, "amount").where(F.col("size") >= min_debits)
-    norms = materialize(medians.join(distinct_keys(accounts, ACCOUNT), ACCOUNT))
+    norms = with_true_size(medians.join(distinct_keys(accounts, ACCOUNT), ACCOUNT))
     return (
         salted_lookup(debits, norms, habit, "inner", nulls_match=True)
         .where(to_cents("amount") > F.try_multiply(to_cents("median"), F.lit(factor)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import is_unfilled
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.ledger import ACCOUNT, distinct_of_known_accounts
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.workspace import materialize
@@ -33,7 +34,8 @@ def purpose_rules(
     basket_count = distinct_keys(items, ACCOUNT).count()
     min_accounts = max(1, math.ceil(min_support * basket_count))
 
-    frequent = materialize(items.groupBy("k_symbol").count().where(F.col("count") >= min_accounts))
+    holders = items.groupBy("k_symbol").count()
+    frequent = with_true_size(holders.where(F.col("count") >= min_accounts))
     kept = F.when(F.col("count").isNotNull(), F.col("k_symbol"))
     basket = F.collect_list(kept).alias("items")
     baskets = lookup(items, frequent, ["k_symbol"]).groupBy(*ACCOUNT).agg(basket)

@@ -1,7 +1,7 @@
 """Finding what the lenient reader would get wrong in silence: damaged lines and odd headers.
 
-Headers are found by aggregation and stored, one row per chunk, so the lines themselves are neither
-sorted nor, as long as Spark can broadcast the headers, shuffled.
+Headers are found by aggregation, one row per chunk, so the lines themselves are neither sorted nor,
+as long as Spark can broadcast the headers, shuffled.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import evaluated_once
 from tallyhouse.functions.text import is_blank_line
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.sources.catalog import EXTRACTS, Table
 from tallyhouse.sources.fields import (
     declared_names,
@@ -22,7 +23,7 @@ from tallyhouse.sources.fields import (
 )
 from tallyhouse.sources.landing import CHUNK, header_line
 from tallyhouse.sources.parquet import read_table, write_parquet
-from tallyhouse.workspace import materialize, output_path
+from tallyhouse.workspace import output_path
 
 MALFORMED_FOLDER = "quarantine/malformed-lines"
 
@@ -52,7 +53,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .select("line_id", "file_name", "reason", "field_count", "bad_column", "line_text")
     )
     headers = lines.groupBy(*CHUNK).agg(header_line().line_id.alias("line_id")).select("line_id")
-    return lookup(faulty, materialize(headers), ["line_id"], "left_anti")
+    return lookup(faulty, with_true_size(headers), ["line_id"], "left_anti")
 
 
 def header_verdicts(lines: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     chunk's ``data_lines``, and the ``repeated_headers`` among them.
     """
     lines = lines.where(F.col("file_name").isin(_FILE_NAMES))
-    chunks = materialize(
+    chunks = with_true_size(
         lines.groupBy(*CHUNK).agg(
             header_line().line_text.alias("line_text"),
             F.count_if(~is_blank_line("line_text")).alias("text_lines"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank_line
 from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.fields import declared_names, header_names, parse_field, split_fields
 from tallyhouse.sources.landing import header_line
 from tallyhouse.sources.parquet import read_table
-from tallyhouse.workspace import materialize
 
 
 def read_by_header(lines: DataFrame, name: str) -> DataFrame:
@@ -33,7 +33,7 @@ def read_by_header(lines: DataFrame, name: str) -> DataFrame:
         return parse_field(F.try_element_at("fields", place), table.types[column]).alias(column)
 
     return (
-        salted_lookup(text, materialize(chunks), ["chunk_id"])
+        salted_lookup(text, with_true_size(chunks), ["chunk_id"])
         .where(F.col("line_id") != F.col("header_id"))
         .withColumn("fields", split_fields("line_text"))
         .select(*map(value, table.columns), (F.col("layout") != declared).alias("realigned"))

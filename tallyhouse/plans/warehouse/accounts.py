@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import first_midnight_from, month_start
 from tallyhouse.operators.aggregates import distinct_keys, latest_per_key, stack
 from tallyhouse.operators.joins import attach_as_of, filled, lookup, salted_lookup
 from tallyhouse.operators.ordered import OrderedGroups
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS
 from tallyhouse.plans.batch.loan_averages import (
     REPORT_FOLDER,
@@ -110,8 +111,7 @@ def cleaning_delta(transactions: DataFrame, accounts: DataFrame, updates: DataFr
         .where(_is_removal() == F.col("known").isNotNull())
         .select(*ACCOUNT, F.when(_is_removal(), "removed").otherwise("added").alias("effect"))
     )
-    # Few accounts flip. Storing them tells Spark how few, so it need not shuffle the transactions.
-    affected = salted_lookup(transactions, materialize(flipped), ACCOUNT, "inner")
+    affected = salted_lookup(transactions, with_true_size(flipped), ACCOUNT, "inner")
     return correct_types(affected).select(*CLEANED_COLUMNS, "effect")
 
 

@@ -86,6 +86,14 @@ def test_joins_with_hot_known_orphaned_and_null_keys(spark):
     check_joins(spark, children, [(1, 7)] * 9 + [(0, 8), (None, 9)])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("child_type", "parent_type"), [("int", "long"), ("long", "int")])
+def test_a_hot_key_matches_across_integer_widths(spark, child_type, parent_type):
+    child = spark.createDataFrame([(1,)] * 40 + [(2,)], f"key {child_type}")
+    parent = spark.createDataFrame([(1,)], f"key {parent_type}")
+    assert_same_rows(keep_referenced(child, parent, ["key"]), [(1,)] * 40)
+
+
 def test_as_of_takes_the_state_of_the_day_even_if_it_is_null(spark):
     facts = spark.createDataFrame(
         [(1, 1), (1, 2), (1, 3), (1, 9), (2, 9), (None, 9)], "key int, day int"
