@@ -1,4 +1,4 @@
-"""The command line: run the nightly batch, load extract files, or run any single job."""
+"""The command line: run the nightly batch, load extract files, or run a single job or stream."""
 
 import argparse
 import inspect
@@ -13,8 +13,9 @@ from tallyhouse.plans.batch.job import SUCCESS, run_job
 from tallyhouse.plans.extracts.loading import store_extracts
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import EXTRACTS
-from tallyhouse.sources.parquet import write_parquet
+from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
+from tallyhouse.streaming.scheduled import STREAMS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,6 +47,14 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("data_dir", help="URI of the folder with the typed tables")
     command.add_argument("output_root", help="URI of the folder to write under")
     command.set_defaults(action=_run)
+
+    command = commands.add_parser("stream", help=_stream.__doc__)
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("inbox", help="URI of the folder in which Parquet files arrive")
+    command.add_argument("home", help="URI of the folder for this stream's output and checkpoint")
+    command.add_argument("--data-dir", help="URI of the typed tables, if accounts are needed")
+    command.add_argument("--max-delay", help="drop messages later than this, such as '3 days'")
+    command.set_defaults(action=_stream)
     return parser.parse_args(argv)
 
 
@@ -71,3 +80,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         write_parquet(job(spark, arguments.data_dir), resolve(arguments.output_root, arguments.job))
     return 0
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Resume a stream, work off the files that have arrived, and stop."""
+    accounts = read_table(spark, arguments.data_dir, "accounts") if arguments.data_dir else None
+    stream = STREAMS[arguments.stream]
+    stream.run(spark, arguments.inbox, arguments.home, accounts, arguments.max_delay)
+    return 0

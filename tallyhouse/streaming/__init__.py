@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving transactions, loans and feed messages.
 
 Each job is a pipeline: a function from a streaming DataFrame to a configured ``DataStreamWriter``.
-:func:`tallyhouse.streaming.runner.start` runs it from a checkpoint, on any source and trigger. The
-``stream_*`` functions feed a pipeline from a stored table, as a backfill does.
+``runner.start`` runs one from a checkpoint, on any source and trigger. ``scheduled.STREAMS`` runs
+them over an inbox of files, and the ``stream_*`` functions backfill them from a stored table.
 
 No result depends on batch boundaries, arrival order or restarts, and by default no row is dropped
 for being late.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS, CLEANED_FOLDER, clean
+from tallyhouse.plans.batch.cleaning import CLEANED_FOLDER, clean
 from tallyhouse.plans.batch.loan_averages import (
     REPORT_FOLDER,
     add_sums,
@@ -14,7 +14,7 @@ from tallyhouse.plans.batch.loan_averages import (
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.sinks import batch_folder, latest_batch_folder
+from tallyhouse.streaming.sinks import batch_folder, latest_batch_folder, read_appended
 from tallyhouse.workspace import new_folder
 
 SUMS_FOLDER = "aggregations/loan-sums-by-district"
@@ -63,7 +63,7 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts")
     path = resolve(new_folder(spark, "output"), CLEANED_FOLDER)
     replay(spark, data_dir, "transactions", lambda rows: cleaning_pipeline(rows, accounts, path))
-    return spark.read.parquet(path).select(*CLEANED_COLUMNS)
+    return read_appended(spark, path)
 
 
 def stream_avg_loan_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.plans.ledger import correct_types
 from tallyhouse.plans.warehouse.transactions import MESSAGE_ORDER, transaction_table
 from tallyhouse.sources.catalog import TRANSACTIONS
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.sinks import append_to_parquet
+from tallyhouse.streaming.sinks import append_to_parquet, read_appended
 from tallyhouse.workspace import new_folder
 
 
@@ -52,15 +52,20 @@ def upsert_pipeline(feed: DataFrame, path: str) -> DataStreamWriter:
     return correct_types(filled(feed, "trans_id")).writeStream.foreachBatch(merge)
 
 
+def read_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """The bookings that are not cancelled, each as its latest message has it."""
+    return transaction_table(spark, path).read()
+
+
 def stream_deduplicate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed with every message exactly once, and return the landed table."""
     path = new_folder(spark, "messages")
     replay(spark, data_dir, "transaction_feed", lambda feed: landing_pipeline(feed, path))
-    return spark.read.parquet(path)
+    return read_appended(spark, path)
 
 
 def stream_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current state of every booking in the feed, and return the final table."""
     path = new_folder(spark, "bookings")
     replay(spark, data_dir, "transaction_feed", lambda feed: upsert_pipeline(feed, path))
-    return transaction_table(spark, path).read()
+    return read_bookings(spark, path)

@@ -18,6 +18,11 @@ def append_to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=path, compression="gzip", **GZIP_LEVEL)
 
 
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that a stream has appended at ``path``."""
+    return spark.read.parquet(path).drop(BATCH_ID)
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     """The partition of the table at ``path`` that belongs to one batch."""
     return resolve(path, f"{BATCH_ID}={batch_id}")

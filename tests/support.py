@@ -8,8 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cli import parse_arguments
 from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.parquet import table_path
@@ -77,6 +78,12 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(found, tuples(expected))
 
 
+def run_command(spark: SparkSession, *words: object) -> int:
+    """Run a command line in the given session, and return its exit code."""
+    arguments = parse_arguments([str(word) for word in words])
+    return arguments.action(spark, arguments)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up with after computing ``rows``."""
     rows.collect()

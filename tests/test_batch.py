@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import tallyhouse
-from tallyhouse.cli import main, parse_arguments
+from tallyhouse.cli import main
 from tallyhouse.jobs import all_jobs
 from tallyhouse.operators.aggregates import mean_by
 from tallyhouse.plans.batch.cleaning import CLEANED_FOLDER, clean, rejected
@@ -17,7 +17,7 @@ from tallyhouse.plans.batch.job import JobResult, read_outputs, run_job
 from tallyhouse.plans.batch.loan_averages import REPORT_FOLDER, district_averages, locate_loans
 from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.parquet import read_tables
-from tests.support import assert_same_rows, part_files, tuples
+from tests.support import assert_same_rows, part_files, run_command, tuples
 
 FILES = {
     "account.csv": """\
@@ -93,11 +93,6 @@ def report_lines(outbox):
     return [line for lines in files for line in lines[1:]]
 
 
-def run_command(spark, *words):
-    arguments = parse_arguments([str(word) for word in words])
-    return arguments.action(spark, arguments)
-
-
 def test_the_job_publishes_both_outputs_and_a_rerun_adds_nothing(spark, inbox, outbox):
     for _ in range(2):
         assert run_job(spark, inbox.as_uri(), outbox.as_uri()) == JobResult("success")

@@ -1,153 +1,140 @@
 """Late messages, crashes and watermarks in the streaming pipelines."""
 
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.batch.job import read_outputs
-from tallyhouse.plans.ledger import ACCOUNT
-from tallyhouse.plans.warehouse.transactions import transaction_table
 from tallyhouse.sources.parquet import read_table, table_path
 from tallyhouse.specifications import specification
-from tallyhouse.streaming import confirmations, extracts, feed, sessions, totals
-from tallyhouse.streaming.runner import arriving_files, catch_up, start
-from tallyhouse.streaming.sinks import BATCH_ID, read_results
-from tests.support import arrow_table, assert_same_rows, assert_same_table, at, run_sql, tuples
-
-FEED = "transaction_feed"
-
-
-class Stream:
-    """A pipeline with an inbox of its own, which is stopped and resumed for every delivery."""
-
-    def __init__(self, spark, home, table, pipeline, *tables):
-        self.spark, self.table = spark, table
-        self.inbox, self.checkpoint, self.output = home / "in", home / "state", str(home / "out")
-        self.pipeline = lambda rows: pipeline(rows, *tables, self.output)
-        self.batches = 0
+from tallyhouse.streaming.scheduled import CHECKPOINT_FOLDER, OUTPUT_FOLDER, STREAMS
+from tests.messy_book import HOT_ACCOUNT
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    assert_same_table,
+    at,
+    run_command,
+    run_sql,
+    tuples,
+)
+
+
+class Deliveries:
+    """A stream with an inbox of its own, which is stopped and resumed for every delivery."""
+
+    def __init__(self, spark, home, name, **options):
+        self.home, self.inbox, self.table = home, home / "inbox", STREAMS[name].table
+        self.run = partial(STREAMS[name].run, spark, str(self.inbox), home, **options)
+        self.read = partial(STREAMS[name].read, spark, home)
+        self.count = 0
         self.inbox.mkdir()
 
+    def deposit(self, *rows):
+        pq.write_table(arrow_table(self.table, rows), self.inbox / f"{self.count}.parquet")
+        self.count += 1
+
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self.table, rows), self.inbox / f"{self.batches}.parquet")
-        self.batches += 1
+        self.deposit(*rows)
         self.run()
 
-    def run(self):
-        writer = self.pipeline(arriving_files(self.spark, str(self.inbox), self.table))
-        catch_up(self.spark, writer, str(self.checkpoint), partitions=2)
-
     def crash_before_commit(self):
         """Leave things as a crash would between writing the last batch and recording that."""
-        for record in (self.checkpoint / "commits").glob(f"*{self.batches - 1}*"):
+        for record in (self.home / CHECKPOINT_FOLDER / "commits").glob(f"*{self.count - 1}*"):
             record.unlink()
 
 
+@pytest.fixture
+def stream_of(spark, tmp_path):
+    return partial(Deliveries, spark, tmp_path)
+
+
 def message(feed_id, minutes, **payload):
     times = {"posted_at": at(minutes), "received_at": at(minutes)}
     booking = {"feed_id": feed_id, "change_kind": "I", "account_id": 1, "amount": 1.0}
     return booking | times | payload
 
 
-def read_parquet(spark, path):
-    return spark.read.parquet(path).drop(BATCH_ID)
-
-
-def read_bookings(spark, path):
-    return transaction_table(spark, path).read()
-
-
-def results_by(keys):
-    return partial(read_results, keys=keys)
-
-
-# By job: the table that is streamed, the pipeline, and how its output is read.
-PIPELINES = {
-    "clean_transactions": ("transactions", extracts.cleaning_pipeline, read_parquet),
-    "avg_loan_by_district": ("loans", extracts.loan_average_pipeline, extracts.read_loan_averages),
-    "deduplicate_feed": (FEED, feed.landing_pipeline, read_parquet),
-    "upsert_feed": (FEED, feed.upsert_pipeline, read_bookings),
-    "hourly_totals": (FEED, totals.hourly_totals_pipeline, results_by(totals.HOURLY_KEYS)),
-    "latest_balance": (FEED, totals.latest_balance_pipeline, results_by(ACCOUNT)),
-    "debit_velocity_alerts": (FEED, totals.velocity_alert_pipeline, results_by(totals.ALERT_KEYS)),
-    "account_sessions": (FEED, sessions.session_pipeline, sessions.read_sessions),
-    "transfer_confirmations": (
-        FEED,
-        confirmations.confirmation_pipeline,
-        confirmations.read_confirmations,
-    ),
-}
-NEED_ACCOUNTS = {"clean_transactions", "avg_loan_by_district", "latest_balance"}
-
-
-@pytest.mark.parametrize("name", PIPELINES)
-def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, messy_book, tmp_path, name):
-    table, pipeline, read = PIPELINES[name]
-    fixed = [read_table(spark, messy_book, "accounts")] if name in NEED_ACCOUNTS else []
-    rows = pq.read_table(table_path(messy_book, table)).to_pylist()
-    stream = Stream(spark, tmp_path, table, pipeline, *fixed)
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, messy_book, stream_of, name):
+    stream = stream_of(name, accounts=read_table(spark, messy_book, "accounts"))
+    rows = pq.read_table(table_path(messy_book, stream.table)).to_pylist()
     stream.deliver(*rows[len(rows) // 2 :])
     stream.deliver(*rows[: len(rows) // 2])
     stream.crash_before_commit()
     stream.run()
-    expected = run_sql(messy_book, specification(f"stream_{name}"))
-    assert_same_table(read(spark, stream.output), expected)
-
+    assert_same_table(stream.read(), run_sql(messy_book, specification(f"stream_{name}")))
+
+
+@pytest.mark.parametrize(
+    ("name", "newest", "oldest"),
+    [
+        ("deduplicate_feed", "key.posted_at", "key.posted_at"),
+        ("account_sessions", "key.posted_at", "key.posted_at"),
+        ("debit_velocity_alerts", "key.window.start", "key.window.end"),
+    ],
+)
+def test_a_promised_delay_bounds_the_state_and_changes_no_result(
+    spark, sample_book, stream_of, name, newest, oldest
+):
+    stream = stream_of(name, max_delay="3 days")
+    feed = pq.read_table(table_path(sample_book, stream.table)).sort_by("received_at").to_pylist()
+    stream.deliver(*feed[: len(feed) // 2])
+    stream.deliver(*feed[len(feed) // 2 :])
+    assert_same_table(stream.read(), run_sql(sample_book, specification(f"stream_{name}")))
+    state = spark.read.format("statestore").load(str(stream.home / CHECKPOINT_FOLDER))
+    [(latest, earliest)] = tuples(state.agg(F.max(newest), F.min(oldest)))
+    assert latest - earliest <= timedelta(days=3) < latest - feed[0]["posted_at"]
+
+
+def test_the_district_report_is_refreshed_after_each_batch(spark, table, stream_of):
+    def report():
+        return read_outputs(spark, stream.home / OUTPUT_FOLDER)["loan_averages"]
 
-def test_the_district_report_is_refreshed_after_each_batch(spark, table, tmp_path):
     accounts = table("accounts", {"account_id": 1, "district_id": 7})
-    stream = Stream(spark, tmp_path, "loans", extracts.loan_average_pipeline, accounts)
+    stream = stream_of("avg_loan_by_district", accounts=accounts)
     stream.deliver({"account_id": 1, "amount": 10.0})
-    assert_same_rows(read_outputs(spark, stream.output)["loan_averages"], [(7, 10.0)])
+    assert_same_rows(report(), [(7, 10.0)])
     stream.deliver({"account_id": 1, "amount": 30.0}, {"account_id": 2})
-    assert_same_rows(read_outputs(spark, stream.output)["loan_averages"], [(None, None), (7, 20.0)])
+    assert_same_rows(report(), [(None, None), (7, 20.0)])
 
 
-def test_a_late_message_joins_two_sessions(spark, tmp_path):
-    stream = Stream(spark, tmp_path, FEED, sessions.session_pipeline)
+def test_a_late_message_joins_two_sessions(stream_of):
+    stream = stream_of("account_sessions")
     stream.deliver(message(1, 0), message(2, 60), message(3, 90.01))
-    assert sessions.read_sessions(spark, stream.output).count() == 3
+    assert stream.read().count() == 3
     stream.deliver(message(4, 30), message(5, -30), message(1, 0))
     assert_same_rows(
-        sessions.read_sessions(spark, stream.output),
-        [(1, at(-30), at(60), 4, 4.0), (1, at(90.01), at(90.01), 1, 1.0)],
+        stream.read(), [(1, at(-30), at(60), 4, 4.0), (1, at(90.01), at(90.01), 1, 1.0)]
     )
 
 
-def test_a_late_credit_confirms_a_debit_that_had_been_exposed(spark, tmp_path):
-    def confirmed_by():
-        return tuples(
-            confirmations.read_confirmations(spark, stream.output).select("credit_feed_id")
-        )
-
+def test_a_late_credit_confirms_a_debit_that_had_been_exposed(stream_of):
+    debit = partial(message, bank="OWN", type="DEBIT", account_id=1, account=2)
     credit = partial(message, bank="OWN", type="PRJIEM", account_id=2, account=1)
-    stream = Stream(spark, tmp_path, FEED, confirmations.confirmation_pipeline)
-    stream.deliver(
-        message(1, 10, bank="OWN", type="DEBIT", account=2), credit(2, 70.01), credit(3, 9)
-    )
-    assert confirmed_by() == [(None,)]
+    stream = stream_of("transfer_confirmations")
+    stream.deliver(debit(1, 10), credit(2, 70.01), credit(3, 9))
+    assert tuples(stream.read().select("credit_feed_id")) == [(None,)]
     stream.deliver(credit(4, 70))
-    assert confirmed_by() == [(4,)]
+    assert tuples(stream.read().select("credit_feed_id")) == [(4,)]
 
 
-def test_a_late_insert_does_not_revive_a_cancelled_booking(spark, tmp_path):
-    stream = Stream(spark, tmp_path, FEED, feed.upsert_pipeline)
-    stream.deliver(
-        message(2, 5, trans_id=1, change_kind="D"), message(4, 5, trans_id=2, amount=9.0)
-    )
+def test_a_late_insert_does_not_revive_a_cancelled_booking(stream_of):
+    stream = stream_of("upsert_feed")
+    stream.deliver(message(2, 5, trans_id=1, change_kind="D"), message(4, 5, trans_id=2))
     stream.deliver(message(1, 0, trans_id=1), message(3, 5, trans_id=2))
-    assert tuples(read_bookings(spark, stream.output).select("trans_id", "amount")) == [(2, 9.0)]
-
-
-def test_a_watermark_bounds_the_state_without_changing_timely_results(spark, tmp_path):
-    inbox, output = tmp_path / "in", str(tmp_path / "out")
-    inbox.mkdir()
-    hourly = [message(hour, 60 * hour) for hour in range(100)]
-    pq.write_table(arrow_table(FEED, hourly * 2), inbox / "feed.parquet")
-    bounded = arriving_files(spark, str(inbox), FEED).withWatermark("posted_at", "3 hours")
-    writer = totals.hourly_totals_pipeline(bounded, output).trigger(availableNow=True)
-    query = start(spark, writer, str(tmp_path / "state"))
-    query.awaitTermination()
-    assert all(operator.numRowsTotal <= 4 for operator in query.lastProgress.stateOperators)
-    hours = read_results(spark, output, totals.HOURLY_KEYS)
-    assert tuples(hours.select("bookings")) == [(1,)] * 100
+    assert tuples(stream.read().select("trans_id", "feed_id")) == [(2, 4)]
+
+
+def test_the_command_line_picks_up_only_new_files(spark, messy_book, stream_of):
+    stream = stream_of("clean_transactions")
+    command = ["stream", "clean_transactions", stream.inbox, stream.home]
+    with pytest.raises(ValueError, match="accounts"):
+        run_command(spark, *command)
+    for trans_id in (1, 2):
+        stream.deposit({"trans_id": trans_id, "account_id": HOT_ACCOUNT}, {"account_id": 99})
+        assert run_command(spark, *command, "--data-dir", messy_book) == 0
+    assert_same_rows(stream.read().select("trans_id"), [(1,), (2,)])
