@@ -45,7 +45,9 @@ def predicted_purposes(transactions: DataFrame, accounts: DataFrame) -> DataFram
         ),
     )
     by_payee = with_true_size(_tally(training, _PAYEE))
-    informed = lookup(salted_lookup(debits, by_payee, _PAYEE), kind_shares, _KIND, nulls_match=True)
+    informed = salted_lookup(debits, by_payee, _PAYEE)
+    # At most 5 means times 3 sorts of payee times the 4,300 size classes that a double can span.
+    informed = lookup(informed, F.broadcast(kind_shares), _KIND, nulls_match=True)
 
     evidence = [
         _evidence(count, F.coalesce(share, prior))

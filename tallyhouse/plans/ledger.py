@@ -48,6 +48,19 @@ def by_known_account(summary: DataFrame, accounts: DataFrame) -> DataFrame:
     return summary.join(distinct_keys(accounts, ACCOUNT), ACCOUNT, "left_semi")
 
 
+def findings_of_known_accounts(findings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Like :func:`of_known_accounts`, for the few rows that a window and a filter have picked out.
+
+    Spark would move a semi join below the window, onto all rows. It leaves an inner join in place.
+    """
+    return lookup(findings, distinct_keys(accounts, ACCOUNT), ACCOUNT, "inner")
+
+
+def known_flags(accounts: DataFrame) -> DataFrame:
+    """Each account id once, with a column ``known`` that a left join leaves null for other ids."""
+    return distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
+
+
 def validly_dated(rows: DataFrame, name: str = "booked_on") -> DataFrame:
     """The rows with a valid ``date``, which is added as a real date called ``name``."""
     return filled(rows.withColumn(name, evaluated_once(valid_date("date"))), name)

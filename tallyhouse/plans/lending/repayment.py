@@ -114,9 +114,8 @@ def with_prior_activity(loans: DataFrame, transactions: DataFrame, days: int = 9
             F.max(F.when(is_income, F.col("amount"))).alias("income"),
         )
     )
-    in_window = (F.col("booked_for") == F.col("account_id")) & F.datediff(
-        "granted_on", "booked_on"
-    ).between(1, days)
+    days_before = F.datediff("granted_on", "booked_on")
+    in_window = (F.col("booked_for") == F.col("account_id")) & days_before.between(1, days)
     activity = (
         distinct_keys(loans, GRANT)
         .join(daily, in_window, "left")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse import codes
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.similarity import overlapping_sets
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     by_known_account,
     distinct_of_known_accounts,
+    findings_of_known_accounts,
     is_credit,
     is_debit,
     validly_dated,
@@ -92,7 +93,7 @@ def repeated_payments(transactions: DataFrame, accounts: DataFrame, days: int =
         .rows.withColumn("days_apart", F.datediff("booked_on", "earlier.booked_on"))
         .where(F.col("days_apart") <= days)
     )
-    return lookup(repeats, distinct_keys(accounts, ACCOUNT), ACCOUNT, "inner").select(
+    return findings_of_known_accounts(repeats, accounts).select(
         *ACCOUNT,
         "bank",
         "account",

@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import filled, lookup
-from tallyhouse.plans.ledger import ACCOUNT, is_debit, validly_dated
+from tallyhouse.plans.ledger import ACCOUNT, findings_of_known_accounts, is_debit, validly_dated
 from tallyhouse.sources.parquet import read_tables
 
 # Payments of one amount from one account to one payee.
@@ -63,7 +63,7 @@ def monthly_series(
     )
     ordered = distinct_keys(_as_series(orders), SERIES).withColumn("ordered", F.lit(True))
     marked = series.join(ordered, SERIES, "left")
-    return lookup(marked, distinct_keys(accounts, ACCOUNT), ACCOUNT, "inner").select(
+    return findings_of_known_accounts(marked, accounts).select(
         *ACCOUNT,
         "bank",
         "account",

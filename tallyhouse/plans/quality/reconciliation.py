@@ -7,14 +7,16 @@ from tallyhouse import codes
 from tallyhouse.functions.dates import month_start, valid_date
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents, total
 from tallyhouse.operators.aggregates import distinct_keys
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.batch.loan_averages import district_averages, side_by_side
 from tallyhouse.plans.ledger import (
     ACCOUNT,
     correct_types,
+    findings_of_known_accounts,
     is_credit,
     is_debit,
+    known_flags,
     validly_dated,
     with_home_district,
 )
@@ -26,7 +28,6 @@ def control_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Transactions without a valid date share one null month.
     """
-    known = distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
     month = month_start(valid_date("date")).alias("month_start")
     per_account = transactions.groupBy(*ACCOUNT, month).agg(
         F.count("*").alias("rows"),
@@ -35,7 +36,7 @@ def control_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     rows, kept, no_account = F.col("rows"), F.col("known").isNotNull(), F.isnull("account_id")
     return (
-        per_account.join(known, ACCOUNT, "left")
+        per_account.join(known_flags(accounts), ACCOUNT, "left")
         .groupBy("month_start")
         .agg(
             total(rows).alias("rows_in"),
@@ -72,8 +73,7 @@ def continuity_breaks(transactions: DataFrame, accounts: DataFrame) -> DataFrame
         "balance",
         from_cents(to_cents("balance") - expected).alias("gap"),
     ).where(F.col("gap") != 0)
-    # An inner join stays above the window, so only the few breaks are checked against accounts.
-    return lookup(breaks, distinct_keys(accounts, ACCOUNT), ACCOUNT, "inner")
+    return findings_of_known_accounts(breaks, accounts)
 
 
 def duplicate_impact(loans: DataFrame, accounts: DataFrame) -> DataFrame:

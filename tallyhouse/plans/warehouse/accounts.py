@@ -22,6 +22,7 @@ from tallyhouse.plans.ledger import (
     flow_sums,
     flow_totals,
     home_districts,
+    known_flags,
     validly_dated,
 )
 from tallyhouse.sources.catalog import ACCOUNTS
@@ -104,10 +105,9 @@ def account_versions(accounts: DataFrame, updates: DataFrame) -> DataFrame:
 
 def cleaning_delta(transactions: DataFrame, accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """The transactions that the updates have ``added`` to the cleaned ones, or ``removed``."""
-    known = distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
     flipped = (
         latest_updates(updates.select(*ACCOUNT, "change_kind", *UPDATE_ORDER))
-        .join(known, ACCOUNT, "left")
+        .join(known_flags(accounts), ACCOUNT, "left")
         .where(_is_removal() == F.col("known").isNotNull())
         .select(*ACCOUNT, F.when(_is_removal(), "removed").otherwise("added").alias("effect"))
     )

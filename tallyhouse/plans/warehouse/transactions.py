@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.dates import recognized_date
-from tallyhouse.operators.aggregates import distinct_keys, latest_per_key
+from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.joins import filled, lookup
 from tallyhouse.operators.ordered import sort_evenly
 from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS, read_cleaned
-from tallyhouse.plans.ledger import ACCOUNT, correct_types
+from tallyhouse.plans.ledger import ACCOUNT, correct_types, known_flags
 from tallyhouse.sources.catalog import TRANSACTIONS
 from tallyhouse.sources.delimited import write_delimited
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -88,11 +88,10 @@ def merge_feed(table: KeyedTable, feed: DataFrame, accounts: DataFrame) -> None:
 
     The table stays clean: a correction that moves a booking to an unknown account removes it.
     """
-    known = distinct_keys(accounts, ACCOUNT).withColumn("known", F.lit(True))
     latest = latest_per_key(filled(feed, "trans_id"), ["trans_id"], MESSAGE_ORDER)
-    changes = lookup(correct_types(latest), known, ACCOUNT).withColumn("origin", F.lit("feed"))
+    changes = correct_types(latest).withColumn("origin", F.lit("feed"))
     table.merge(
-        changes,
+        lookup(changes, known_flags(accounts), ACCOUNT),
         removed=(F.col("change_kind") == codes.REMOVAL) | F.col("known").isNull(),
         columns=[*CLEANED_COLUMNS, "origin", *MESSAGE_ORDER],
     )

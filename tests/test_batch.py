@@ -155,6 +155,11 @@ def test_the_command_line_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_the_job_list_in_the_documentation_is_complete():
+    text = (Path(tallyhouse.__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in text] == []
+
+
 def test_a_failed_batch_exits_with_an_error_code(tmp_path, outbox):
     command = [
         sys.executable,

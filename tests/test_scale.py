@@ -111,6 +111,16 @@ def test_scratch_tables_live_in_the_shared_folder_and_only_they_are_removed(spar
     assert result.count() == 5 and all(str(root) in file for file in result.inputFiles())
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [Path(shared_root(session)) for _ in range(2)] == list(tmp_path.iterdir()) * 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
