@@ -23,7 +23,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_INPUT_BYTES_PER_PARTITION = 128 * 1024**2
+
+# How much input a state partition should stand for.
+_MIN_PARTITION_BYTES = 512 * 1024
+_MAX_PARTITION_BYTES = 128 * 1024**2
 
 
 def arriving_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -61,11 +64,15 @@ def replay(
     rows = read_table(spark, folder, table)
     home = new_folder(spark, "stream")
     inbox, checkpoint = resolve(home, "inbox"), resolve(home, "checkpoint")
-    partitions = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(estimated_bytes(rows) / _INPUT_BYTES_PER_PARTITION),
-    )
+    partitions = _state_partitions(rows)
     dealt_to = F.pmod(rows.metadataColumn("_metadata").row_index, F.lit(deliveries))
     for delivery in range(deliveries):
         rows.where(dealt_to == delivery).write.parquet(inbox, mode="append")
         catch_up(spark, pipeline(arriving_files(spark, inbox, table)), checkpoint, partitions)
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """One per core, or more for a large table. Fewer for a small one, as each costs files."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(size / _MIN_PARTITION_BYTES))
+    return max(1, worthwhile, math.ceil(size / _MAX_PARTITION_BYTES))
