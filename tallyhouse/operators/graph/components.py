@@ -1,7 +1,8 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 Every node merges into the neighbour, or itself, that a hash ranks first. This shrinks the graph by
-a constant factor whatever its shape, so even a chain of n nodes needs only about log n passes.
+a constant factor whatever its shape, so even a chain of n nodes needs only about log n passes. In
+every other pass a node must choose a neighbour, which folds all leaves of a star at once.
 """
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``root`` that it merges into in this pass."""
-    own_rank, other_rank = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
+    other_rank = F.xxhash64(F.lit(seed), "other")
+    own_rank = other_rank if seed % 2 else F.xxhash64(F.lit(seed), "node")
     preferred = F.when(own_rank < other_rank, F.col("node")).otherwise(F.col("other"))
     root = F.min_by(preferred, F.least(own_rank, other_rank))
     return edge_ends(edges).groupBy("node").agg(root.alias("root"))

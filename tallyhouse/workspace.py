@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.paths import file_system, resolve
@@ -66,10 +66,9 @@ class Scratch:
         return _written(rows, resolve(self._own_folder, uuid.uuid4().hex))
 
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Like :meth:`store`, also returning an aggregate that is taken during the write."""
-        observation = Observation()
-        table = self.store(rows.observe(observation, measure.alias("value")))
-        return table, observation.get["value"]
+        """Like :meth:`store`, also returning an aggregate of the stored table."""
+        table = self.store(rows)
+        return table, table.agg(measure).first()[0]
 
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`store`, also returning the number of rows."""
