@@ -146,10 +146,8 @@ def _alignments(matches: DataFrame) -> DataFrame:
 def _consistency() -> Column:
     """1 less the share of slots that pair a value, of either side, with a further partner."""
     slots = F.filter("tokens", lambda token: token.asked != 0)
-    pairs, asked, found = (
-        F.size(F.array_distinct(values))
-        for values in (F.transform(slots, lambda s: F.xxhash64(s.asked, s.found)), slots.asked, slots.found)
-    )
+    pairings = F.transform(slots, lambda slot: F.xxhash64(slot.asked, slot.found))
+    pairs, asked, found = map(F.size, map(F.array_distinct, (pairings, slots.asked, slots.found)))
     return 1 - (pairs - F.least(asked, found)) / F.greatest(F.size(slots), F.lit(1))
 
 

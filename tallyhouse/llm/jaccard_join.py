@@ -113,7 +113,8 @@ def _search_group(queries: pa.Scalar, group: pa.Scalar, threshold: Threshold) ->
 
     members = _incidence(group)[:, in_group]
     overlaps = held[qualifying].astype(np.float64) @ members.T.astype(np.float64)
-    rows, columns = np.nonzero(threshold.is_met(overlaps, query_sizes[qualifying, None], member_sizes))
+    similar = threshold.is_met(overlaps, query_sizes[qualifying, None], member_sizes)
+    rows, columns = np.nonzero(similar)
     asking, asked = (side["leaders"].values.to_numpy() for side in (queries, group))
     edges = np.array([asking[qualifying[rows]], asked[columns]])
     return np.unique(edges[:, edges[0] != edges[1]], axis=1)

@@ -190,8 +190,9 @@ def _entries(
 def _train_machines(entries: DataFrame, sizes: dict[int, int]) -> dict[int, list]:
     """The weights of each tournament's machines, in the order of their pairs of sides."""
     size_of = F.create_map(*(F.lit(number) for entry in sizes.items() for number in entry))
+    sides = F.sequence(F.lit(0), size_of[F.col("tournament")] - 1)
     matches = (
-        entries.withColumn("rival", F.explode(F.sequence(F.lit(0), size_of[F.col("tournament")] - 1)))
+        entries.withColumn("rival", F.explode(sides))
         .where(F.col("rival") != F.col("side"))
         .withColumns({"first": F.least("side", "rival"), "second": F.greatest("side", "rival")})
     )

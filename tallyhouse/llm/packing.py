@@ -123,7 +123,9 @@ def instruction_examples(pairs: DataFrame) -> DataFrame:
     return pairs.select("example_id", parts.alias("parts"))
 
 
-def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> Iterator[list[Piece]]:
+def fill_sequences(
+    pieces: Iterable[Piece], limits: Limits, pool_size: int
+) -> Iterator[list[Piece]]:
     """Share out pieces that each fit ``limits``, choosing among ``pool_size`` at a time."""
     capacity, arriving = limits.capacity(), iter(pieces)
     pool = _Pool(capacity, pool_size)

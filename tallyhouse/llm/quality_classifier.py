@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.arrays import as_vectors, from_vectors
-from tallyhouse.llm.matrices import MATRIX_SCHEMA, matrix_rows, matrix_sum, positive_definite_inverse
+from tallyhouse.llm.matrices import (
+    MATRIX_SCHEMA,
+    matrix_rows,
+    matrix_sum,
+    positive_definite_inverse,
+)
 from tallyhouse.llm.text_statistics import count_statistics
 from tallyhouse.llm.texts import Texts, map_texts
 from tallyhouse.operators.joins import lookup

@@ -57,12 +57,14 @@ RULES = (
     Rule("dominant_word", bad="top_word_count > 3 + 0.25 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < least(0.5 * n_words, 3 * sqrt(n_words))"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("letters", bad="n_letters < 0.75 * word_chars", good="n_letters > 0.9 * word_chars"),
-    Rule("plain_words", bad="n_plain_words < 0.6 * n_words", good="n_plain_words > 0.85 * n_words"),
+    Rule("letters", bad="n_letters <= 0.75 * word_chars", good="n_letters > 0.9 * word_chars"),
+    Rule(
+        "plain_words", bad="n_plain_words <= 0.6 * n_words", good="n_plain_words > 0.85 * n_words"
+    ),
     Rule(
         "short_words",
         bad="n_short_words NOT BETWEEN 0.05 * n_words AND 0.9 * n_words",
-        good="n_short_words BETWEEN 0.2 * n_words AND 0.7 * n_words",
+        good="n_short_words > 0.2 * n_words AND n_short_words < 0.7 * n_words",
     ),
     Rule(
         "sentences",
@@ -102,10 +104,9 @@ class LabelModel:
         log_odds = _logit(self.good_share) + patterns @ _logit(self.accuracies)
         good = counts / (1 + np.exp(-log_odds))
         right = good @ (patterns == GOOD) + (counts - good) @ (patterns == BAD)
-        return type(self)(
-            float(_leaning(good.sum(), counts.sum(), 0.5)),
-            _leaning(right, counts @ (patterns != ABSTAIN), _BELIEVED_ACCURACY),
-        )
+        accuracies = _leaning(right, counts @ (patterns != ABSTAIN), _BELIEVED_ACCURACY)
+        # A rule that does no better than chance is ignored, not read the other way round.
+        return type(self)(float(_leaning(good.sum(), counts.sum(), 0.5)), accuracies.clip(min=0.5))
 
 
 def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> tuple[DataFrame, LabelModel]:

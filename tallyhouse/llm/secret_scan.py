@@ -19,10 +19,16 @@ from tallyhouse.llm.documents import sample_texts
 from tallyhouse.llm.spans import Pattern, let, pattern_spans, with_further_spans
 from tallyhouse.llm.texts import valid_text
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_SECRET_NAME = "(?i)(password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = rf"""{_SECRET_NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
+
+def _has_long_value(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= 6
+
 
 SECRET_PATTERNS = (
-    Pattern("assign", _ASSIGNMENT, lambda text: F.length(F.regexp_extract(text, _ASSIGNMENT, 2)) > 5),
+    Pattern("assign", _ASSIGNMENT, _has_long_value),
     Pattern("access", "AKIA[A-Z0-9]{16,}"),
     Pattern("hex", "[0-9a-f]{24,}"),
 )
@@ -31,6 +37,8 @@ SECRET_PATTERNS = (
 _ALPHABET = string.ascii_lowercase + string.digits + string.ascii_uppercase + "+/_-"
 _STATES = len(_ALPHABET) + 1
 _SMOOTHING = 0.5
+# A chain has no memory, and would take a placeholder such as xxxxxxxxxxxxxxxx for random.
+_MIN_DISTINCT_CHARACTERS = 6
 
 # Words that are common in the names of variables, settings and files.
 _CODE_WORDS = """
@@ -77,13 +85,15 @@ def find_secrets(
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``pattern_spans`` of its whole text, and all its ``spans``.
 
-    The latter add, as kind ``random``, every token of ``min_length`` or more characters that has a
-    letter, reaches ``min_log_ratio`` and lies in no other span. A null text is empty and has no
-    spans. Rows are scanned one by one without a shuffle, so repeated rows are repeated.
+    The latter add, as kind ``random``, every varied token of ``min_length`` or more characters that
+    has a letter, reaches ``min_log_ratio`` and lies in no other span. A null text is empty and has
+    no spans. Rows are scanned one by one without a shuffle, so repeated rows are repeated.
     """
 
     def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) >= min_log_ratio)
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= _MIN_DISTINCT_CHARACTERS
+        is_likely = model.log_likelihood_ratio(token) >= min_log_ratio
+        return token.rlike("[A-Za-z]") & is_likely & is_varied
 
     tokens = Pattern("random", f"[A-Za-z0-9+/_-]{{{min_length},}}", looks_random)
     found = docs.select("doc_id", evaluated_once(valid_text("text")).alias("text")).select(

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_binary, bounds_of, from_binary, ranges, run_bounds, span_hashes
 from tallyhouse.llm.texts import Texts, block_slices, valid_text
+from tallyhouse.operators.sizes import shuffle_partitions
 
 BLOCK_TEXT_BYTES = 6 << 20
 
+_QUESTION_SCHEMA = "bucket long, sender long, names binary, counts binary"
+_ANSWER_SCHEMA = "bucket long, sender long, levels binary"
+
 
 def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) -> DataFrame:
     """Per row: ``doc_id``, the ``size`` of its set, and as ``tokens`` those that others have too.
@@ -32,7 +36,7 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) ->
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     n_blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_TEXT_BYTES
-    n_blocks = max(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_blocks = max(n_blocks, shuffle_partitions(docs.sparkSession))
 
     def blocks() -> DataFrame:
         return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
@@ -56,8 +60,8 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) ->
         shared = _shared_by_rarity(tokens, bounds, levels, min_shared_percent)
         return pa.table({"doc_id": block["doc_id"], "size": np.diff(bounds), "tokens": shared})
 
-    asked = blocks().groupBy("block").applyInArrow(ask, "bucket long, sender long, names binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(_answer, "bucket long, sender long, levels binary")
+    questions = blocks().groupBy("block").applyInArrow(ask, _QUESTION_SCHEMA)
+    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
     answered = blocks().groupBy("block").cogroup(answers.groupBy("sender"))
     return answered.applyInArrow(rank, "doc_id long, size long, tokens binary")
 
@@ -99,5 +103,6 @@ def _shared_by_rarity(
     n_shared[100 * n_shared < min_percent * sizes] = 0
     kept = np.flatnonzero((levels > 0) & np.repeat(n_shared > 0, sizes))
     # Each set is sorted already, so a stable sort leaves equally rare tokens in order of value.
-    order = np.argsort(np.repeat(np.arange(len(sizes)) << 8, n_shared) + levels[kept], kind="stable")
+    owners = np.repeat(np.arange(len(sizes)), n_shared)
+    order = np.argsort((owners << 8) + levels[kept], kind="stable")
     return as_binary(tokens[kept[order]], bounds_of(n_shared))

@@ -11,6 +11,7 @@ Mann, 2010): shards of the examples are trained by separate tasks, and their wei
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -33,6 +34,8 @@ _TEMPLATES = (
     ((1,), (0,)),
     ((-2,), (-1, 0)),
     ((-3,), (-2, -1, 0)),
+    ((-2, -1), (0,)),
+    ((-3, -2), (-1, 0)),
     ((), (-2, -1, 0)),
     ((), (-1, 0, 1)),
     ((), (0, 1, 2)),
@@ -40,14 +43,16 @@ _TEMPLATES = (
 _REACH, _FEATURE_BITS = 3, 18
 
 # Mentions are similar if they begin with the same letters. Each is joined to the one before it, and
-# to the third before it: degrees stay bounded, and evidence still travels fast.
-_STEM_LETTERS, _SKIP_DISTANCES = 5, (1, 3)
-_MESSAGE_PASSES = 6
+# to the fourth before it: degrees stay bounded, and evidence still travels fast.
+_STEM_LETTERS, _SKIP_DISTANCES = 5, (1, 4)
+_MESSAGE_PASSES, _DAMPING = 8, 0.3
 _MIN_LOG_POTENTIAL = -20.0
 
 _SHARDS, _MIXES, _EPOCHS, _BATCH_TEXTS = 4, 2, 2, 32
 _LEARNING_RATE, _DECAY = 0.5, 0.01
 _MIXING_ROWS = 64
+# Shards are dealt to tasks by hash. With more tasks than shards, two seldom share one.
+_TASKS_PER_SHARD = 4
 
 
 class Weights(NamedTuple):
@@ -73,11 +78,14 @@ class Beliefs(NamedTuple):
 
 
 class TokenGraph:
-    """The tokens of a block of texts, their features, and the edges within each text."""
+    """The tokens of a block of texts, their features, and the edges within each text.
+
+    A token is a run of letters, of digits, or of other marks.
+    """
 
     def __init__(self, texts: Texts):
-        is_letter, is_digit = texts.is_letter(), texts.kinds == Kind.DIGIT
-        classes = (texts.kinds != Kind.SPACE).view(np.uint8) + is_letter + 2 * is_digit.view(np.uint8)
+        is_letter, is_digit = texts.is_letter(), (texts.kinds == Kind.DIGIT).view(np.uint8)
+        classes = 2 * is_digit + is_letter + (texts.kinds != Kind.SPACE)
         self.tokens = tokens = texts.runs(classes)
         self.owners = tokens.owners()
         self.chained = self.owners[1:] == self.owners[:-1]
@@ -105,17 +113,19 @@ class TokenGraph:
 
         local = _exponentiated(scores)
         forward, backward = np.ones_like(local), np.ones_like(local)
-        leaps = np.ones((len(local), len(receivers)), np.float32)
+        leaps = np.zeros((len(local), len(receivers)), np.float32)
         for remaining in reversed(range(_MESSAGE_PASSES + 1)):
             left, right = local * forward, local * backward
             marginals = left * backward
-            skip_ends = np.hsplit(marginals.take(receivers, axis=1) / leaps, 2)
+            skip_ends = np.hsplit(marginals.take(receivers, axis=1) / np.exp(leaps), 2)
             if remaining:
                 forward[:, 1:] = _normalised(chain.T @ left)[:, :-1]
                 backward[:, :-1] = _normalised(chain @ right)[:, 1:]
                 forward[:, breaks + 1] = backward[:, breaks] = 1
-                leaps = _normalised(skip @ np.hstack(skip_ends[::-1]))
-                heard = [np.bincount(slots, label, len(mentions)) for label in np.log(leaps)]
+                # A skip message keeps a share of its last value, or loops would make it swing.
+                fresh = np.log(_normalised(skip @ np.hstack(skip_ends[::-1])))
+                leaps = _DAMPING * leaps + (1 - _DAMPING) * fresh
+                heard = [np.bincount(slots, label, len(mentions)) for label in leaps]
                 local[:, mentions] = _exponentiated(own_scores + np.array(heard, np.float32))
         return Beliefs(_normalised(marginals), (left[:, :-1], right[:, 1:]), tuple(skip_ends))
 
@@ -125,7 +135,8 @@ class TokenGraph:
         first, last = texts.kinds[starts], texts.kinds[ends - 1]
         detail = np.where(first == Kind.DIGIT, np.minimum(ends - starts, 20), texts.codes[starts])
         detail = np.where(is_word, np.minimum(ends - starts, 3), detail)
-        spaced, on_new_line = texts.kinds[starts - 1] == Kind.SPACE, texts.codes[starts - 1] == ord("\n")
+        spaced = texts.kinds[starts - 1] == Kind.SPACE
+        on_new_line = texts.codes[starts - 1] == ord("\n")
         return (((detail * 16 + first) * 16 + last) * 4 + spaced + on_new_line).astype(np.uint64)
 
     def _features(self, words: np.ndarray, shapes: np.ndarray) -> list[np.ndarray]:
@@ -148,10 +159,10 @@ class TokenGraph:
         keys = keys ^ mix(self.owners[mentions])
         order = np.argsort(keys, kind="stable")
         mentions, keys = mentions[order], keys[order]
-        edges = [
-            np.array([mentions[:-distance], mentions[distance:]])[:, keys[:-distance] == keys[distance:]]
-            for distance in _SKIP_DISTANCES
-        ]
+        edges = []
+        for distance in _SKIP_DISTANCES:
+            earlier = np.flatnonzero(keys[:-distance] == keys[distance:])
+            edges.append([mentions[earlier], mentions[earlier + distance]])
         return np.hstack(edges)
 
 
@@ -173,25 +184,31 @@ class SkipChainTagger:
         if 2 * matrix.shape[1] > _MIXING_ROWS:
             raise ValueError(f"There may be {_MIXING_ROWS // 2 - 1} kinds of entities at most.")
         shard = F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")
+        examples = annotated.select(valid_text("text").alias("text"), "spans", shard)
         with Scratch(annotated.sparkSession, "tagger") as scratch:
-            examples = scratch.store(annotated.select(valid_text("text").alias("text"), "spans", shard))
-            filled_shards = examples.select("shard").distinct().count()
+            examples, filled_shards = scratch.store_measured(examples, F.count_distinct("shard"))
+            dealt = examples.repartition(_TASKS_PER_SHARD * shards, "shard").groupBy("shard")
             for _ in range(_MIXES if filled_shards else 0):
-                total = cls(kinds, matrix)._sum_of_trained(examples.repartition(4 * shards, "shard"))
-                matrix = (total / filled_shards).astype(np.float32)
+                train = partial(cls._train_shard, cls(kinds, matrix))
+                trained = dealt.applyInArrow(train, MATRIX_SCHEMA)
+                matrix = np.float32(matrix_sum(trained).reshape(matrix.shape) / filled_shards)
         return cls(kinds, matrix)
 
-    def spans(self, text: ColumnOrName) -> Column:
-        """The entities in the whole of ``text``, in order: runs of tokens with one best label."""
-        return map_texts(text, self._tag, SPANS_TYPE)
+    def spans(self, text: ColumnOrName, min_probability: float = 0.9) -> Column:
+        """The entities in the whole of ``text``, in order.
+
+        An entity is a run of tokens with one best label, of which one reaches ``min_probability``.
+        """
+        return map_texts(text, lambda texts: self._tag(texts, min_probability), SPANS_TYPE)
 
-    def _tag(self, texts: Texts) -> pa.Array:
+    def _tag(self, texts: Texts, min_probability: float) -> pa.Array:
         graph = TokenGraph(texts)
         marginals = graph.propagate(Weights.within(self.matrix)).marginals
-        tagged = np.flatnonzero(marginals[0] < 0.5) if self.matrix.any() else np.arange(0)
+        tagged = np.flatnonzero(marginals[0] < marginals.max(axis=0))
         kinds, owners = marginals[1:, tagged].argmax(axis=0), graph.owners[tagged]
         runs = run_bounds((tagged - np.arange(len(tagged)) + owners) * len(self.kinds) + kinds)
-        first, last = runs[:-1], runs[1:] - 1
+        is_sure = np.maximum.reduceat(1 - marginals[0, tagged], runs[:-1]) >= min_probability
+        first, last = runs[:-1][is_sure], runs[1:][is_sure] - 1
         origins = texts.bounds[owners[first]]
         spans = as_structs(
             start=(graph.tokens.starts[tagged[first]] - origins).astype(np.int32),
@@ -200,19 +217,16 @@ class SkipChainTagger:
         )
         return as_lists(spans, np.searchsorted(owners[first], np.arange(len(texts) + 1)))
 
-    def _sum_of_trained(self, examples: DataFrame) -> np.ndarray:
-        def train(shard: pa.Table) -> pa.Table:
-            matrix, squares = self.matrix.copy(), np.ones_like(self.matrix)
-            batches = list(self._labelled_graphs(shard.sort_by("text").to_pylist()))
-            for graph, labels in batches * _EPOCHS:
-                rows, gradient = _gradient(graph, labels, Weights.within(matrix))
-                gradient -= _DECAY * matrix[rows]
-                squares[rows] += gradient**2
-                matrix[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
-            return pa.table(matrix_rows(matrix.reshape(_MIXING_ROWS, -1)))
-
-        trained = examples.groupBy("shard").applyInArrow(train, MATRIX_SCHEMA)
-        return matrix_sum(trained).reshape(self.matrix.shape)
+    def _train_shard(self, shard: pa.Table) -> pa.Table:
+        """The weights after some epochs of AdaGrad, as the rows of a wide matrix."""
+        matrix, squares = self.matrix.copy(), np.ones_like(self.matrix)
+        batches = list(self._labelled_graphs(shard.sort_by("text").to_pylist()))
+        for graph, labels in batches * _EPOCHS:
+            rows, gradient = _gradient(graph, labels, Weights.within(matrix))
+            gradient -= _DECAY * matrix[rows]
+            squares[rows] += gradient**2
+            matrix[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
+        return pa.table(matrix_rows(matrix.reshape(_MIXING_ROWS, -1)))
 
     def _labelled_graphs(self, examples: list[dict]) -> Iterator[tuple[TokenGraph, np.ndarray]]:
         label_of = {kind: label for label, kind in enumerate(self.kinds, start=1)}
@@ -241,9 +255,7 @@ def _gradient(graph: TokenGraph, labels: np.ndarray, weights: Weights) -> tuple[
     chain -= _expected_pairs(weights.chain, *(end[:, linked] for end in beliefs.chain_ends))
     skip = truth[:, graph.skips[0]] @ truth[:, graph.skips[1]].T
     skip -= _expected_pairs(weights.skip, *beliefs.skip_ends)
-    # A skip edge only rewards mentions that agree on an entity. It is neutral in all other cases,
-    # or else the many bare mentions of a name would outvote the one that reveals it.
-    skip *= np.diag(np.arange(len(skip)) > 0)
+    skip = (skip + skip.T) / 2
     edge_rows = len(weights.features) + np.arange(2 * len(skip))
     return np.append(rows, edge_rows), np.vstack([features, chain, skip])
 

@@ -35,6 +35,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.documents import KEY, keyed, later_occurrences, staging, with_findings
 from tallyhouse.llm.texts import Texts, block_slices, map_texts, valid_text
+from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.workspace import materialize
 
@@ -77,9 +78,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             verdicts.where("window IS NULL"),
             later_occurrences(verdicts.where("window IS NOT NULL"), ["window"], "start"),
         ]
-        first, second, third = (rows.select(*KEY, "start", "end") for rows in repeats)
         spans = F.collect_set(F.struct("start", "end")).alias("repeats")
-        return materialize(first.union(second).union(third).groupBy(*KEY).agg(spans))
+        return materialize(stack(repeats).groupBy(*KEY).agg(spans))
 
 
 def delete_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -133,7 +133,8 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
         order = np.lexsort((anchors.seeds, anchors.owners))
         runs = run_bounds(anchors.seeds[order] ^ mix(anchors.owners).view(np.int64))
         counted = as_structs(seed=anchors.seeds[order[runs[:-1]]], n=np.diff(runs))
-        return as_lists(counted, np.searchsorted(anchors.owners[runs[:-1]], np.arange(len(texts) + 1)))
+        owners = anchors.owners[runs[:-1]]
+        return as_lists(counted, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
     counted = map_texts("text", count_seeds, "array<struct<seed:long,n:long>>")
     return keyed(docs).select(*KEY, F.inline(counted))
@@ -152,7 +153,8 @@ def _suffixes(docs: DataFrame, recurring: DataFrame, min_words: int) -> DataFram
             for rows in block_slices(batch["text"]):
                 yield _cut_suffixes(batch[rows], min_words)
 
-    return lookup(keyed(docs), recurring, KEY, "inner", nulls_match=True).mapInArrow(cut, _SUFFIX_SCHEMA)
+    concerned = lookup(keyed(docs), recurring, KEY, "inner", nulls_match=True)
+    return concerned.mapInArrow(cut, _SUFFIX_SCHEMA)
 
 
 def _cut_suffixes(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
@@ -207,17 +209,15 @@ def _compare_neighbours(block: pa.RecordBatch, min_words: int) -> Iterator[pa.Re
 
     starts = (block["start"].to_numpy() + left_lengths)[rows] - back
     later = _is_later(matches, (_document_ranks(block) << 32)[rows] + starts)
-    repeated, firsts = rows[later], starts[later]
-    runs = run_bounds(repeated)
-    unknown = pa.nulls(len(runs) - 1, pa.int64())
-    yield _spans(
-        block, repeated[runs[:-1]], firsts[runs[1:] - 1], firsts[runs[:-1]] + min_words, window=unknown
-    )
+    repeats, runs = np.flatnonzero(later), run_bounds(rows[later])
+    rightmost, leftmost = repeats[runs[:-1]], repeats[runs[1:] - 1]
+    ends, settled = starts + min_words, pa.nulls(len(leftmost), pa.int64())
+    yield _spans(block, rows[leftmost], starts[leftmost], ends[rightmost], window=settled)
 
     by_seed = intervals[rows, _seed_words(min_words)]
     edge = np.flatnonzero(~later & ((by_seed == by_seed[0]) | (by_seed == by_seed[-1])))
     windows = mix(_prefix_hashes(right)[rows[edge], min_words - back[edge]]) + extension[edge]
-    yield _spans(block, rows[edge], starts[edge], starts[edge] + min_words, window=windows.view(np.int64))
+    yield _spans(block, rows[edge], starts[edge], ends[edge], window=windows.view(np.int64))
 
 
 def _document_ranks(block: pa.RecordBatch) -> np.ndarray:

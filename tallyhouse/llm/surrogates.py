@@ -27,11 +27,14 @@ _CONTEXTS = {
         written by {}|Author: {}|Regards, {}|Sincerely, {}|patient {}|customer {}|contact {}""",
     "contact": "{}|{}|{}|call {}|phone {}|Phone: {}|Tel. {}|mobile {}|write to {}|reach me at {}",
     "number": "{}|{}|{}|card {}|account {}|account number {}|IBAN {}|SSN {}|ID: {}",
-    None: "{}|{}|in {}|on {}|version {}|page {}|about {}|since {}|the {}|of {}",
+    "place": "{}|{}|{}|in {}|on {}|the {}|of {}|from {}|to {}|at {}",
+    "figure": "{}|{}|in {}|on {}|version {}|page {}|about {}|since {}|or {}|and {}",
 }
+_ENDINGS = "||.|,"
+_CHANT_SHARE = 0.1
 
-# Layouts of values, where 9 is a digit, A a capital, w a word and W a capitalised word. Those under
-# None are decoys: dates, versions, amounts and places, which are no personal data.
+# Layouts of values, where 9 is a digit, A a capital, H some hexadecimal digits, w a word and W a
+# capitalised word. Places and figures are decoys, which look alike but are no personal data.
 _LAYOUTS = {
     "person": "W|W W|W W",
     "contact": """
@@ -39,8 +42,11 @@ _LAYOUTS = {
         +9 (999) 999-9999|+99 99 9999 9999|w.w@w.w|w.99@w9.w.w|w@w.w|w [at] w [dot] w|w(at)w.w""",
     "number": """
         9999999999999999|9999 9999 9999 9999|9999-9999-9999-9999|999999999999999|999-99-9999|
-        AA99 9999 9999 9999 9999 99|AA99999999999999999999""",
-    None: "9|99|999|9999|9.9|9.9.|9.99.9|99.99|9,999|99%|9999-99-99|99.99.9999|99:99|W|W|W W|AA",
+        AA99 9999 9999 9999 9999 99|AA99999999999999999999|199.199.99.199|99.199.199.9""",
+    "place": "W|W|W W",
+    "figure": """
+        9|99|999|9999|9.9|9.9.|9.99.9|99.99|9,999|99%|9999-99-99|99.99.9999|99:99|AA|
+        AA-AA|w.w|w/w|w_w|w=HH|HHHH|"HHHHH"|AAAA9AA99AAA9A""",
 }
 _SYLLABLES = [start + vowel for start in "bdfgjklmnprstvz" for vowel in ("a", "e", "i", "o", "ur")]
 
@@ -49,7 +55,7 @@ _PASSAGE = r"\S{1,100}(\s{1,3}\S{1,100}){0,59}"
 _SUSPECT = r"@|[0-9]([ ().-]{0,2}[0-9]){4}"
 
 
-def surrogate_examples(docs: DataFrame, max_texts: int = 1000, size: int = 4000) -> DataFrame:
+def surrogate_examples(docs: DataFrame, max_texts: int = 1500, size: int = 8000) -> DataFrame:
     """At most ``size`` rows of ``text`` and ``spans``, made from at most ``max_texts`` texts."""
     passages = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     usable = sample_texts(docs, max_texts).select(passages).where(~F.col("passage").rlike(_SUSPECT))
@@ -83,13 +89,18 @@ def plant_entities(passage: str, seed: int) -> dict:
 
 def _phrases(chance: random.Random) -> Iterator[tuple[str, str, str, str | None]]:
     """Values with what stands before and after them. Some come again without their context."""
-    for kind in (chance.choice(["person", *KINDS]), None):
-        value = _filled(_one_of(_LAYOUTS[kind], chance), chance)
-        before, after = _one_of(_CONTEXTS[kind], chance).split("{}")
-        yield before, value, after or chance.choice(["", "", ".", ","]), kind
-        if kind == "person":
-            for _ in range(chance.randint(0, 2)):
-                yield "", chance.choice(value.split()), chance.choice(["", "", ".", ","]), kind
+    for sort in (chance.choice(["person", *KINDS]), "place", "figure"):
+        kind = sort if sort in KINDS else None
+        value = _filled(_one_of(_LAYOUTS[sort], chance), chance)
+        before, after = _one_of(_CONTEXTS[sort], chance).split("{}")
+        yield before, value, after or _one_of(_ENDINGS, chance), kind
+        for _ in range(chance.randint(0, 3) if sort in ("person", "place") else 0):
+            opening = chance.choice(["", _filled("w. ", chance)])
+            yield opening, chance.choice(value.split()), _one_of(_ENDINGS, chance), kind
+    # A word that is merely repeated must not talk itself into being a name.
+    if chance.random() < _CHANT_SHARE:
+        word = _filled("W", chance) + _one_of(_ENDINGS, chance)
+        yield "", " ".join([word] * chance.randint(3, 40)), "", None
 
 
 def _one_of(choices: str, chance: random.Random) -> str:
@@ -98,9 +109,11 @@ def _one_of(choices: str, chance: random.Random) -> str:
 
 def _filled(layout: str, chance: random.Random) -> str:
     def invent(slot: re.Match) -> str:
+        if slot[0] == "H":
+            return chance.randbytes(4).hex()
         if slot[0] in "9A":
             return chance.choice(string.digits if slot[0] == "9" else string.ascii_uppercase)
         word = "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
         return word.capitalize() if slot[0] == "W" else word
 
-    return re.sub("[9AwW]", invent, layout)
+    return re.sub("[9AHwW]", invent, layout)

@@ -37,7 +37,7 @@ _COUNTED_UNITS = """
 _UNIT_SIGNS = "$%£¥°€"
 
 
-def lexicon() -> tuple[np.ndarray, np.ndarray]:
+def _hashed_lexicon() -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the listed words, and their types."""
     types = {word: kind for kind, words in _LEXICON.items() for word in words.split()}
     types |= {unit + ending: UNIT for unit in _COUNTED_UNITS.split() for ending in ("", "s")}
@@ -47,7 +47,7 @@ def lexicon() -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.array(list(types.values()), np.uint8)[order]
 
 
-_LISTED_HASHES, _LISTED_TYPES = lexicon()
+_LISTED_HASHES, _LISTED_TYPES = _hashed_lexicon()
 _PLACEHOLDERS = mix(np.array(_TYPES))
 
 
@@ -65,7 +65,8 @@ class Templates:
         classes = _character_classes(texts)
         tokens = texts.runs(classes)
         values = tokens.hashes(texts.lowered())
-        capitalised = (texts.kinds[tokens.starts] == Kind.UPPER) & (texts.kinds[tokens.ends - 1] == Kind.LOWER)
+        first, last = texts.kinds[tokens.starts], texts.kinds[tokens.ends - 1]
+        capitalised = (first == Kind.UPPER) & (last == Kind.LOWER)
         types = np.where(capitalised, NAME, classes[tokens.starts] - 1)
         entries = np.searchsorted(_LISTED_HASHES[:-1], values)
         listed = _LISTED_HASHES[entries] == values

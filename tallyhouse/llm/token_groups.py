@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import from_binary, mix, ranges
 from tallyhouse.llm.row_streams import map_row_streams
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import Scratch
 
 # ``incidence`` has a bit for each member and each token of ``union``. ``probes`` and ``index`` are
@@ -91,7 +92,7 @@ class _Member(NamedTuple):
 
 
 def follow_leaders(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """Per ``doc_id``, a ``leader`` that it is linked to, directly or not, and that one's ``bucket``.
+    """Per ``doc_id``, a ``leader`` that it is linked to, directly or not, with its ``bucket``.
 
     A document may be its own leader. Every pass leaves a crowd about one leader per partition, and
     only leaders enter the next, so passes grow with the logarithm of the largest crowd.
@@ -130,8 +131,8 @@ def _leader_pass(sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:
         for _, bucket in groupby(starmap(_Candidate, rows), attrgetter("bucket")):
             leaders: list[_Candidate] = []
             for candidate in bucket:
-                leader = next((one for one in leaders if one.is_similar(candidate, threshold)), None)
-                if leader:
+                similar = (one for one in leaders if one.is_similar(candidate, threshold))
+                if leader := next(similar, None):
                     leader.won += candidate.led
                     yield candidate.row(leader)
                 else:
@@ -141,15 +142,19 @@ def _leader_pass(sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:
 
     # The set with the fewest tokens of its own is likeliest to be the original, and leads.
     own_share = 1 - F.length("tokens") / (8 * F.col("size"))
-    ordered = (
-        sets.withColumn("bucket", _minimum_hash(threshold, seed))
-        .select("bucket", "doc_id", "size", "tokens", "led")
-        .repartitionByRange("bucket", "doc_id")
-        .sortWithinPartitions("bucket", own_share, "tokens", "doc_id")
-    )
+    bucket = _minimum_hash(threshold, seed).alias("bucket")
+    dealt = _dealt_by_bucket(sets.select(bucket, "doc_id", "size", "tokens", "led"), seed == 0)
+    ordered = dealt.sortWithinPartitions("bucket", own_share, "tokens", "doc_id")
     return map_row_streams(ordered, follow, _PASS_SCHEMA)
 
 
+def _dealt_by_bucket(sets: DataFrame, evenly: bool) -> DataFrame:
+    """Share crowds out ``evenly``, or bring what is left of them together unless it is too much."""
+    if evenly:
+        return sets.repartitionByRange("bucket", "doc_id")
+    return HotKeys.of(sets, ["bucket"]).spread(sets).repartition("bucket", SALT).drop(SALT)
+
+
 def _minimum_hash(threshold: Threshold, seed: int) -> Column:
     """The least hash among a set's commonest tokens. The rarest are what its copies differ in."""
 

@@ -18,7 +18,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level BPE splits text, but for its look-ahead, which leaves the last of several white
 # spaces to the word that follows. Cutting the text there has the same effect without backtracking.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
-_WHITE_SPACE = "[\t-\r \x85\xa0  -     　]"
+_WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SEVERAL_SPACES = re.compile(f"{_WHITE_SPACE}{_WHITE_SPACE}+")
 
 
@@ -64,11 +64,11 @@ def _byte_level_encoder(definition: dict) -> Encoder:
         for token, rank in definition["model"]["vocab"].items()
         if token not in added
     }
-    merger = tiktoken.Encoding("local", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=added)
+    bpe = tiktoken.Encoding("local", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(text: str) -> np.ndarray:
         cuts = [run.end() - 1 for run in _SEVERAL_SPACES.finditer(text) if run.end() < len(text)]
         parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
-        return np.concatenate([merger.encode_to_numpy(part, allowed_special="all") for part in parts])
+        return np.concatenate([bpe.encode_to_numpy(part, allowed_special="all") for part in parts])
 
     return encode
