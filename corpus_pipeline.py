@@ -34,7 +34,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rewritten = rewritten.withField("n_chars", length)
     kept = delete_repeated_lines(docs).where(~changed | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(changed, rewritten).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    row = F.when(changed, rewritten).otherwise(F.col("doc"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
