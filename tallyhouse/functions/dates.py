@@ -1,5 +1,7 @@
 """Dates, which the extracts carry as unchecked text. Nothing here uses the session's time zone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def recognized_date(text: ColumnOrName) -> Column:
     )
 
 
+def may_lie_in(text: ColumnOrName, months: Iterable[str]) -> Column:
+    """A cheap test that every :func:`recognized_date` in ``months``, given as yyyy-MM, passes."""
+    text, passes = as_column(text), F.lit(False)
+    for month in months:
+        year, _, number = month.partition("-")
+        passes |= text.startswith(month) | text.endswith(f".{number}.{year}")
+    return passes
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month of ``day``."""
     return F.trunc(day, "month")
@@ -63,6 +74,12 @@ def period_start(instant: ColumnOrName, minutes: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(minutes * _MICROS_PER_MINUTE)))
 
 
+def utc_day(instant: ColumnOrName) -> Column:
+    """The day in UTC that holds ``instant``."""
+    seconds = F.unix_seconds(period_start(instant, _MINUTES_PER_DAY))
+    return F.date_from_unix_date((seconds / (60 * _MINUTES_PER_DAY)).cast("int"))
+
+
 def first_midnight_from(instant: ColumnOrName) -> Column:
     """The first day whose 00:00 UTC is at or after ``instant``."""
     micros, day = F.unix_micros(instant), _MINUTES_PER_DAY * _MICROS_PER_MINUTE

@@ -73,7 +73,17 @@ def salted_lookup(
     if fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how, nulls_match=nulls_match)
     hot = HotKeys.of(facts if probe is None else probe, keys)
-    return _salted(facts, dimension, hot, how, nulls_match=nulls_match)
+    return split_lookup(facts, dimension, hot, how, nulls_match=nulls_match)
+
+
+def split_lookup(
+    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, *, nulls_match: bool = False
+) -> DataFrame:
+    """A :func:`salted_lookup` on ``hot.keys``, for callers that know the hot ones already."""
+    if not hot:
+        return lookup(facts, dimension, hot.keys, how, nulls_match=nulls_match)
+    spread, replicated = hot.spread(facts), hot.replicate(dimension)
+    return lookup(spread, replicated, [*hot.keys, SALT], how, nulls_match=nulls_match).drop(SALT)
 
 
 def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -154,13 +164,5 @@ def _filter_by_parent(
     orphaned = notable.where(is_orphaned).select(*keys)
     if fits_broadcast(orphaned):
         return lookup(child, orphaned, keys, to_orphaned, nulls_match=True)
-    return _salted(child, orphaned, HotKeys.among(notable, keys), to_orphaned, nulls_match=True)
-
-
-def _salted(
-    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, *, nulls_match: bool
-) -> DataFrame:
-    if not hot:
-        return lookup(facts, dimension, hot.keys, how, nulls_match=nulls_match)
-    spread, replicated = hot.spread(facts), hot.replicate(dimension)
-    return lookup(spread, replicated, [*hot.keys, SALT], how, nulls_match=nulls_match).drop(SALT)
+    hot = HotKeys.among(notable, keys)
+    return split_lookup(child, orphaned, hot, to_orphaned, nulls_match=True)

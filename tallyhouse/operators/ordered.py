@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizes import shuffle_partitions
 from tallyhouse.operators.skew import HotKeys, max_group_rows
 from tallyhouse.workspace import materialize
 
@@ -22,6 +23,9 @@ from tallyhouse.workspace import materialize
 _MAX_SLICES = 20_000
 _SLICE = "_slice"
 
+# Spark numbers part files with five digits, so only this many are in order by name.
+MAX_SORTED_PARTITIONS = 100_000
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -128,10 +132,13 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort globally, letting even a long run of equal rows spread over many tasks.
 
     Ties are broken by the partition that a row comes from, which is the same when a task is
-    retried.
+    retried. If the result is written, its files are in order by name.
     """
-    traced = rows.withColumn("_origin", F.spark_partition_id())
-    return traced.sort(*order, "_origin").drop("_origin")
+    traced, order = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if shuffle_partitions(rows.sparkSession) <= MAX_SORTED_PARTITIONS:
+        return traced.sort(*order).drop("_origin")
+    ranges = traced.repartitionByRange(MAX_SORTED_PARTITIONS, *order)
+    return ranges.sortWithinPartitions(*order).drop("_origin")
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the optimizer knows about the size of a DataFrame."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.workspace import materialize
 
@@ -16,6 +16,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def with_true_size(summary: DataFrame) -> DataFrame:
     """``summary``, stored if that is what it takes for Spark to see how small it is.
 

@@ -4,6 +4,8 @@ Sizes are estimated from a thin probe of the rows. An estimate only chooses the
 rows take; every row is processed, and the result is the same on either route.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,7 +24,7 @@ SALT = "_salt"
 MAX_HOT_KEYS = 5_000
 
 _PROBES_PER_FULL_GROUP = 500
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_FULL_GROUP = 4
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -37,7 +39,7 @@ class HotKeys:
     keys: Sequence[str]
     fingerprint: Column
     sizes: dict[int, int]
-    salts: int = 1
+    max_rows: int = DEFAULT_MAX_GROUP_ROWS
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], unique_with: Sequence[str] = ()) -> Self:
@@ -61,8 +63,7 @@ class HotKeys:
         spark, fingerprint = counts.sparkSession, _fingerprint(counts, keys)
         heavy = counts.where(F.col("count") > max_group_rows(spark)).orderBy(F.desc("count"))
         sizes = dict(heavy.select(fingerprint, "count").take(MAX_HOT_KEYS))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, fingerprint, sizes, _SALTS_PER_PARTITION * partitions)
+        return cls(keys, fingerprint, sizes, max_group_rows(spark))
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -72,19 +73,27 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return self.fingerprint.isin(list(self.sizes))
 
+    @property
+    def salts(self) -> Column:
+        """How many salts a row's key has: 1, or if it is hot a power of two that suits its size."""
+        by_salts = defaultdict(list)
+        for fingerprint, size in self.sizes.items():
+            wanted = math.ceil(_SALTS_PER_FULL_GROUP * size / self.max_rows)
+            by_salts[1 << (wanted - 1).bit_length()].append(fingerprint)
+        classes = (F.when(self.fingerprint.isin(keys), salts) for salts, keys in by_salts.items())
+        return F.coalesce(*classes, F.lit(1))
+
     def spread(self, facts: DataFrame) -> DataFrame:
         """Add a salt that differs among the rows of a hot key, and is 0 for all others.
 
         The salt is the partition that a row comes from. Unlike a hash of the row, that also parts
         exact copies; unlike a random number, it is the same when a task is retried.
         """
-        salt = F.when(self.is_hot, F.spark_partition_id() % self.salts).otherwise(0)
-        return facts.withColumn(SALT, salt)
+        return facts.withColumn(SALT, F.spark_partition_id() % self.salts)
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for each salt that :meth:`spread` can give."""
-        last = F.when(self.is_hot, self.salts - 1).otherwise(0)
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
 
 
 def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import distinct_keys, top_per_group
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.ledger import ACCOUNT, home_districts
 from tallyhouse.sources.parquet import read_tables
 
@@ -19,7 +19,8 @@ def sample_by_district(
     """
     unit, district = [*ACCOUNT, "trans_id"], ["district_id"]
     bookings = distinct_keys(filled(transactions, *unit), unit)
-    located = lookup(bookings, home_districts(accounts), ACCOUNT, "inner")
+    homes = home_districts(accounts)
+    located = salted_lookup(bookings, homes, ACCOUNT, "inner", probe=transactions)
     drawn = top_per_group(located, district, [F.xxhash64(F.lit(seed), *unit), *unit], size)
     populations = located.groupBy(*district).agg(F.count("trans_id").alias("population"))
     return lookup(drawn.select(*district, *unit), populations, district, nulls_match=True)

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,3 +43,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not files.exists(path):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(path))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The name and size of each file of rows that Spark has written to ``folder``."""
+    files, path = file_system(spark, folder)
+    found = ((status.getPath().getName(), status.getLen()) for status in files.listStatus(path))
+    return [(name, size) for name, size in found if not name.startswith(("_", "."))]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path at which nothing lies yet."""
+    (files, origin), (_, destination) = file_system(spark, source), file_system(spark, target)
+    if files.exists(destination):
+        raise FileExistsError(f"{target} exists already.")
+    if not (files.mkdirs(destination.getParent()) and files.rename(origin, destination)):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    """The content of a small file."""
+    files, path = file_system(spark, uri)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, uri: str, content: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    files, draft = file_system(spark, f"{uri}.draft")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(content.encode())
+    move(spark, f"{uri}.draft", uri)

@@ -7,15 +7,20 @@ and its true size is known to the optimizer, which broadcasts it only if it real
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import overridden_settings
 from tallyhouse.sources.paths import file_system, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ENCLOSING_FOLDER_SETTING = "spark.tallyhouse.enclosingFolder"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -31,7 +36,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder under the shared root that no other run uses."""
-    return resolve(shared_root(spark), f"tallyhouse-{purpose}-{uuid.uuid4().hex}")
+    root = spark.conf.get(_ENCLOSING_FOLDER_SETTING, None) or shared_root(spark)
+    return resolve(root, f"tallyhouse-{purpose}-{uuid.uuid4().hex}")
 
 
 def output_path(spark: SparkSession, output_root: str | None, folder: str) -> str:
@@ -47,17 +53,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 class Scratch:
     """Intermediate tables of one iterative computation, removed when its ``with`` block ends.
 
-    Results that must outlive the block are stored with :func:`materialize` instead.
+    Results that must outlive the block are stored with :func:`materialize` instead. With
+    ``keep_on_error``, a failure leaves the tables in place, for when they may be the only copy.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, purpose: str, *, keep_on_error: bool = False):
+        self._spark, self._keep_on_error = spark, keep_on_error
         self._own_folder = new_folder(spark, purpose)
 
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *_error: object) -> None:
+    def __exit__(self, _type: object, error: BaseException | None, _traceback: object) -> None:
+        if error and self._keep_on_error:
+            error.add_note(f"The intermediate tables are kept in {self._own_folder}.")
+            return
         files, folder = file_system(self._spark, self._own_folder)
         files.delete(folder, True)
 
@@ -75,6 +85,19 @@ class Scratch:
         return self.store_measured(rows, F.count("*"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that jobs have put into the shared folder within it.
+
+    DataFrames that the jobs have returned may read from there, so use them inside the block.
+    """
+    with (
+        Scratch(spark, "run") as scratch,
+        overridden_settings(spark, {_ENCLOSING_FOLDER_SETTING: scratch._own_folder}),
+    ):
+        yield
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
