@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import stack
+from tallyhouse.operators.aggregates import distinct_keys, stack
+from tallyhouse.operators.sizes import fits_broadcast
 from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS, CLEANED_FOLDER, clean
 from tallyhouse.plans.batch.loan_averages import REPORT_FOLDER, district_averages, publish_averages
+from tallyhouse.plans.ledger import ACCOUNT
 from tallyhouse.sources.catalog import TRANSACTIONS
 from tallyhouse.sources.delimited import load_extracts, read_delimited
 from tallyhouse.sources.landing import land_extracts
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import is_complete, resolve
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import Scratch, new_folder
 
 SUCCESS = "success"
 ERROR = "error"
@@ -39,8 +41,7 @@ def run_job(spark: SparkSession, input_root: str, output_root: str) -> JobResult
     """
     try:
         extracts = load_extracts(spark, input_root)
-        cleaned = clean(extracts["transactions"], extracts["accounts"])
-        write_parquet(cleaned, resolve(output_root, CLEANED_FOLDER))
+        _publish_cleaned(extracts["transactions"], extracts["accounts"], output_root)
         averages = district_averages(extracts["loans"], extracts["accounts"])
         publish_averages(averages, resolve(output_root, REPORT_FOLDER))
     except Exception as error:
@@ -74,3 +75,15 @@ def bank_batch_job(spark: SparkSession, data_dir: str, output_root: str | None =
         rows.select(F.lit(name).alias("output_name"), "*")
         for name, rows in read_outputs(spark, output_root).items()
     )
+
+
+def _publish_cleaned(transactions: DataFrame, accounts: DataFrame, output_root: str) -> None:
+    """Clean and write the transactions, reading their text once.
+
+    With too many accounts to broadcast, cleaning looks at the key column first. In text that would
+    mean reading everything twice, so the rows are then parsed into a columnar table beforehand.
+    """
+    with Scratch(transactions.sparkSession, "batch") as scratch:
+        if not fits_broadcast(distinct_keys(accounts, ACCOUNT)):
+            transactions = scratch.store(transactions)
+        write_parquet(clean(transactions, accounts), resolve(output_root, CLEANED_FOLDER))

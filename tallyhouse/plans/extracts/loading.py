@@ -9,9 +9,11 @@ from tallyhouse.sources.catalog import EXTRACTS, Table
 from tallyhouse.sources.delimited import load_extract, load_extracts
 from tallyhouse.sources.landing import land_extracts
 from tallyhouse.sources.parquet import read_table, table_path, write_parquet
-from tallyhouse.sources.paths import qualified
+from tallyhouse.sources.paths import qualified, resolve
 from tallyhouse.workspace import new_folder
 
+FILL_REPORT_FOLDER = "reports/extract-fill"
+
 
 def store_extracts(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
     """Load the eight files under ``input_root`` into typed tables, and say how full each column is.
@@ -30,10 +32,12 @@ def store_extracts(spark: SparkSession, input_root: str, output_root: str) -> Da
 def load_extract_catalog(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Land the delivered lines as files, store all eight tables, and count each column's nulls."""
+    """Land the delivered lines as files, and store all eight tables and their counts of nulls."""
     input_root = new_folder(spark, "extracts")
     land_extracts(read_table(spark, data_dir, "extract_lines"), input_root)
-    return store_extracts(spark, input_root, output_root or new_folder(spark, "output"))
+    output_root = output_root or new_folder(spark, "output")
+    report = store_extracts(spark, input_root, output_root)
+    return write_parquet(report.coalesce(1), resolve(output_root, FILL_REPORT_FOLDER))
 
 
 def scan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

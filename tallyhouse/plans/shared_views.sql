@@ -89,7 +89,9 @@ data_lines AS (
     SELECT *,
            [TRY_CAST(regexp_extract(field, '^[+-]?\d+$') AS BIGINT) FOR field IN fields] AS bigints,
            [TRY_CAST(regexp_extract(field, '^[+-]?\d+$') AS INT) FOR field IN fields] AS ints,
-           [TRY_CAST(field AS DOUBLE) FOR field IN fields] AS doubles
+           [TRY_CAST(CASE WHEN regexp_full_match(field, '-?Inf|\s*[+-]?(NaN|Infinity)\s*') THEN field
+                          ELSE regexp_extract(field, '^\s*([0-9.eE+-]+)[dDfF]?\s*$', 1) END AS DOUBLE)
+            FOR field IN fields] AS doubles
     FROM text_lines WHERE NOT is_header
 ),
 cells AS (

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.catalog import EXTRACTS
-from tallyhouse.sources.paths import resolve
+from tallyhouse.sources.paths import exists, resolve
 
 SEPARATOR = ";"
 
+# Where files have been written in pieces, this partition column marks those after the header's.
+CONTINUED = "continued"
+
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, sep: str = SEPARATOR
@@ -18,11 +21,14 @@ def read_delimited(
 
     Blank lines and each file's header are skipped, and fields bind to ``schema`` by position.
     Empty, missing and unparsable fields are null, extra fields are dropped, and text is not
-    trimmed. A path that does not exist fails here, before any row is read.
+    trimmed. A path that does not exist fails here, before any row is read. Pieces that continue a
+    file have no header, so none of their lines is skipped as one.
     """
-    return spark.read.csv(
-        str(path), schema, sep=sep, header=True, mode="PERMISSIVE", recursiveFileLookup=True
-    )
+    reader = spark.read.schema(schema).options(sep=sep, mode="PERMISSIVE", recursiveFileLookup=True)
+    opening, continued = (resolve(path, f"{CONTINUED}={flag}") for flag in ("false", "true"))
+    if not exists(spark, continued):
+        return reader.csv(str(path), header=True)
+    return reader.csv(opening, header=True).union(reader.csv(continued, header=False))
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = SEPARATOR) -> DataFrame:

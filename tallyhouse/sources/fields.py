@@ -13,8 +13,6 @@ _QUOTED = rf'(?<=")(?:[^"\\]++|\\.)*+(?="{SEPARATOR})'
 _UNQUOTED = rf'(?<!")[^{SEPARATOR}]*+'
 _FIELD = rf'\G"?({_QUOTED}|{_UNQUOTED})"?{SEPARATOR}'
 
-_INTEGER = r"\A[+-]?\d+\z"
-
 # Unquoted fields that are empty or certain to parse, by column type.
 _PLAIN_FIELDS = {
     "int": r"\d{0,9}+",
@@ -30,12 +28,17 @@ def split_fields(line: ColumnOrName) -> Column:
 
 
 def parse_field(field: Column, data_type: str) -> Column:
-    """One of :func:`split_fields` as a value; null if it is empty or does not parse."""
+    """One of :func:`split_fields` as a value; null if it is empty or does not parse.
+
+    Any number that is not plain is given to the reader's own parser, so that the two agree.
+    """
     if data_type == "string":
         return F.nullif(F.replace(field, F.lit('\\"'), F.lit('"')), F.lit(""))
-    if data_type == "double":
-        return field.try_cast(data_type)
-    return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
+    # Neither a separator nor a quote is part of a number, but the parser would act on them.
+    alone = F.translate(field, f'{SEPARATOR}"', "??")
+    parsed = F.from_csv(alone, f"value {data_type}", {"sep": SEPARATOR}).value
+    is_plain = field.rlike(rf"\A{_PLAIN_FIELDS[data_type]}\z")
+    return F.when(is_plain, field.try_cast(data_type)).otherwise(parsed)
 
 
 def is_plainly_sound(line: ColumnOrName, table: Table) -> Column:

@@ -6,14 +6,16 @@ of ``line_no``, then ``line_id``, and its first line that is not blank is its he
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank_line
+from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.operators.skew import max_group_rows
-from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import EXTRACTS
-from tallyhouse.sources.paths import resolve
+from tallyhouse.sources.delimited import CONTINUED
+from tallyhouse.sources.paths import file_system, move, resolve
 
 CHUNK = ["file_name", "chunk_id"]
 
@@ -29,40 +31,31 @@ def header_line() -> Column:
 
 
 def land_extracts(lines: DataFrame, root: str, names: Iterable[str] = tuple(EXTRACTS)) -> None:
-    """Write the named extracts under ``root``, each as a folder with one file per chunk.
+    """Write the named extracts under ``root``, where none of them may be yet, each as a folder.
 
-    Lines are written unchanged. So that no task has to write a huge chunk alone, one with over
-    ``spark.tallyhouse.maxGroupRows`` lines continues in further files, which repeat its header.
+    A chunk is written as pieces that span ``spark.tallyhouse.maxGroupRows`` line numbers, so that
+    no task writes a huge one alone. Nothing is added or left out: in order, the pieces are the
+    chunk byte for byte. Those after the header's piece lie in the folder of continued pieces.
     """
-    lines_per_file = max_group_rows(lines.sparkSession)
-    is_split = not lines.where(F.col("line_no") > lines_per_file).isEmpty()
-    part = F.greatest(F.ceil(F.col("line_no") / lines_per_file), F.lit(1))
-
-    def land(name: str) -> None:
-        file_name = EXTRACTS[name].file_name
-        text = lines.where(F.col("file_name") == file_name).select(
-            "chunk_id", part.alias("part"), "line_no", "line_id", "line_text"
-        )
-        if is_split:
-            text = text.unionByName(_continuation_headers(text))
-        (
-            text.repartition("chunk_id", "part")
-            .sortWithinPartitions("chunk_id", "part", "line_no", "line_id")
-            .select("chunk_id", "part", "line_text")
-            .write.partitionBy("chunk_id", "part")
-            .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-            .mode("overwrite")
-            .text(resolve(root, file_name))
-        )
-
-    run_concurrently(lines.sparkSession, land, names)
-
-
-def _continuation_headers(text: DataFrame) -> DataFrame:
-    """A copy of the chunk's header for each later part that has data lines."""
-    parts = text.groupBy("chunk_id", "part").agg(header_line().alias("first_line"))
-    return (
-        parts.withColumn("header", F.min("first_line").over(Window.partitionBy("chunk_id")))
-        .where(F.col("first_line") > F.col("header"))
-        .select("chunk_id", "part", "header.*")
+    spark, file_names = lines.sparkSession, [EXTRACTS[name].file_name for name in names]
+    piece = F.floor((F.col("line_no").cast("bigint") - 1) / max_group_rows(spark))
+    text = lines.where(F.col("file_name").isin(file_names)).withColumn("piece", piece)
+    openings = text.where(~is_blank_line("line_text")).groupBy(*CHUNK)
+    openings = with_true_size(openings.agg(F.min("piece").alias("opening")))
+    folders = ["file_name", CONTINUED, "chunk_id", "piece"]
+    (
+        salted_lookup(text, openings, CHUNK)
+        .withColumn(CONTINUED, (F.col("piece") > F.col("opening")).eqNullSafe(True))
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "line_no", "line_id")
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
+        .option("maxRecordsPerFile", 0)
+        .mode("append")
+        .text(str(root))
     )
+    for file_name in file_names:
+        written = resolve(root, f"file_name={file_name}")
+        files, folder = file_system(spark, written)
+        files.mkdirs(folder)
+        move(spark, written, resolve(root, file_name))

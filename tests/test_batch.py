@@ -102,6 +102,19 @@ def test_the_job_publishes_both_outputs_and_a_rerun_adds_nothing(spark, inbox, o
         assert (first_column.path_in_schema, first_column.compression) == ("account_id", "GZIP")
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_text_of_the_transactions_is_read_once_without_broadcasts(
+    spark, inbox, outbox, monkeypatch
+):
+    def clean_without_the_text(transactions, accounts):
+        (inbox / "trans.csv").unlink()
+        return clean(transactions, accounts)
+
+    monkeypatch.setattr("tallyhouse.plans.batch.job.clean", clean_without_the_text)
+    assert run_job(spark, inbox, outbox) == JobResult("success")
+    assert_published(spark, outbox)
+
+
 def test_a_missing_file_fails_the_job_before_any_write(spark, inbox, outbox):
     (inbox / "card.csv").unlink()
     result = run_job(spark, inbox, outbox)
