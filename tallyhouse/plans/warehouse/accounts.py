@@ -28,10 +28,11 @@ from tallyhouse.plans.ledger import (
 from tallyhouse.sources.catalog import ACCOUNTS
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.parquet import read_tables, write_parquet
-from tallyhouse.workspace import materialize, output_path
+from tallyhouse.workspace import output_path
 
 CURRENT_FOLDER = "tables/current-accounts"
 HISTORY_FOLDER = "tables/account-history"
+REFRESH_FOLDER = "aggregations/avg-loan-by-district-changes"
 
 # Of several updates to one account, the greatest in these columns decides.
 UPDATE_ORDER = ["changed_at", "update_id"]
@@ -165,11 +166,12 @@ def cleaned_transactions_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_avg_loan_by_district(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Publish the district averages anew after account updates, and return old and new figures."""
+    """Publish the district averages anew after account updates, and store old and new figures."""
     loans, accounts, updates = read_tables(spark, data_dir, "loans", "accounts", "account_updates")
     old = district_averages(loans, accounts)
     new = district_averages(loans, updated_accounts(accounts, updates))
-    figures = materialize(side_by_side(old=old, new=new))
+    path = output_path(spark, output_root, REFRESH_FOLDER)
+    figures = write_parquet(side_by_side(old=old, new=new), path)
     report = figures.where(F.col("new_loans") > 0).withColumnRenamed(
         "new_average", "average_amount"
     )

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
-from tallyhouse.functions.dates import recognized_date
+from tallyhouse.functions.dates import may_lie_in, recognized_date
 from tallyhouse.operators.aggregates import latest_per_key
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled, salted_lookup
 from tallyhouse.operators.ordered import sort_evenly
+from tallyhouse.operators.sizes import with_true_size
 from tallyhouse.plans.batch.cleaning import CLEANED_COLUMNS, read_cleaned
 from tallyhouse.plans.ledger import ACCOUNT, correct_types, known_flags
 from tallyhouse.sources.catalog import TRANSACTIONS
 from tallyhouse.sources.delimited import write_delimited
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.parquet import read_tables, write_parquet, write_partitioned
+from tallyhouse.sources.paths import list_names
 from tallyhouse.workspace import output_path
 
 UNIQUE_FOLDER = "tables/unique-transactions"
@@ -32,17 +34,22 @@ MESSAGE_ORDER = ["posted_at", "feed_id"]
 def best_row_per_id(transactions: DataFrame) -> DataFrame:
     """One whole row per non-null ``trans_id``, with the number of ``copies`` that it stands for.
 
-    The row with the fewest nulls survives, and of those the smallest, with nulls last.
+    The row with the fewest nulls survives, and of those the smallest, with nulls last. Few ids
+    repeat, so these are found from the key columns first, and only their rows are ranked.
     """
     columns = [name for name in TRANSACTIONS.columns if name != "trans_id"]
     ranking = [sum(F.isnull(name).cast("int") for name in columns).alias("nulls")]
     for name in columns:
         ranking += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
+    rows, key = filled(transactions, "trans_id"), ["trans_id"]
+    repeated = with_true_size(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    single = salted_lookup(rows, repeated, key, "left_anti").select(*key, *columns, F.lit(1))
     return (
-        filled(transactions, "trans_id")
-        .groupBy("trans_id")
+        salted_lookup(rows, repeated, key, "left_semi")
+        .groupBy(*key)
         .agg(F.min(F.struct(*ranking)).alias("best"), F.count("*").alias("copies"))
-        .select("trans_id", *(f"best.{name}" for name in columns), "copies")
+        .select(*key, *(f"best.{name}" for name in columns), "copies")
+        .union(single)
     )
 
 
@@ -56,15 +63,21 @@ def with_booking_month(transactions: DataFrame) -> DataFrame:
 
 def load_all_months(cleaned: DataFrame, path: str) -> str | None:
     """Replace the table at ``path``, partitioned by month. Returns its latest month, if any."""
-    month, seen = F.col("booking_month"), Observation()
-    latest = F.max(F.when(month != UNKNOWN_MONTH, month)).alias("latest")
-    write_partitioned(with_booking_month(cleaned).observe(seen, latest), path, "booking_month")
-    return seen.get["latest"]
+    write_partitioned(with_booking_month(cleaned), path, "booking_month")
+    months = {name.partition("=")[2] for name in list_names(cleaned.sparkSession, path)}
+    return max(months - {"", UNKNOWN_MONTH}, default=None)
+
+
+def rows_of_months(cleaned: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The rows :func:`with_booking_month` among ``months``, by a filter that reaches the scan."""
+    if UNKNOWN_MONTH not in months:
+        cleaned = cleaned.where(may_lie_in("date", months))
+    return with_booking_month(cleaned).where(F.col("booking_month").isin(list(months)))
 
 
 def reload_months(cleaned: DataFrame, path: str, months: Sequence[str]) -> DataFrame:
     """Replace those of ``months`` that ``cleaned`` has rows for, and return the whole table."""
-    rows = with_booking_month(cleaned).where(F.col("booking_month").isin(list(months)))
+    rows = rows_of_months(cleaned, months)
     return write_partitioned(rows, path, "booking_month", keep_other_partitions=True)
 
 
@@ -83,7 +96,9 @@ def load_transactions(table: KeyedTable, cleaned: DataFrame) -> None:
     table.load(cleaned.withColumns(provenance))
 
 
-def merge_feed(table: KeyedTable, feed: DataFrame, accounts: DataFrame) -> None:
+def merge_feed(
+    table: KeyedTable, feed: DataFrame, accounts: DataFrame, label: str = "changes"
+) -> None:
     """Apply new, corrected and cancelled bookings to a :func:`transaction_table`.
 
     The table stays clean: a correction that moves a booking to an unknown account removes it.
@@ -91,9 +106,10 @@ def merge_feed(table: KeyedTable, feed: DataFrame, accounts: DataFrame) -> None:
     latest = latest_per_key(filled(feed, "trans_id"), ["trans_id"], MESSAGE_ORDER)
     changes = correct_types(latest).withColumn("origin", F.lit("feed"))
     table.merge(
-        lookup(changes, known_flags(accounts), ACCOUNT),
+        salted_lookup(changes, known_flags(accounts), ACCOUNT, probe=feed),
         removed=(F.col("change_kind") == codes.REMOVAL) | F.col("known").isNull(),
         columns=[*CLEANED_COLUMNS, "origin", *MESSAGE_ORDER],
+        label=label,
     )
 
 

@@ -1,23 +1,31 @@
-"""A Parquet table that takes upserts and removals without being rewritten.
+"""A Parquet table that takes upserts and removals by rewriting only the files that they touch.
 
-The table is a folder of numbered Parquet folders: a snapshot, followed by sets of changes. A merge
-writes only its own changes, and reading lays them over the snapshot. A folder counts once Spark has
-marked it complete, so a failed write leaves the table as it was. Folders older than the latest
-snapshot are never read again and can be left to the storage's retention rules.
+Every load or merge adds a numbered folder with its new files, and last of all a manifest of all
+the files that make up this version. A failed write has no manifest and leaves the table as it was.
+Reading any version is a plain scan, so filters reach the files and nothing is shuffled.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import operator
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.joins import lookup, salted_lookup
-from tallyhouse.sources.paths import is_complete, list_names, resolve
+from tallyhouse.operators.ordered import sort_evenly
+from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.sources import paths
+from tallyhouse.workspace import Scratch
+
+SMALL_FILE_BYTES = 16 * 1024**2
 
 _REMOVED = "_removed"
-_SNAPSHOT = "snapshot"
+_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
@@ -27,17 +35,21 @@ class KeyedTable:
     Changes are ranked by their ``order`` columns, not by when they are merged, and removals are
     remembered. So merging a change twice, or after a newer one, has no effect. Rows that were
     loaded with nulls in ``order`` are older than every change.
+
+    Files cover ranges of ``keys``, so name first the key in which changes lie close together. Once
+    there are ``compact_after`` small files, a merge rewrites these too.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     order: Sequence[str]
-    compact_after: int = 32
+    compact_after: int = 64
+    _own_versions: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows.withColumn(_REMOVED, F.lit(False)), _SNAPSHOT)
+        self._commit(rows.withColumn(_REMOVED, F.lit(False)), "snapshot", kept={})
 
     def merge(
         self,
@@ -48,46 +60,88 @@ class KeyedTable:
     ) -> None:
         """Insert or replace the keys in ``changes``, or remove them where ``removed`` holds.
 
-        Only ``columns`` are stored. ``label`` names this merge for :meth:`has_merged`.
+        Only ``columns`` are stored. ``label`` names the version that this merge makes.
         """
         flag = F.lit(False) if removed is None else F.coalesce(removed, F.lit(False))
-        self._commit(changes.select(*columns, flag.alias(_REMOVED)), label)
-        _, pending = self._live_folders()
-        if len(pending) >= self.compact_after:
-            self.compact()
+        with Scratch(self.spark, "merge") as scratch:
+            changes = scratch.store(changes.select(*columns, flag.alias(_REMOVED)))
+            schema, files = self._manifest() if self.exists() else (changes.schema, {})
+            rewritten = self._files_to_rewrite(schema, files, changes)
+            rows = self._merged(self._scan(schema, rewritten), changes)
+            is_shuffled = not fits_broadcast(changes.select(*self.keys))
+            if is_shuffled or len(rewritten) >= self.compact_after:
+                rows = sort_evenly(rows, self.keys)
+            self._commit(rows, label, {name: files[name] for name in files.keys() - rewritten})
 
     def has_merged(self, label: str) -> bool:
-        """Whether a merge with this label has been completed."""
-        return any(
-            is_complete(self.spark, resolve(self.path, name))
-            for name in self._versions()
-            if name.partition("-")[2] == label
-        )
+        """Whether a merge with this label has been completed, and has not expired."""
+        return self._latest(label) is not None
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot, which keeps reading cheap."""
-        self._commit(self._state(), _SNAPSHOT)
+        """Rewrite the whole table in the order of its keys."""
+        self._commit(sort_evenly(self._scan(*self._manifest()), self.keys), "snapshot", kept={})
 
     def exists(self) -> bool:
         """Whether anything has been loaded or merged."""
-        return any(self._live_folders())
-
-    def read(self) -> DataFrame:
-        """The current rows. Later merges do not affect the returned DataFrame."""
-        return self._state().where(~F.col(_REMOVED)).drop(_REMOVED)
-
-    def _state(self) -> DataFrame:
-        """The current rows together with the removals."""
-        snapshot, pending = self._live_folders()
-        if not pending:
-            if not snapshot:
-                raise FileNotFoundError(f"No table has been written at {self.path}.")
-            return self.spark.read.parquet(snapshot)
-        changes = self.spark.read.parquet(*pending)
-        if not snapshot:
-            return latest_per_key(changes, self.keys, self.order)
-
-        stored = self.spark.read.parquet(snapshot)
+        return self._latest() is not None
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """The current rows, or those after the merge ``label``. Later merges do not affect them."""
+        return self._scan(*self._manifest(label)).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Give up all but the newest ``keep`` versions, and the files that only they need.
+
+        What this object has written is removed. What earlier runs have written is never removed,
+        but returned, as the paths that the storage's retention may take.
+        """
+        if keep < 1:
+            raise ValueError("The current version cannot expire.")
+        folders = self._folders()
+        kept = [folder for folder in folders if self._is_committed(folder)][-keep:]
+        needed = {name for folder in kept for name in self._read_manifest(folder)[1]}
+        left = []
+        for folder in folders[: folders.index(kept[0])] if kept else []:
+            # The manifest sorts first, so that no version can be read while its files are going.
+            for file in paths.list_names(self.spark, paths.resolve(self.path, folder)):
+                if f"{folder}/{file}" in needed:
+                    continue
+                uri = paths.resolve(self.path, folder, file)
+                if folder in self._own_versions:
+                    file_system, own_file = paths.file_system(self.spark, uri)
+                    file_system.delete(own_file, False)
+                else:
+                    left.append(uri)
+        return left
+
+    def _files_to_rewrite(
+        self, schema: StructType, files: dict[str, int], changes: DataFrame
+    ) -> set[str]:
+        """Only key columns are searched, and only where their ranges meet those of the changes."""
+        if not files:
+            return set()
+        stored = self._scan(schema, files).where(self._within_span(changes))
+        located = stored.select(*self.keys, "_metadata.file_name").distinct()
+        changed = changes.select(*self.keys).distinct()
+        touched = lookup(located, changed, self.keys, "left_semi", nulls_match=True)
+        names = {name for (name,) in touched.select("file_name").distinct().collect()}
+        small = {file for file, size in files.items() if size < SMALL_FILE_BYTES}
+        crumbs = small if len(small) >= self.compact_after else set()
+        return crumbs | {file for file in files if file.partition("/")[2] in names}
+
+    def _within_span(self, changes: DataFrame) -> Column:
+        """A filter on the keys that all ``changes`` pass, and that Parquet's statistics can use."""
+        # Instants are fetched as numbers, which no time zone makes ambiguous.
+        instants = {key for key, kind in changes.dtypes if kind == "timestamp"}
+        values = [F.unix_micros(key) if key in instants else F.col(key) for key in self.keys]
+        spans = changes.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
+        conditions = []
+        for key, ends in zip(self.keys, spans, strict=True):
+            ends = [F.timestamp_micros(F.lit(end)) if key in instants else end for end in ends]
+            conditions.append(F.col(key).between(*ends) | F.isnull(key))
+        return reduce(operator.and_, conditions)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         touched = changes.select(*self.keys).distinct()
         untouched = salted_lookup(stored, touched, self.keys, "left_anti", nulls_match=True)
         merged_earlier = stored.where(F.col(self.order[0]).isNotNull())
@@ -95,21 +149,40 @@ class KeyedTable:
         winners = latest_per_key(changes.unionByName(rivals), self.keys, self.order)
         return untouched.unionByName(winners)
 
-    def _versions(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if name[0].isdigit()]
-
-    def _live_folders(self) -> tuple[str | None, list[str]]:
-        """The latest complete snapshot, if any, and the complete sets of changes after it."""
-        pending = []
-        for name in reversed(self._versions()):
-            folder = resolve(self.path, name)
-            if is_complete(self.spark, folder):
-                if name.partition("-")[2] == _SNAPSHOT:
-                    return folder, pending
-                pending.append(folder)
-        return None, pending
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        latest = max((int(name.split("-")[0]) for name in self._versions()), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(resolve(self.path, f"{latest + 1:010d}-{kind}"))
+    def _scan(self, schema: StructType, files: Collection[str]) -> DataFrame:
+        if not files:
+            return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
+        uris = [paths.resolve(self.path, file) for file in files]
+        return self.spark.read.schema(schema).parquet(*uris)
+
+    def _folders(self) -> list[str]:
+        return [name for name in paths.list_names(self.spark, self.path) if name[0].isdigit()]
+
+    def _is_committed(self, folder: str) -> bool:
+        return paths.exists(self.spark, paths.resolve(self.path, folder, _MANIFEST))
+
+    def _latest(self, label: str | None = None) -> str | None:
+        folders = [name for name in self._folders() if label in (None, name.partition("-")[2])]
+        return next(filter(self._is_committed, reversed(folders)), None)
+
+    def _manifest(self, label: str | None = None) -> tuple[StructType, dict[str, int]]:
+        folder = self._latest(label)
+        if folder is None:
+            raise FileNotFoundError(f"{self.path} has no version {label or 'yet'}.")
+        return self._read_manifest(folder)
+
+    def _read_manifest(self, folder: str) -> tuple[StructType, dict[str, int]]:
+        """A version's schema, and the sizes of its files by their paths within the table."""
+        uri = paths.resolve(self.path, folder, _MANIFEST)
+        content = json.loads(paths.read_text(self.spark, uri))
+        return StructType.fromJson(content["schema"]), content["files"]
+
+    def _commit(self, rows: DataFrame, label: str, kept: dict[str, int]) -> None:
+        latest = max((int(name.partition("-")[0]) for name in self._folders()), default=0)
+        folder = f"{latest + 1:010d}-{label}"
+        uri = paths.resolve(self.path, folder)
+        rows.write.parquet(uri)
+        self._own_versions.add(folder)
+        written = {f"{folder}/{name}": size for name, size in paths.data_files(self.spark, uri)}
+        manifest = {"schema": rows.schema.jsonValue(), "files": kept | written}
+        paths.write_text(self.spark, paths.resolve(uri, _MANIFEST), json.dumps(manifest))

@@ -16,11 +16,12 @@ from tallyhouse.sources.delimited import (
     read_delimited,
     write_delimited,
 )
+from tallyhouse.sources.fields import parse_field, split_fields
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.landing import land_extracts
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
-from tests.support import assert_same_rows, part_files, sql_rows, tuples
+from tests.support import assert_same_rows, final_plan, part_files, sql_rows, tuples
 
 SCHEMA = "id int, amount double, note string"
 
@@ -137,6 +138,33 @@ def test_a_chunk_split_over_many_files_reads_the_same(spark, messy_book, tmp_pat
     assert_same_rows(load_extract(spark, tmp_path / "split", name), whole)
 
 
+def test_the_pieces_of_a_large_chunk_are_its_lines_and_come_from_many_tasks(spark, table, tmp_path):
+    texts = ["", " "] * 8 + ["card_id;disp_id"] + [f"{number};ž" for number in range(200)]
+    chunk = {"file_name": "card.csv", "chunk_id": 1}
+    lines = [chunk | {"line_no": n, "line_text": text} for n, text in enumerate(texts, start=1)]
+    settings = {MAX_GROUP_ROWS_SETTING: "10", "spark.sql.adaptive.enabled": "false"}
+    with overridden_settings(spark, settings):
+        land_extracts(table("extract_lines", *reversed(lines)), tmp_path)
+    pieces = sorted(part_files(tmp_path), key=lambda file: int(file.parent.name.split("=")[1]))
+    assert b"".join(file.read_bytes() for file in pieces) == "\n".join([*texts, ""]).encode()
+    assert len({file.name.split("-")[1] for file in pieces}) > 2
+    cards = load_extracts(spark, tmp_path)["cards"]
+    assert_same_rows(cards.select("card_id"), [(number,) for number in range(200)])
+
+
+@pytest.mark.parametrize("data_type", ["int", "bigint", "double"])
+def test_fields_in_a_table_parse_as_they_do_in_a_file(spark, tmp_path, data_type):
+    fields = "nan NaN inf Inf -inf -Inf infinity Infinity 12d 12f １２ ٣ +5 012 11.0 1e3 .5".split()
+    fields += '1,5 0x1p3 2147483648 9223372036854775808 ? "" "8" "1;2" - 1_0'.split()
+    fields += [" 7", "7 ", " ", ""]
+    lines = [f"{number};{field}" for number, field in enumerate(fields)]
+    (tmp_path / "input.csv").write_text("\n".join(["header", *lines]), encoding="utf-8")
+    from_file = read_delimited(spark, tmp_path / "input.csv", f"id string, value {data_type}")
+    split = split_fields("value")
+    held = spark.createDataFrame(lines, "string").select(split[0], parse_field(split[1], data_type))
+    assert_same_rows(held, tuples(from_file))
+
+
 @pytest.mark.parametrize("compact_after", [1, 2, 32])
 def test_a_keyed_table_keeps_the_newest_change_whenever_it_comes(spark, tmp_path, compact_after):
     def rows(*values):
@@ -164,3 +192,33 @@ def test_a_failed_merge_leaves_a_keyed_table_as_it_was(spark, tmp_path):
         table.merge(spark.range(2).withColumn("version", failing), label="second")
     assert table.has_merged("first") and not table.has_merged("second")
     assert_same_rows(table.read(), [(0, 1), (1, 1)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_merge_rewrites_only_the_files_it_touches_and_reading_is_a_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.load(spark.range(1000, numPartitions=10).withColumn("version", F.lit(0)))
+    before = set(table.read().inputFiles())
+    table.merge(spark.range(150, 2000, 700).withColumn("version", F.lit(1)))
+    assert len(before - set(table.read().inputFiles())) == 2
+    assert "Exchange" not in final_plan(table.read())
+    assert_same_rows(table.read().groupBy("version").count(), [(0, 998), (1, 3)])
+
+
+def test_expiry_removes_what_this_run_wrote_and_no_kept_version_needs(spark, tmp_path):
+    def rows(version, ids):
+        return spark.range(ids, numPartitions=2).withColumn("version", F.lit(version))
+
+    KeyedTable(spark, str(tmp_path), ["id"], ["version"]).load(rows(0, 9))
+    of_earlier_run = part_files(tmp_path)
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.load(rows(1, 2))
+    for version in (2, 3, 4):
+        table.merge(rows(version, 1), label=f"day-{version}")
+    left = table.expire(keep=2)
+    assert set(map(str, of_earlier_run)) < set(left) and table.expire(keep=2) == left
+    own_files = [str(file) for file in part_files(tmp_path) if file not in of_earlier_run]
+    assert_same_rows(spark.read.parquet(*own_files).select("version"), [(1,), (3,), (4,)])
+    assert_same_rows(table.read("day-3"), [(0, 3), (1, 1)])
+    with pytest.raises(FileNotFoundError, match="day-2"):
+        table.read("day-2")
