@@ -16,6 +16,7 @@ from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.scheduled import STREAMS
+from tallyhouse.workspace import temporary_tables
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in all_jobs().items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    with build_session(arguments.master) as spark:
+    with build_session(arguments.master) as spark, temporary_tables(spark):
         return arguments.action(spark, arguments)
 
 
@@ -53,7 +54,6 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("inbox", help="URI of the folder in which Parquet files arrive")
     command.add_argument("home", help="URI of the folder for this stream's output and checkpoint")
     command.add_argument("--data-dir", help="URI of the typed tables, if accounts are needed")
-    command.add_argument("--max-delay", help="drop messages later than this, such as '3 days'")
     command.set_defaults(action=_stream)
     return parser.parse_args(argv)
 
@@ -86,5 +86,5 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Resume a stream, work off the files that have arrived, and stop."""
     accounts = read_table(spark, arguments.data_dir, "accounts") if arguments.data_dir else None
     stream = STREAMS[arguments.stream]
-    stream.run(spark, arguments.inbox, arguments.home, accounts, arguments.max_delay)
+    stream.run(spark, arguments.inbox, arguments.home, accounts)
     return 0

@@ -4,6 +4,6 @@ Each job is a pipeline: a function from a streaming DataFrame to a configured ``
 ``runner.start`` runs one from a checkpoint, on any source and trigger. ``scheduled.STREAMS`` runs
 them over an inbox of files, and the ``stream_*`` functions backfill them from a stored table.
 
-No result depends on batch boundaries, arrival order or restarts, and by default no row is dropped
-for being late.
+No result depends on batch boundaries, arrival order or restarts, and no row is dropped for being
+late.
 """

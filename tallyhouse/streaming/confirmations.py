@@ -5,7 +5,7 @@ than that. Here the legs are stored instead. Each batch is joined to the stored
 span that it can affect, and a debit stands as unconfirmed until a credit for it turns up.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,7 +18,7 @@ from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.feed import new_bookings
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.sinks import BATCH_ID, batch_folder, read_results, result_table, stamped
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import output_path
 
 _LEGS_FOLDER = "legs"
 _RESULTS_FOLDER = "confirmations"
@@ -48,19 +48,20 @@ def read_confirmations(spark: SparkSession, root: str) -> DataFrame:
     return read_results(spark, resolve(root, _RESULTS_FOLDER), _KEYS)
 
 
-def stream_transfer_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transfer_confirmations(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Match the feed's internal debits to their credits, exposing those not credited in an hour."""
-    root = new_folder(spark, "confirmations")
-    replay(spark, data_dir, "transaction_feed", lambda feed: confirmation_pipeline(feed, root))
+    root = output_path(spark, output_root, "streams/confirmations")
+    replay(spark, data_dir, "transaction_feed", confirmation_pipeline, to=root)
     return read_confirmations(spark, root)
 
 
 def _store_legs(batch: DataFrame, path: str, batch_id: int, margin: int) -> DataFrame:
     """Store a batch, and return all legs posted within ``margin`` minutes of its time span."""
-    span, posted = Observation(), F.unix_micros("posted_at")
-    observed = batch.observe(span, F.min(posted).alias("first"), F.max(posted).alias("last"))
-    write_parquet(observed, batch_folder(path, batch_id), "snappy")
-    first, last = (F.timestamp_micros(F.lit(span.get[end])) for end in ("first", "last"))
+    written = write_parquet(batch, batch_folder(path, batch_id), "snappy")
+    span = written.agg(*(F.unix_micros(end("posted_at")) for end in (F.min, F.max))).first()
+    first, last = (F.timestamp_micros(F.lit(end)) for end in span)
     nearby = F.col("posted_at").between(minutes_after(first, -margin), minutes_after(last, margin))
     stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
     return stored.where(nearby).withColumn("is_new", F.col(BATCH_ID) == batch_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.plans.batch.cleaning import CLEANED_FOLDER, clean
+from tallyhouse.plans.batch.cleaning import clean
 from tallyhouse.plans.batch.loan_averages import (
     REPORT_FOLDER,
     add_sums,
@@ -15,7 +15,7 @@ from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.sinks import batch_folder, latest_batch_folder, read_appended
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import output_path
 
 SUMS_FOLDER = "aggregations/loan-sums-by-district"
 
@@ -58,17 +58,21 @@ def read_loan_averages(spark: SparkSession, root: str) -> DataFrame:
     return averages_of_sums(spark.read.parquet(latest))
 
 
-def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_transactions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Clean the transactions as a stream, appending each exactly once, and return the output."""
     accounts = read_table(spark, data_dir, "accounts")
-    path = resolve(new_folder(spark, "output"), CLEANED_FOLDER)
-    replay(spark, data_dir, "transactions", lambda rows: cleaning_pipeline(rows, accounts, path))
+    path = output_path(spark, output_root, "streams/cleaned-transactions")
+    replay(spark, data_dir, "transactions", cleaning_pipeline, accounts, to=path)
     return read_appended(spark, path)
 
 
-def stream_avg_loan_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_avg_loan_by_district(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep the average loan per district current as loans arrive, and return the final figures."""
     accounts = read_table(spark, data_dir, "accounts")
-    root = new_folder(spark, "output")
-    replay(spark, data_dir, "loans", lambda loans: loan_average_pipeline(loans, accounts, root))
+    root = output_path(spark, output_root, "streams/loan-averages")
+    replay(spark, data_dir, "loans", loan_average_pipeline, accounts, to=root)
     return read_loan_averages(spark, root)

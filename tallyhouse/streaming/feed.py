@@ -12,7 +12,7 @@ from tallyhouse.plans.warehouse.transactions import MESSAGE_ORDER, transaction_t
 from tallyhouse.sources.catalog import TRANSACTIONS
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.sinks import append_to_parquet, read_appended
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import output_path
 
 
 def once_each(feed: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def once_each(feed: DataFrame) -> DataFrame:
 
     A redelivery repeats its whole row, so ``posted_at`` can be part of the key. Where the feed
     guarantees a greatest delay, pass it in with a watermark on ``posted_at``: Spark then forgets
-    older keys, and closed windows further down, instead of keeping them on disk.
+    older keys, and closed windows further down, instead of keeping them on disk. It also drops a
+    message that breaks the guarantee, and counts it as ``numRowsDroppedByWatermark``.
     """
     return feed.dropDuplicates(["feed_id", "posted_at"])
 
@@ -57,15 +58,19 @@ def read_bookings(spark: SparkSession, path: str) -> DataFrame:
     return transaction_table(spark, path).read()
 
 
-def stream_deduplicate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate_feed(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Land the feed with every message exactly once, and return the landed table."""
-    path = new_folder(spark, "messages")
-    replay(spark, data_dir, "transaction_feed", lambda feed: landing_pipeline(feed, path))
+    path = output_path(spark, output_root, "streams/messages")
+    replay(spark, data_dir, "transaction_feed", landing_pipeline, to=path)
     return read_appended(spark, path)
 
 
-def stream_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_feed(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Maintain the current state of every booking in the feed, and return the final table."""
-    path = new_folder(spark, "bookings")
-    replay(spark, data_dir, "transaction_feed", lambda feed: upsert_pipeline(feed, path))
+    path = output_path(spark, output_root, "streams/bookings")
+    replay(spark, data_dir, "transaction_feed", upsert_pipeline, to=path)
     return read_bookings(spark, path)

@@ -11,10 +11,10 @@ from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.parquet import read_table
-from tallyhouse.sources.paths import resolve
+from tallyhouse.sources.paths import exists, list_names, move, resolve
 from tallyhouse.workspace import new_folder
 
-Pipeline = Callable[[DataFrame], DataStreamWriter]
+Pipeline = Callable[..., DataStreamWriter]
 
 # State is kept on disk and checkpointed as a log of changes, so it may outgrow executor memory.
 _STATE_SETTINGS = {
@@ -29,9 +29,15 @@ _MIN_PARTITION_BYTES = 512 * 1024
 _MAX_PARTITION_BYTES = 128 * 1024**2
 
 
-def arriving_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, as a stream with the schema of ``table``."""
-    return spark.readStream.schema(TABLES[table].schema).parquet(inbox)
+def arriving_files(
+    spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = 64 * 1024**3
+) -> DataFrame:
+    """The Parquet files that appear below ``inbox``, as a stream with the schema of ``table``.
+
+    A backlog is worked off in batches of about ``max_batch_bytes``, each committed on its own.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+    return reader.schema(TABLES[table].schema).parquet(inbox)
 
 
 def start(
@@ -54,21 +60,37 @@ def catch_up(
 
 
 def replay(
-    spark: SparkSession, folder: str, table: str, pipeline: Pipeline, deliveries: int = 3
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    pipeline: Pipeline,
+    *fixed: DataFrame,
+    to: str,
+    deliveries: int = 3,
 ) -> None:
     """Feed every row of a typed table in ``folder`` through ``pipeline``, in several deliveries.
 
-    The rows are dealt out in turn, so the deliveries are of one size and overlap in time. Each is
-    added to an inbox as files, and the stream then catches up from its checkpoint.
+    The pipeline is given the stream, the ``fixed`` tables and the path ``to`` write to. That must
+    be new, because the stream starts afresh and would take earlier batches there for its own.
+
+    The rows are dealt out in turn, in one pass, so the deliveries are of one size and overlap in
+    time. Each is moved to an inbox, and the stream then catches up from its checkpoint.
     """
+    if exists(spark, to):
+        raise FileExistsError(f"A backfill needs a new place to write to, but {to} exists.")
     rows = read_table(spark, folder, table)
     home = new_folder(spark, "stream")
-    inbox, checkpoint = resolve(home, "inbox"), resolve(home, "checkpoint")
-    partitions = _state_partitions(rows)
+    staged, inbox, checkpoint = (resolve(home, name) for name in ("staged", "inbox", "checkpoint"))
     dealt_to = F.pmod(rows.metadataColumn("_metadata").row_index, F.lit(deliveries))
-    for delivery in range(deliveries):
-        rows.where(dealt_to == delivery).write.parquet(inbox, mode="append")
-        catch_up(spark, pipeline(arriving_files(spark, inbox, table)), checkpoint, partitions)
+    rows.withColumn("delivery", dealt_to).write.parquet(staged, partitionBy="delivery")
+    arrivals = [name for name in list_names(spark, staged) if name.startswith("delivery")]
+    if not arrivals:
+        arrivals = ["nothing"]
+        rows.write.parquet(resolve(staged, *arrivals))
+    for name in arrivals:
+        move(spark, resolve(staged, name), resolve(inbox, name))
+        writer = pipeline(arriving_files(spark, inbox, table), *fixed, to)
+        catch_up(spark, writer, checkpoint, _state_partitions(rows))
 
 
 def _state_partitions(rows: DataFrame) -> int:

@@ -28,25 +28,12 @@ class ScheduledStream:
     needs_accounts: bool = False
 
     def run(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        home: str,
-        accounts: DataFrame | None = None,
-        max_delay: str | None = None,
+        self, spark: SparkSession, inbox: str, home: str, accounts: DataFrame | None = None
     ) -> None:
-        """Work off the files that have come to ``inbox`` since the last run with this ``home``.
-
-        ``max_delay``, such as "3 days", is a promise about the feed. It lets Spark forget older
-        state, at the price that a message which breaks the promise is dropped.
-        """
+        """Work off the files that have come to ``inbox`` since the last run with this ``home``."""
         if self.needs_accounts and accounts is None:
             raise ValueError("This stream needs the table of accounts.")
-        if max_delay and self.table != TRANSACTION_FEED.name:
-            raise ValueError("Only the feed has event times, so only it can have a greatest delay.")
         rows = arriving_files(spark, inbox, self.table)
-        if max_delay:
-            rows = rows.withWatermark("posted_at", max_delay)
         fixed = [accounts] if self.needs_accounts else []
         writer = self.pipeline(rows, *fixed, resolve(home, OUTPUT_FOLDER))
         catch_up(spark, writer, resolve(home, CHECKPOINT_FOLDER))

@@ -18,9 +18,10 @@ from tallyhouse.plans.ledger import ACCOUNT
 from tallyhouse.streaming.feed import new_bookings
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.sinks import read_results, result_table, stamped
-from tallyhouse.workspace import Scratch, new_folder
+from tallyhouse.workspace import Scratch, output_path
 
-SESSION_KEYS = [*ACCOUNT, "started_at"]
+# Time comes first, so that old sessions lie in files which later batches leave unread.
+SESSION_KEYS = ["started_at", *ACCOUNT]
 
 
 def session_pipeline(feed: DataFrame, path: str, gap_minutes: int = 30) -> DataStreamWriter:
@@ -54,10 +55,12 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     return sessions.withColumn("total_amount", from_cents("cents")).drop("cents")
 
 
-def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_sessions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Group each account's new bookings into sessions, and return them, the open ones included."""
-    path = new_folder(spark, "sessions")
-    replay(spark, data_dir, "transaction_feed", lambda feed: session_pipeline(feed, path))
+    path = output_path(spark, output_root, "streams/sessions")
+    replay(spark, data_dir, "transaction_feed", session_pipeline, to=path)
     return read_sessions(spark, path)
 
 
@@ -87,7 +90,8 @@ def _session_changes(pieces: DataFrame, gap_minutes: int) -> DataFrame:
         pieces.withColumn("after_pause", minutes_between(busy_until, "started_at") > gap_minutes)
         .withColumn("session", pauses)
         .select(
-            *SESSION_KEYS,
+            *ACCOUNT,
+            "started_at",
             F.max("ended_at").over(session).alias("ended_at"),
             F.sum("bookings").over(session).alias("bookings"),
             F.try_sum("cents").over(session).alias("cents"),

@@ -13,7 +13,7 @@ from tallyhouse.sources.parquet import read_table
 from tallyhouse.streaming.feed import new_bookings
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.sinks import read_results, update_results
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import output_path
 
 HOURLY_KEYS = ["hour_start", "operation"]
 ALERT_KEYS = [*ACCOUNT, "window_start"]
@@ -80,27 +80,29 @@ def velocity_alert_pipeline(feed: DataFrame, path: str, min_debits: int = 5) ->
     return update_results(alerts, path, ALERT_KEYS)
 
 
-def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_totals(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Total the feed's new bookings by hour and operation, counting late arrivals apart."""
-    path = new_folder(spark, "hourly-totals")
-    replay(spark, data_dir, "transaction_feed", lambda feed: hourly_totals_pipeline(feed, path))
+    path = output_path(spark, output_root, "streams/hourly-totals")
+    replay(spark, data_dir, "transaction_feed", hourly_totals_pipeline, to=path)
     return read_results(spark, path, HOURLY_KEYS)
 
 
-def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_balance(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Track each known account's latest balance as bookings stream in out of order."""
-    accounts, path = read_table(spark, data_dir, "accounts"), new_folder(spark, "balances")
-    replay(
-        spark,
-        data_dir,
-        "transaction_feed",
-        lambda feed: latest_balance_pipeline(feed, accounts, path),
-    )
+    accounts = read_table(spark, data_dir, "accounts")
+    path = output_path(spark, output_root, "streams/balances")
+    replay(spark, data_dir, "transaction_feed", latest_balance_pipeline, accounts, to=path)
     return read_results(spark, path, ACCOUNT)
 
 
-def stream_debit_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_debit_velocity_alerts(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Raise an alert when an account makes five or more debits within a sliding hour."""
-    path = new_folder(spark, "velocity-alerts")
-    replay(spark, data_dir, "transaction_feed", lambda feed: velocity_alert_pipeline(feed, path))
+    path = output_path(spark, output_root, "streams/velocity-alerts")
+    replay(spark, data_dir, "transaction_feed", velocity_alert_pipeline, to=path)
     return read_results(spark, path, ALERT_KEYS)

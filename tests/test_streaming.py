@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.batch.job import read_outputs
 from tallyhouse.sources.parquet import read_table, table_path
 from tallyhouse.specifications import specification
+from tallyhouse.streaming.runner import arriving_files, catch_up
 from tallyhouse.streaming.scheduled import CHECKPOINT_FOLDER, OUTPUT_FOLDER, STREAMS
 from tests.messy_book import HOT_ACCOUNT
 from tests.support import (
@@ -17,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     assert_same_table,
     at,
+    part_files,
     run_command,
     run_sql,
     tuples,
@@ -77,13 +79,17 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, messy_book, s
         ("debit_velocity_alerts", "key.window.start", "key.window.end"),
     ],
 )
-def test_a_promised_delay_bounds_the_state_and_changes_no_result(
+def test_a_watermark_on_the_input_bounds_the_state_and_changes_no_result(
     spark, sample_book, stream_of, name, newest, oldest
 ):
-    stream = stream_of(name, max_delay="3 days")
+    stream = stream_of(name)
     feed = pq.read_table(table_path(sample_book, stream.table)).sort_by("received_at").to_pylist()
-    stream.deliver(*feed[: len(feed) // 2])
-    stream.deliver(*feed[len(feed) // 2 :])
+    rows = arriving_files(spark, str(stream.inbox), stream.table)
+    rows = rows.withWatermark("posted_at", "3 days")
+    for half in (feed[: len(feed) // 2], feed[len(feed) // 2 :]):
+        stream.deposit(*half)
+        writer = STREAMS[name].pipeline(rows, str(stream.home / OUTPUT_FOLDER))
+        catch_up(spark, writer, str(stream.home / CHECKPOINT_FOLDER))
     assert_same_table(stream.read(), run_sql(sample_book, specification(f"stream_{name}")))
     state = spark.read.format("statestore").load(str(stream.home / CHECKPOINT_FOLDER))
     [(latest, earliest)] = tuples(state.agg(F.max(newest), F.min(oldest)))
@@ -138,3 +144,33 @@ def test_the_command_line_picks_up_only_new_files(spark, messy_book, stream_of):
         stream.deposit({"trans_id": trans_id, "account_id": HOT_ACCOUNT}, {"account_id": 99})
         assert run_command(spark, *command, "--data-dir", messy_book) == 0
     assert_same_rows(stream.read().select("trans_id"), [(1,), (2,)])
+
+
+def test_new_messages_leave_the_stored_old_sessions_unread(stream_of):
+    stream = stream_of("account_sessions")
+    stream.deliver(*(message(number, number, account_id=number) for number in range(200)))
+    originals = {file: file.read_bytes() for file in part_files(stream.home / OUTPUT_FOLDER)}
+    for file, content in originals.items():
+        # Only the footer stays readable, so a batch that looked at the rows would fail.
+        footer = pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+    stream.deliver(*(message(1000 + number, 10_000, account_id=number) for number in range(10)))
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert stream.read().count() == 210
+
+
+def test_a_message_that_is_a_year_late_is_still_counted(stream_of):
+    stream = stream_of("hourly_totals")
+    stream.deliver(message(1, 600_000))
+    stream.deliver(message(2, 0, received_at=at(600_000)))
+    assert_same_rows(stream.read().select("bookings", "late_bookings"), [(1, 0), (0, 1)])
+
+
+def test_a_backfill_writes_under_the_given_root_but_not_over_an_earlier_one(
+    spark, messy_book, tmp_path
+):
+    assert run_command(spark, "run", "stream_clean_transactions", messy_book, tmp_path) == 0
+    assert part_files(tmp_path / "streams" / "cleaned-transactions")
+    with pytest.raises(FileExistsError):
+        run_command(spark, "run", "stream_clean_transactions", messy_book, tmp_path)
