@@ -1,9 +1,14 @@
 """Small steps that the graph algorithms share."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.operators.skew import SALT, HotKeys
 
 
 def simplified(edges: DataFrame) -> DataFrame:
@@ -47,3 +52,23 @@ def named_by_smallest(members: DataFrame, name: str) -> DataFrame:
     """Each ``node`` with, as ``name``, the smallest node that has the same ``root``."""
     smallest = members.groupBy("root").agg(F.min("node").alias(name))
     return lookup(members, smallest, ["root"]).drop("root")
+
+
+@contextmanager
+def repeated_join(
+    edges: DataFrame, like: DataFrame, how: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join of ``edges`` by ``src`` to tables ``like`` the given one, which shuffles them once.
+
+    If those tables are too large to broadcast, the edges are salted, partitioned and cached. A
+    cached partition that is lost with its executor is rebuilt from the stored edges.
+    """
+    if fits_broadcast(like):
+        yield lambda nodes: edges.join(nodes, "src", how)
+        return
+    hot, keys = HotKeys.of(edges, ["src"]), ["src", SALT]
+    laid_out = hot.spread(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda nodes: laid_out.join(hot.replicate(nodes), keys, how)
+    finally:
+        laid_out.unpersist()

@@ -1,14 +1,10 @@
 """Weighted PageRank."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.graph.edges import repeated_join
 from tallyhouse.operators.joins import salted_lookup
-from tallyhouse.operators.sizes import fits_broadcast
-from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import Scratch, materialize
 
 
@@ -19,7 +15,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     its edges in proportion to their weights, or evenly to all nodes if it has none.
 
     Only what arrives over edges is stored. The rest is the same for all nodes, and since scores
-    add up to 1, that one number follows from a sum that is observed during the write.
+    add up to 1, that one number follows from the sum of what has arrived.
     """
     with Scratch(nodes.sparkSession, "pagerank") as scratch:
         nodes, node_count = scratch.store_counted(nodes)
@@ -37,27 +33,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             return received, F.coalesce("received", F.lit(0.0)) + common
 
         received, score = pass_on(links, F.lit(even_share))
-        with _repeated_join(links, like=received) as join_links:
+        with repeated_join(links, like=received, how="left") as join_links:
             for _ in range(iterations - 1):
                 received, score = pass_on(join_links(received), score)
 
         scored = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
         return materialize(scored.select("node", score.alias("score")))
-
-
-@contextmanager
-def _repeated_join(links: DataFrame, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A left join of ``links`` to tables ``like`` the given one, which shuffles them once at most.
-
-    If those tables are too large to broadcast, the links are salted, partitioned and cached. A
-    cached partition that is lost with its executor is rebuilt from the stored links.
-    """
-    if fits_broadcast(like):
-        yield lambda scores: links.join(scores, "src", "left")
-        return
-    hot, keys = HotKeys.of(links, ["src"]), ["src", SALT]
-    laid_out = hot.spread(links).repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        yield lambda scores: laid_out.join(hot.replicate(scores), keys, "left")
-    finally:
-        laid_out.unpersist()

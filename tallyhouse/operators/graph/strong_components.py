@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import stack
-from tallyhouse.operators.graph.edges import edge_ends, with_end_values
+from tallyhouse.operators.graph.components import connected_components
+from tallyhouse.operators.graph.edges import edge_ends, follow_mergers, with_end_values
 from tallyhouse.operators.graph.reduction import MAX_BYPASS_EDGES, reduce_graph
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import Scratch, materialize
 
+# Short cycles are sought under so many random rankings of the nodes, so many steps either way.
+_RANKINGS, _SHORT_STEPS = 8, 2
+# They are contracted if they take in this share of a core, which so shrinks by a constant factor.
+_WORTH_CONTRACTING = 0.25
+
 
 def strong_components(edges: DataFrame, max_bypass: int = MAX_BYPASS_EDGES) -> DataFrame:
     """Each ``node`` on a cycle with others, its ``component``'s smallest node, and its ``size``."""
@@ -30,7 +36,11 @@ def _followers(edges: DataFrame, scratch: Scratch, max_bypass: int) -> DataFrame
     if core.isEmpty():
         followers = core.toDF("node", "leader")
     else:
-        followers = _core_followers(core, scratch, max_bypass)
+        cycles, share = scratch.store_measured(_short_cycles(core), F.avg(F.sign(F.size("mates"))))
+        if share >= _WORTH_CONTRACTING:
+            followers = _contracted_followers(core, cycles, scratch, max_bypass)
+        else:
+            followers = _core_followers(core, scratch, max_bypass)
     for layer in reversed(layers):
         followers = scratch.store(followers.unionByName(_bypassed_followers(layer, followers)))
     return followers
@@ -49,6 +59,37 @@ def _bypassed_followers(layer: DataFrame, followers: DataFrame) -> DataFrame:
     )
 
 
+def _short_cycles(core: DataFrame) -> DataFrame:
+    """Each ``node`` with some ``mates``: other nodes that it reaches and is reached from.
+
+    A mate ranks first both among a node's near ancestors and among its near descendants. Within a
+    dense group these are much the same nodes, wherever in a long chain the group lies.
+    """
+    ends, flow = edge_ends(core), ["node", "outgoing"]
+    firsts = [f"first_{ranking}" for ranking in range(_RANKINGS)]
+    best = [F.min_by(first, F.xxhash64(F.lit(first), first)).alias(first) for first in firsts]
+    near = ends.select(*flow, *(F.col("node").alias(first) for first in firsts)).distinct()
+    for _ in range(_SHORT_STEPS):
+        offers = lookup(ends, near, flow, "inner").select("other", "outgoing", *firsts)
+        near = near.union(offers).groupBy(*flow).agg(*best)
+    both_ways = F.count("*") == 2
+    agreed = (F.when(both_ways & (F.min(first) == F.max(first)), F.min(first)) for first in firsts)
+    mates = F.array_remove(F.array_distinct(F.array_compact("mates")), F.col("node"))
+    return near.groupBy("node").agg(F.array(*agreed).alias("mates")).withColumn("mates", mates)
+
+
+def _contracted_followers(
+    core: DataFrame, cycles: DataFrame, scratch: Scratch, max_bypass: int
+) -> DataFrame:
+    """Shrink each set of mates to one node. A chain of dense groups becomes a plain chain."""
+    groups = connected_components(cycles.select("node", F.explode("mates")).toDF("src", "dst"))
+    ends = (F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst"))
+    contracted = with_end_values(core, groups, "component").select(*ends)
+    outer = _followers(contracted, scratch, max_bypass)
+    inner = groups.where(F.col("node") != F.col("component")).toDF("node", "root")
+    return scratch.store(outer.union(follow_mergers(inner, outer.toDF("node", "root"))))
+
+
 def _core_followers(core: DataFrame, scratch: Scratch, max_bypass: int) -> DataFrame:
     """Where a node's least ancestor is also its least descendant, that node is its leader.
 

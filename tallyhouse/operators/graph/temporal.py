@@ -1,12 +1,14 @@
 """Earliest arrival along edges that can each be taken on one day only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import stack
-from tallyhouse.operators.graph.edges import edge_ends
+from tallyhouse.operators.graph.edges import edge_ends, repeated_join
 from tallyhouse.operators.graph.reachability import reachable
-from tallyhouse.operators.joins import filled, lookup
+from tallyhouse.operators.joins import filled
 from tallyhouse.workspace import Scratch, materialize
 
 
@@ -23,21 +25,23 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame, direct_hops: int = 1
     with Scratch(edges.sparkSession, "arrivals") as scratch:
         edges = scratch.store(edges.select("src", "dst", "day").distinct())
         reached, improved = scratch.store_counted(sources.withColumn("improved", F.lit(True)))
-        for _ in range(direct_hops):
-            if not improved:
-                break
-            reached, improved = scratch.store_measured(_hop(edges, reached), F.count_if("improved"))
+        with repeated_join(edges, like=edges.select("src"), how="inner") as leaving:
+            for _ in range(direct_hops):
+                if not improved:
+                    break
+                further = _hop(leaving, reached)
+                reached, improved = scratch.store_measured(further, F.count_if("improved"))
         reached = reached.select("node", "day")
         return materialize(_through_time(edges, reached) if improved else reached)
 
 
-def _hop(edges: DataFrame, reached: DataFrame) -> DataFrame:
+def _hop(leaving: Callable[[DataFrame], DataFrame], reached: DataFrame) -> DataFrame:
     """Take every edge that the latest improvements have opened."""
     frontier = reached.where("improved").select(
         F.col("node").alias("src"), F.col("day").alias("since")
     )
     offers = (
-        lookup(edges, frontier, ["src"], "inner")
+        leaving(frontier)
         .where(F.col("day") >= F.col("since"))
         .select(F.col("dst").alias("node"), F.col("day").alias("offer"))
     )

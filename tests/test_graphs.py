@@ -84,6 +84,17 @@ def test_a_long_ring_takes_few_passes(spark, passes):
     assert len(passes) < 60
 
 
+def test_a_long_chain_of_dense_groups_takes_few_passes(spark, passes):
+    # Every node pays the next 9 of its group of 19, so none can be bypassed and no edge is mutual.
+    groups, size = range(0, 12_800, 100), 19
+    edges = [(first + 5, first + 107) for first in groups[:-1]]
+    for first, node, step in itertools.product(groups, range(size), range(1, 10)):
+        edges.append((first + node, first + (node + step) % size))
+    found = strong_components(spark.createDataFrame(edges, EDGES))
+    assert_same_rows(found, [(first + n, first, size) for first in groups for n in range(size)])
+    assert len(passes) < 45
+
+
 @pytest.mark.parametrize("max_bypass", [0, 64], ids=["core only", "reduction only"])
 def test_reachable_nodes_by_either_method(spark, max_bypass):
     edges = [*random_edges(3, 40, 65), (-9, 0), (-9, 1)]
