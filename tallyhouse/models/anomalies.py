@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import valid_date
 from tallyhouse.functions.money import finite
-from tallyhouse.operators.joins import filled, lookup, salted_lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup, split_lookup
 from tallyhouse.operators.sizes import with_true_size
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.ledger import ACCOUNT, by_known_account, correct_types, is_debit
 from tallyhouse.sources.parquet import read_tables
+from tallyhouse.workspace import materialize
 
 _ASPECTS = ["amount", "timing", "branch", "counterparty"]
 _FLOW = [*ACCOUNT, "outgoing"]
+_KIND = [*_FLOW, "weekday", "branch", "counterparty"]
+_MOMENTS = ["sizes", "sum", "squares"]
 
 # Amounts are assumed to vary by a factor of e, with the weight of this many bookings.
 _PRIOR_BOOKINGS = 2
@@ -28,6 +32,9 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     ``amount_score`` grows with how far the amount lies above the account's other debits, or other
     credits. The scores for timing (the weekday), branch and counterparty grow with how much rarer
     the value is than the account's values usually are.
+
+    Transactions are read twice and shuffled once at most: they are counted by kind, the habits are
+    worked out from these counts, and each transaction then looks up its kind.
     """
     counterparty = F.when(F.col("account").isNotNull(), F.xxhash64("bank", "account"))
     bookings = correct_types(transactions).withColumns(
@@ -38,15 +45,18 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
             "counterparty": counterparty,
         }
     )
-    habits = with_true_size(by_known_account(_flow_habits(bookings), accounts))
-    scored = (
-        salted_lookup(bookings, habits, _FLOW, "inner")
-        .withColumn("amount_score", _amount_surprise())
-        .withColumn("timing_score", F.try_element_at("weekday_surprises", F.col("weekday")))
+    size = F.col("size")
+    kinds = materialize(
+        bookings.groupBy(*_KIND).agg(
+            F.count("*").alias("count"),
+            F.count(size).alias("sizes"),
+            F.sum(size).alias("sum"),
+            F.sum(size * size).alias("squares"),
+        )
     )
-    for aspect in ("branch", "counterparty"):
-        rare = with_true_size(_rare_values(bookings, aspect))
-        scored = salted_lookup(scored, rare, [*ACCOUNT, aspect], probe=bookings)
+    profiles, hot = with_true_size(_profiles(kinds, accounts)), HotKeys.among(kinds, _KIND)
+    scored = split_lookup(bookings, profiles, hot, "inner", nulls_match=True)
+    scored = scored.withColumn("amount_score", _amount_surprise())
 
     names = [f"{aspect}_score" for aspect in _ASPECTS]
     parts = [F.col(name) for name in names]
@@ -70,26 +80,31 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(*read_tables(spark, data_dir, "transactions", "accounts"))
 
 
-def _flow_habits(bookings: DataFrame) -> DataFrame:
+def _profiles(kinds: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each kind of booking of a known account, with its flow's moments and its three surprises."""
+    habits = by_known_account(_flow_habits(kinds), accounts)
+    timing = F.try_element_at("weekday_surprises", F.col("weekday")).alias("timing_score")
+    profiles = salted_lookup(kinds.select(*_KIND), habits, _FLOW, "inner")
+    profiles = profiles.select(*_KIND, *_MOMENTS, timing)
+    for aspect in ("branch", "counterparty"):
+        rare = _rare_values(kinds, aspect)
+        profiles = salted_lookup(profiles, rare, [*ACCOUNT, aspect], probe=kinds)
+    return profiles
+
+
+def _flow_habits(kinds: DataFrame) -> DataFrame:
     """Per account and direction, the moments of the amounts' sizes and each weekday's surprise."""
-    size, flow = F.col("size"), Window.partitionBy(*_FLOW)
-    count = F.col("count")
+    count, flow = F.col("count"), Window.partitionBy(*_FLOW)
     usual = F.try_divide(F.sum(count * F.log(count)).over(flow), F.sum(count).over(flow))
-    entry = F.when(F.col("weekday").isNotNull(), F.struct("weekday", "surprise"))
+    is_dated = F.col("weekday").isNotNull()
+    entry = F.when(is_dated, F.struct("weekday", "surprise"))
+    moments = [F.sum(moment).alias(moment) for moment in _MOMENTS]
     return (
-        bookings.groupBy(*_FLOW, "weekday")
-        .agg(
-            F.count("weekday").alias("count"),
-            F.count(size).alias("sizes"),
-            F.sum(size).alias("sum"),
-            F.sum(size * size).alias("squares"),
-        )
+        kinds.groupBy(*_FLOW, "weekday")
+        .agg(F.sum(F.when(is_dated, count)).alias("count"), *moments)
         .withColumn("surprise", usual - F.log(count))
         .groupBy(*_FLOW)
-        .agg(
-            *(F.sum(moment).alias(moment) for moment in ("sizes", "sum", "squares")),
-            F.map_from_entries(F.collect_list(entry)).alias("weekday_surprises"),
-        )
+        .agg(*moments, F.map_from_entries(F.collect_list(entry)).alias("weekday_surprises"))
     )
 
 
@@ -103,10 +118,10 @@ def _amount_surprise() -> Column:
     return F.try_divide(excess * excess, 2 * variance)
 
 
-def _rare_values(bookings: DataFrame, aspect: str) -> DataFrame:
+def _rare_values(kinds: DataFrame, aspect: str) -> DataFrame:
     """The values that are rarer than their account's usually are, and by how much."""
     count = F.col("count")
-    counts = filled(bookings, aspect).groupBy(*ACCOUNT, aspect).count()
+    counts = filled(kinds, aspect).groupBy(*ACCOUNT, aspect).agg(F.sum(count).alias("count"))
     usual = (F.sum(count * F.log(count)) / F.sum(count)).alias("usual")
     surprise = F.col("usual") - F.log(count)
     return (

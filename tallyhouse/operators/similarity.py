@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import distinct_keys, top_per_group
+from tallyhouse.operators.aggregates import distinct_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
-_PIECE_LENGTH = 3
-_MAX_PIECES = 16
+# An excerpt is so many consecutive pieces of a text, of so many characters each.
+_EXCERPT_PIECES, _PIECE_LENGTH = 3, 4
 
 
 def overlapping_sets(
@@ -60,70 +60,73 @@ def near_texts(
     ``texts`` has a column ``text`` and ``targets`` a column ``target``. Only values that agree in
     the ``scope`` columns are paired. Returns the scope, both values and their ``distance``.
 
-    If a target is cut into pieces, k edits can damage at most k of them. So of any k + 1 pieces,
-    one occurs unchanged, and nearly in the same place, in every text within distance k (Li and
-    others, "Pass-Join", VLDB 2011). Targets are indexed under their k + 1 rarest pieces, which
-    keeps a common opening such as "INVOICE" from matching every text. The candidates that an
-    equi-join on the pieces finds are then checked over their whole length.
+    The :func:`near_candidates` are checked over their whole length.
     """
-    targets = distinct_keys(targets, [*scope, "target"]).withColumn("length", F.length("target"))
-    probes = _probes(distinct_keys(texts, [*scope, "text"]), targets, scope, max_distance)
-    index = _index(targets, scope, max_distance)
-    return (
-        lookup(probes, index, [*scope, "signature"], "inner")
-        .select(
-            *scope,
-            "text",
-            "target",
-            F.levenshtein("text", "target", max_distance).alias("distance"),
-        )
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-
-
-def _index(targets: DataFrame, scope: Sequence[str], max_distance: int) -> DataFrame:
-    """Each target under the signatures of its ``max_distance + 1`` rarest pieces."""
-    pieces = _with_pieces(targets, max_distance).select(
-        *scope, "target", _signature("target", F.lit(0))
-    )
-    counted = lookup(pieces, pieces.groupBy("signature").count(), ["signature"])
-    rarest = top_per_group(counted, [*scope, "target"], ["count", "signature"], max_distance + 1)
-    return rarest.select(*scope, "target", "signature")
+    texts = distinct_keys(texts, [*scope, "text"])
+    targets = distinct_keys(targets, [*scope, "target"])
+    pairs = near_candidates(texts, targets, scope, max_distance).drop("signature").distinct()
+    for name, values in (("target", targets), ("text", texts)):
+        hashed = values.withColumn(f"{name}_hash", F.xxhash64(name))
+        pairs = lookup(pairs, hashed, [*scope, f"{name}_hash"], "inner")
+    distance = F.levenshtein("text", "target", max_distance).alias("distance")
+    return pairs.select(*scope, "text", "target", distance).where(F.col("distance") >= 0)
 
 
-def _probes(
+def near_candidates(
     texts: DataFrame, targets: DataFrame, scope: Sequence[str], max_distance: int
 ) -> DataFrame:
-    """Each text under every signature that a piece of a near target could have."""
-    each_offset = F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance)))
-    surplus, shift = F.col("surplus"), F.col("shift")
-    lengths = texts.withColumn("surplus", each_offset).withColumn(
-        "length", F.length("text") - surplus
-    )
-    by_length = [*scope, "length"]
-    # Moving a piece by `shift` takes that many edits before it, and the remainder after it.
-    shifted = (
-        lookup(lengths, distinct_keys(targets, by_length), by_length, "left_semi")
-        .withColumn("shift", each_offset)
-        .where(F.abs(shift) + F.abs(surplus - shift) <= max_distance)
-    )
-    return _with_pieces(shifted, max_distance).select(*scope, "text", _signature("text", shift))
-
-
-def _with_pieces(rows: DataFrame, max_distance: int) -> DataFrame:
-    """One row per ``piece`` of a text of ``length`` characters, with its ``start`` and ``end``."""
-    length, piece = F.col("length").cast("bigint"), F.col("piece")
-    wanted = F.least(F.floor(length / _PIECE_LENGTH), F.lit(_MAX_PIECES))
-    pieces = F.greatest(wanted, F.lit(max_distance + 1))
-    return rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).withColumns(
-        {
-            "start": (piece * length / pieces).cast("int"),
-            "end": ((piece + 1) * length / pieces).cast("int"),
-        }
+    """A ``text_hash`` and ``target_hash`` for each ``signature`` that two distinct values share.
+
+    Cut the same excerpt, by position, out of two values within distance k. Each edit costs either
+    excerpt one character at most, so deleting k characters from both can make them equal. The ways
+    of doing so are the signatures. A target takes its excerpt where it differs most from the others
+    of its length, so that neither "INVOICE" nor a long common sentence matches every text.
+    """
+    excerpts = materialize(_telling_excerpts(targets, scope))
+    near_lengths = F.sequence(F.col("length") - max_distance, F.col("length") + max_distance)
+    starts = excerpts.select(*scope, F.explode(near_lengths).alias("length"), "start").distinct()
+    measured = texts.withColumn("length", F.length("text"))
+    probes = lookup(measured, starts, [*scope, "length"], "inner")
+
+    def signed(rows: DataFrame, name: str) -> DataFrame:
+        hashed = rows.withColumn(f"{name}_hash", F.xxhash64(name))
+        signature = F.explode(_signatures(F.col(name), max_distance)).alias("signature")
+        return hashed.select(*scope, f"{name}_hash", signature)
+
+    index = signed(excerpts, "target")
+    return lookup(signed(probes, "text"), index, [*scope, "signature"], "inner")
+
+
+def _telling_excerpts(targets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each ``target`` with its ``length``, and the ``start`` of its run of rarest pieces."""
+    targets = targets.withColumns({"length": F.length("target"), "hash": F.xxhash64("target")})
+    starts = F.explode(F.sequence(F.lit(0), F.col("length"), F.lit(_PIECE_LENGTH)))
+    content = F.substr("target", F.col("start") + 1, F.lit(_PIECE_LENGTH))
+    place = [*scope, "length", "start"]
+    pieces = targets.withColumn("start", starts).select(*place, "hash", content.alias("piece"))
+    counts = pieces.groupBy(*place, "piece").count()
+    totals = counts.groupBy(*place).agg(F.sum("count").alias("total"))
+    along_target = Window.partitionBy(*scope, "hash").orderBy("start")
+    excerpt = along_target.rowsBetween(Window.currentRow, _EXCERPT_PIECES - 1)
+    rarity = F.round(F.sum(F.log(F.col("total") / F.col("count"))).over(excerpt), 6)
+    best = (
+        lookup(pieces, lookup(counts, totals, place), [*place, "piece"])
+        .withColumn("rarity", rarity)
+        .groupBy(*scope, "hash")
+        .agg(F.min(F.struct(-F.col("rarity"), "start")).start.alias("start"))
     )
+    return lookup(targets, best, [*scope, "hash"], "inner")
+
+
+def _signatures(value: Column, deletions: int) -> Column:
+    """The hashes of what ``deletions`` can leave of the padded excerpt at ``start``."""
 
+    def shortened(variant: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(variant))
+        return F.transform(places, lambda place: F.overlay(variant, F.lit(""), place, 1))
 
-def _signature(text: str, shift: Column) -> Column:
-    content = F.substr(F.col(text), F.col("start") + shift + 1, F.col("end") - F.col("start"))
-    return F.xxhash64("length", "piece", content).alias("signature")
+    width = _EXCERPT_PIECES * _PIECE_LENGTH
+    variants = F.array(F.rpad(F.substr(value, F.col("start") + 1, F.lit(width)), width, " "))
+    for _ in range(min(deletions, width)):
+        variants = F.array_distinct(F.flatten(F.transform(variants, shortened)))
+    return F.transform(variants, lambda variant: F.xxhash64("start", variant))

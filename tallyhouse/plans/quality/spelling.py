@@ -39,7 +39,11 @@ def likely_misspellings(
         .groupBy("column_name", F.col("text").alias("target"))
         .agg(F.min(spelling).alias("spelling"))
     )
-    twins = near_texts(vocabulary, targets, ["column_name"], max_distance)
+    most = vocabulary.groupBy("column_name").agg(F.max("found_rows").alias("most_rows"))
+    outnumbered = lookup(vocabulary, most, ["column_name"]).where(
+        dominance * F.col("found_rows") <= F.col("most_rows")
+    )
+    twins = near_texts(outnumbered, targets, ["column_name"], max_distance)
     suggestions = (
         lookup(twins, targets, ["column_name", "target"], "inner")
         .groupBy("column_name", "text")

@@ -1,21 +1,33 @@
 """The properties that let jobs grow: lean plans, balanced tasks and shared working storage."""
 
+import random
+import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tallyhouse.models.anomalies import transaction_anomaly_scores
 from tallyhouse.operators.aggregates import top_per_group
+from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.joins import keep_referenced, lookup
 from tallyhouse.operators.ordered import OrderedGroups, sort_evenly
-from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
+from tallyhouse.operators.similarity import near_candidates
+from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING, SALT, HotKeys
 from tallyhouse.plans.accounts.balances import average_daily_balance
 from tallyhouse.plans.accounts.spending import rolling_account_spend
 from tallyhouse.plans.batch.cleaning import read_cleaned
+from tallyhouse.plans.estimates.sampling import audit_sample
+from tallyhouse.plans.warehouse.transactions import best_row_per_id, merge_feed, rows_of_months
 from tallyhouse.session import overridden_settings
-from tallyhouse.workspace import Scratch, materialize, shared_root
-from tests.support import final_plan
+from tallyhouse.sources.parquet import read_tables
+from tallyhouse.sources.paths import exists
+from tallyhouse.workspace import Scratch, materialize, shared_root, temporary_tables
+from tests.support import final_plan, tuples
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS = 90_000
@@ -60,6 +72,55 @@ def test_equal_rows_are_sorted_by_many_tasks(lopsided):
     assert busiest_task_share(sort_evenly(lopsided.select("key"), ["key"])) < 0.15
 
 
+def test_a_hot_key_is_copied_only_as_often_as_its_size_calls_for(spark):
+    counts = spark.createDataFrame([(1, 300_000), (2, 8_000_000), (3, 9)], "key long, count long")
+    with overridden_settings(spark, {"spark.sql.shuffle.partitions": "500000"}):
+        copies = tuples(HotKeys.among(counts, ["key"]).replicate(counts).select("key"))
+    assert Counter(copies) == {(1,): 8, (2,): 128, (3,): 1}
+
+
+def test_a_sort_has_no_more_partitions_than_file_names_can_order(spark):
+    with overridden_settings(spark, {"spark.sql.shuffle.partitions": "500000"}):
+        plan = sort_evenly(spark.range(9).selectExpr("-id AS x"), ["x"])._jdf.queryExecution()
+        assert re.findall(r"rangepartitioning\(.*, (\d+)\)", plan.simpleString()) == ["100000"]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_joins_of_single_bookings_to_their_accounts_are_salted(spark, messy_book):
+    merged = []
+    table = SimpleNamespace(merge=lambda changes, **_: merged.append(changes))
+    merge_feed(table, *read_tables(spark, messy_book, "transaction_feed", "accounts"))
+    assert all(SALT in final_plan(rows) for rows in (*merged, audit_sample(spark, messy_book)))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_anomaly_scoring_joins_the_transactions_once(spark, messy_book):
+    plan = final_plan(transaction_anomaly_scores(spark, messy_book))
+    assert plan.count("SortMergeJoin") == 1 and plan.count("FileScan") == 2
+
+
+def test_the_filter_for_a_month_reaches_the_scan(spark, sample_book):
+    with overridden_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(rows_of_months(read_cleaned(spark, sample_book), ["2023-12"]))
+    assert "Or(StringStartsWith(date,2023-12),StringEndsWith(date,.12.2023))" in plan
+
+
+def test_only_the_rows_of_repeated_ids_are_ranked(spark, sample_book):
+    plan = final_plan(best_row_per_id(read_cleaned(spark, sample_book)))
+    ranked, passed_on = plan.split("LeftAnti")
+    assert "SortAggregate" in ranked and "Sort" not in passed_on
+
+
+@pytest.mark.parametrize("opening", ["INVOICE ", "Payment for services under the contract " * 3])
+def test_numbered_texts_with_a_common_opening_make_few_candidates(spark, opening):
+    numbers = random.Random(1).sample(range(100_000, 1_000_000), 2000)
+    texts = spark.createDataFrame([f"{opening}{number}" for number in numbers], "string")
+    candidates = near_candidates(texts.toDF("text"), texts.toDF("target"), [], 2)
+    strangers = candidates.where("text_hash != target_hash").groupBy("signature").count()
+    in_all, most = strangers.agg(F.sum("count"), F.max("count")).first()
+    assert in_all < 50 * len(numbers) and most < 500
+
+
 def test_spark_can_split_a_lookup_between_two_aggregates_on_its_key(spark, lopsided):
     tiny_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -111,6 +172,21 @@ def test_scratch_tables_live_in_the_shared_folder_and_only_they_are_removed(spar
     assert result.count() == 5 and all(str(root) in file for file in result.inputFiles())
 
 
+def test_tables_that_jobs_leave_behind_can_be_made_temporary(spark):
+    lasting = materialize(spark.range(2))
+    with temporary_tables(spark):
+        files = materialize(spark.range(3)).inputFiles()
+        assert all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files) and lasting.count() == 2
+
+
+def test_a_model_of_the_caller_still_scores_after_a_graph_job(spark):
+    connected_components(spark.createDataFrame([(1, 2)], "src long, dst long"))
+    rows = spark.range(8).selectExpr("double(id > 3) AS label", "array(double(id)) AS features")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    assert LogisticRegression(maxIter=3).fit(rows).transform(rows).where("prediction = 1").count()
+
+
 def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     folders = [None]
