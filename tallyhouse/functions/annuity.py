@@ -21,7 +21,19 @@ def instalments_due(granted_on: ColumnOrName, duration: ColumnOrName, day: Colum
 def annual_growth_factor(
     amount: ColumnOrName, duration: ColumnOrName, instalment: ColumnOrName
 ) -> Column:
-    """``(1 + r) ** 12`` for the monthly rate r at which the instalments are worth ``amount``.
+    """``(1 + r) ** 12`` for the monthly rate r of :func:`monthly_log_growth`."""
+    return F.exp(12 * monthly_log_growth(amount, duration, instalment))
+
+
+def present_value(instalment: ColumnOrName, log_growth: ColumnOrName, months: Column) -> Column:
+    """What so many monthly instalments, the first due in a month, are worth at a given growth."""
+    return F.exp(F.log(instalment) + _log_annuity(as_column(log_growth), months.cast("double")))
+
+
+def monthly_log_growth(
+    amount: ColumnOrName, duration: ColumnOrName, instalment: ColumnOrName
+) -> Column:
+    """``ln(1 + r)`` for the monthly rate r at which the instalments are worth ``amount``.
 
     Null unless all three are positive and finite. Newton's method solves for ``ln(1 + r)``, in
     which the logarithm of the instalments' worth is convex and nearly straight. It starts as if all
@@ -39,7 +51,7 @@ def annual_growth_factor(
 
     log_growth = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, improve)
     solvable = (finite(amount) > 0) & (months > 0) & (finite(instalment) > 0)
-    return F.when(solvable, F.exp(12 * log_growth))
+    return F.when(solvable, log_growth)
 
 
 def _mean_term(log_growth: Column, months: Column) -> Column:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
-from tallyhouse.functions.annuity import annual_growth_factor, instalments_due
+from tallyhouse.functions import evaluated_once
+from tallyhouse.functions.annuity import (
+    annual_growth_factor,
+    instalments_due,
+    monthly_log_growth,
+    present_value,
+)
 from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
 from tallyhouse.operators.aggregates import distinct_keys, stack
@@ -57,7 +63,8 @@ def roll_rates(
 
     An account is ``behind`` by its arrears at the month's end, in whole multiples of its latest
     monthly dues, and by ``worst`` at most. ``roll_rate`` is the share of those that were
-    ``behind_before`` by so much that made this move.
+    ``behind_before`` by so much that made this move. A borrower starts at 0, and counts in the
+    months in which an instalment falls due or that begin with arrears.
     """
     months_since = month_number(F.lit(day)) - month_number("granted_on")
     dues = (
@@ -80,12 +87,14 @@ def roll_rates(
         stack([dues, repayments])
         .groupBy(*ACCOUNT, "month_start")
         .agg(F.sum("owed").alias("owed"), sum_cents("paid").alias("paid"))
-        .withColumn("behind", behind)
-        .withColumn("behind_before", F.lag("behind").over(timeline))
+        .withColumns({"behind": behind, "shortfall": shortfall})
+        .withColumn("behind_before", F.zeroifnull(F.lag("behind").over(timeline)))
+        .withColumn("began_in_arrears", F.lag("shortfall").over(timeline) > 0)
+        .where(F.col("owed").isNotNull() | F.col("began_in_arrears"))
     )
     at_start = F.sum("accounts").over(Window.partitionBy("month_start", "behind_before"))
     return (
-        filled(moves, "behind_before")
+        filled(moves, "behind")
         .groupBy("month_start", "behind_before", "behind")
         .agg(F.count("*").alias("accounts"))
         .withColumn("roll_rate", F.col("accounts") / at_start)
@@ -137,6 +146,34 @@ def implied_rates(loans: DataFrame) -> DataFrame:
     return terms.withColumn("annual_factor", annual_growth_factor("amount", "duration", "payments"))
 
 
+def repayment_plans(loans: DataFrame) -> DataFrame:
+    """One row per instalment of each distinct loan with a valid date and positive terms.
+
+    ``opening_principal`` is the worth of the instalments left, at the rate that the terms imply.
+    That is a closed form, so no row depends on the one before and no rounding error builds up.
+    """
+    terms = ["amount", "duration", "payments"]
+    loan = ["loan_id", "granted_on", *terms]
+    priced = distinct_keys(validly_dated(loans, "granted_on"), loan).withColumn(
+        "growth", evaluated_once(monthly_log_growth(*terms))
+    )
+    opening = present_value("payments", "growth", F.col("duration") - F.col("instalment_no") + 1)
+    return (
+        filled(priced, "growth")
+        .withColumn("instalment_no", F.explode(F.sequence(F.lit(1), "duration")))
+        .withColumn("due_on", F.add_months("granted_on", "instalment_no"))
+        .withColumn("opening_principal", opening)
+        .withColumn("interest", F.col("opening_principal") * F.expm1("growth"))
+        .withColumn("principal", F.col("payments") - F.col("interest"))
+        .drop("growth")
+    )
+
+
+def loan_amortisation_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out every loan's instalments with their due date, interest, principal and open debt."""
+    return repayment_plans(read_table(spark, data_dir, "loans"))
+
+
 def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the instalments due against the repayments booked, per borrowing account."""
     return arrears(*read_tables(spark, data_dir, "loans", "transactions"))

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans.accounts import activity, balances, spending
+from tallyhouse.plans.accounts import activity, balances, holding_time, spending
 from tallyhouse.plans.clients.guarantee import guaranteed_deposits
 from tallyhouse.plans.clients.households import households
+from tallyhouse.plans.extracts.line_checks import malformed_lines
 from tallyhouse.plans.extracts.realignment import read_by_header
 from tallyhouse.plans.lending import repayment
 from tallyhouse.plans.payments import monitoring, recurring, settlement
@@ -104,7 +105,7 @@ def test_a_borrower_falls_behind_and_catches_up(table, ledger):
     assert_same_rows(repayment.arrears(loans, transactions, on("04-30")), [(1, 3, 3e2, 1e2, 2e2)])
     assert_same_rows(
         repayment.roll_rates(loans, transactions, on("05-31")).drop("accounts", "roll_rate"),
-        [(on("03-01"), 0, 1), (on("04-01"), 1, 2), (on("05-01"), 2, 0)],
+        [(on("02-01"), 0, 0), (on("03-01"), 0, 1), (on("04-01"), 1, 2), (on("05-01"), 2, 0)],
     )
 
 
@@ -190,3 +191,62 @@ def test_only_a_header_with_all_declared_names_realigns_its_chunk(table):
     ]
     cards = read_by_header(table("extract_lines", *lines), "cards")
     assert_same_rows(cards, [(1, 2, "a;b", None, True), (3, 4, "c", None, False)])
+
+
+@pytest.mark.parametrize(
+    ("repaid_on", "moves"),
+    [
+        (["02-15", "03-15"], [(0, 0), (0, 0)]),
+        ([], [(0, 1), (1, 2), (2, 2), (2, 2), (2, 2)]),
+        (["03-15", "05-02"], [(0, 1), (1, 1), (1, 1), (1, 0)]),
+    ],
+    ids=["on time", "never", "late"],
+)
+def test_a_borrower_rolls_from_the_first_instalment_until_all_is_repaid(
+    table, ledger, repaid_on, moves
+):
+    loans = table("loans", {"account_id": 1, "date": "2023-01-15", "duration": 2, "payments": 9.0})
+    repayments = ledger(*((day, {"k_symbol": "LOAN", "amount": 9.0}) for day in repaid_on))
+    expected = [(on(f"0{month}-01"), *move, 1, 1.0) for month, move in enumerate(moves, start=2)]
+    assert_same_rows(repayment.roll_rates(loans, repayments, on("06-30")), expected)
+
+
+def test_a_number_is_quarantined_exactly_if_it_reads_as_null(table):
+    # Damaged lines that are made up for the test.
+    texts = ["header", "1;1;d;nan;1;1;A", "2;1;d;-inf;1;1;A", "3;1;d;12d;１２;1;A"]
+    rows = [{"line_id": n, "line_no": n, "line_text": text} for n, text in enumerate(texts)]
+    lines = table("extract_lines", *({"file_name": "loan.csv", "chunk_id": 1} | r for r in rows))
+    faults = malformed_lines(lines).select("line_id", "bad_column")
+    assert_same_rows(faults, [(1, "amount"), (2, "amount")])
+    loans = read_by_header(lines, "loans").select("loan_id", "amount", "duration")
+    assert_same_rows(loans, [(1, None, 1), (2, None, 1), (3, 12.0, 12)])
+
+
+def test_debits_use_up_the_oldest_money_and_what_is_uncovered_stays_so(ledger, accounts):
+    transactions = ledger(
+        ("01-01", {"type": "PRIJEM", "amount": 10.0}),
+        ("01-09", {"type": "PRJIEM", "amount": 30.0}),
+        ("01-11", {"amount": 20.0}),
+        ("02-08", {"amount": 25.0}),
+        ("03-01", {"amount": 1.0}),
+        ("04-01", {"amount": 3.0}),
+        ("04-01", {"type": "PRIJEM", "amount": 50.0}),
+    )
+    assert_same_rows(
+        holding_time.holding_times(transactions, accounts),
+        [
+            (1, on("01-01"), 20.0, 0.0, 10.0, 6.0),
+            (1, on("02-01"), 20.0, 5.0, 0.0, 30.0),
+            (1, on("03-01"), 0.0, 1.0, 0.0, None),
+            (1, on("04-01"), 3.0, 0.0, 3.0, 0.0),
+        ],
+    )
+
+
+def test_a_repayment_plan_at_ten_percent_a_month(table):
+    loan = {"date": "2022-12-31", "amount": 210.0, "duration": 2, "payments": 121.0}
+    loans = table("loans", loan, loan, loan | {"duration": 0}, loan | {"date": "?"})
+    assert_same_rows(
+        repayment.repayment_plans(loans).drop("loan_id", "granted_on", *loan),
+        [(1, on("01-31"), 210.0, 21.0, 100.0), (2, on("02-28"), 110.0, 11.0, 110.0)],
+    )
