@@ -21,6 +21,7 @@ BANK_INITIATED_PURPOSES = ("FEE", "INTEREST")
 LOAN_REPAYMENT = "LOAN"
 
 # Loan statuses: A repaid, B ended unpaid, C running, D running in arrears.
+LOAN_REPAID = "A"
 GOOD_LOAN_STATUSES = ("A", "C")
 BAD_LOAN_STATUSES = ("B", "D")
 

@@ -9,10 +9,21 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.batch.cleaning import read_cleaned
 from tallyhouse.plans.batch.job import read_outputs
 from tallyhouse.plans.batch.loan_averages import avg_loan_by_district
-from tallyhouse.plans.warehouse import accounts, transactions
+from tallyhouse.plans.extracts.loading import FILL_REPORT_FOLDER
+from tallyhouse.plans.warehouse import accounts, retention, transactions
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources.parquet import read_table, read_tables
-from tests.support import assert_same_rows, at, part_files, tuples, write_book
+from tallyhouse.specifications import specification
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    at,
+    part_files,
+    run_command,
+    run_sql,
+    tuples,
+    write_book,
+)
 
 
 @pytest.mark.parametrize(
@@ -101,3 +112,24 @@ def test_a_district_that_loses_its_loans_leaves_the_refreshed_report(spark, tmp_
         figures, [(None, 0, None, 1, 30.0), (7, 1, 10.0, 0, None), (8, 1, 30.0, 1, 10.0)]
     )
     assert tuples(read_outputs(spark, root)["loan_averages"]) == [(None, 30.0), (8, 10.0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        ("refresh_avg_loan_by_district", accounts.REFRESH_FOLDER),
+        ("load_extract_catalog", FILL_REPORT_FOLDER),
+    ],
+)
+def test_the_command_line_stores_reports_beside_tables(spark, messy_book, tmp_path, name, folder):
+    assert run_command(spark, "run", name, messy_book, tmp_path) == 0
+    stored = spark.read.parquet(str(tmp_path / folder))
+    assert_same_table(stored, run_sql(messy_book, specification(name)))
+
+
+def test_purging_again_finds_nothing_more(spark, sample_book, tmp_path):
+    first = retention.purge_closed_accounts(spark, sample_book, str(tmp_path)).collect()
+    updates = read_table(spark, sample_book, "account_updates")
+    second = retention.purge(spark, str(tmp_path / retention.PURGED_FOLDER), updates)
+    assert any(row.rows_removed for row in first)
+    assert_same_rows(second, [(name, left, 0, left, 0) for name, _, _, left, _ in first])
