@@ -48,8 +48,11 @@ PERSONAL = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
 }
-FRAGMENTS = """token|Api_Key|PASSWD|ſecret|=|:| = |"|AKIA|ABCD1234|0123456789ab|abc|🧾|é| | |.|-|+|@|_|(|
-a@b.c|1.2|255|256|0007|+1 (555) 010|4111 1111 1111 1111|10.0.0.1""".split("|")
+FRAGMENTS = [
+    *'=:"🧾é  .-+@_(\n',
+    *"token Api_Key PASSWD ſecret AKIA ABCD1234 0123456789ab abc a@b.c 1.2 255 256 0007".split(),
+    *(" = ", "+1 (555) 010", "4111 1111 1111 1111", "10.0.0.1"),
+]
 
 
 def plain_spans(text, rules):
