@@ -11,12 +11,11 @@ Mann, 2010): shards of the examples are trained by separate tasks, and their wei
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
@@ -49,7 +48,9 @@ _MESSAGE_PASSES, _DAMPING = 8, 0.3
 _MIN_LOG_POTENTIAL = -20.0
 
 _SHARDS, _MIXES, _EPOCHS, _BATCH_TEXTS = 4, 2, 2, 32
-_LEARNING_RATE, _DECAY = 0.5, 0.01
+_LEARNING_RATE, _DECAY = 1.0, 0.01
+# In training, true labels must win by this much, or many bare mentions would outvote a clear one.
+_MARGIN = 1.0
 _MIXING_ROWS = 64
 # Shards are dealt to tasks by hash. With more tasks than shards, two seldom share one.
 _TASKS_PER_SHARD = 4
@@ -92,8 +93,6 @@ class TokenGraph:
 
         codes, lengths = texts.lowered(), tokens.ends - tokens.starts
         words, first_kinds = tokens.hashes(codes), texts.kinds[tokens.starts]
-        self.features = self._features(words, self._shapes(texts, is_letter[tokens.starts]))
-
         names = np.flatnonzero((first_kinds == Kind.UPPER) & (lengths > 2))
         numbers = np.flatnonzero((first_kinds == Kind.DIGIT) & (lengths > 3))
         stems = np.zeros(len(names), np.uint64)
@@ -101,11 +100,12 @@ class TokenGraph:
             letters = codes.take(tokens.starts[names] + place, mode="clip")
             stems = (stems + letters * (lengths[names] > place)) * GOLDEN
         self.skips = self._skip_edges(np.append(names, numbers), np.append(stems, words[numbers]))
+        self.features = self._features(words, self._shapes(texts, is_letter[tokens.starts]))
 
-    def propagate(self, weights: Weights) -> Beliefs:
+    def propagate(self, weights: Weights, handicaps: np.ndarray | float = 0.0) -> Beliefs:
         """Pass sum-product messages along all edges at once, a fixed number of times."""
         scores = sum(weights.features.take(feature, axis=0) for feature in self.features)
-        scores = np.ascontiguousarray(scores.T)
+        scores = np.subtract(scores.T, handicaps, order="C")
         chain, skip = np.exp(weights.chain), np.exp(weights.skip)
         receivers = self.skips.ravel()
         mentions, slots = np.unique(receivers, return_inverse=True)
@@ -145,7 +145,10 @@ class TokenGraph:
         size = len(words) + _REACH * len(self.tokens.bounds)
         padded = np.zeros((2, size + 2 * _REACH), np.uint64)
         padded[0, places + _REACH], padded[1, places + _REACH] = words, mix(shapes)
-        features = []
+        # Knowing its edges to earlier mentions, a token need not count the same prior odds again.
+        looks_back = np.bincount(self.skips[1], minlength=len(words)).view(np.uint64)
+        standing = mix(padded[1, places + _REACH - 1] + (shapes << 2) + looks_back)
+        features = [(standing >> (64 - _FEATURE_BITS)).view(np.int64)]
         for number, template in enumerate(_TEMPLATES):
             hashes = np.full(size, number, np.uint64)
             for values, distances in zip(padded, template, strict=True):
@@ -189,9 +192,7 @@ class SkipChainTagger:
             examples, filled_shards = scratch.store_measured(examples, F.count_distinct("shard"))
             dealt = examples.repartition(_TASKS_PER_SHARD * shards, "shard").groupBy("shard")
             for _ in range(_MIXES if filled_shards else 0):
-                train = partial(cls._train_shard, cls(kinds, matrix))
-                trained = dealt.applyInArrow(train, MATRIX_SCHEMA)
-                matrix = np.float32(matrix_sum(trained).reshape(matrix.shape) / filled_shards)
+                matrix = np.float32(cls(kinds, matrix)._sum_of_trained(dealt) / filled_shards)
         return cls(kinds, matrix)
 
     def spans(self, text: ColumnOrName, min_probability: float = 0.9) -> Column:
@@ -217,8 +218,14 @@ class SkipChainTagger:
         )
         return as_lists(spans, np.searchsorted(owners[first], np.arange(len(texts) + 1)))
 
-    def _train_shard(self, shard: pa.Table) -> pa.Table:
-        """The weights after some epochs of AdaGrad, as the rows of a wide matrix."""
+    def _sum_of_trained(self, shards: GroupedData) -> np.ndarray:
+        def train(shard: pa.Table) -> pa.Table:
+            return pa.table(matrix_rows(self._train_shard(shard).reshape(_MIXING_ROWS, -1)))
+
+        return matrix_sum(shards.applyInArrow(train, MATRIX_SCHEMA)).reshape(self.matrix.shape)
+
+    def _train_shard(self, shard: pa.Table) -> np.ndarray:
+        """The weights after some epochs of AdaGrad."""
         matrix, squares = self.matrix.copy(), np.ones_like(self.matrix)
         batches = list(self._labelled_graphs(shard.sort_by("text").to_pylist()))
         for graph, labels in batches * _EPOCHS:
@@ -226,7 +233,7 @@ class SkipChainTagger:
             gradient -= _DECAY * matrix[rows]
             squares[rows] += gradient**2
             matrix[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
-        return pa.table(matrix_rows(matrix.reshape(_MIXING_ROWS, -1)))
+        return matrix
 
     def _labelled_graphs(self, examples: list[dict]) -> Iterator[tuple[TokenGraph, np.ndarray]]:
         label_of = {kind: label for label, kind in enumerate(self.kinds, start=1)}
@@ -244,8 +251,8 @@ class SkipChainTagger:
 
 def _gradient(graph: TokenGraph, labels: np.ndarray, weights: Weights) -> tuple[np.ndarray, ...]:
     """The rows of the weight matrix that a batch touches, with observed less expected counts."""
-    beliefs = graph.propagate(weights)
-    truth = np.eye(len(weights.chain))[:, labels]
+    truth = np.eye(len(weights.chain), dtype=np.float32)[:, labels]
+    beliefs = graph.propagate(weights, handicaps=_MARGIN * truth)
     rows, slots = np.unique(np.concatenate(graph.features), return_inverse=True)
     errors = np.tile(truth - beliefs.marginals, len(graph.features))
     features = np.column_stack([np.bincount(slots, error, len(rows)) for error in errors])

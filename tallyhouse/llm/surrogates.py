@@ -31,6 +31,7 @@ _CONTEXTS = {
     "figure": "{}|{}|in {}|on {}|version {}|page {}|about {}|since {}|or {}|and {}",
 }
 _ENDINGS = "||.|,"
+_REPEATS = (0, 0, 0, 1, 1, 2, 3, 5, 9)
 _CHANT_SHARE = 0.1
 
 # Layouts of values, where 9 is a digit, A a capital, H some hexadecimal digits, w a word and W a
@@ -94,7 +95,7 @@ def _phrases(chance: random.Random) -> Iterator[tuple[str, str, str, str | None]
         value = _filled(_one_of(_LAYOUTS[sort], chance), chance)
         before, after = _one_of(_CONTEXTS[sort], chance).split("{}")
         yield before, value, after or _one_of(_ENDINGS, chance), kind
-        for _ in range(chance.randint(0, 3) if sort in ("person", "place") else 0):
+        for _ in range(chance.choice(_REPEATS) if sort in ("person", "place") else 0):
             opening = chance.choice(["", _filled("w. ", chance)])
             yield opening, chance.choice(value.split()), _one_of(_ENDINGS, chance), kind
     # A word that is merely repeated must not talk itself into being a name.
