@@ -57,7 +57,11 @@ RULES = (
     Rule("dominant_word", bad="top_word_count > 3 + 0.25 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < least(0.5 * n_words, 3 * sqrt(n_words))"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("letters", bad="n_letters <= 0.75 * word_chars", good="n_letters > 0.9 * word_chars"),
+    Rule(
+        "letters",
+        bad="n_letters <= 0.75 * word_chars",
+        good="n_letters - n_capitals > 0.85 * word_chars AND n_repeat_words < 0.5 * n_words",
+    ),
     Rule(
         "plain_words", bad="n_plain_words <= 0.6 * n_words", good="n_plain_words > 0.85 * n_words"
     ),

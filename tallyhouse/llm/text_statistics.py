@@ -71,6 +71,7 @@ def _word_shape_counts(texts: Texts, words: Tokens) -> dict[str, np.ndarray]:
     small_letters = np.cumsum(texts.kinds == Kind.LOWER, dtype=np.int32)
     inside = small_letters[np.maximum(words.ends - 2, words.starts)] - small_letters[words.starts]
     plain = texts.is_letter()[words.starts] & (inside >= lengths - 2)
+    plain &= (lengths == 1) | (texts.kinds[words.ends - 1] != Kind.UPPER)
     return {
         "n_words": words.counts(),
         "n_plain_words": _per_text(plain, words),

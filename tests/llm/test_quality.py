@@ -58,7 +58,8 @@ def test_odd_rows_are_counted_and_one_failed_rule_does_not_reject_a_text(corpus)
     assert_same_rows(judged.select(*COUNTS), [plain_counts(*row) for row in rows])
     found = {row.doc_id: row for row in judged.collect()}
     assert BAD in found[-1].votes and found[-1].probability > 0.5 > found[9000].probability
-    assert all((found[n].probability > 0.5) == bool(n % 4) for n in range(240) if n % 12 != 4)
+    wrong = [n for n in range(240) if (found[n].probability > 0.5) != bool(n % 4)]
+    assert {n % 12: (found[n].votes, found[n].probability) for n in wrong} == {}
 
 
 def test_accuracies_are_recovered_without_labels(spark):
