@@ -8,7 +8,7 @@ instead of what they share. Each machine is trained by a task of its own, on a b
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, starmap
 from typing import Self
 
 import numpy as np
@@ -97,17 +97,14 @@ class LanguageIdentifier:
         languages = _by_family(list(counts), families)
         sizes = {_AMONG_FAMILIES: len(languages)} | dict(enumerate(map(len, languages)))
         entries = _entries(labelled, languages, counts, max_texts_per_class)
-        machines = _train_machines(entries, sizes)
-        among, *within = (
-            Tournament(size, np.array(machines[key], np.float32).reshape(-1, 1 << _FEATURE_BITS))
-            for key, size in sizes.items()
-        )
+        among, *within = _train_tournaments(entries, sizes)
         return cls(languages, among, within)
 
     def predict(self, text: ColumnOrName) -> Column:
         """A struct with the ``lang`` of the whole of ``text``, and a ``score`` from 0 to 1.
 
         It is ``und`` with score 0 if the text is null or has no letter, or if nothing was learned.
+        An exact tie goes to the language that sorts first.
         """
         return map_texts(text, self._identify, "lang string, score double")
 
@@ -187,8 +184,8 @@ def _entries(
     return top_per_group(drawn, ["tournament", "side"], [lot("text")], size)
 
 
-def _train_machines(entries: DataFrame, sizes: dict[int, int]) -> dict[int, list]:
-    """The weights of each tournament's machines, in the order of their pairs of sides."""
+def _train_tournaments(entries: DataFrame, sizes: dict[int, int]) -> list[Tournament]:
+    """A tournament for each of ``sizes``. Two sides that both lack texts always tie."""
     size_of = F.create_map(*(F.lit(number) for entry in sizes.items() for number in entry))
     sides = F.sequence(F.lit(0), size_of[F.col("tournament")] - 1)
     matches = (
@@ -201,10 +198,14 @@ def _train_machines(entries: DataFrame, sizes: dict[int, int]) -> dict[int, list
     trained = matches.repartition(tasks, *match).groupBy(*match).applyInArrow(
         _train_machine, "tournament int, first int, second int, weights binary"
     )
-    machines = defaultdict(list)
-    for row in sorted(trained.collect()):
-        machines[row.tournament].append(np.frombuffer(row.weights, np.float32))
-    return machines
+    machines = defaultdict(lambda: np.zeros(1 << _FEATURE_BITS, np.float32))
+    machines |= {row[:3]: np.frombuffer(row.weights, np.float32) for row in trained.collect()}
+
+    def assembled(tournament: int, size: int) -> Tournament:
+        weights = [machines[tournament, *pair] for pair in combinations(range(size), 2)]
+        return Tournament(size, np.array(weights, np.float32).reshape(-1, 1 << _FEATURE_BITS))
+
+    return list(starmap(assembled, sizes.items()))
 
 
 def _train_machine(match: pa.Table) -> pa.Table:

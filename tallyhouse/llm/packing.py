@@ -110,6 +110,19 @@ def pack(
     return map_row_streams(ordered, pack_partition, PIECE_SCHEMA)
 
 
+def training_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
+    """Per ``sequence_id`` of the pieces: its ``ids``, padded to ``length``, and its ``segments``.
+
+    Each segment has the ``example_id``, ``length`` and ``loss_mask`` of one piece, in order.
+    """
+    segment = F.struct("example_id", "length", "loss_mask").alias("segment")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids", segment))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad(ids, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("ids")
+    sequences = pieces.groupBy("sequence_id").agg(in_order)
+    return sequences.select("sequence_id", padded, F.col("pieces.segment").alias("segments"))
+
+
 def document_examples(docs: DataFrame) -> DataFrame:
     """Every document as an example that bears loss throughout. A null text is empty."""
     parts = F.array(_part(valid_text("text"), F.lit(True)))

@@ -48,14 +48,13 @@ PERSONAL_PATTERNS = (
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainTagger) -> DataFrame:
-    """Per row: ``doc_id``, the ``pattern_spans`` of its whole text, and all its ``spans``.
+    """Per row: ``doc_id``, ``text``, the ``pattern_spans`` in the whole of it, and all its ``spans``.
 
     The latter add every entity of the ``tagger`` that lies within no pattern's span. A null text is
     empty and has no spans. Rows are scanned without a shuffle, so repeated rows are repeated.
     """
     tagged = docs.select("doc_id", "text", tagger.spans("text").alias("entities"))
-    found = tagged.withColumn("text", evaluated_once(valid_text("text"))).select(
-        "doc_id", "entities", pattern_spans(F.col("text"), PERSONAL_PATTERNS).alias("pattern_spans")
-    )
+    valid = tagged.withColumn("text", evaluated_once(valid_text("text")))
+    found = valid.withColumn("pattern_spans", pattern_spans(F.col("text"), PERSONAL_PATTERNS))
     spans = with_further_spans(F.col("pattern_spans"), F.col("entities"))
-    return found.select("doc_id", "pattern_spans", spans.alias("spans"))
+    return found.select("doc_id", "text", "pattern_spans", spans.alias("spans"))

@@ -46,6 +46,9 @@ class Rule:
         return 1 + bool(self.bad) + bool(self.good)
 
 
+# Shares say nothing in favour of a text that mostly repeats itself.
+_VARIED = "n_repeat_words < 0.5 * n_words"
+
 RULES = (
     Rule("few_words", bad="n_words < 10"),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
@@ -60,20 +63,22 @@ RULES = (
     Rule(
         "letters",
         bad="n_letters <= 0.75 * word_chars",
-        good="n_letters - n_capitals > 0.85 * word_chars AND n_repeat_words < 0.5 * n_words",
+        good=f"{_VARIED} AND n_letters - n_capitals > 0.85 * word_chars",
     ),
     Rule(
-        "plain_words", bad="n_plain_words <= 0.6 * n_words", good="n_plain_words > 0.85 * n_words"
+        "plain_words",
+        bad="n_plain_words <= 0.6 * n_words",
+        good=f"{_VARIED} AND n_plain_words > 0.85 * n_words",
     ),
     Rule(
         "short_words",
         bad="n_short_words NOT BETWEEN 0.05 * n_words AND 0.9 * n_words",
-        good="n_short_words > 0.2 * n_words AND n_short_words < 0.7 * n_words",
+        good=f"{_VARIED} AND n_short_words BETWEEN 0.2 * n_words AND 0.7 * n_words",
     ),
     Rule(
         "sentences",
-        good="n_closed_lines > 0.7 * n_lines AND n_words BETWEEN 4 * (n_stops + n_shouts) "
-        "AND 40 * (n_stops + n_shouts)",
+        good=f"{_VARIED} AND n_closed_lines > 0.7 * n_lines "
+        "AND n_words BETWEEN 4 * (n_stops + n_shouts) AND 40 * (n_stops + n_shouts)",
     ),
 )
 

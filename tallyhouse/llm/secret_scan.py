@@ -83,7 +83,7 @@ class RandomnessModel:
 def find_secrets(
     docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_log_ratio: float = 12.0
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``pattern_spans`` of its whole text, and all its ``spans``.
+    """Per row: ``doc_id``, ``text``, the ``pattern_spans`` in the whole of it, and all its ``spans``.
 
     The latter add, as kind ``random``, every varied token of ``min_length`` or more characters that
     has a letter, reaches ``min_log_ratio`` and lies in no other span. A null text is empty and has
@@ -98,11 +98,12 @@ def find_secrets(
     tokens = Pattern("random", f"[A-Za-z0-9+/_-]{{{min_length},}}", looks_random)
     found = docs.select("doc_id", evaluated_once(valid_text("text")).alias("text")).select(
         "doc_id",
+        "text",
         pattern_spans(F.col("text"), SECRET_PATTERNS).alias("pattern_spans"),
         tokens.spans(F.col("text")).alias("random_spans"),
     )
     spans = with_further_spans(F.col("pattern_spans"), F.col("random_spans"))
-    return found.select("doc_id", "pattern_spans", spans.alias("spans"))
+    return found.select("doc_id", "text", "pattern_spans", spans.alias("spans"))
 
 
 def labelled_samples(docs: DataFrame, max_texts: int = 300, n_generated: int = 20_000) -> DataFrame:

@@ -74,6 +74,21 @@ def with_further_spans(spans: Column, further: Column) -> Column:
     return let(_sorted_entries(F.concat(spans, further)), without_enclosed)
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with ``<kind>`` in place of its sorted ``spans``; once for those that overlap."""
+
+    def assembled(reaches: Column) -> Column:
+        def up_to(span: Column, place: Column) -> Column:
+            done = F.zeroifnull(F.get(reaches, place - 1))
+            gap = F.substr(text, done + 1, span.start - done)
+            return F.when(span.start >= done, F.format_string("%s<%s>", gap, span.kind))
+
+        rest = F.substr(text, F.zeroifnull(F.array_max(reaches)) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    return let(_running(spans.end, F.greatest), assembled)
+
+
 def count_kind(spans: Column, kind: str) -> Column:
     """How many of ``spans`` are of this kind."""
     return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")

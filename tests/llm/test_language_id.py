@@ -27,7 +27,7 @@ def predictions(model, docs):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, DIALECTS[lang](prose((lang, n), 20))) for lang in DIALECTS for n in range(80)]
-    rows += [(None, prose("no label")), ("da", None), ("fi", "123"), *[rows[0]] * 200]
+    rows += [(None, prose("no label")), ("da", None), ("fi", "123"), ("et", ""), *[rows[0]] * 200]
     return LanguageIdentifier.fit(spark.createDataFrame(rows, ["lang", "text"]))
 
 

@@ -20,6 +20,7 @@ from tallyhouse.llm.packing import (
     fill_sequences,
     instruction_examples,
     pack,
+    training_sequences,
 )
 from tallyhouse.llm.queries import packed_documents
 from tallyhouse.llm.tokenization import DEFAULT_TOKENIZER, load_encoder
@@ -124,6 +125,15 @@ def test_instructions_keep_all_three_limits_and_are_cut_only_if_they_must_be(spa
     assert pack(reordered, encode, limits, end_id=1).collect() == pieces
 
 
+def test_a_training_sequence_is_its_pieces_and_then_padding(corpus, encode, ids_of):
+    docs = corpus([(1, "Short."), (2, "A somewhat longer text.")]).coalesce(1)
+    pieces = pack(document_examples(docs), encode, Limits(tokens=12), end_id=1)
+    [sequence] = training_sequences(pieces, length=12, pad_id=7).collect()
+    expected = [*ids_of("A somewhat longer text."), 1, *ids_of("Short."), 1, 7, 7, 7]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+    assert [segment[:2] for segment in sequence.segments] == [(2, 6), (1, 3)]
+
+
 def test_examples_rich_in_loss_are_paired_with_those_poor_in_it():
     def example(bearing):
         return Piece(bearing, 50, 0, np.zeros(50, "<u4"), np.arange(50) < bearing)

@@ -19,7 +19,7 @@ from tallyhouse.llm.secret_scan import (
     labelled_samples,
 )
 from tallyhouse.llm.skip_chain import SkipChainTagger, TokenGraph, Weights
-from tallyhouse.llm.spans import pattern_spans, spans_as_text
+from tallyhouse.llm.spans import pattern_spans, redacted, spans_as_text
 from tallyhouse.llm.texts import Texts
 from tests.llm.corpora import odd_rows, prose
 from tests.support import assert_same_rows, final_plan, tuples
@@ -117,6 +117,13 @@ def test_reports_on_the_sample_documents(spark, sample_book, sample_documents, q
     assert len(report) == len(texts) and false_alarms <= len(texts) / 200
 
 
+def test_redaction_replaces_overlapping_spans_once(corpus):
+    rows = [(1, f"🧾 token={'ab' * 12}. and {'0' * 24}!"), (2, "nothing"), (3, None)]
+    text = F.col("text")
+    found = corpus(rows).select("doc_id", redacted(text, pattern_spans(text, SECRET_PATTERNS)))
+    assert_same_rows(found, [(1, "🧾 <assign> and <hex>!"), *rows[1:]])
+
+
 def test_unseen_random_strings_are_told_from_identifiers(corpus, randomness):
     chance, alphabet = random.Random(2), string.ascii_letters + string.digits
     keys = ["".join(chance.choices(alphabet, k=chance.randint(20, 44))) for _ in range(200)]
