@@ -19,7 +19,9 @@ from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.operators.ordered import sort_evenly
 from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.session import overridden_settings
 from tallyhouse.sources import paths
+from tallyhouse.sources.parquet import FILTERABLE_INSTANTS
 from tallyhouse.workspace import Scratch
 
 SMALL_FILE_BYTES = 16 * 1024**2
@@ -181,7 +183,8 @@ class KeyedTable:
         latest = max((int(name.partition("-")[0]) for name in self._folders()), default=0)
         folder = f"{latest + 1:010d}-{label}"
         uri = paths.resolve(self.path, folder)
-        rows.write.parquet(uri)
+        with overridden_settings(rows.sparkSession, FILTERABLE_INSTANTS):
+            rows.write.parquet(uri)
         self._own_versions.add(folder)
         written = {f"{folder}/{name}": size for name, size in paths.data_files(self.spark, uri)}
         manifest = {"schema": rows.schema.jsonValue(), "files": kept | written}

@@ -8,6 +8,9 @@ from tallyhouse.sources.paths import resolve
 # On transactions, gzip level 4 writes a third faster than the default 6, for 1% more bytes.
 GZIP_LEVEL = {"zlib.compress.level": "FOUR"}
 
+# Spark's default encoding of instants has no statistics, so filters on them could skip no file.
+FILTERABLE_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the typed table ``name`` lies in a data folder."""

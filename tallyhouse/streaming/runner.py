@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import TABLES
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.parquet import FILTERABLE_INSTANTS, read_table
 from tallyhouse.sources.paths import exists, list_names, move, resolve
 from tallyhouse.workspace import new_folder
 
@@ -48,7 +48,7 @@ def start(
     ``partitions`` is the number of state partitions, which the first start fixes for good.
     """
     sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-    with overridden_settings(spark, _STATE_SETTINGS | sizing):
+    with overridden_settings(spark, _STATE_SETTINGS | FILTERABLE_INSTANTS | sizing):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -152,6 +152,7 @@ def test_new_messages_leave_the_stored_old_sessions_unread(stream_of):
     originals = {file: file.read_bytes() for file in part_files(stream.home / OUTPUT_FOLDER)}
     for file, content in originals.items():
         # Only the footer stays readable, so a batch that looked at the rows would fail.
+        file.with_name(f".{file.name}.crc").unlink()
         footer = pq.read_metadata(file).serialized_size + 8
         file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
     stream.deliver(*(message(1000 + number, 10_000, account_id=number) for number in range(10)))
