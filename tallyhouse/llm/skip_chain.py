@@ -1,9 +1,9 @@
 """A skip-chain conditional random field for tagging entities (Sutton and McCallum, 2004).
 
 Tokens are joined to their neighbours, as in a linear chain. Skip edges also join the repeated or
-similar names and numbers of a document, however far apart, and all share one potential. The graph
-has loops, so marginals come from loopy belief propagation: a name that one clear context reveals
-lends its label to its bare mentions elsewhere.
+similar names and numbers of a document, however far apart, and all these mentions share the
+potential of the clearest among them. The graph has loops, so marginals come from loopy belief
+propagation. A name that one context reveals thus lends its label to any number of bare mentions.
 
 Training maximises the approximate likelihood by iterative parameter mixing (McDonald, Hall and
 Mann, 2010): shards of the examples are trained by separate tasks, and their weights are averaged.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.llm.arrays import GOLDEN, as_lists, as_structs, mix, run_bounds
+from tallyhouse.llm.arrays import GOLDEN, as_lists, as_structs, bounds_of, mix, run_bounds
 from tallyhouse.llm.matrices import MATRIX_SCHEMA, matrix_rows, matrix_sum
 from tallyhouse.llm.spans import SPANS_TYPE
 from tallyhouse.llm.texts import Kind, Texts, map_texts, valid_text
@@ -48,9 +48,9 @@ _MESSAGE_PASSES, _DAMPING = 8, 0.3
 _MIN_LOG_POTENTIAL = -20.0
 
 _SHARDS, _MIXES, _EPOCHS, _BATCH_TEXTS = 4, 2, 2, 32
-_LEARNING_RATE, _DECAY = 1.0, 0.01
-# In training, true labels must win by this much, or many bare mentions would outvote a clear one.
-_MARGIN = 1.0
+_LEARNING_RATE, _DECAY = 0.6, 0.01
+# In training, true labels must win by this much.
+_MARGIN = 1.5
 _MIXING_ROWS = 64
 # Shards are dealt to tasks by hash. With more tasks than shards, two seldom share one.
 _TASKS_PER_SHARD = 4
@@ -71,11 +71,15 @@ class Weights(NamedTuple):
 
 
 class Beliefs(NamedTuple):
-    """Per label: each token's marginal, and what either end of each edge believes without it."""
+    """Per label: each token's marginal, and what either end of each edge believes without it.
+
+    ``lenders`` has for each mention the token whose potential it shares.
+    """
 
     marginals: np.ndarray
     chain_ends: tuple[np.ndarray, np.ndarray]
     skip_ends: tuple[np.ndarray, np.ndarray]
+    lenders: np.ndarray
 
 
 class TokenGraph:
@@ -99,16 +103,18 @@ class TokenGraph:
         for place in range(_STEM_LETTERS):
             letters = codes.take(tokens.starts[names] + place, mode="clip")
             stems = (stems + letters * (lengths[names] > place)) * GOLDEN
-        self.skips = self._skip_edges(np.append(names, numbers), np.append(stems, words[numbers]))
+        self._link_mentions(np.append(names, numbers), np.append(stems, words[numbers]))
         self.features = self._features(words, self._shapes(texts, is_letter[tokens.starts]))
 
     def propagate(self, weights: Weights, handicaps: np.ndarray | float = 0.0) -> Beliefs:
         """Pass sum-product messages along all edges at once, a fixed number of times."""
         scores = sum(weights.features.take(feature, axis=0) for feature in self.features)
-        scores = np.subtract(scores.T, handicaps, order="C")
+        scores, mentions = np.ascontiguousarray(scores.T), self.mentions
+        lenders = self._clearest_mentions(scores.take(mentions, axis=1))
+        scores[:, mentions] += scores.take(lenders, axis=1)
+        scores -= handicaps
         chain, skip = np.exp(weights.chain), np.exp(weights.skip)
-        receivers = self.skips.ravel()
-        mentions, slots = np.unique(receivers, return_inverse=True)
+        receivers, slots = self.skips.ravel(), self._skip_slots.ravel()
         breaks, own_scores = np.flatnonzero(~self.chained), scores.take(mentions, axis=1)
 
         local = _exponentiated(scores)
@@ -127,7 +133,8 @@ class TokenGraph:
                 leaps = _DAMPING * leaps + (1 - _DAMPING) * fresh
                 heard = [np.bincount(slots, label, len(mentions)) for label in leaps]
                 local[:, mentions] = _exponentiated(own_scores + np.array(heard, np.float32))
-        return Beliefs(_normalised(marginals), (left[:, :-1], right[:, 1:]), tuple(skip_ends))
+        chain_ends = left[:, :-1], right[:, 1:]
+        return Beliefs(_normalised(marginals), chain_ends, tuple(skip_ends), lenders)
 
     def _shapes(self, texts: Texts, is_word: np.ndarray) -> np.ndarray:
         """Case and rough length of words, length of numbers, first of marks; and what precedes."""
@@ -145,10 +152,7 @@ class TokenGraph:
         size = len(words) + _REACH * len(self.tokens.bounds)
         padded = np.zeros((2, size + 2 * _REACH), np.uint64)
         padded[0, places + _REACH], padded[1, places + _REACH] = words, mix(shapes)
-        # Knowing its edges to earlier mentions, a token need not count the same prior odds again.
-        looks_back = np.bincount(self.skips[1], minlength=len(words)).view(np.uint64)
-        standing = mix(padded[1, places + _REACH - 1] + (shapes << 2) + looks_back)
-        features = [(standing >> (64 - _FEATURE_BITS)).view(np.int64)]
+        features = []
         for number, template in enumerate(_TEMPLATES):
             hashes = np.full(size, number, np.uint64)
             for values, distances in zip(padded, template, strict=True):
@@ -158,15 +162,26 @@ class TokenGraph:
             features.append((hashes >> (64 - _FEATURE_BITS)).view(np.int64).take(places))
         return features
 
-    def _skip_edges(self, mentions: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        keys = keys ^ mix(self.owners[mentions])
+    def _link_mentions(self, tokens: np.ndarray, keys: np.ndarray) -> None:
+        """Group the ``tokens`` whose key recurs in their text, and join them by skip edges."""
+        keys = keys ^ mix(self.owners[tokens])
         order = np.argsort(keys, kind="stable")
-        mentions, keys = mentions[order], keys[order]
+        sizes = np.diff(run_bounds(keys[order]))
+        order = order[np.repeat(sizes > 1, sizes)]
+        self.mentions, self._group_sizes, keys = tokens[order], sizes[sizes > 1], keys[order]
         edges = []
         for distance in _SKIP_DISTANCES:
             earlier = np.flatnonzero(keys[:-distance] == keys[distance:])
-            edges.append([mentions[earlier], mentions[earlier + distance]])
-        return np.hstack(edges)
+            edges.append([earlier, earlier + distance])
+        self._skip_slots = np.hstack(edges)
+        self.skips = self.mentions[self._skip_slots]
+
+    def _clearest_mentions(self, scores: np.ndarray) -> np.ndarray:
+        """For each mention, the one in its group whose ``scores`` most favour an entity."""
+        sizes, clarity = self._group_sizes, scores[1:].max(axis=0) - scores[0]
+        firsts = bounds_of(sizes)[:-1]
+        best = np.flatnonzero(clarity == np.repeat(np.maximum.reduceat(clarity, firsts), sizes))
+        return np.repeat(self.mentions[best[np.searchsorted(best, firsts)]], sizes)
 
 
 @dataclass(frozen=True)
@@ -254,7 +269,9 @@ def _gradient(graph: TokenGraph, labels: np.ndarray, weights: Weights) -> tuple[
     truth = np.eye(len(weights.chain), dtype=np.float32)[:, labels]
     beliefs = graph.propagate(weights, handicaps=_MARGIN * truth)
     rows, slots = np.unique(np.concatenate(graph.features), return_inverse=True)
-    errors = np.tile(truth - beliefs.marginals, len(graph.features))
+    errors = truth - beliefs.marginals
+    np.add.at(errors.T, beliefs.lenders, errors.T[graph.mentions])
+    errors = np.tile(errors, len(graph.features))
     features = np.column_stack([np.bincount(slots, error, len(rows)) for error in errors])
 
     linked = np.flatnonzero(graph.chained)

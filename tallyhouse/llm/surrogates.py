@@ -90,7 +90,7 @@ def plant_entities(passage: str, seed: int) -> dict:
 
 def _phrases(chance: random.Random) -> Iterator[tuple[str, str, str, str | None]]:
     """Values with what stands before and after them. Some come again without their context."""
-    for sort in (chance.choice(["person", *KINDS]), "place", "figure"):
+    for sort in (chance.choice(["person", *KINDS]), chance.choice(KINDS), "place", "figure"):
         kind = sort if sort in KINDS else None
         value = _filled(_one_of(_LAYOUTS[sort], chance), chance)
         before, after = _one_of(_CONTEXTS[sort], chance).split("{}")

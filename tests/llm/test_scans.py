@@ -21,7 +21,7 @@ from tallyhouse.llm.secret_scan import (
 from tallyhouse.llm.skip_chain import SkipChainTagger, TokenGraph, Weights
 from tallyhouse.llm.spans import pattern_spans, redacted, spans_as_text
 from tallyhouse.llm.texts import Texts
-from tests.llm.corpora import odd_rows, prose
+from tests.llm.corpora import odd_rows, prose, words
 from tests.support import assert_same_rows, final_plan, tuples
 
 
@@ -146,16 +146,13 @@ def test_the_secret_scan_needs_neither_python_nor_a_shuffle_and_takes_odd_rows(c
     assert spans == {1: [("token: q8Zk3Lw9Xv2Bn7Tr5Yp1", "assign")]}
 
 
-def test_one_clear_mention_reveals_the_distant_and_similar_ones(corpus, tagger):
-    filler = prose("filler")
-    mentions = f"{filler} bo Varekul pa {filler} ki Varekulova ro {filler} su Varekul di"
-    rows = [(1, f"ta Mr. Varekul ne {mentions}"), (2, mentions)]
-    names = [(name, "person") for name in ("Varekul", "Varekul", "Varekulova", "Varekul")]
-    assert quoted(rows, find_personal_data(corpus(rows), tagger)) == {1: names, 2: []}
-
-    linear = SkipChainTagger(tagger.kinds, tagger.matrix.copy())
-    Weights.within(linear.matrix).skip[:] = 0
-    assert quoted(rows, find_personal_data(corpus(rows), linear)) == {1: names[:1], 2: []}
+@pytest.mark.parametrize("repeats", [0, 2, 15])
+def test_one_clear_mention_reveals_the_distant_and_similar_ones(corpus, tagger, repeats):
+    names = ["Varekul", *["Varekulova", "Varekul"] * repeats]
+    mentions = " ".join(f"{name} {' '.join(words(place, 40))}" for place, name in enumerate(names))
+    rows = [(1, f"takalo Mr. {mentions}"), (2, f"takalo {mentions}")]
+    found = quoted(rows, find_personal_data(corpus(rows), tagger))
+    assert found == {1: [(name, "person") for name in names], 2: []}
 
 
 def test_the_tagger_adds_what_the_patterns_miss_and_takes_odd_rows(corpus, tagger):
@@ -185,9 +182,11 @@ def test_beliefs_come_close_to_the_exact_marginals_of_a_graph_with_a_loop(tagger
     matrix = np.random.default_rng(0).normal(0, 0.4, tagger.matrix.shape).astype(np.float32)
     weights = Weights.within(matrix)
     weights.skip[:] = weights.skip + weights.skip.T
+    beliefs = graph.propagate(weights)
     local = np.exp(sum(weights.features[feature] for feature in graph.features))
+    local[graph.mentions] *= local[beliefs.lenders]
     chain, skip = np.exp(weights.chain), np.exp(weights.skip)
     joint = np.einsum("a,b,c,d,ab,bc,cd,ad->abcd", *local, chain, chain, chain, skip)
     exact = [np.einsum(f"abcd->{token}", joint) / joint.sum() for token in "abcd"]
     assert graph.skips.tolist() == [[0], [3]]
-    assert graph.propagate(weights).marginals.T == pytest.approx(np.array(exact), abs=0.01)
+    assert beliefs.marginals.T == pytest.approx(np.array(exact), abs=0.01)
