@@ -64,12 +64,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80)
 def _links(matrix: DataFrame, threshold: Threshold) -> DataFrame:
     """An edge between the leaders of any two similar members."""
     family = F.struct("family", "connected")
-    group = F.struct("union", "incidence", "leaders", "sizes")
-    pairs = (
-        _neighbouring_families(matrix)
-        .join(matrix.select(family.alias("asking"), group.alias("queries")), "asking")
-        .join(matrix.select(family.alias("asked"), group.alias("group")), "asked")
-    )
+    content = F.struct("union", "incidence", "leaders", "sizes")
+    # Groups are paired by id first, so that the work on a large family is shared among many tasks.
+    pairs = _neighbouring_families(matrix)
+    for side in ("asking", "asked"):
+        pairs = pairs.join(matrix.select(family, "group_id").toDF(side, f"{side}_id"), side)
+    for side, name in (("asking_id", "queries"), ("asked_id", "group")):
+        pairs = pairs.join(matrix.select("group_id", content).toDF(side, name), side)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -114,7 +114,7 @@ def follow_leaders(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> D
 
 
 def token_group_matrix(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """One row of ``GROUP_SCHEMA`` per group. A large bucket makes many groups, in many tasks."""
+    """One row of ``GROUP_SCHEMA`` per ``group_id``. A large bucket is cut up by many tasks."""
 
     def build(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, bucket in groupby(map(_Member._make, rows), attrgetter("bucket")):
@@ -123,7 +123,8 @@ def token_group_matrix(members: DataFrame, threshold: Threshold) -> DataFrame:
 
     order = ["bucket", "leader", "doc_id"]
     ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
-    return map_row_streams(ordered.select(*_Member._fields), build, GROUP_SCHEMA)
+    groups = map_row_streams(ordered.select(*_Member._fields), build, GROUP_SCHEMA)
+    return groups.withColumn("group_id", F.monotonically_increasing_id())
 
 
 def _leader_pass(sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:

@@ -59,8 +59,11 @@ def test_components_of_the_sample_documents(spark, sample_book, sample_documents
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (2, 55)])
-def test_families_and_chains_around_the_threshold_with_odd_rows(spark, corpus, width, percent):
+@pytest.mark.parametrize(("width", "percent", "fan_out"), [(4, 85, 4096), (2, 55, 2)])
+def test_families_and_chains_around_the_threshold_with_odd_rows(
+    spark, corpus, monkeypatch, width, percent, fan_out
+):
+    monkeypatch.setattr("tallyhouse.llm.shingle_sets.MAX_FAN_OUT", fan_out)
     chance, texts = random.Random(percent), []
     for family in range(6):
         original = link = words(family, 30 + 25 * family) + words("common footer", 12)
