@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, as_structs, as_vectors
-from tallyhouse.llm.documents import KEY, keyed, with_findings
+from tallyhouse.llm.documents import KEY, keyed, without_documents
 from tallyhouse.llm.templates import Templates
 from tallyhouse.llm.texts import Texts, map_texts
 from tallyhouse.workspace import Scratch, materialize
@@ -63,8 +63,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaking = find_leaks(docs, benchmark, criteria).select(*KEY)
-    return with_findings(docs, leaking, "left_anti").select("doc.*")
+    return without_documents(docs, find_leaks(docs, benchmark, criteria))
 
 
 def _windows(

@@ -33,9 +33,18 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings`` by ``KEY``. The columns of ``docs`` come in the struct ``doc``."""
-    wrapped = docs.select(*_key_columns(), F.struct("*").alias("doc"))
-    return lookup(wrapped, findings, KEY, how, nulls_match=True)
+    """Join ``findings`` by ``KEY``. The columns of ``docs`` come in the struct ``doc``.
+
+    Findings hold lists that grow with the corpus and take far more memory than their files suggest,
+    so they are never broadcast. Hashing them by partition spares sorting the texts.
+    """
+    return lookup(_wrapped(docs), findings.hint("shuffle_hash"), KEY, how, nulls_match=True)
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``KEY`` is not in ``unwanted``."""
+    kept = lookup(_wrapped(docs), unwanted.select(*KEY), KEY, "left_anti", nulls_match=True)
+    return kept.select("doc.*")
 
 
 def lot(*columns: Column | str) -> Column:
@@ -69,5 +78,9 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
         yield scratch
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return docs.select(*_key_columns(), F.struct("*").alias("doc"))
+
+
 def _key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
