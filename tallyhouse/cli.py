@@ -13,6 +13,7 @@ from tallyhouse.plans.batch.job import SUCCESS, run_job
 from tallyhouse.plans.extracts.loading import store_extracts
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import EXTRACTS
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.parquet import read_table, write_parquet
 from tallyhouse.sources.paths import resolve
 from tallyhouse.streaming.scheduled import STREAMS
@@ -55,6 +56,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command.add_argument("home", help="URI of the folder for this stream's output and checkpoint")
     command.add_argument("--data-dir", help="URI of the typed tables, if accounts are needed")
     command.set_defaults(action=_stream)
+
+    command = commands.add_parser("superseded", help=_superseded.__doc__)
+    command.add_argument("table", help="URI of a table that merges or streams keep up to date")
+    command.add_argument("--keep", type=int, default=1, help="how many versions stay readable")
+    command.set_defaults(action=_superseded)
     return parser.parse_args(argv)
 
 
@@ -88,3 +94,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     stream = STREAMS[arguments.stream]
     stream.run(spark, arguments.inbox, arguments.home, accounts)
     return 0
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """List the files of a stored table that its newest versions no longer need."""
+    for uri in KeyedTable(spark, arguments.table, keys=(), order=()).expire(arguments.keep):
+        print(uri)
+    return 0

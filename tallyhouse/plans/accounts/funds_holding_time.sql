@@ -7,7 +7,8 @@ WITH RECURSIVE days AS (
     WHERE type IN ('PRIJEM', 'DEBIT') AND amount > 0 AND day IS NOT NULL
     GROUP BY account_id, day, month_start
 ), walk(account_id, number, credited, spent_before, spent) AS (
-    SELECT account_id, 0, credit - credit, credit - credit, credit - credit FROM days WHERE number = 1
+    SELECT account_id, 0, credit - credit, credit - credit, credit - credit
+    FROM days WHERE number = 1
     UNION ALL
     SELECT w.account_id, d.number, credited + credit, spent,
            least(spent + coalesce(debit, 0), credited + credit)

@@ -19,7 +19,7 @@ from tallyhouse.models import (
     recommendations,
     segments,
 )
-from tallyhouse.sources.parquet import read_tables
+from tallyhouse.sources.parquet import read_tables, table_path
 from tests.support import assert_same_rows, sql_rows, tuples
 
 LOAN_INPUTS = ("loans", "transactions", "accounts", "districts")
@@ -229,6 +229,13 @@ def test_every_cleaned_transaction_gets_a_finite_anomaly_score(spark, messy_book
     assert_same_rows(sound, sql_rows(messy_book, "SELECT account_id, trans_id, type FROM cleaned"))
 
 
+def test_anomaly_scores_rank_confirmed_fraud_above_cleared_cases(spark, large_book):
+    reviews = spark.read.parquet(table_path(large_book, "fraud_reviews")).dropna()
+    scores = anomalies.transaction_anomaly_scores(spark, large_book)
+    judged = scores.join(reviews, "trans_id").select("verdict", "anomaly_score").toPandas()
+    assert area_under_roc(judged.verdict == "FRAUD", judged.anomaly_score) >= 0.7
+
+
 def test_recommendations_recover_a_hidden_product_better_than_popularity(spark, large_book):
     profiles = recommendations.client_profiles(*read_tables(spark, large_book, *CLIENT_INPUTS))
     rng, products = random.Random(3), recommendations.PRODUCTS

@@ -127,6 +127,15 @@ def test_the_command_line_stores_reports_beside_tables(spark, messy_book, tmp_pa
     assert_same_table(stored, run_sql(messy_book, specification(name)))
 
 
+def test_the_files_of_an_earlier_run_are_listed_as_superseded(spark, messy_book, tmp_path, capsys):
+    accounts.upsert_accounts(spark, messy_book, str(tmp_path))
+    current = accounts.upsert_accounts(spark, messy_book, str(tmp_path)).inputFiles()
+    assert run_command(spark, "superseded", tmp_path / accounts.CURRENT_FOLDER) == 0
+    listed = capsys.readouterr().out.splitlines()
+    unlisted = [file.as_uri() for file in part_files(tmp_path) if str(file) not in listed]
+    assert listed and unlisted == sorted(current)
+
+
 def test_purging_again_finds_nothing_more(spark, sample_book, tmp_path):
     first = retention.purge_closed_accounts(spark, sample_book, str(tmp_path)).collect()
     updates = read_table(spark, sample_book, "account_updates")
