@@ -48,7 +48,7 @@ PERSONAL_PATTERNS = (
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainTagger) -> DataFrame:
-    """Per row: ``doc_id``, ``text``, the ``pattern_spans`` in the whole of it, and all its ``spans``.
+    """Per row: ``doc_id``, ``text``, its ``pattern_spans``, and all its ``spans``.
 
     The latter add every entity of the ``tagger`` that lies within no pattern's span. A null text is
     empty and has no spans. Rows are scanned without a shuffle, so repeated rows are repeated.

@@ -83,7 +83,7 @@ class RandomnessModel:
 def find_secrets(
     docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_log_ratio: float = 12.0
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``text``, the ``pattern_spans`` in the whole of it, and all its ``spans``.
+    """Per row: ``doc_id``, ``text``, its ``pattern_spans``, and all its ``spans``.
 
     The latter add, as kind ``random``, every varied token of ``min_length`` or more characters that
     has a letter, reaches ``min_log_ratio`` and lies in no other span. A null text is empty and has

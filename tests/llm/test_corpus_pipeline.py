@@ -8,7 +8,21 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.documents import read_corpus_table
 from tallyhouse.workspace import materialize
 from tests.llm.corpora import odd_rows, prose, write_folder
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
+
+QUERIES = [
+    queries.benchmark_leaks,
+    queries.secret_spans,
+    queries.personal_data_spans,
+    queries.packed_documents,
+    queries.jaccard_components,
+    queries.document_languages,
+    queries.passage_dedup,
+    queries.quality_scores,
+    queries.line_run_dedup,
+    queries.quality_verdicts,
+    corpus_pipeline.run,
+]
 
 ITEM, NOTICE, ONE_LINE = prose("item", 2), prose("notice", 3), prose("one line", 1, 200)
 CLEAN = [(number, prose(number, 1 + number % 9, 8 + number * 7 % 150)) for number in range(90)]
@@ -61,21 +75,13 @@ def test_stages_carry_odd_rows_and_clashing_columns_through(spark, corpus, folde
     assert sorted(tuples(kept), key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.benchmark_leaks,
-        queries.secret_spans,
-        queries.personal_data_spans,
-        queries.packed_documents,
-        queries.jaccard_components,
-        queries.document_languages,
-        queries.passage_dedup,
-        queries.quality_scores,
-        queries.line_run_dedup,
-        queries.quality_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_tables_of_nothing_but_nulls_and_blanks_give_a_row_each(spark, tmp_path, query):
+    documents = [(1,), (2, ""), (3, " \n", "xx"), (None,)]
+    folder = write_folder(tmp_path, documents=documents, labels=[(), (2, 1)], benchmark=[()])
+    assert_same_rows(materialize(query(spark, folder)).select("doc_id"), [d[:1] for d in documents])
