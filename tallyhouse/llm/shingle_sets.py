@@ -28,6 +28,7 @@ BLOCK_TEXT_BYTES = 6 << 20
 # A block or relay sends to at most this many others. One hop serves 25 GB of text, and two 100 TB.
 MAX_FAN_OUT = 4096
 
+_SET_SCHEMA = "doc_id long, size long, commonness double, tokens binary"
 _QUESTION_SCHEMA = "receiver long, sender long, names binary, counts binary"
 _ANSWER_SCHEMA = "receiver long, sender long, levels binary"
 
@@ -102,6 +103,7 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) ->
     one shingle, and one without words has none. Tokens are packed unsigned 64-bit numbers, rarest
     first in one order for the whole corpus. They are left empty if they make up less than
     ``min_shared_percent`` of the set, which then cannot be that similar to any other.
+    ``commonness`` grows with the mean logarithm of the frequencies of all its shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     n_blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_TEXT_BYTES
@@ -117,11 +119,18 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) ->
 
     def rank(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, bounds = shingle_sets(block["text"], width)
-        shared = _shared_by_rarity(tokens, bounds, _levels(answers), min_shared_percent)
-        return pa.table({"doc_id": block["doc_id"], "size": np.diff(bounds), "tokens": shared})
+        levels, sizes = _levels(answers)[np.unique(tokens, return_inverse=True)[1]], np.diff(bounds)
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "size": sizes,
+                "commonness": np.diff(bounds_of(levels)[bounds]) / np.maximum(sizes, 1),
+                "tokens": _shared_by_rarity(tokens, bounds, levels, min_shared_percent),
+            }
+        )
 
     answers = routes.answers(blocks().applyInArrow(ask, _QUESTION_SCHEMA))
-    return blocks().cogroup(answers).applyInArrow(rank, "doc_id long, size long, tokens binary")
+    return blocks().cogroup(answers).applyInArrow(rank, _SET_SCHEMA)
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,10 +163,9 @@ def _levels(answers: pa.Table) -> np.ndarray:
 
 
 def _shared_by_rarity(
-    tokens: np.ndarray, bounds: np.ndarray, distinct_levels: np.ndarray, min_percent: int
+    tokens: np.ndarray, bounds: np.ndarray, levels: np.ndarray, min_percent: int
 ) -> pa.Array:
-    levels, sizes = distinct_levels[np.unique(tokens, return_inverse=True)[1]], np.diff(bounds)
-    n_shared = np.diff(bounds_of(levels > 0)[bounds])
+    sizes, n_shared = np.diff(bounds), np.diff(bounds_of(levels > 0)[bounds])
     n_shared[100 * n_shared < min_percent * sizes] = 0
     kept = np.flatnonzero((levels > 0) & np.repeat(n_shared > 0, sizes))
     # Each set is sorted already, so a stable sort leaves equally rare tokens in order of value.

@@ -36,7 +36,10 @@ MAX_GROUP_MEMBERS, MAX_GROUP_TOKENS = 256, 1 << 16
 
 # A set tries only so many leaders. Passes go on while one brings a leader a crowd of new followers.
 _LEADERS_TRIED, _CROWD = 8, 4 * MAX_GROUP_MEMBERS
-_PASS_SCHEMA = "bucket long, doc_id long, leader long, size long, tokens binary, led long, won long"
+_PASS_SCHEMA = (
+    "bucket long, doc_id long, size long, commonness double, tokens binary, led long, won long, "
+    "leader long"
+)
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,7 @@ class _Candidate:
     bucket: int
     doc_id: int
     size: int
+    commonness: float
     tokens: bytes
     led: int
     won: int = 0
@@ -80,8 +84,8 @@ class _Candidate:
 
     def row(self, leader: Self) -> tuple:
         tokens = self.tokens if leader is self else None
-        led = self.led + self.won
-        return self.bucket, self.doc_id, leader.doc_id, self.size, tokens, led, self.won
+        own = self.bucket, self.doc_id, self.size, self.commonness, tokens
+        return *own, self.led + self.won, self.won, leader.doc_id
 
 
 class _Member(NamedTuple):
@@ -141,11 +145,11 @@ def _leader_pass(sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:
                     leaders[_LEADERS_TRIED - 1 :] = [candidate]
             yield from (one.row(one) for one in leaders)
 
-    # The set with the fewest tokens of its own is likeliest to be the original, and leads.
-    own_share = 1 - F.length("tokens") / (8 * F.col("size"))
     bucket = _minimum_hash(threshold, seed).alias("bucket")
-    dealt = _dealt_by_bucket(sets.select(bucket, "doc_id", "size", "tokens", "led"), seed == 0)
-    ordered = dealt.sortWithinPartitions("bucket", own_share, "tokens", "doc_id")
+    candidates = sets.select(bucket, "doc_id", "size", "commonness", "tokens", "led")
+    dealt = _dealt_by_bucket(candidates, evenly=seed == 0)
+    # The set with the commonest tokens is likeliest to be the original, so it gets to lead.
+    ordered = dealt.sortWithinPartitions("bucket", F.desc("commonness"), "tokens", "doc_id")
     return map_row_streams(ordered, follow, _PASS_SCHEMA)
 
 
