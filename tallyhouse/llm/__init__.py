@@ -1,7 +1,12 @@
 """Preparing text for training language models: filters, scans, deduplication and packing.
 
-Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Other columns are never read,
-whatever their names. ``queries`` applies each operator to the tables of a data folder.
+Operators take a DataFrame with an integer ``doc_id`` and a ``text``, and ``queries`` applies each
+to the tables of a data folder. For all of them:
+
+- Other columns are never looked at, whatever their names or values. Filters hand them on unchanged.
+- A null text is an empty one, and a text of any length is processed whole.
+- An empty table gives an empty result.
+- Ties and repeated rows are as each operator's docstring says.
 """
 
 from pyspark import cloudpickle

@@ -105,7 +105,8 @@ class QualityClassifier:
         """Learn from ``doc_id`` with :func:`quality_inputs` as ``inputs``, and with ``quality``.
 
         A quality is 0 or 1. Null ids and null qualities teach nothing, and several labels of one id
-        are averaged. Without any labelled document, every text gets the probability 0.5.
+        are averaged. A repeated document counts as often as it occurs. Without any labelled
+        document, every text gets the probability 0.5.
         """
         targets = labels.groupBy("doc_id").agg(F.avg("quality").alias("target")).dropna()
         with Scratch(described.sparkSession, "quality") as scratch:
