@@ -36,7 +36,7 @@ from tallyhouse.llm.arrays import (
 from tallyhouse.llm.documents import KEY, keyed, later_occurrences, staging, with_findings
 from tallyhouse.llm.texts import Texts, block_slices, map_texts, valid_text
 from tallyhouse.operators.aggregates import stack
-from tallyhouse.operators.joins import lookup, salted_lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.workspace import materialize
 
 # Words ``start`` up to ``end`` of a document. Without a suffix or window, they are a known repeat.
@@ -46,6 +46,7 @@ _VERDICT_SCHEMA = f"{_SPAN}, window long"
 _CUT_TYPE = "text string, passages array<struct<start:long,end:long>>, n_words long"
 
 SUFFIXES_PER_BLOCK = 4096
+_CODE_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -153,8 +154,9 @@ def _suffixes(docs: DataFrame, recurring: DataFrame, min_words: int) -> DataFram
             for rows in block_slices(batch["text"]):
                 yield _cut_suffixes(batch[rows], min_words)
 
-    concerned = lookup(keyed(docs), recurring, KEY, "inner", nulls_match=True)
-    return concerned.mapInArrow(cut, _SUFFIX_SCHEMA)
+    concerned = with_findings(docs.select("doc_id", "text"), recurring, "inner")
+    texts = concerned.select(*KEY, "seeds", valid_text("doc.text").alias("text"))
+    return texts.mapInArrow(cut, _SUFFIX_SCHEMA)
 
 
 def _cut_suffixes(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
@@ -187,8 +189,10 @@ def _compared(suffixes: DataFrame, min_words: int) -> DataFrame:
             for first in range(0, len(batch), SUFFIXES_PER_BLOCK):
                 yield from _compare_neighbours(batch.slice(first, SUFFIXES_PER_BLOCK), min_words)
 
-    order = ["suffix", *KEY, "start"]
-    suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Only suffixes with one seed can match, so its hash stands in for their first words.
+    seed = F.xxhash64(F.substring("suffix", 1, _CODE_BYTES * _seed_words(min_words)))
+    dealt = suffixes.withColumn("seed", seed).repartitionByRange("seed", *KEY)
+    suffix_array = dealt.sortWithinPartitions("seed", "suffix", *KEY, "start")
     return suffix_array.mapInArrow(compare, _VERDICT_SCHEMA)
 
 
