@@ -123,9 +123,9 @@ class KeyedTable:
         if not files:
             return set()
         stored = self._scan(schema, files).where(self._within_span(changes))
-        located = stored.select(*self.keys, "_metadata.file_name").distinct()
+        located = stored.select(*self.keys, "_metadata.file_name")
         changed = changes.select(*self.keys).distinct()
-        touched = lookup(located, changed, self.keys, "left_semi", nulls_match=True)
+        touched = salted_lookup(located, changed, self.keys, "left_semi", nulls_match=True)
         names = {name for (name,) in touched.select("file_name").distinct().collect()}
         small = {file for file, size in files.items() if size < SMALL_FILE_BYTES}
         crumbs = small if len(small) >= self.compact_after else set()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank_line
 from tallyhouse.operators.joins import salted_lookup
-from tallyhouse.operators.sizes import with_true_size
+from tallyhouse.operators.sizes import shuffle_partitions, with_true_size
 from tallyhouse.operators.skew import max_group_rows
 from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.delimited import CONTINUED
@@ -46,7 +46,7 @@ def land_extracts(lines: DataFrame, root: str, names: Iterable[str] = tuple(EXTR
     (
         salted_lookup(text, openings, CHUNK)
         .withColumn(CONTINUED, (F.col("piece") > F.col("opening")).eqNullSafe(True))
-        .repartition(*folders)
+        .repartition(shuffle_partitions(spark), *folders)
         .sortWithinPartitions(*folders, "line_no", "line_id")
         .select(*folders, "line_text")
         .write.partitionBy(*folders)
