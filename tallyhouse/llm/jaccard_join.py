@@ -21,6 +21,7 @@ from tallyhouse.llm.token_groups import Threshold, follow_leaders, token_group_m
 from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.edges import follow_mergers, named_by_smallest
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizes import shuffle_partitions
 from tallyhouse.workspace import materialize
 
 
@@ -61,14 +62,33 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80)
     return lookup(wrapped, copies, ["doc_id"], "left_anti").select("doc.*")
 
 
+def neighbouring_families(matrix: DataFrame) -> DataFrame:
+    """The pairs of families of which one, ``asking``, may have the larger of two similar sets."""
+
+    def column_of(tokens: str, name: str) -> DataFrame:
+        sizes = F.min("min_size").alias(f"{name}_min"), F.max("max_size").alias(f"{name}_max")
+        family = F.struct("family", "connected").alias(name)
+        cells = matrix.withColumn("token", F.explode(tokens))
+        return cells.groupBy("token", "family", "connected").agg(*sizes).withColumn(name, family)
+
+    return (
+        column_of("probes", "asking")
+        .join(column_of("index", "asked"), "token")
+        .where("asking_max >= asked_min AND (asking != asked OR NOT asking.connected)")
+        .select("asking", "asked")
+        .distinct()
+    )
+
+
 def _links(matrix: DataFrame, threshold: Threshold) -> DataFrame:
     """An edge between the leaders of any two similar members."""
     family = F.struct("family", "connected")
     content = F.struct("union", "incidence", "leaders", "sizes")
     # Groups are paired by id first, so that the work on a large family is shared among many tasks.
-    pairs = _neighbouring_families(matrix)
+    pairs = neighbouring_families(matrix)
     for side in ("asking", "asked"):
         pairs = pairs.join(matrix.select(family, "group_id").toDF(side, f"{side}_id"), side)
+    pairs = pairs.repartition(shuffle_partitions(matrix.sparkSession), "asking_id", "asked_id")
     for side, name in (("asking_id", "queries"), ("asked_id", "group")):
         pairs = pairs.join(matrix.select("group_id", content).toDF(side, name), side)
 
@@ -81,24 +101,6 @@ def _links(matrix: DataFrame, threshold: Threshold) -> DataFrame:
     return pairs.select("queries", "group").mapInArrow(search, "src long, dst long")
 
 
-def _neighbouring_families(matrix: DataFrame) -> DataFrame:
-    """The pairs of families of which one, ``asking``, may have the larger of two similar sets."""
-
-    def column_of(tokens: str, name: str) -> DataFrame:
-        sizes = F.min("min_size").alias(f"{name}_min"), F.max("max_size").alias(f"{name}_max")
-        family = F.struct("family", "connected").alias(name)
-        cells = matrix.withColumn("token", F.explode(tokens))
-        return cells.groupBy("token", "family", "connected").agg(*sizes).withColumn(name, family)
-
-    return (
-        column_of("probes", "asking")
-        .join(column_of("index", "asked"), "token")
-        .where("asking_max >= asked_min AND (asking != asked OR NOT asking.connected)")
-        .select("asking", "asked")
-        .distinct()
-    )
-
-
 def _search_group(queries: pa.Scalar, group: pa.Scalar, threshold: Threshold) -> np.ndarray:
     """The pairs of different leaders of a query and a similar member of the group, in two rows."""
     unions = (np.frombuffer(side["union"].as_buffer(), np.int64) for side in (queries, group))

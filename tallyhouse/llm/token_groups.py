@@ -24,11 +24,11 @@ from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import Scratch
 
 # ``incidence`` has a bit for each member and each token of ``union``. ``probes`` and ``index`` are
-# the tokens in the members' long and short prefixes. A ``family`` is a leader if all members are
-# ``connected`` through that one, and otherwise the minimum hash that brought them together.
-GROUP_SCHEMA = (
-    "family long, connected boolean, min_size long, max_size long, probes array<long>, "
-    "index array<long>, union binary, incidence binary, leaders array<long>, sizes array<long>"
+# the tokens in the members' long and short prefixes. ``sole_leader`` is null unless all members
+# have the same one.
+_GROUP_SCHEMA = (
+    "sole_leader long, min_size long, max_size long, probes array<long>, index array<long>, "
+    "union binary, incidence binary, leaders array<long>, sizes array<long>"
 )
 
 # A group is closed when it has this many members, or this many tokens in all.
@@ -118,7 +118,11 @@ def follow_leaders(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> D
 
 
 def token_group_matrix(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """One row of ``GROUP_SCHEMA`` per ``group_id``. A large bucket is cut up by many tasks."""
+    """One row per ``group_id``. A large bucket is cut into many groups, by many tasks.
+
+    The groups whose members are all ``connected`` through one leader make up that one's ``family``.
+    Any other group is a family of its own, as a bucket may owe its size to a common passage alone.
+    """
 
     def build(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, bucket in groupby(map(_Member._make, rows), attrgetter("bucket")):
@@ -127,8 +131,12 @@ def token_group_matrix(members: DataFrame, threshold: Threshold) -> DataFrame:
 
     order = ["bucket", "leader", "doc_id"]
     ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
-    groups = map_row_streams(ordered.select(*_Member._fields), build, GROUP_SCHEMA)
-    return groups.withColumn("group_id", F.monotonically_increasing_id())
+    return (
+        map_row_streams(ordered.select(*_Member._fields), build, _GROUP_SCHEMA)
+        .withColumn("group_id", F.monotonically_increasing_id())
+        .withColumn("family", F.coalesce("sole_leader", "group_id"))
+        .withColumn("connected", F.isnotnull("sole_leader"))
+    )
 
 
 def _leader_pass(sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:
@@ -197,7 +205,6 @@ def _group_row(group: list[_Member], threshold: Threshold) -> tuple:
         for overlap in (threshold.least_overlap, threshold.least_overlap_with_larger)
     )
     leaders = [member.leader for member in group]
-    connected = leaders[0] == leaders[-1]
-    family = leaders[0] if connected else group[0].bucket
+    sole_leader = leaders[0] if leaders[0] == leaders[-1] else None
     matrix = union.tobytes(), np.packbits(incidence, axis=1).tobytes()
-    return family, connected, sizes.min(), sizes.max(), probes, index, *matrix, leaders, sizes
+    return sole_leader, sizes.min(), sizes.max(), probes, index, *matrix, leaders, sizes

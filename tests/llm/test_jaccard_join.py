@@ -7,7 +7,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from tallyhouse.llm.jaccard_join import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    neighbouring_families,
+)
 from tallyhouse.llm.queries import jaccard_components
 from tallyhouse.llm.shingle_sets import ranked_shingle_sets
 from tallyhouse.llm.token_groups import (
@@ -53,6 +57,17 @@ def edited(original, edits, chance):
     return copy
 
 
+@pytest.fixture
+def matrix_of(spark):
+    def build(docs):
+        sets, threshold = scratch.store(ranked_shingle_sets(docs, 5, 80)), Threshold(80)
+        members = sets.join(follow_leaders(sets, threshold, scratch), "doc_id")
+        return scratch.store(token_group_matrix(members, threshold))
+
+    with overridden_settings(spark, SPREAD_OUT), Scratch(spark, "matrix") as scratch:
+        yield build
+
+
 def test_components_of_the_sample_documents(spark, sample_book, sample_documents):
     expected = classes_by_all_pairs(sample_documents, 4, 85)
     assert_same_rows(jaccard_components(spark, sample_book), expected)
@@ -88,15 +103,17 @@ def test_a_similarity_of_exactly_the_threshold_links_and_the_first_document_stay
     assert_same_rows(kept, tuples(docs.where("doc_id != 3")))
 
 
-def test_a_crowd_of_near_copies_is_one_family_of_small_groups(spark, corpus):
-    original, threshold = " ".join(words("crowd", 80)), Threshold(80)
-    docs = corpus((number, f"{original} copy{number}") for number in range(3000))
-    with overridden_settings(spark, SPREAD_OUT), Scratch(spark, "crowd") as scratch:
-        sets = scratch.store(ranked_shingle_sets(docs, 5, 80))
-        members = sets.join(follow_leaders(sets, threshold, scratch), "doc_id")
-        groups = token_group_matrix(members, threshold).select(
-            "family", "connected", F.size("sizes"), F.spark_partition_id()
-        )
-        families, connected, sizes, tasks = zip(*tuples(groups), strict=True)
-    assert len(set(families)) == 1 and all(connected)
+def test_a_crowd_of_near_copies_is_one_family_of_small_groups(corpus, matrix_of):
+    original = " ".join(words("crowd", 80))
+    matrix = matrix_of(corpus((number, f"{original} copy{number}") for number in range(3000)))
+    groups = matrix.select("family", "connected", F.size("sizes"), F.input_file_name())
+    families, connected, sizes, tasks = zip(*tuples(groups), strict=True)
+    assert len(set(families)) == 1 and all(connected) and neighbouring_families(matrix).isEmpty()
     assert sum(sizes) == 3000 and max(sizes) <= MAX_GROUP_MEMBERS and len(set(tasks)) > 2
+
+
+def test_groups_that_share_only_a_common_passage_are_not_paired(corpus, matrix_of, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.token_groups.MAX_GROUP_MEMBERS", 8)
+    texts = (" ".join(words(number // 2, 40) + words("passage", 100)) for number in range(1000))
+    matrix = matrix_of(corpus(enumerate(texts)))
+    assert matrix.count() > 100 and neighbouring_families(matrix).count() <= 3 * matrix.count()
