@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import from_binary, mix, ranges
 from tallyhouse.llm.row_streams import map_row_streams
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.skew import SALT, HotKeys
 from tallyhouse.workspace import Scratch
 
 # ``incidence`` has a bit for each member and each token of ``union``. ``probes`` and ``index`` are
@@ -155,19 +154,14 @@ def _leader_pass(sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:
 
     bucket = _minimum_hash(threshold, seed).alias("bucket")
     candidates = sets.select(bucket, "doc_id", "size", "commonness", "tokens", "led")
-    dealt = _dealt_by_bucket(candidates, evenly=seed == 0)
+    # A large bucket is shared among tasks, but the few sets that lead whole groups must meet.
+    spread_by = F.when(F.col("led") < MAX_GROUP_MEMBERS, F.col("doc_id"))
+    dealt = candidates.repartitionByRange("bucket", spread_by)
     # The set with the commonest tokens is likeliest to be the original, so it gets to lead.
     ordered = dealt.sortWithinPartitions("bucket", F.desc("commonness"), "tokens", "doc_id")
     return map_row_streams(ordered, follow, _PASS_SCHEMA)
 
 
-def _dealt_by_bucket(sets: DataFrame, evenly: bool) -> DataFrame:
-    """Share crowds out ``evenly``, or bring what is left of them together unless it is too much."""
-    if evenly:
-        return sets.repartitionByRange("bucket", "doc_id")
-    return HotKeys.of(sets, ["bucket"]).spread(sets).repartition("bucket", SALT).drop(SALT)
-
-
 def _minimum_hash(threshold: Threshold, seed: int) -> Column:
     """The least hash among a set's commonest tokens. The rarest are what its copies differ in."""
 
