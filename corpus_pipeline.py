@@ -24,8 +24,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that have come before, and rows that this leaves blank.
+    """Delete runs of lines that have come before, and rows that this leaves blank.
 
+    A run counts if it has three lines or three words, or if it is all of both documents.
     ``n_chars``, if there is such a column, follows a changed text. Other rows stay as they are.
     """
     changed = F.size("repeated_lines") > 0

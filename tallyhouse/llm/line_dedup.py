@@ -5,6 +5,10 @@ Wilkerson and Aiken, SIGMOD 2003). Equal windows choose the same line, so no rep
 The positions of each fingerprint are joined, those that recur are extended both ways to a full
 window, and overlapping windows add up to the whole run.
 
+A line may be a whole paragraph, so a run that is shorter than a window is judged by its words. It
+is its own fingerprint if it has ``min_words`` or more, or if it is all of its document. In scripts
+without spaces, each character counts as a word.
+
 Lines are compared without the white space around them, by a 64-bit hash. Blank lines neither count
 nor break a run, and go with the run that surrounds them.
 """
@@ -15,36 +19,42 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import evaluated_once
 from tallyhouse.llm.documents import KEY, keyed, later_occurrences, staging, with_findings
 from tallyhouse.llm.spans import let
+from tallyhouse.llm.texts import UNSPACED_SCRIPTS
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.workspace import materialize
 
 _WHITE_SPACE = " \t\v\f\r"
+_UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_SCRIPTS)
+_WORD_BREAK = rf"\s+|(?<=\S)(?=[{_UNSPACED}])"
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 3) -> DataFrame:
     """For each document that has any, the sorted numbers, from 0, of its ``repeated_lines``.
 
-    These are exactly the lines in a run of ``min_lines`` or more that also begins at an earlier
-    place: in an earlier document, or further up in the same one.
+    These are exactly the lines in a run of at least ``min_lines`` lines or ``min_words`` words that
+    also begins at an earlier place: in an earlier document, or further up in the same one. A
+    document with fewer lines and words than that is repeated if an earlier one has just its lines.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
     with staging(docs.sparkSession, "lines") as scratch:
-        fingerprints = scratch.store(winnow(docs, min_lines))
-        recurring = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-        matches = salted_lookup(fingerprints, recurring, ["fingerprint"], "left_semi")
+        matches = _recurring(scratch.store(winnow(docs, min_lines)))
         runs = scratch.store(_extended(matches, min_lines))
+        if min_lines > 1:
+            short = _recurring(scratch.store(_short_runs(docs, min_lines - 1, min_words)))
+            short = scratch.store(short).withColumn("content", F.col("fingerprint"))
+            runs = runs.unionByName(short)
         later = later_occurrences(runs, ["fingerprint", "content"], "first_line")
         lines = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
         numbers = F.sort_array(F.collect_set("line")).alias("repeated_lines")
         return materialize(lines.groupBy(*KEY).agg(numbers))
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 3) -> DataFrame:
     """Per row: the row as the struct ``doc``, its ``repeated_lines``, and the ``text`` left over.
 
-    A text without such lines, be it null, empty or shorter than a run, stays as it is. Ties, null
-    ids and repeated rows follow the rules of :mod:`tallyhouse.llm.documents`.
+    A text without such lines, as a null or blank one is, stays as it is. Ties, null ids and
+    repeated rows follow the rules of :mod:`tallyhouse.llm.documents`.
     """
     numbers = F.col("repeated_lines")
 
@@ -53,7 +63,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.col("doc.text").cast("string")
-    return with_findings(docs, repeated_lines(docs, min_lines)).select(
+    return with_findings(docs, repeated_lines(docs, min_lines, min_words)).select(
         "doc",
         F.coalesce(numbers, F.array()).alias("repeated_lines"),
         F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), remainder)).alias("text"),
@@ -84,12 +94,53 @@ def winnow(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+def _short_runs(docs: DataFrame, max_lines: int, min_words: int) -> DataFrame:
+    """The runs of up to ``max_lines`` lines that have ``min_words`` or are a whole document."""
+    lines = F.col("lines")
+
+    def runs_of(length: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(lines) - length + 1)
+        return F.transform(firsts, lambda first: F.slice(lines, first, length))
+
+    def counts(run: Column) -> Column:
+        words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+        return (words >= min_words) | (F.size(run) == F.size(lines))
+
+    def described(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            F.array_min(run["number"]).alias("first_line"),
+            F.array_max(run["number"]).alias("last_line"),
+        )
+
+    lengths = F.sequence(F.lit(1), F.least(F.size(lines), F.lit(max_lines)))
+    runs = F.filter(F.flatten(F.transform(lengths, runs_of)), counts)
+    return (
+        keyed(docs)
+        .select(*KEY, evaluated_once(_hashed_lines(F.col("text"), min_words)).alias("lines"))
+        .where(F.size(lines) > 0)
+        .select(*KEY, F.inline(F.transform(runs, described)))
+    )
+
+
+def _recurring(fingerprints: DataFrame) -> DataFrame:
+    """The rows whose ``fingerprint`` another row has too."""
+    recurring = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
+    return salted_lookup(fingerprints, recurring, ["fingerprint"], "left_semi")
+
+
+def _hashed_lines(text: Column, enough_words: int | None = None) -> Column:
+    """The ``number`` and ``hash`` of each line that is not blank.
+
+    Given ``enough_words``, also its ``words``, which are counted no further than that.
+    """
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_WHITE_SPACE))
-        return F.struct(number.alias("number"), F.xxhash64(content).alias("hash"))
+        fields = [number.alias("number"), F.xxhash64(content).alias("hash")]
+        if enough_words is not None:
+            fields.append(F.size(F.split(content, _WORD_BREAK, enough_words)).alias("words"))
+        return F.struct(*fields)
 
     lines = F.transform(F.split(text, "\n"), hashed)
     return F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))

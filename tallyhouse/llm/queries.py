@@ -137,8 +137,11 @@ def fitted_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClas
 
 
 def line_run_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its text without the runs of three lines or more that have come before."""
-    cut = delete_repeated_lines(_documents(spark, data_dir), min_lines=3)
+    """Per document: its text without the runs of lines that have come before.
+
+    A run counts if it has three lines or three words, or if it is all of both documents.
+    """
+    cut = delete_repeated_lines(_documents(spark, data_dir), min_lines=3, min_words=3)
     removed = F.size("repeated_lines").cast("long").alias("removed_lines")
     return cut.select("doc.doc_id", removed, "text")
 

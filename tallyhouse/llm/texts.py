@@ -20,6 +20,21 @@ from tallyhouse.llm.arrays import bounds_of, ranges, run_bounds, span_hashes
 BLOCK_BYTES = 1 << 18
 _BYTES_PER_ROW = 256
 
+# The first and last code points of the scripts that set no spaces between words: Thai and Lao,
+# Burmese, Khmer, and the blocks of Chinese and Japanese.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3005, 0x3007),
+    (0x3040, 0x312F),
+    (0x31F0, 0x31FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+
 
 class Kind:
     """Kinds of characters. Letters without case count as ``LOWER``."""

@@ -1,23 +1,37 @@
 """Line deduplication, against remembering every run of lines."""
 
 import random
+import re
 
 import pytest
 
 from tallyhouse.llm.line_dedup import delete_repeated_lines, winnow
 from tallyhouse.llm.queries import line_run_dedup
-from tests.llm.corpora import in_corpus_order, odd_rows, prose, repeated_places
+from tests.llm.corpora import WORD, in_corpus_order, odd_rows, prose, repeated_places
 from tests.support import assert_same_rows
 
 
-def by_remembering_all_runs(rows, width):
+def count_words(lines):
+    return len(WORD.findall(re.sub("(?=[ぁ-ヿ一-鿿])", " ", " ".join(lines))))
+
+
+def by_remembering_all_runs(rows, width, min_words=3):
     documents = in_corpus_order(rows)
     lines = [[one.strip(" \t\v\f\r") for one in (text or "").split("\n")] for _, text in documents]
     results = {}
-    repeats = repeated_places([list(filter(None, own)) for own in lines], width)
-    for (doc_id, text), own, firsts in zip(documents, lines, repeats, strict=True):
-        numbers = [number for number, line in enumerate(own) if line]
-        gone = {n for at in firsts for n in range(numbers[at], numbers[at + width - 1] + 1)}
+    filled = [list(filter(None, own)) for own in lines]
+    repeats = {size: repeated_places(filled, size) for size in range(1, width + 1)}
+    for place, ((doc_id, text), own) in enumerate(zip(documents, filled, strict=True)):
+        runs = [
+            (at, at + size - 1)
+            for size, firsts in repeats.items()
+            for at in firsts[place]
+            if size == width or count_words(own[at : at + size]) >= min_words
+        ]
+        if own and own in filled[:place]:
+            runs.append((0, len(own) - 1))
+        numbers = [number for number, line in enumerate(lines[place]) if line]
+        gone = {n for first, last in runs for n in range(numbers[first], numbers[last] + 1)}
         kept = [line for number, line in enumerate((text or "").split("\n")) if number not in gone]
         results[doc_id, text] = doc_id, sorted(gone), text and "\n".join(kept)
     return [results[row] for row in rows]
@@ -34,6 +48,29 @@ def test_the_later_run_goes_with_its_blank_lines_and_a_shorter_run_stays(corpus)
     assert_same_rows(found, [(2, "x\n\ny", "lines"), (*rows[1], "lines"), (*rows[2], "lines")])
 
 
+def test_one_or_two_lines_go_if_they_have_enough_words_or_are_a_whole_copy(corpus):
+    # These texts are made up for the test.
+    long, other, unspaced = prose(1, 1, 60), prose(2, 1, 60), "本文未经许可不得转载。"
+    first = f"{long}\n{other}\nLes.\nAll rights reserved.\nRead on\nhere\n{unspaced}\n𠮷𠮷"
+    cases = [
+        (first, first),
+        (long, ""),
+        (f"a\n{long}\n\n {other}\nb", "a\nb"),
+        (f"{other}\nc", "c"),
+        ("d\nAll rights reserved.\ne\nLes.", "d\ne\nLes."),
+        ("f\nRead on\nhere\ng\nRead on", "f\ng\nRead on"),
+        (f"{unspaced}\nh\n𠮷𠮷", "h\n𠮷𠮷"),
+        ("said twice here\ni\nsaid twice here", "said twice here\ni"),
+        ("Les.", "Les."),
+        ("Les.", ""),
+        ("j\nk", "j\nk"),
+        ("j\n\nk", ""),
+    ]
+    texts, expected = zip(*cases, strict=True)
+    found = delete_repeated_lines(corpus(enumerate(texts))).select("doc.doc_id", "text")
+    assert_same_rows(found, list(enumerate(expected)))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("width", [1, 3, 6])
 def test_texts_of_few_different_lines_with_odd_rows(corpus, width):
