@@ -5,25 +5,31 @@ an item at one place of a document form an alignment. It counts only if its slot
 the same value of the item must stand for the same value of the document throughout, and different
 ones for different ones. A verbatim copy always is consistent.
 
+A window that is mostly slots matches only its own values. An item with such a window is therefore
+also matched by its whole template, operator signs included, wherever a document has its opening.
+
 A bitmap of the items' windows, of fixed size, lets each task discard nearly all windows of the
 documents before the join. It never discards a match, however large the benchmark is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, as_structs, as_vectors
+from tallyhouse.llm.arrays import as_lists, as_structs, as_vectors, bounds_of, ranges
 from tallyhouse.llm.documents import KEY, keyed, without_documents
 from tallyhouse.llm.templates import Templates
 from tallyhouse.llm.texts import Texts, map_texts
 from tallyhouse.workspace import Scratch, materialize
 
 _WINDOWS_TYPE = "array<struct<hash:long,position:long,n_tokens:long,slots:array<long>>>"
+_WHOLE_TYPE = "array<struct<hash:long,opening:long,item_tokens:long,item_slots:array<long>>>"
+_OPENING_TOKENS = 8
 
 # The bitmap has 2 ** 19 words of 64 bits, which is 4 MB. A window sets three bits of one word.
 _BITMAP_WORD_BITS, _BIT_SHIFTS = 19, (0, 6, 12)
@@ -34,7 +40,8 @@ class Criteria:
     """What it takes for a document to leak an item.
 
     Consistent windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a
-    shorter one. Items of under ``min_item_tokens`` cannot be told from chance, and match nothing.
+    shorter one. Items of under ``min_item_tokens`` cannot be told from chance, and match nothing;
+    operator signs count towards that length.
     In an alignment, a share of ``min_consistency`` of the slots must fit one pairing of values.
     """
 
@@ -52,9 +59,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     Repeated rows are reported once, and items with equal texts each on their own.
     """
     with Scratch(docs.sparkSession, "leaks") as scratch:
-        items = scratch.store(_item_windows(benchmark, criteria))
-        widths = [width for (width,) in items.select(F.size("item_slots")).distinct().collect()]
-        windows = _windows(F.col("text"), widths or [criteria.window], _bitmap_filter(items))
+        items = _item_windows(benchmark, criteria)
+        wholes = _whole_items(benchmark, criteria)
+        items = scratch.store(items.unionByName(wholes, allowMissingColumns=True))
+        shapes = items.select(F.size("item_slots"), F.isnotnull("opening")).distinct().collect()
+        widths = [width for width, whole in shapes if not whole] or [criteria.window]
+        whole_widths = [width for width, whole in shapes if whole]
+        windows = _windows(F.col("text"), widths, _bitmap_filter(items), whole_widths)
         matches = keyed(docs).select(*KEY, F.inline(windows)).join(items, "hash")
         consistent = _alignments(matches).where(_consistency() >= criteria.min_consistency)
         needed = F.least("item_tokens", F.lit(criteria.min_tokens))
@@ -67,15 +78,29 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
 
 
 def _windows(
-    text: Column, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None
+    text: Column,
+    widths: Sequence[int],
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
+    whole_widths: Sequence[int] = (),
 ) -> Column:
-    """The template windows of ``text`` with these widths whose hashes are ``wanted``."""
+    """The windows and whole templates of ``text`` with these widths whose hashes are ``wanted``."""
+
+    def spans(templates: Templates) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        bounds = templates.tokens.bounds
+        for width in widths:
+            yield width, *templates.windows(width)
+        for opening, alike in groupby(sorted(whole_widths), lambda one: min(one, _OPENING_TOKENS)):
+            starts = templates.tokens.windows(opening)
+            starts = starts[wanted(templates.outlines(starts, opening))] if wanted else starts
+            room = bounds[np.searchsorted(bounds, starts, "right")] - starts
+            for width in alike:
+                if len(firsts := starts[room >= width]):
+                    yield width, firsts, templates.wholes(firsts, width)[0]
 
     def cut(texts: Texts) -> pa.Array:
         templates, found = Templates.of(texts), []
         slots, bounds = templates.slots(), templates.tokens.bounds
-        for width in widths:
-            firsts, hashes = templates.windows(width)
+        for width, firsts, hashes in spans(templates):
             if wanted:
                 kept = wanted(hashes)
                 firsts, hashes = firsts[kept], hashes[kept]
@@ -95,12 +120,17 @@ def _windows(
     return map_texts(text, cut, _WINDOWS_TYPE)
 
 
-def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
-    """The windows of each item, as written and in lower case, where names cannot be seen."""
+def _spellings(benchmark: DataFrame) -> DataFrame:
+    """Each item as written and in lower case, where names cannot be seen."""
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
+    return benchmark.select("item_id", spellings)
+
+
+def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """The windows of each spelling of each item."""
     widths = range(min(criteria.min_item_tokens, criteria.window), criteria.window + 1)
     return (
-        benchmark.select("item_id", spellings)
+        _spellings(benchmark)
         .select("item_id", F.xxhash64("text"), F.inline(_windows(F.col("text"), widths)))
         .toDF("item_id", "spelling", "hash", "item_position", "item_tokens", "item_slots")
         .where(F.size("item_slots") == F.least("item_tokens", F.lit(criteria.window)))
@@ -108,8 +138,37 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     )
 
 
+def _whole_items(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """As one window each, the items that are slot-heavy, or long enough only with their signs."""
+
+    def cut(texts: Texts) -> pa.Array:
+        templates = Templates.of(texts)
+        counts = templates.tokens.counts()
+        is_short = (counts > 0) & (counts < criteria.min_item_tokens)
+        owners = np.flatnonzero(templates.is_slot_heavy(criteria.window) | is_short)
+        firsts, widths = templates.tokens.bounds[owners], counts[owners]
+        hashes, lengths = templates.wholes(firsts, widths)
+        wholes = as_structs(
+            hash=hashes,
+            opening=templates.outlines(firsts, np.minimum(widths, _OPENING_TOKENS)),
+            item_tokens=widths,
+            item_slots=as_lists(templates.slots()[ranges(firsts, widths)], bounds_of(widths)),
+        )
+        kept = np.flatnonzero(lengths >= criteria.min_item_tokens)
+        return as_lists(wholes.take(kept), np.searchsorted(owners[kept], np.arange(len(texts) + 1)))
+
+    # As a spelling of its own, an inconsistent whole cannot spoil the alignment of a part.
+    return _spellings(benchmark).select(
+        "item_id",
+        F.xxhash64("text", F.lit("whole")).alias("spelling"),
+        F.lit(0).cast("long").alias("item_position"),
+        F.inline(map_texts(F.col("text"), cut, _WHOLE_TYPE)),
+    )
+
+
 def _bitmap_filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that holds for every ``hash`` of ``items``, and for few others."""
+    """A test that holds for every ``hash`` and ``opening`` of ``items``, and for few others."""
+    items = items.select(F.explode(F.array_compact(F.array("hash", "opening"))).alias("hash"))
     index_shift = 64 - _BITMAP_WORD_BITS
     bits = " | ".join(f"shiftleft(1L, int((hash >> {shift}) & 63))" for shift in _BIT_SHIFTS)
     words = items.groupBy(F.shiftrightunsigned("hash", index_shift)).agg(F.bit_or(F.expr(bits)))

@@ -3,7 +3,8 @@
 "Alice drives 12.5 km" and "Bob drives three miles" are both ``<name> drives <number> <unit>``.
 Tokens are runs of letters, numbers and unit signs, in lower case; other marks are dropped. A name
 is a capitalised word that is no common opener of a sentence. Pronouns change with names, so they
-are all alike, but they are no slots.
+are all alike, but they are no slots. In scripts without spaces, each letter is a token. In the
+whole template of a span, the operator signs are tokens too.
 """
 
 from dataclasses import dataclass
@@ -11,8 +12,8 @@ from typing import Self
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of, mix, span_hashes
-from tallyhouse.llm.texts import Kind, Texts, Tokens
+from tallyhouse.llm.arrays import bounds_of, mix, ranges, span_hashes
+from tallyhouse.llm.texts import UNSPACED_SCRIPTS, Kind, Texts, Tokens
 
 WORD, PRONOUN, NUMBER, NAME, UNIT = _TYPES = range(5)
 
@@ -36,6 +37,14 @@ _COUNTED_UNITS = """
     dollar euro degree"""
 _UNIT_SIGNS = "$%£¥°€"
 
+# The spellings of each operator. The first two also separate the parts of dates and compounds.
+_OPERATORS = ("-−–－", "/÷／", "+＋", "*×·⋅＊", "=＝", "<＜", ">＞", "^", "√", "≤", "≥", "≠")
+_N_SEPARATORS = 2
+_SIGN_CODES, _SIGN_OPERATORS = np.array(
+    sorted((ord(sign), number) for number, signs in enumerate(_OPERATORS) for sign in signs)
+).T
+_UNSPACED_BOUNDS = (np.array(UNSPACED_SCRIPTS) + [0, 1]).ravel()
+
 
 def _hashed_lexicon() -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the listed words, and their types."""
@@ -53,8 +62,9 @@ _PLACEHOLDERS = mix(np.array(_TYPES))
 
 @dataclass(frozen=True)
 class Templates:
-    """The ``tokens`` of a block of texts, with the hash of each one's value and its type."""
+    """The ``tokens`` of a block of ``texts``, with the hash of each one's value and its type."""
 
+    texts: Texts
     tokens: Tokens
     values: np.ndarray
     types: np.ndarray
@@ -63,14 +73,14 @@ class Templates:
     def of(cls, texts: Texts) -> Self:
         """Tokenize and type a block of texts."""
         classes = _character_classes(texts)
-        tokens = texts.runs(classes)
+        tokens = texts.runs(_with_unspaced_letters_apart(texts, classes))
         values = tokens.hashes(texts.lowered())
         first, last = texts.kinds[tokens.starts], texts.kinds[tokens.ends - 1]
         capitalised = (first == Kind.UPPER) & (last == Kind.LOWER)
         types = np.where(capitalised, NAME, classes[tokens.starts] - 1)
         entries = np.searchsorted(_LISTED_HASHES[:-1], values)
         listed = _LISTED_HASHES[entries] == values
-        return cls(tokens, values, np.where(listed, _LISTED_TYPES[entries], types))
+        return cls(texts, tokens, values, np.where(listed, _LISTED_TYPES[entries], types))
 
     def slots(self) -> np.ndarray:
         """For each token the hash of its value if it is a slot, and otherwise 0."""
@@ -82,13 +92,68 @@ class Templates:
         A template that is mostly placeholders would match any table or list of names. Such a window
         is hashed with its values instead, and so matches only itself.
         """
-        firsts, is_word = self.tokens.windows(width), self.types == WORD
-        template = np.where(is_word, self.values, _PLACEHOLDERS[self.types])
-        hashes = span_hashes(template, firsts, firsts + width)
-        words_before = bounds_of(is_word)
-        vague = 3 * (words_before[firsts + width] - words_before[firsts]) < width
-        hashes[vague] = span_hashes(self.values, firsts[vague], firsts[vague] + width)
-        return firsts, hashes.view(np.int64)
+        firsts = self.tokens.windows(width)
+        hashes, vague = self.outlines(firsts, width), self._is_vague(firsts, width)
+        exact = span_hashes(self.values, firsts[vague], firsts[vague] + width)
+        hashes[vague] = exact.view(np.int64)
+        return firsts, hashes
+
+    def outlines(self, firsts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+        """The hash of each span's template, however much of it is placeholders."""
+        return span_hashes(self._template(), firsts, firsts + widths).view(np.int64)
+
+    def wholes(self, firsts: np.ndarray, widths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the length of each span's whole template, with the signs within it.
+
+        It takes two plain words or signs, and not just dashes and slashes, to tell a template from
+        any list, date or phone number. A span without them is hashed with its values.
+        """
+        (places, operators), ends = _operator_signs(self.texts), firsts + widths
+        before, until = np.searchsorted(places, self.tokens.starts[np.array([firsts, ends - 1])])
+        gaps, signs = np.searchsorted(self.tokens.starts, places), mix(operators + len(_TYPES))
+        templated, exact = (
+            span_hashes(np.insert(tokens, gaps, signs), firsts + before, ends + until)
+            for tokens in (self._template(), self.values)
+        )
+        words, clear_signs = bounds_of(self.types == WORD), bounds_of(operators >= _N_SEPARATORS)
+        n_words, n_signs = words[ends] - words[firsts], until - before
+        telling = (n_words + n_signs >= 2) & (n_words + clear_signs[until] > clear_signs[before])
+        return mix(np.where(telling, templated, exact)).view(np.int64), widths + n_signs
+
+    def is_slot_heavy(self, width: int) -> np.ndarray:
+        """Whether each text has a window that matches only itself. A shorter text is one window."""
+        widths = np.minimum(self.tokens.counts(), width)
+        n_windows = (self.tokens.counts() - widths + 1) * (widths > 0)
+        firsts = ranges(self.tokens.bounds[:-1], n_windows)
+        vague = self._is_vague(firsts, np.repeat(widths, n_windows))
+        return np.diff(bounds_of(vague)[bounds_of(n_windows)]) > 0
+
+    def _template(self) -> np.ndarray:
+        return np.where(self.types == WORD, self.values, _PLACEHOLDERS[self.types])
+
+    def _is_vague(self, firsts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+        words_before = bounds_of(self.types == WORD)
+        return 3 * (words_before[firsts + widths] - words_before[firsts]) < widths
+
+
+def _operator_signs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the operator of each sign. A dash or slash between two letters is none."""
+    marks = np.flatnonzero(texts.kinds > Kind.DIGIT)
+    places = marks[np.isin(texts.codes[marks], _SIGN_CODES)]
+    operators = _SIGN_OPERATORS[np.searchsorted(_SIGN_CODES, texts.codes[places])]
+    is_letter = texts.is_letter()
+    in_word = (operators < _N_SEPARATORS) & is_letter[places - 1] & is_letter[places + 1]
+    return places[~in_word], operators[~in_word]
+
+
+def _with_unspaced_letters_apart(texts: Texts, classes: np.ndarray) -> np.ndarray:
+    """``classes``, with two further ones by turns for the letters of scripts without spaces."""
+    places = np.flatnonzero(texts.codes >= int(_UNSPACED_BOUNDS[0]))
+    unspaced = np.searchsorted(_UNSPACED_BOUNDS, texts.codes[places], "right") % 2 == 1
+    places = places[unspaced & (classes[places] == WORD + 1)]
+    classes = classes.copy()
+    classes[places] = len(_TYPES) + 1 + places % 2
+    return classes
 
 
 def _character_classes(texts: Texts) -> np.ndarray:

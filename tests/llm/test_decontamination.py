@@ -80,3 +80,39 @@ def test_the_sample_documents_with_an_item_are_found_and_no_others(
     verdicts = tuples(benchmark_leaks(spark, sample_book).select("doc_id", "contaminated"))
     assert len(verdicts) == len(sample_documents) and holding(items)
     assert holding(items) <= {doc_id for doc_id, found in verdicts if found} <= holding(halves)
+
+
+def test_slot_heavy_items_and_unspaced_scripts(spark, corpus):
+    mean = "Find the mean of {}."
+    apples = "小明有{}个苹果，他给了小红{}个，还剩几个？"
+    items = [
+        "Calculate 12 + 34 * 56 - 78 / 9",
+        "What is 12 + 34?",
+        mean.format(list(range(20))),
+        "哪一条河流经过这个国家最古老的首都？",
+        "この国で一番古い都を流れる川はどれですか。",
+        apples.format(7, 2),
+        "10 - 3 - 2",
+        "state-of-the-art",
+        "首都",
+    ]
+    cases = [
+        (items[0], (0, 0)),
+        ("Calculate 1 + 2 * 3 - 4 / 5", (0, 5)),
+        ("calculate 1+2×3−4÷5", (0, 5)),
+        ("Calculate 1 - 2 / 3 + 4 * 5", None),
+        ("Calculate 1 2 3 4 5", None),
+        ("What is 5 + 6?", (1, 2)),
+        (mean.format(list(range(50, 70))), (2, 20)),
+        (f"请回答{items[3]}答案如下", (3, 0)),
+        (f"問題{items[4]}", (4, 0)),
+        (apples.format(30, 11), (5, 2)),
+        ("哪一条公路通向这个国家的首都？", None),
+        (items[6], (6, 0)),
+        ("2020-01-05", None),
+        (items[7], None),
+    ]
+    docs = corpus((n, f"{prose(n)} {text} {prose([n])}") for n, (text, _) in enumerate(cases))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id", "changed_slots")
+    assert_same_rows(found, [(n, *leak) for n, (_, leak) in enumerate(cases) if leak])
