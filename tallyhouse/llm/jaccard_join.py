@@ -9,6 +9,7 @@ the columns of the matrix for these tokens tell which groups can qualify at all.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,36 @@ from tallyhouse.llm.documents import staging
 from tallyhouse.llm.shingle_sets import ranked_shingle_sets
 from tallyhouse.llm.token_groups import Threshold, follow_leaders, token_group_matrix
 from tallyhouse.operators.graph.components import connected_components
-from tallyhouse.operators.graph.edges import follow_mergers, named_by_smallest
+from tallyhouse.operators.graph.edges import follow_mergers, named_by_smallest, undirected
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizes import shuffle_partitions
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import Scratch, materialize
+
+
+class NearDuplicates(NamedTuple):
+    """The ``classes`` of :func:`near_duplicate_classes`, and what holds them together.
+
+    ``members`` gives each ``doc_id`` but null a ``leader`` that it is linked to, directly or not,
+    or else itself. ``links`` has one row ``src`` < ``dst`` for any two leaders with a pair of
+    similar members. The leaders themselves need not be similar.
+    """
+
+    classes: DataFrame
+    members: DataFrame
+    links: DataFrame
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 5, min_percent: int = 80, *, all_pairs: bool = False
+) -> NearDuplicates:
+    """The components of :func:`near_duplicate_classes` with their members and links.
+
+    With ``all_pairs`` every document is its own leader, so the links are exactly the pairs of
+    similar documents. Their number, and the cost, then grow with the square of a crowd of copies.
+    """
+    with staging(docs.sparkSession, "jaccard") as scratch:
+        found = _join(docs, width, Threshold(min_percent), scratch, all_pairs)
+        return NearDuplicates(*map(materialize, found))
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
@@ -35,23 +62,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, min_percent: int = 8
     null component. Rows that share an id are one document, with the links of all their texts. An
     empty table gives no rows.
     """
-    threshold = Threshold(min_percent)
     with staging(docs.sparkSession, "jaccard") as scratch:
-        sets = scratch.store(ranked_shingle_sets(docs, width, min_percent))
-        linkable = sets.where(F.col("doc_id").isNotNull() & (F.length("tokens") > 0))
-        leaders = scratch.store(follow_leaders(linkable, threshold, scratch))
-        members = lookup(linkable, leaders, ["doc_id"])
-        matrix = scratch.store(token_group_matrix(members, threshold))
-        mergers = connected_components(_links(matrix, threshold)).toDF("node", "root")
-        followers = leaders.select(F.col("doc_id").alias("node"), F.col("leader").alias("root"))
-        classes = named_by_smallest(follow_mergers(followers, mergers), "component")
-        return materialize(
-            lookup(sets, classes.toDF("doc_id", "component"), ["doc_id"]).select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("component", "doc_id").alias("component_id"),
-            )
-        )
+        return materialize(_join(docs, width, Threshold(min_percent), scratch).classes)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
@@ -80,6 +92,32 @@ def neighbouring_families(matrix: DataFrame) -> DataFrame:
     )
 
 
+def _join(
+    docs: DataFrame, width: int, threshold: Threshold, scratch: Scratch, all_pairs: bool = False
+) -> NearDuplicates:
+    """The results as plans that read from ``scratch``, so that only those in use are computed."""
+    sets = scratch.store(ranked_shingle_sets(docs, width, threshold.percent))
+    named = sets.where(F.col("doc_id").isNotNull())
+    linkable = named.where(F.length("tokens") > 0)
+    leaders = scratch.store(follow_leaders(linkable, threshold, scratch))
+    if all_pairs:
+        leaders = leaders.withColumn("leader", F.col("doc_id"))
+    matrix = scratch.store(token_group_matrix(lookup(linkable, leaders, ["doc_id"]), threshold))
+    links = scratch.store(undirected(_links(matrix, threshold)))
+    mergers = connected_components(links).toDF("node", "root")
+    followers = leaders.select(F.col("doc_id").alias("node"), F.col("leader").alias("root"))
+    components = named_by_smallest(follow_mergers(followers, mergers), "component")
+    classes = lookup(sets, components.toDF("doc_id", "component"), ["doc_id"]).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component_id"),
+    )
+    members = lookup(named.select("doc_id").distinct(), leaders, ["doc_id"]).select(
+        "doc_id", F.coalesce("leader", "doc_id").alias("leader")
+    )
+    return NearDuplicates(classes, members, links)
+
+
 def _links(matrix: DataFrame, threshold: Threshold) -> DataFrame:
     """An edge between the leaders of any two similar members."""
     family = F.struct("family", "connected")
