@@ -1,19 +1,15 @@
 """Each document's set of word shingles, with those that others share ranked by their rarity.
 
 A shingle is stood for by a 64-bit hash, its token. Counting tokens with a row for each would
-shuffle several times the corpus. Instead, documents are dealt into blocks, and every block sends
-each range of tokens one packed question with its distinct tokens and their counts. The answer gives
-their frequencies in the whole corpus. Where there are very many blocks, questions are merged at
-relays on their way. So messages stay large, and no task hears of a common token from all blocks.
+shuffle several times the corpus. Instead, documents are dealt into blocks, and every block packs
+its distinct tokens and their counts into one row per range of tokens. These rows are grouped by
+range and added up, and the totals are grouped with their blocks. The plan is the same at any size.
 
-The last hop names a token by 32 bits within its range. Tokens that collide there only seem more
-common than they are, to all blocks alike, which may cost a comparison but can lose no link.
+A token is named by 32 bits within its range. Tokens that collide there only seem more common than
+they are, to all blocks alike, which may cost a comparison but can lose no link.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,75 +21,10 @@ from tallyhouse.llm.texts import Texts, block_slices, valid_text
 from tallyhouse.operators.sizes import shuffle_partitions
 
 BLOCK_TEXT_BYTES = 6 << 20
-# A block or relay sends to at most this many others. One hop serves 25 GB of text, and two 100 TB.
-MAX_FAN_OUT = 4096
 
 _SET_SCHEMA = "doc_id long, size long, commonness double, tokens binary"
-_QUESTION_SCHEMA = "receiver long, sender long, names binary, counts binary"
-_ANSWER_SCHEMA = "receiver long, sender long, levels binary"
-
-
-@dataclass(frozen=True)
-class _Routes:
-    """Blocks, relays and ranges of tokens are numbered with ``hops`` digits in base ``fan_out``.
-
-    Each hop replaces one digit of the sender's number by that of the token's range.
-    """
-
-    fan_out: int
-    hops: int
-
-    @classmethod
-    def among(cls, n_blocks: int) -> Self:
-        hops = max(1, math.ceil(math.log(n_blocks, MAX_FAN_OUT)))
-        return cls(math.ceil(n_blocks ** (1 / hops)), hops)
-
-    def questions(self, tokens: np.ndarray, counts: np.ndarray, sender: int, hop: int) -> pa.Table:
-        """Share out sorted ``tokens`` among their next receivers."""
-        place_value = self.fan_out ** (self.hops - hop)
-        token_ranges = ((tokens >> 32) * np.uint64(self.fan_out**self.hops) >> 32).view(np.int64)
-        steps = token_ranges // place_value % self.fan_out - sender // place_value % self.fan_out
-        bounds = run_bounds(steps)
-        return pa.table(
-            {
-                "receiver": sender + steps[bounds[:-1]] * place_value,
-                "sender": np.full(len(bounds) - 1, sender),
-                "names": as_binary(tokens.astype(self._name_type(hop)), bounds),
-                "counts": as_binary(counts.clip(max=2**32 - 1).astype(np.uint32), bounds),
-            }
-        )
-
-    def answers(self, questions: DataFrame, hop: int = 1) -> GroupedData:
-        """By sender, each token's level, which grows with its frequency and is 0 if that is 1."""
-
-        def count(asked: pa.Table) -> pa.Table:
-            _, frequencies, which, bounds = self._merged(asked, hop)
-            return _replies(asked, (4 * np.log2(frequencies)).astype(np.uint8)[which], bounds)
-
-        def pass_on(asked: pa.Table) -> pa.Table:
-            tokens, counts, _, _ = self._merged(asked, hop)
-            return self.questions(tokens, counts, asked["receiver"][0].as_py(), hop + 1)
-
-        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-            _, _, which, bounds = self._merged(asked, hop)
-            return _replies(asked, _levels(answers)[which], bounds)
-
-        received = questions.groupBy("receiver")
-        if hop == self.hops:
-            return received.applyInArrow(count, _ANSWER_SCHEMA).groupBy("sender")
-        further = self.answers(received.applyInArrow(pass_on, _QUESTION_SCHEMA), hop + 1)
-        relays = questions.select("*").groupBy("receiver").cogroup(further)
-        return relays.applyInArrow(pass_back, _ANSWER_SCHEMA).groupBy("sender")
-
-    def _merged(self, asked: pa.Table, hop: int) -> tuple[np.ndarray, ...]:
-        """The distinct names with their total counts, and as a ragged array which were asked."""
-        names, bounds = from_binary(asked["names"], self._name_type(hop))
-        distinct, which = np.unique(names, return_inverse=True)
-        totals = np.bincount(which, from_binary(asked["counts"], np.uint32)[0])
-        return distinct, totals, which, bounds
-
-    def _name_type(self, hop: int) -> type:
-        return np.uint32 if hop == self.hops else np.uint64
+_COUNT_SCHEMA = "token_range long, block long, names binary, counts binary"
+_LEVEL_SCHEMA = "token_range long, block long, levels binary"
 
 
 def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) -> DataFrame:
@@ -107,19 +38,19 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) ->
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     n_blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_TEXT_BYTES
-    routes = _Routes.among(max(n_blocks, shuffle_partitions(docs.sparkSession)))
+    n_blocks = max(n_blocks, shuffle_partitions(docs.sparkSession))
 
     def blocks() -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(routes.fan_out**routes.hops))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
         return texts.withColumn("block", block).groupBy("block")
 
-    def ask(block: pa.Table) -> pa.Table:
+    def count(block: pa.Table) -> pa.Table:
         tokens, counts = np.unique(shingle_sets(block["text"], width)[0], return_counts=True)
-        return routes.questions(tokens, counts, block["block"][0].as_py(), hop=1)
+        return _packed_by_range(tokens, counts, block["block"][0].as_py(), n_ranges=n_blocks)
 
-    def rank(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def rank(block: pa.Table, totals: pa.Table) -> pa.Table:
         tokens, bounds = shingle_sets(block["text"], width)
-        levels, sizes = _levels(answers)[np.unique(tokens, return_inverse=True)[1]], np.diff(bounds)
+        levels, sizes = _levels(totals)[np.unique(tokens, return_inverse=True)[1]], np.diff(bounds)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -129,8 +60,9 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) ->
             }
         )
 
-    answers = routes.answers(blocks().applyInArrow(ask, _QUESTION_SCHEMA))
-    return blocks().cogroup(answers).applyInArrow(rank, _SET_SCHEMA)
+    counts = blocks().applyInArrow(count, _COUNT_SCHEMA)
+    totals = counts.groupBy("token_range").applyInArrow(_added_up, _LEVEL_SCHEMA)
+    return blocks().cogroup(totals.groupBy("block")).applyInArrow(rank, _SET_SCHEMA)
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,13 +85,32 @@ def _sets_of(texts: Texts, width: int) -> Iterator[np.ndarray]:
         yield own[run_bounds(own)[:-1]]
 
 
-def _replies(asked: pa.Table, levels: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return asked.select(["receiver", "sender"]).append_column("levels", as_binary(levels, bounds))
-
-
-def _levels(answers: pa.Table) -> np.ndarray:
-    """The levels of a sender's distinct tokens, in their sorted order."""
-    return from_binary(answers.sort_by("receiver")["levels"], np.uint8)[0]
+def _packed_by_range(tokens: np.ndarray, counts: np.ndarray, block: int, n_ranges: int) -> pa.Table:
+    """A block's sorted ``tokens`` and their ``counts``, in one row for each range that has any."""
+    token_ranges = ((tokens >> 32) * np.uint64(n_ranges) >> 32).view(np.int64)
+    bounds = run_bounds(token_ranges)
+    return pa.table(
+        {
+            "token_range": token_ranges[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, block),
+            "names": as_binary(tokens.astype(np.uint32), bounds),
+            "counts": as_binary(counts.clip(max=2**32 - 1).astype(np.uint32), bounds),
+        }
+    )
+
+
+def _added_up(counts: pa.Table) -> pa.Table:
+    """Per row of a range, each token's level, which grows with its total and is 0 if that is 1."""
+    names, bounds = from_binary(counts["names"], np.uint32)
+    which = np.unique(names, return_inverse=True)[1]
+    frequencies = np.bincount(which, from_binary(counts["counts"], np.uint32)[0])
+    levels = as_binary((4 * np.log2(frequencies)).astype(np.uint8)[which], bounds)
+    return counts.select(["token_range", "block"]).append_column("levels", levels)
+
+
+def _levels(totals: pa.Table) -> np.ndarray:
+    """The levels of a block's distinct tokens, in their sorted order."""
+    return from_binary(totals.sort_by("token_range")["levels"], np.uint8)[0]
 
 
 def _shared_by_rarity(

@@ -74,11 +74,11 @@ def test_components_of_the_sample_documents(spark, sample_book, sample_documents
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("width", "percent", "fan_out"), [(4, 85, 4096), (2, 55, 2)])
+@pytest.mark.parametrize(("width", "percent", "block_bytes"), [(4, 85, 6 << 20), (2, 55, 1 << 15)])
 def test_families_and_chains_around_the_threshold_with_odd_rows(
-    spark, corpus, monkeypatch, width, percent, fan_out
+    spark, corpus, monkeypatch, width, percent, block_bytes
 ):
-    monkeypatch.setattr("tallyhouse.llm.shingle_sets.MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr("tallyhouse.llm.shingle_sets.BLOCK_TEXT_BYTES", block_bytes)
     chance, texts = random.Random(percent), []
     for family in range(6):
         original = link = words(family, 30 + 25 * family) + words("common footer", 12)
@@ -95,6 +95,16 @@ def test_families_and_chains_around_the_threshold_with_odd_rows(
     assert_same_rows(found, classes_by_all_pairs(rows, width, percent))
 
 
+def test_thousands_of_blocks_take_the_plan_and_give_the_sets_of_a_few(corpus, monkeypatch):
+    docs = corpus((number, f"{prose(number % 2)} copy{number}") for number in range(20))
+    few = ranked_shingle_sets(docs, 5, 80)
+    monkeypatch.setattr("tallyhouse.llm.shingle_sets.BLOCK_TEXT_BYTES", 1)
+    many = ranked_shingle_sets(docs, 5, 80)
+    plans = (sets._jdf.queryExecution().executedPlan().toString() for sets in (few, many))
+    assert len({plan.count("Exchange") for plan in plans}) == 1
+    assert sorted(tuples(many)) == sorted(tuples(few))
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_the_first_document_stays(corpus):
     letters = list(string.ascii_lowercase)
     rows = [(3, letters[:20]), (2, letters[:17]), (1, letters[3:24]), (0, [])]
