@@ -3,19 +3,19 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import codes
 from tallyhouse.functions.dates import month_start, utc_day, valid_date
 from tallyhouse.operators.aggregates import distinct_keys, stack
-from tallyhouse.operators.joins import lookup, salted_lookup
+from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.batch.cleaning import read_cleaned
 from tallyhouse.plans.ledger import ACCOUNT, flow_sums, flow_totals
 from tallyhouse.plans.warehouse.accounts import latest_updates
 from tallyhouse.plans.warehouse.transactions import load_transactions, merge_feed, transaction_table
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.keyed_table import DUE, KeyedTable
 from tallyhouse.sources.parquet import read_table, read_tables, table_path, write_parquet
 from tallyhouse.workspace import Scratch, output_path
 
@@ -40,13 +40,24 @@ _VERSION_REPORT = "version_day date, month_start date, bookings long, credits do
 
 
 def merge_day_by_day(ledger: KeyedTable, feed: DataFrame, accounts: DataFrame) -> list[date]:
-    """Give the ledger a version for each UTC day on which messages came. Returns these days."""
+    """Give the ledger a version for each UTC day on which messages came. Returns these days.
+
+    The first merge sets apart the bookings that each later day changes. So the ledger is rewritten
+    once at most, however many days there are and however scattered their corrections.
+    """
     with Scratch(feed.sparkSession, "feed-days") as scratch:
         dated = feed.withColumn("day", utc_day("received_at"))
         dated = scratch.store(dated.sortWithinPartitions("day"))
         days = sorted(day for (day,) in distinct_keys(dated, ["day"]).collect())
+        schedule = scratch.store(_change_days(dated))
         for day in days:
-            merge_feed(ledger, dated.where(F.col("day") == day), accounts, label=str(day))
+            announced = day != days[0]
+            follows = F.col("previous_day") == day
+            if not announced:
+                follows |= F.isnull("previous_day") & (F.col("day") > day)
+            upcoming = schedule.where(follows).select("trans_id", DUE)
+            messages = dated.where(F.col("day") == day)
+            merge_feed(ledger, messages, accounts, str(day), upcoming=upcoming, announced=announced)
     return days
 
 
@@ -110,6 +121,13 @@ def purge_closed_accounts(
     return write_parquet(report.coalesce(1), output_path(spark, output_root, "reports/purge"))
 
 
+def _change_days(dated: DataFrame) -> DataFrame:
+    """Each ``day`` on which a booking changes, also as a label, and its ``previous_day`` if any."""
+    previous = F.lag("day").over(Window.partitionBy("trans_id").orderBy("day"))
+    changes = distinct_keys(filled(dated, "trans_id"), ["trans_id", "day"])
+    return changes.withColumns({"previous_day": previous, DUE: F.col("day").cast("string")})
+
+
 def _erased_ids(
     tables: Mapping[str, DataFrame], updates: DataFrame, scratch: Scratch
 ) -> dict[str, DataFrame]:

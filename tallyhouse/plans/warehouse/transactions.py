@@ -97,11 +97,18 @@ def load_transactions(table: KeyedTable, cleaned: DataFrame) -> None:
 
 
 def merge_feed(
-    table: KeyedTable, feed: DataFrame, accounts: DataFrame, label: str = "changes"
+    table: KeyedTable,
+    feed: DataFrame,
+    accounts: DataFrame,
+    label: str = "changes",
+    *,
+    upcoming: DataFrame | None = None,
+    announced: bool = False,
 ) -> None:
     """Apply new, corrected and cancelled bookings to a :func:`transaction_table`.
 
     The table stays clean: a correction that moves a booking to an unknown account removes it.
+    ``upcoming`` and ``announced`` are for a series of merges, as in :meth:`KeyedTable.merge`.
     """
     latest = latest_per_key(filled(feed, "trans_id"), ["trans_id"], MESSAGE_ORDER)
     changes = correct_types(latest).withColumn("origin", F.lit("feed"))
@@ -110,6 +117,8 @@ def merge_feed(
         removed=(F.col("change_kind") == codes.REMOVAL) | F.col("known").isNull(),
         columns=[*CLEANED_COLUMNS, "origin", *MESSAGE_ORDER],
         label=label,
+        upcoming=upcoming,
+        announced=announced,
     )
 
 

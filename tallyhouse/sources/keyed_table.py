@@ -10,6 +10,8 @@ import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,14 @@ from tallyhouse.operators.ordered import sort_evenly
 from tallyhouse.operators.sizes import fits_broadcast
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources import paths
-from tallyhouse.sources.parquet import FILTERABLE_INSTANTS
+from tallyhouse.sources.parquet import FILTERABLE_INSTANTS, write_folders
 from tallyhouse.workspace import Scratch
 
 SMALL_FILE_BYTES = 16 * 1024**2
 
+# The label of the next merge that will change a key.
+DUE = "_next_merge"
+
 _REMOVED = "_removed"
 _MANIFEST = "_manifest.json"
 
@@ -59,17 +64,38 @@ class KeyedTable:
         removed: Column | None = None,
         columns: Sequence[str] = ("*",),
         label: str = "changes",
+        *,
+        upcoming: DataFrame | None = None,
+        announced: bool = False,
     ) -> None:
         """Insert or replace the keys in ``changes``, or remove them where ``removed`` holds.
 
         Only ``columns`` are stored. ``label`` names the version that this merge makes.
+
+        A series of merges with scattered keys would rewrite the whole table every time. To avoid
+        that, give them as ``upcoming`` one row per key with the merge at which it is next ``DUE``:
+        the first for all keys that later ones change, the others for their own keys. The rows of
+        these keys get files of their own. All but the first merge are then ``announced``, and read
+        and rewrite only the files that are due. No other write may come between them.
         """
         flag = F.lit(False) if removed is None else F.coalesce(removed, F.lit(False))
         with Scratch(self.spark, "merge") as scratch:
             changes = scratch.store(changes.select(*columns, flag.alias(_REMOVED)))
             schema, files = self._manifest() if self.exists() else (changes.schema, {})
-            rewritten = self._files_to_rewrite(schema, files, changes)
-            rows = self._merged(self._scan(schema, rewritten), changes)
+            if announced:
+                rewritten = {file for file in files if f"/{DUE}={label}/" in unquote(file)}
+            else:
+                sought = changes.select(*self.keys)
+                if upcoming is not None:
+                    held = self._scan(schema, files).select(*self.keys).union(sought)
+                    upcoming = salted_lookup(held, upcoming, self.keys, "inner", nulls_match=True)
+                    upcoming = scratch.store(upcoming.distinct())
+                    sought = sought.union(upcoming.select(*self.keys))
+                rewritten = self._files_to_rewrite(schema, files, sought)
+            stored = self._scan(schema, rewritten)
+            rows = self._merged(stored, changes)
+            if upcoming is not None:
+                rows = salted_lookup(rows, upcoming, self.keys, nulls_match=True, probe=stored)
             is_shuffled = not fits_broadcast(changes.select(*self.keys))
             if is_shuffled or len(rewritten) >= self.compact_after:
                 rows = sort_evenly(rows, self.keys)
@@ -105,7 +131,7 @@ class KeyedTable:
         left = []
         for folder in folders[: folders.index(kept[0])] if kept else []:
             # The manifest sorts first, so that no version can be read while its files are going.
-            for file in paths.list_names(self.spark, paths.resolve(self.path, folder)):
+            for file, _ in paths.files_below(self.spark, paths.resolve(self.path, folder)):
                 if f"{folder}/{file}" in needed:
                     continue
                 uri = paths.resolve(self.path, folder, file)
@@ -129,7 +155,7 @@ class KeyedTable:
         names = {name for (name,) in touched.select("file_name").distinct().collect()}
         small = {file for file, size in files.items() if size < SMALL_FILE_BYTES}
         crumbs = small if len(small) >= self.compact_after else set()
-        return crumbs | {file for file in files if file.partition("/")[2] in names}
+        return crumbs | {file for file in files if basename(file) in names}
 
     def _within_span(self, changes: DataFrame) -> Column:
         """A filter on the keys that all ``changes`` pass, and that Parquet's statistics can use."""
@@ -184,8 +210,11 @@ class KeyedTable:
         folder = f"{latest + 1:010d}-{label}"
         uri = paths.resolve(self.path, folder)
         with overridden_settings(rows.sparkSession, FILTERABLE_INSTANTS):
-            rows.write.parquet(uri)
+            if DUE in rows.columns:
+                write_folders(rows, uri, DUE)
+            else:
+                rows.write.parquet(uri)
         self._own_versions.add(folder)
         written = {f"{folder}/{name}": size for name, size in paths.data_files(self.spark, uri)}
-        manifest = {"schema": rows.schema.jsonValue(), "files": kept | written}
+        manifest = {"schema": rows.drop(DUE).schema.jsonValue(), "files": kept | written}
         paths.write_text(self.spark, paths.resolve(uri, _MANIFEST), json.dumps(manifest))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.paths import resolve
 
@@ -11,6 +12,10 @@ GZIP_LEVEL = {"zlib.compress.level": "FOUR"}
 # Spark's default encoding of instants has no statistics, so filters on them could skip no file.
 FILTERABLE_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Every open file holds a row group in memory, so a task with many of them writes small ones.
+_MANY_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024**2)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the typed table ``name`` lies in a data folder."""
@@ -33,6 +38,19 @@ def write_parquet(rows: DataFrame, path: str, compression: str = "gzip") -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def write_folders(
+    rows: DataFrame, path: str, column: str, mode: str = "errorifexists", **options: str
+) -> None:
+    """Write one folder per value of ``column``, without shuffling or sorting the rows.
+
+    By default a task holds all its rows, uncompressed, to sort them by folder. Here it keeps a file
+    open in each folder instead, and sorts only what is left once it has too many open.
+    """
+    with overridden_settings(rows.sparkSession, _MANY_OPEN_FILES):
+        writer = rows.write.options(**_SMALL_ROW_GROUPS, **options)
+        writer.parquet(str(path), mode=mode, partitionBy=column)
+
+
 def write_partitioned(
     rows: DataFrame, path: str, column: str, *, keep_other_partitions: bool = False
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 from contextlib import closing
+from posixpath import basename
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,11 +46,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """The name and size of each file of rows that Spark has written to ``folder``."""
+def files_below(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The relative path and size of each file in ``folder`` and its subfolders, sorted by path."""
     files, path = file_system(spark, folder)
-    found = ((status.getPath().getName(), status.getLen()) for status in files.listStatus(path))
-    return [(name, size) for name, size in found if not name.startswith(("_", "."))]
+    found = []
+    for status in files.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            below = files_below(spark, resolve(folder, name))
+            found += [(f"{name}/{file}", size) for file, size in below]
+        else:
+            found.append((name, status.getLen()))
+    return sorted(found)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Those :func:`files_below` ``folder`` in which Spark has written rows."""
+    found = files_below(spark, folder)
+    return [(file, size) for file, size in found if not basename(file).startswith(("_", "."))]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

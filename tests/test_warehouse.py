@@ -2,6 +2,7 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,50 @@ def test_the_files_of_an_earlier_run_are_listed_as_superseded(spark, messy_book,
     assert listed and unlisted == sorted(current)
 
 
+@pytest.fixture
+def corrected_ledger(spark, table, tmp_path):
+    """A ledger of 1,000 bookings, and four days whose corrections are scattered all over it."""
+    booking = {"account_id": 1, "amount": 0.0}
+    extract = table("transactions", *(booking | {"trans_id": number} for number in range(1000)))
+    messages = [
+        booking
+        | {"feed_id": 1000 * day + number, "change_kind": "U", "trans_id": number}
+        | {"amount": float(day), "posted_at": at(day), "received_at": at(day * 24 * 60)}
+        for day in range(1, 5)
+        for number in (0, *range(day, 1000, 100))
+    ]
+    ledger = transactions.transaction_table(spark, str(tmp_path))
+    transactions.load_transactions(ledger, extract)
+    feed, known = table("transaction_feed", *messages), table("accounts", {"account_id": 1})
+    return ledger, retention.merge_day_by_day(ledger, feed, known)
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in part_files(folder))
+
+
+def test_daily_versions_rewrite_the_ledger_only_once(corrected_ledger):
+    ledger, days = corrected_ledger
+    loaded, rewritten, corrected_later = 1000, 1000, 3 * 11
+    assert stored_rows(ledger.path) == loaded + rewritten + corrected_later
+    for number, day in enumerate(days, 1):
+        earlier = [(float(before), 10) for before in range(1, number)]
+        amounts = retention.ledger_on(ledger, day).groupBy("amount").count()
+        assert_same_rows(amounts, [(0.0, 999 - 10 * number), *earlier, (float(number), 11)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_expiring_daily_versions_leaves_just_the_rows_of_the_kept_days(corrected_ledger):
+    ledger, days = corrected_ledger
+    assert ledger.expire(keep=2) == [] and stored_rows(ledger.path) == 1000 + 11
+    left = part_files(ledger.path)
+    assert ledger.expire(keep=2) == [] and part_files(ledger.path) == left
+    kept = [retention.ledger_on(ledger, day).agg(F.count("*"), F.sum("amount")) for day in days[2:]]
+    assert [tuples(totals) for totals in kept] == [[(1000, 63.0)], [(1000, 104.0)]]
+    with pytest.raises(FileNotFoundError, match=str(days[1])):
+        retention.ledger_on(ledger, days[1])
+
+
 def test_purging_again_finds_nothing_more(spark, sample_book, tmp_path):
     first = retention.purge_closed_accounts(spark, sample_book, str(tmp_path)).collect()
     updates = read_table(spark, sample_book, "account_updates")
