@@ -59,6 +59,5 @@ def write_partitioned(
     The whole table is replaced, or with ``keep_other_partitions`` only the values in ``rows``.
     """
     scope = "dynamic" if keep_other_partitions else "static"
-    writer = rows.write.option("partitionOverwriteMode", scope)
-    writer.parquet(str(path), mode="overwrite", partitionBy=column)
+    write_folders(rows, path, column, "overwrite", partitionOverwriteMode=scope)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

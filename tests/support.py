@@ -1,7 +1,9 @@
 """Building small books of accounts, and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -90,6 +92,29 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def task_memory(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that gets the bytes which each task of the block held to sort, join or aggregate."""
+    context, jvm, peaks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener
+    log = listener(*place, settings, context.hadoopConfiguration())
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield peaks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text(encoding="utf-8").splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    peaks += [task["Peak Execution Memory"] for task in tasks]
+
+
 def part_files(folder: Path | str) -> list[Path]:
     """The data files below a folder that Spark wrote, in name order."""
     return sorted(Path(folder).rglob("part-*"))

@@ -22,12 +22,18 @@ from tallyhouse.plans.accounts.balances import average_daily_balance
 from tallyhouse.plans.accounts.spending import rolling_account_spend
 from tallyhouse.plans.batch.cleaning import read_cleaned
 from tallyhouse.plans.estimates.sampling import audit_sample
-from tallyhouse.plans.warehouse.transactions import best_row_per_id, merge_feed, rows_of_months
+from tallyhouse.plans.warehouse.transactions import (
+    best_row_per_id,
+    load_all_months,
+    merge_feed,
+    reload_months,
+    rows_of_months,
+)
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.sources.paths import exists
 from tallyhouse.workspace import Scratch, materialize, shared_root, temporary_tables
-from tests.support import final_plan, tuples
+from tests.support import assert_same_rows, final_plan, task_memory, tuples
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS = 90_000
@@ -105,6 +111,24 @@ def test_the_filter_for_a_month_reaches_the_scan(spark, sample_book):
     assert "Or(StringStartsWith(date,2023-12),StringEndsWith(date,.12.2023))" in plan
 
 
+def test_storing_by_month_holds_no_rows_back_for_a_sort(spark, tmp_path):
+    dates = F.format_string("2023-%02d-15", F.col("id") % 12 + 1)
+    rows, path = spark.range(1200, numPartitions=2).withColumn("date", dates), tmp_path / "table"
+    with task_memory(spark, tmp_path) as peaks:
+        stored = reload_months(rows, path, [load_all_months(rows, path)])
+    assert max(peaks) == 0
+    months = [(f"2023-{month:02d}", 100) for month in range(1, 13)]
+    assert_same_rows(stored.groupBy("booking_month").count(), months)
+
+
+def test_more_months_than_open_files_are_all_stored(spark, tmp_path):
+    dates = F.expr("string(add_months(DATE '2000-01-15', int(id % 150)))")
+    rows = spark.range(300, numPartitions=1).withColumn("date", dates)
+    stored = reload_months(rows, tmp_path, [load_all_months(rows, tmp_path)])
+    expected = [(number, date, date[:7]) for number, date in tuples(rows)]
+    assert_same_rows(stored.drop("booked_on"), expected)
+
+
 def test_only_the_rows_of_repeated_ids_are_ranked(spark, sample_book):
     plan = final_plan(best_row_per_id(read_cleaned(spark, sample_book)))
     ranked, passed_on = plan.split("LeftAnti")
