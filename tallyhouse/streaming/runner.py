@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import TABLES
-from tallyhouse.sources.parquet import FILTERABLE_INSTANTS, read_table
+from tallyhouse.sources.parquet import FILTERABLE_INSTANTS, read_table, write_folders
 from tallyhouse.sources.paths import exists, list_names, move, resolve
 from tallyhouse.workspace import new_folder
 
@@ -82,7 +82,7 @@ def replay(
     home = new_folder(spark, "stream")
     staged, inbox, checkpoint = (resolve(home, name) for name in ("staged", "inbox", "checkpoint"))
     dealt_to = F.pmod(rows.metadataColumn("_metadata").row_index, F.lit(deliveries))
-    rows.withColumn("delivery", dealt_to).write.parquet(staged, partitionBy="delivery")
+    write_folders(rows.withColumn("delivery", dealt_to), staged, "delivery")
     arrivals = [name for name in list_names(spark, staged) if name.startswith("delivery")]
     if not arrivals:
         arrivals = ["nothing"]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.batch.job import read_outputs
 from tallyhouse.sources.parquet import read_table, table_path
 from tallyhouse.specifications import specification
-from tallyhouse.streaming.runner import arriving_files, catch_up
+from tallyhouse.streaming.runner import arriving_files, catch_up, replay
 from tallyhouse.streaming.scheduled import CHECKPOINT_FOLDER, OUTPUT_FOLDER, STREAMS
+from tallyhouse.streaming.sinks import append_to_parquet, read_appended
 from tests.messy_book import HOT_ACCOUNT
 from tests.support import (
     arrow_table,
@@ -21,6 +22,7 @@ from tests.support import (
     part_files,
     run_command,
     run_sql,
+    task_memory,
     tuples,
 )
 
@@ -168,6 +170,15 @@ def test_a_message_that_is_a_year_late_is_still_counted(stream_of):
     assert_same_rows(stream.read().select("bookings", "late_bookings"), [(1, 0), (0, 1)])
 
 
+def test_dealing_out_a_backfill_holds_no_rows_back_for_a_sort(spark, messy_book, tmp_path):
+    path = str(tmp_path / "output")
+    with task_memory(spark, tmp_path) as peaks:
+        replay(spark, messy_book, "transactions", append_to_parquet, to=path)
+    assert max(peaks) == 0
+    delivered = tuples(read_table(spark, messy_book, "transactions"))
+    assert_same_rows(read_appended(spark, path), delivered)
+
+
 def test_a_backfill_writes_under_the_given_root_but_not_over_an_earlier_one(
     spark, messy_book, tmp_path
 ):
