Stop rereading unchanged data in expire_ledger_versions

Symptom: expire_ledger_versions read 52.1 million rows to version and total a ledger of 4.0 million, in 209 stages.
Evidence: The report scanned each of seven nearly equal versions whole (29.1 million rows), the first merge searched and half rewrote the ledger just loaded, and each of 17 days read the accounts and staged its messages again.
Fix: Sum the files that all kept versions share once, set apart the bookings that will change while loading, and look up the accounts and split the feed by day once for the whole series.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 953 s, shuffle 0.93 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 1.75 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 3464 -> 2674 s, shuffle 5.69 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 9.93 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 587 -> 570 MB; with hot keys, at 1 GB of input CPU 1168 -> 807 s, shuffle 0.93 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 1.72 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 277 -> 243 MB.

@@ -1,6 +1,6 @@
 """What is kept for how long: past versions of the ledger, and the data of closed accounts."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,12 @@ from tallyhouse.operators.joins import filled, lookup, salted_lookup
 from tallyhouse.plans.batch.cleaning import read_cleaned
 from tallyhouse.plans.ledger import ACCOUNT, flow_sums, flow_totals
 from tallyhouse.plans.warehouse.accounts import latest_updates
-from tallyhouse.plans.warehouse.transactions import load_transactions, merge_feed, transaction_table
+from tallyhouse.plans.warehouse.transactions import (
+    load_transactions,
+    merge_feed,
+    transaction_table,
+    with_known_flag,
+)
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.keyed_table import DUE, KeyedTable
 from tallyhouse.sources.parquet import read_table, read_tables, table_path, write_parquet
@@ -39,31 +44,40 @@ _PURGE_REPORT = (
 _VERSION_REPORT = "version_day date, month_start date, bookings long, credits double, debits double"
 
 
-def merge_day_by_day(ledger: KeyedTable, feed: DataFrame, accounts: DataFrame) -> list[date]:
+def merge_day_by_day(
+    ledger: KeyedTable, feed: DataFrame, accounts: DataFrame, extract: DataFrame | None = None
+) -> list[date]:
     """Give the ledger a version for each UTC day on which messages came. Returns these days.
 
     The first merge sets apart the bookings that each later day changes. So the ledger is rewritten
-    once at most, however many days there are and however scattered their corrections.
+    once at most, however many days there are and however scattered their corrections. Given a
+    cleaned ``extract``, the ledger is first loaded from it, and the load sets them apart instead.
     """
     with Scratch(feed.sparkSession, "feed-days") as scratch:
         dated = feed.withColumn("day", utc_day("received_at"))
-        dated = scratch.store(dated.sortWithinPartitions("day"))
+        dated, messages_on = scratch.store_split(with_known_flag(dated, accounts), "day")
         days = sorted(day for (day,) in distinct_keys(dated, ["day"]).collect())
-        schedule = scratch.store(_change_days(dated))
+        schedule, changes_after = scratch.store_split(_change_days(dated), "previous_day")
+        first_changes = schedule.where(F.isnull("previous_day"))
+        if extract is not None:
+            load_transactions(ledger, extract, upcoming=first_changes.select("trans_id", DUE))
         for day in days:
-            announced = day != days[0]
-            follows = F.col("previous_day") == day
+            announced = extract is not None or day != days[0]
+            following = changes_after.get(str(day), schedule.limit(0))
             if not announced:
-                follows |= F.isnull("previous_day") & (F.col("day") > day)
-            upcoming = schedule.where(follows).select("trans_id", DUE)
-            messages = dated.where(F.col("day") == day)
-            merge_feed(ledger, messages, accounts, str(day), upcoming=upcoming, announced=announced)
+                following = following.unionByName(first_changes.where(F.col("day") > day))
+            upcoming = following.select("trans_id", DUE)
+            messages = messages_on.get(str(day), dated.limit(0))
+            merge_feed(ledger, messages, None, str(day), upcoming=upcoming, announced=announced)
     return days
 
 
-def ledger_on(ledger: KeyedTable, day: date) -> DataFrame:
-    """The bookings as they stood at the end of ``day``. Fails if that version has expired."""
-    return ledger.read(str(day))
+def ledger_on(ledger: KeyedTable, day: date, *, without: Collection[str] = ()) -> DataFrame:
+    """The bookings as they stood at the end of ``day``. Fails if that version has expired.
+
+    ``without`` leaves out files that have been read already, as in :meth:`KeyedTable.read`.
+    """
+    return ledger.read(str(day), without=without)
 
 
 def purge(spark: SparkSession, book: str, updates: DataFrame) -> DataFrame:
@@ -96,14 +110,13 @@ def expire_ledger_versions(
 ) -> DataFrame:
     """Store the ledger as it stood each day, keep the newest seven, and total these by month."""
     ledger = transaction_table(spark, output_path(spark, output_root, VERSIONS_FOLDER))
-    load_transactions(ledger, read_cleaned(spark, data_dir))
-    days = merge_day_by_day(ledger, *read_tables(spark, data_dir, "transaction_feed", "accounts"))
+    extract = read_cleaned(spark, data_dir)
+    feed, accounts = read_tables(spark, data_dir, "transaction_feed", "accounts")
+    days = merge_day_by_day(ledger, feed, accounts, extract)
     ledger.expire(keep)
     totals = [spark.createDataFrame([], _VERSION_REPORT)]
-    for day in days[-keep:]:
-        by_date = ledger_on(ledger, day).groupBy("date").agg(*flow_sums())
-        by_month = by_date.groupBy(month_start(valid_date("date")).alias("month_start"))
-        totals.append(by_month.agg(*flow_totals()).withColumn("version_day", F.lit(day)))
+    if days:
+        totals.append(_monthly_totals(ledger, days[-keep:]))
     return write_parquet(stack(totals), output_path(spark, output_root, "reports/ledger-versions"))
 
 
@@ -128,6 +141,19 @@ def _change_days(dated: DataFrame) -> DataFrame:
     return changes.withColumns({"previous_day": previous, DUE: F.col("day").cast("string")})
 
 
+def _monthly_totals(ledger: KeyedTable, days: list[date]) -> DataFrame:
+    """Total the versions of ``days``. The files that all of them share are summed only once."""
+    shared, files = ledger.read_shared([str(day) for day in days])
+    own = [ledger_on(ledger, day, without=files).withColumn("day", F.lit(day)) for day in days]
+    by_date = stack([*own, shared]).groupBy("day", "date").agg(*flow_sums())
+    counted_on = F.when(F.isnull("day"), F.lit(days)).otherwise(F.array("day"))
+    return (
+        by_date.withColumn("version_day", F.explode(counted_on))
+        .groupBy("version_day", month_start(valid_date("date")).alias("month_start"))
+        .agg(*flow_totals())
+    )
+
+
 def _erased_ids(
     tables: Mapping[str, DataFrame], updates: DataFrame, scratch: Scratch
 ) -> dict[str, DataFrame]:

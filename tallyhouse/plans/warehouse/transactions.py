@@ -86,20 +86,29 @@ def transaction_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["trans_id"], MESSAGE_ORDER)
 
 
-def load_transactions(table: KeyedTable, cleaned: DataFrame) -> None:
+def load_transactions(
+    table: KeyedTable, cleaned: DataFrame, *, upcoming: DataFrame | None = None
+) -> None:
     """Fill a :func:`transaction_table` with the cleaned extract, which any message overrides."""
     provenance = {
         "origin": F.lit("extract"),
         "posted_at": F.lit(None).cast("timestamp"),
         "feed_id": F.lit(None).cast("bigint"),
     }
-    table.load(cleaned.withColumns(provenance))
+    table.load(cleaned.withColumns(provenance), upcoming=upcoming)
+
+
+def with_known_flag(
+    messages: DataFrame, accounts: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add ``known``, which is null unless a message's account is among ``accounts``."""
+    return salted_lookup(messages, known_flags(accounts), ACCOUNT, probe=probe)
 
 
 def merge_feed(
     table: KeyedTable,
     feed: DataFrame,
-    accounts: DataFrame,
+    accounts: DataFrame | None,
     label: str = "changes",
     *,
     upcoming: DataFrame | None = None,
@@ -109,11 +118,14 @@ def merge_feed(
 
     The table stays clean: a correction that moves a booking to an unknown account removes it.
     ``upcoming`` and ``announced`` are for a series of merges, as in :meth:`KeyedTable.merge`.
+    A series can look its accounts up once, by :func:`with_known_flag`, and give no ``accounts``.
     """
-    latest = latest_per_key(filled(feed, "trans_id"), ["trans_id"], MESSAGE_ORDER)
-    changes = correct_types(latest).withColumn("origin", F.lit("feed"))
+    messages = filled(feed, "trans_id")
+    if accounts is not None:
+        latest = latest_per_key(messages, ["trans_id"], MESSAGE_ORDER)
+        messages = with_known_flag(latest, accounts, probe=feed)
     table.merge(
-        salted_lookup(changes, known_flags(accounts), ACCOUNT, probe=feed),
+        correct_types(messages).withColumn("origin", F.lit("feed")),
         removed=(F.col("change_kind") == codes.REMOVAL) | F.col("known").isNull(),
         columns=[*CLEANED_COLUMNS, "origin", *MESSAGE_ORDER],
         label=label,

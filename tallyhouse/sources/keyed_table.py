@@ -54,9 +54,17 @@ class KeyedTable:
     compact_after: int = 64
     _own_versions: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def load(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows.withColumn(_REMOVED, F.lit(False)), "snapshot", kept={})
+    def load(self, rows: DataFrame, *, upcoming: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        If ``upcoming`` has every key that a series of merges will change, as in :meth:`merge`,
+        then the first of them can be announced too.
+        """
+        rows = rows.withColumn(_REMOVED, F.lit(False))
+        if upcoming is None:
+            self._commit(rows, "snapshot", kept={})
+        else:
+            self._load_apart(rows, upcoming)
 
     def merge(
         self,
@@ -80,7 +88,9 @@ class KeyedTable:
         """
         flag = F.lit(False) if removed is None else F.coalesce(removed, F.lit(False))
         with Scratch(self.spark, "merge") as scratch:
-            changes = scratch.store(changes.select(*columns, flag.alias(_REMOVED)))
+            changes = changes.select(*columns, flag.alias(_REMOVED))
+            # Only the search for files goes over the changes often enough to repay storing them.
+            changes = changes if announced else scratch.store(changes)
             schema, files = self._manifest() if self.exists() else (changes.schema, {})
             if announced:
                 rewritten = {file for file in files if f"/{DUE}={label}/" in unquote(file)}
@@ -88,8 +98,7 @@ class KeyedTable:
                 sought = changes.select(*self.keys)
                 if upcoming is not None:
                     held = self._scan(schema, files).select(*self.keys).union(sought)
-                    upcoming = salted_lookup(held, upcoming, self.keys, "inner", nulls_match=True)
-                    upcoming = scratch.store(upcoming.distinct())
+                    upcoming = scratch.store(self._due_among(held, upcoming))
                     sought = sought.union(upcoming.select(*self.keys))
                 rewritten = self._files_to_rewrite(schema, files, sought)
             stored = self._scan(schema, rewritten)
@@ -113,9 +122,19 @@ class KeyedTable:
         """Whether anything has been loaded or merged."""
         return self._latest() is not None
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The current rows, or those after the merge ``label``. Later merges do not affect them."""
-        return self._scan(*self._manifest(label)).where(~F.col(_REMOVED)).drop(_REMOVED)
+    def read(self, label: str | None = None, *, without: Collection[str] = ()) -> DataFrame:
+        """The current rows, or those after the merge ``label``. Later merges do not affect them.
+
+        ``without`` leaves out the files that the caller already has from :meth:`read_shared`.
+        """
+        schema, files = self._manifest(label)
+        return self._live_rows(schema, [file for file in files if file not in without])
+
+    def read_shared(self, labels: Sequence[str]) -> tuple[DataFrame, set[str]]:
+        """The rows of the files that are in each of the versions ``labels``, and these files."""
+        schemas, listings = zip(*map(self._manifest, labels), strict=True)
+        shared = set.intersection(*map(set, listings))
+        return self._live_rows(schemas[0], sorted(shared)), shared
 
     def expire(self, keep: int = 1) -> list[str]:
         """Give up all but the newest ``keep`` versions, and the files that only they need.
@@ -142,6 +161,28 @@ class KeyedTable:
                     left.append(uri)
         return left
 
+    def _load_apart(self, rows: DataFrame, upcoming: DataFrame) -> None:
+        """Load ``rows``, giving those of the ``upcoming`` keys files of their own."""
+        with Scratch(self.spark, "load") as scratch:
+            if not fits_broadcast(upcoming):
+                upcoming = scratch.store(self._due_among(rows, upcoming))
+            if fits_broadcast(upcoming):
+                self._commit(lookup(rows, upcoming, self.keys, nulls_match=True), "snapshot", {})
+                return
+
+            # A join would shuffle all rows. Once they are stored, it needs only the affected files.
+            self._commit(rows, "snapshot", kept={})
+            schema, files = self._manifest()
+            rewritten = self._files_to_rewrite(schema, files, upcoming)
+            stored = self._scan(schema, rewritten)
+            rows = salted_lookup(stored, upcoming, self.keys, nulls_match=True)
+            self._commit(rows, "snapshot", {name: files[name] for name in files.keys() - rewritten})
+
+    def _due_among(self, rows: DataFrame, upcoming: DataFrame) -> DataFrame:
+        """``upcoming`` without the keys that ``rows`` lack, which have nothing to set apart."""
+        held = rows.select(*self.keys)
+        return salted_lookup(held, upcoming, self.keys, "inner", nulls_match=True).distinct()
+
     def _files_to_rewrite(
         self, schema: StructType, files: dict[str, int], changes: DataFrame
     ) -> set[str]:
@@ -177,6 +218,9 @@ class KeyedTable:
         winners = latest_per_key(changes.unionByName(rivals), self.keys, self.order)
         return untouched.unionByName(winners)
 
+    def _live_rows(self, schema: StructType, files: Collection[str]) -> DataFrame:
+        return self._scan(schema, files).where(~F.col(_REMOVED)).drop(_REMOVED)
+
     def _scan(self, schema: StructType, files: Collection[str]) -> DataFrame:
         if not files:
             return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)

@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import overridden_settings
-from tallyhouse.sources.paths import file_system, resolve
+from tallyhouse.sources.parquet import write_partitioned
+from tallyhouse.sources.paths import file_system, list_names, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -75,6 +77,20 @@ class Scratch:
         """Write ``rows`` and return them as a table without lineage."""
         return _written(rows, resolve(self._own_folder, uuid.uuid4().hex))
 
+    def store_split(self, rows: DataFrame, column: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """Like :meth:`store`, also returning the rows of each value of ``column``, by its text.
+
+        Unlike a filter on the whole table, such a part has a size that the optimizer knows.
+        """
+        spark, path = rows.sparkSession, resolve(self._own_folder, uuid.uuid4().hex)
+        table = write_partitioned(rows, path, column)
+        reader = spark.read.schema(rows.schema).option("basePath", path)
+        return table, {
+            unquote(name.partition("=")[2]): reader.parquet(resolve(path, name))
+            for name in list_names(spark, path)
+            if name.startswith(f"{column}=")
+        }
+
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like :meth:`store`, also returning an aggregate of the stored table."""
         table = self.store(rows)

@@ -95,7 +95,24 @@ def final_plan(rows: DataFrame) -> str:
 @contextmanager
 def task_memory(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     """A list that gets the bytes which each task of the block held to sort, join or aggregate."""
-    context, jvm, peaks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    peaks = []
+    with _task_metrics(spark, folder) as tasks:
+        yield peaks
+    peaks += [task["Peak Execution Memory"] for task in tasks]
+
+
+@contextmanager
+def rows_read(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that gets the number of rows which each task of the block read from files."""
+    counts = []
+    with _task_metrics(spark, folder) as tasks:
+        yield counts
+    counts += [task["Input Metrics"]["Records Read"] for task in tasks]
+
+
+@contextmanager
+def _task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
     place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -105,14 +122,13 @@ def task_memory(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield peaks
+        yield tasks
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text(encoding="utf-8").splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    peaks += [task["Peak Execution Memory"] for task in tasks]
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def part_files(folder: Path | str) -> list[Path]:

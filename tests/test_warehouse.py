@@ -1,6 +1,7 @@
 """What the jobs that store tables leave on disk, and what running them again does."""
 
 import csv
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +17,12 @@ from tallyhouse.session import overridden_settings
 from tallyhouse.sources.parquet import read_table, read_tables
 from tallyhouse.specifications import specification
 from tests.support import (
+    AS_IF_HUGE,
     assert_same_rows,
     assert_same_table,
     at,
     part_files,
+    rows_read,
     run_command,
     run_sql,
     tuples,
@@ -181,6 +184,92 @@ def test_expiring_daily_versions_leaves_just_the_rows_of_the_kept_days(corrected
         retention.ledger_on(ledger, days[1])
 
 
+def correction(number, day, trans_id, **values):
+    """A feed message that arrives on ``day``, and outranks those with a smaller ``number``."""
+    booking = {"trans_id": trans_id, "account_id": 1, "date": "2023-06-01", "type": "PRJIEM"}
+    times = {"posted_at": at(number), "received_at": at(day * 24 * 60)}
+    return {"feed_id": number, "change_kind": "U", "amount": number / 4} | booking | times | values
+
+
+def test_daily_versions_write_and_total_unchanged_bookings_once(spark, tmp_path):
+    bookings = 5000
+    book = write_book(
+        tmp_path / "book",
+        accounts=[{"account_id": 1}],
+        transactions=[{"trans_id": number, "account_id": 1} for number in range(bookings)],
+        transaction_feed=[correction(day, day, 1000 * day) for day in range(4)],
+    )
+    with rows_read(spark, tmp_path) as counts:
+        report = retention.expire_ledger_versions(spark, book)
+    to_load, to_total, for_the_feed = bookings, bookings, 100
+    assert sum(counts) <= to_load + to_total + for_the_feed
+    assert_same_table(report, run_sql(book, specification("expire_ledger_versions")))
+
+
+def test_daily_merges_read_the_accounts_once(spark, tmp_path):
+    known = [{"account_id": number} for number in range(5000)]
+    feed = [correction(day, day, 7) for day in range(3)]
+    book = write_book(tmp_path / "book", accounts=known, transaction_feed=feed)
+    ledger = transactions.transaction_table(spark, str(tmp_path / "ledger"))
+    tables = read_tables(spark, book, "transaction_feed", "accounts")
+    with rows_read(spark, tmp_path) as counts:
+        retention.merge_day_by_day(ledger, *tables)
+    assert sum(counts) < 2 * len(known)
+    assert tuples(ledger.read().select("trans_id", "amount")) == [(7, 0.5)]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_daily_versions_cope_with_null_repeated_and_late_rows(spark, tmp_path, settings):
+    # These damaged bookings and messages are made up for the test.
+    booking = {"account_id": 1, "date": "2023-05-31", "type": "DEBIT", "amount": 1.25}
+    extract = [booking | {"trans_id": number} for number in [None] * 9 + [1] * 9 + [2, 2, 3, 4, 5]]
+    extract += [{"trans_id": 6, "account_id": 1, "date": "31.5."}, {"trans_id": 7}, {}]
+    feed = [
+        correction(10, 0, 3),
+        correction(11, 0, 4, change_kind="D"),
+        correction(12, 0, 8, posted_at=None),
+        correction(13, 1, None),
+        *[correction(14, 2, 1, date=None)] * 2,
+        correction(15, 2, 5, account_id=None),
+        correction(16, 2, 7, amount=None),
+        correction(1, 3, 3),
+        correction(2, 3, 4),
+        correction(3, 3, 8, posted_at=None),
+        correction(17, 3, 1, account_id=99),
+    ]
+    known = [{"account_id": 1}, {"account_id": 1}, {}]
+    book = write_book(
+        tmp_path / "book", accounts=known, transactions=extract, transaction_feed=feed
+    )
+    with overridden_settings(spark, settings):
+        report = retention.expire_ledger_versions(spark, book, str(tmp_path), keep=3)
+    second, third, fourth = (date(2024, 1, day) for day in (2, 3, 4))
+    may, june = date(2023, 5, 1), date(2023, 6, 1)
+    totals = {
+        second: [(may, 21, 0.0, 26.25), (june, 2, 5.5, 0.0), (None, 1, 0.0, 0.0)],
+        third: [(may, 11, 0.0, 13.75), (june, 3, 5.5, 0.0), (None, 2, 3.5, 0.0)],
+        fourth: [(may, 11, 0.0, 13.75), (june, 3, 3.25, 0.0), (None, 1, 0.0, 0.0)],
+    }
+    assert_same_rows(report, [(day, *month) for day in totals for month in totals[day]])
+    loaded, changed, expired = 24, 10, 2
+    assert stored_rows(tmp_path / retention.VERSIONS_FOLDER) == loaded + changed - expired
+
+
+def test_a_feed_without_messages_leaves_the_loaded_ledger_and_no_version(spark, tmp_path):
+    rows = [{"account_id": 1}]
+    book = write_book(tmp_path / "book", accounts=rows, transactions=rows * 2)
+    assert retention.expire_ledger_versions(spark, book, str(tmp_path)).isEmpty()
+    ledger = transactions.transaction_table(spark, str(tmp_path / retention.VERSIONS_FOLDER))
+    assert ledger.read().count() == 2
+
+
+def test_an_empty_extract_gets_its_versions_from_the_feed_alone(spark, tmp_path):
+    feed = [correction(day, day, 7) for day in range(2)]
+    book = write_book(tmp_path, accounts=[{"account_id": 1}], transaction_feed=feed)
+    report = retention.expire_ledger_versions(spark, book)
+    assert_same_table(report, run_sql(book, specification("expire_ledger_versions")))
+
+
 def test_purging_again_finds_nothing_more(spark, sample_book, tmp_path):
     first = retention.purge_closed_accounts(spark, sample_book, str(tmp_path)).collect()
     updates = read_table(spark, sample_book, "account_updates")
