@@ -41,9 +41,11 @@ def run_job(spark: SparkSession, input_root: str, output_root: str) -> JobResult
     """
     try:
         extracts = load_extracts(spark, input_root)
-        _publish_cleaned(extracts["transactions"], extracts["accounts"], output_root)
-        averages = district_averages(extracts["loans"], extracts["accounts"])
-        publish_averages(averages, resolve(output_root, REPORT_FOLDER))
+        with Scratch(spark, "accounts") as scratch:
+            accounts = _account_districts(extracts["accounts"], scratch)
+            _publish_cleaned(extracts["transactions"], accounts, output_root)
+            averages = district_averages(extracts["loans"], accounts)
+            publish_averages(averages, resolve(output_root, REPORT_FOLDER))
     except Exception as error:
         _log.debug("The batch over %s failed.", input_root, exc_info=True)
         return JobResult(ERROR, str(error))
@@ -77,6 +79,16 @@ def bank_batch_job(spark: SparkSession, data_dir: str, output_root: str | None =
     )
 
 
+def _account_districts(accounts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The two columns of the accounts that the outputs need, stored if their text is large.
+
+    The size of the text says little about that of the ids. Once stored, they often fit a broadcast
+    after all, and the far larger transactions are then cleaned in a single pass.
+    """
+    needed = accounts.select(*ACCOUNT, "district_id")
+    return needed if fits_broadcast(distinct_keys(needed, ACCOUNT)) else scratch.store(needed)
+
+
 def _publish_cleaned(transactions: DataFrame, accounts: DataFrame, output_root: str) -> None:
     """Clean and write the transactions, reading their text once.
 

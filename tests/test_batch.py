@@ -15,9 +15,10 @@ from tallyhouse.operators.aggregates import mean_by
 from tallyhouse.plans.batch.cleaning import CLEANED_FOLDER, clean, rejected
 from tallyhouse.plans.batch.job import JobResult, read_outputs, run_job
 from tallyhouse.plans.batch.loan_averages import REPORT_FOLDER, district_averages, locate_loans
+from tallyhouse.session import overridden_settings
 from tallyhouse.sources.catalog import EXTRACTS
 from tallyhouse.sources.parquet import read_tables
-from tests.support import assert_same_rows, part_files, run_command, tuples
+from tests.support import assert_same_rows, part_files, rows_read, run_command, tuples
 
 FILES = {
     "account.csv": """\
@@ -115,6 +116,31 @@ def test_the_text_of_the_transactions_is_read_once_without_broadcasts(
     assert_published(spark, outbox)
 
 
+def test_a_wordy_account_file_costs_no_further_pass_over_the_transactions(
+    spark, inbox, outbox, tmp_path
+):
+    idle_accounts, orphans = 2000, 20_000
+    with (inbox / "account.csv").open("a") as file:
+        file.writelines(f"{1000 + n};?;{'MONTHLY ' * 12};930101\n" for n in range(idle_accounts))
+    with (inbox / "trans.csv").open("a") as file:
+        file.writelines(f"{1000 + n};99;930105;DEBIT\n" for n in range(orphans))
+    with (
+        overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}),
+        rows_read(spark, tmp_path) as counts,
+    ):
+        assert run_job(spark, inbox, outbox) == JobResult("success")
+    assert sum(counts) < 2 * orphans
+    assert_published(spark, outbox)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_without_accounts_no_transaction_stays_and_no_loan_has_a_district(spark, inbox, outbox):
+    (inbox / "account.csv").write_text("account_id;district_id;frequency;date\n")
+    assert run_job(spark, inbox, outbox) == JobResult("success")
+    assert read_outputs(spark, outbox)["transactions"].isEmpty()
+    assert report_lines(outbox) == [f";{8000 / 6}"]
+
+
 def test_a_missing_file_fails_the_job_before_any_write(spark, inbox, outbox):
     (inbox / "card.csv").unlink()
     result = run_job(spark, inbox, outbox)
