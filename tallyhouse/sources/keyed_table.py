@@ -21,6 +21,7 @@ from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.operators.ordered import sort_evenly
 from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import overridden_settings
 from tallyhouse.sources import paths
 from tallyhouse.sources.parquet import FILTERABLE_INSTANTS, write_folders
@@ -98,7 +99,8 @@ class KeyedTable:
                 sought = changes.select(*self.keys)
                 if upcoming is not None:
                     held = self._scan(schema, files).select(*self.keys).union(sought)
-                    upcoming = scratch.store(self._due_among(held, upcoming))
+                    upcoming = salted_lookup(held, upcoming, self.keys, "inner", nulls_match=True)
+                    upcoming = scratch.store(upcoming.distinct())
                     sought = sought.union(upcoming.select(*self.keys))
                 rewritten = self._files_to_rewrite(schema, files, sought)
             stored = self._scan(schema, rewritten)
@@ -179,9 +181,14 @@ class KeyedTable:
             self._commit(rows, "snapshot", {name: files[name] for name in files.keys() - rewritten})
 
     def _due_among(self, rows: DataFrame, upcoming: DataFrame) -> DataFrame:
-        """``upcoming`` without the keys that ``rows`` lack, which have nothing to set apart."""
-        held = rows.select(*self.keys)
-        return salted_lookup(held, upcoming, self.keys, "inner", nulls_match=True).distinct()
+        """``upcoming`` without the keys that ``rows`` lack, which have nothing to set apart.
+
+        A hot key is known to be there, so its rows stay out of the join.
+        """
+        hot = HotKeys.of(rows, self.keys)
+        held, sought = rows.select(*self.keys).where(~hot.is_hot), upcoming.where(~hot.is_hot)
+        found = lookup(sought, held, self.keys, "left_semi", nulls_match=True)
+        return found.union(upcoming.where(hot.is_hot))
 
     def _files_to_rewrite(
         self, schema: StructType, files: dict[str, int], changes: DataFrame
