@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyhouse.plans.batch.cleaning import read_cleaned
 from tallyhouse.plans.batch.job import read_outputs
 from tallyhouse.plans.batch.loan_averages import avg_loan_by_district
@@ -255,6 +256,27 @@ def test_daily_versions_cope_with_null_repeated_and_late_rows(spark, tmp_path, s
     assert stored_rows(tmp_path / retention.VERSIONS_FOLDER) == loaded + changed - expired
 
 
+def test_a_large_feed_with_few_corrections_rewrites_only_their_rows(spark, tmp_path):
+    hot, ordinary, new = 1, 2, range(10_000, 15_000)
+    stored_ids = [*range(5000), *[hot] * 200, *[None] * 200]
+    feed = [correction(number, 0, number) for number in new]
+    feed += [correction(number, 1, number) for number in (hot, ordinary)]
+    book = write_book(
+        tmp_path / "book",
+        accounts=[{"account_id": 1}],
+        transactions=[{"trans_id": number, "account_id": 1} for number in stored_ids],
+        transaction_feed=feed,
+    )
+    # The ids of the whole feed exceed this threshold, but those of its corrections do not.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "8k", MAX_GROUP_ROWS_SETTING: "50"}
+    with overridden_settings(spark, settings):
+        report = retention.expire_ledger_versions(spark, book, str(tmp_path))
+    assert_same_table(report, run_sql(book, specification("expire_ledger_versions")))
+    assert stored_rows(tmp_path / retention.VERSIONS_FOLDER) == len(stored_ids) + len(feed)
+    assert len(list((tmp_path / retention.VERSIONS_FOLDER).glob("*-snapshot"))) == 1
+    assert stored_rows(next(tmp_path.rglob("*-snapshot"))) == len(stored_ids)
+
+
 def test_a_feed_without_messages_leaves_the_loaded_ledger_and_no_version(spark, tmp_path):
     rows = [{"account_id": 1}]
     book = write_book(tmp_path / "book", accounts=rows, transactions=rows * 2)
